@@ -1,0 +1,40 @@
+"""Turning Python values into Spark SQL text, and that text into named columns."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for `select` and `agg`: `named(total="count(*)")`."""
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def quote(text: str) -> str:
+    """`text` as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def struct(*fields: str) -> str:
+    """A struct of `fields`. Structs compare field by field, so `max` of one picks a whole row."""
+    return f"struct({', '.join(fields)})"
+
+
+def array(items: Iterable[object]) -> str:
+    """An array of the given expressions or numbers."""
+    return f"array({', '.join(map(str, items))})"
+
+
+def first_match(cases: Iterable[tuple[str, object]], otherwise: object = "NULL") -> str:
+    """The value of the first (condition, value) pair whose condition is true."""
+    branches = " ".join(f"WHEN {condition} THEN {value}" for condition, value in cases)
+    return f"CASE {branches} ELSE {otherwise} END" if branches else str(otherwise)
+
+
+def rows_where(candidates: Mapping[str, str]) -> str:
+    """A generator of one row per struct in `candidates` whose condition, its key, is true."""
+    chosen = (f"IF({condition}, array({row}), array())" for condition, row in candidates.items())
+    return f"inline(concat({', '.join(chosen)}))"
