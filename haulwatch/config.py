@@ -20,6 +20,9 @@ MAX_PAUSE = timedelta(minutes=5)
 # The time within which a reading or an alert should be stored.
 LATENCY_TARGET = timedelta(seconds=60)
 
+# What a fuel gauge can truthfully report.
+FUEL_RANGE_PCT = (0, 100)
+
 LabelPick = Literal["last", "worst"]
 
 
@@ -50,6 +53,9 @@ class StreamSettings:
             received them. Without it one fast clock closes the windows of the whole fleet.
         label_pick: Whether a window shows the label of its last or of its worst reading.
         keep_newer: Whether gold refuses a window that is older than the one it holds.
+        skip_stored: Whether bronze leaves out the messages that it already holds. This costs a
+            join per batch, and lets the table outlive the loss of the stream's saved progress.
+            It must be chosen before bronze is first written.
         spark_options: Spark SQL settings that apply to the started streams only.
     """
 
@@ -60,4 +66,5 @@ class StreamSettings:
     max_clock_lead: timedelta | None = None
     label_pick: LabelPick = "last"
     keep_newer: bool = False
+    skip_stored: bool = False
     spark_options: Mapping[str, str] = field(default_factory=dict)

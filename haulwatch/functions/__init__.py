@@ -1,6 +1,16 @@
-"""Row-level expressions that the operators share.
+"""Column expressions that the operators share. All are built-in functions; none runs Python."""
 
-Every function here takes and returns Spark SQL text, so they nest freely, compile into
-whole-stage code, and cost one call into the JVM however large the expression is. Wrap one in
-`pyspark.sql.functions.expr` to use it as a `Column`.
-"""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def column(value: ColumnOrName) -> Column:
+    """`value` itself, or the column that it names."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def aliased(**columns: ColumnOrName) -> list[Column]:
+    """One column per keyword, named after it, for `select`, `groupBy` and `agg`."""
+    return [column(value).alias(name) for name, value in columns.items()]

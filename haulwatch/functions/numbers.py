@@ -2,43 +2,40 @@
 
 from __future__ import annotations
 
-from haulwatch.functions.expressions import array
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from haulwatch.functions import ColumnOrName, column
 
 # An estimated percentile is off by at most one part in this many of the values.
 SKETCH_ACCURACY = 10_000
 
 
-def rounded(value: str, places: int = 1) -> str:
+def rounded(value: ColumnOrName, places: int = 1) -> Column:
     """`value` as a double, rounded with halves away from zero."""
-    return f"round(double({value}), {places})"
+    return F.round(column(value).cast("double"), places)
 
 
-def percentage(part: str, whole: str) -> str:
+def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part` in percent of `whole`, or null if that is 0."""
-    return f"try_divide(100D * ({part}), {whole})"
+    return F.try_divide(column(part) * 100.0, whole)
 
 
-def rounded_percentage(part: str, whole: str) -> str:
-    """One count in percent of another, rounded half up to one place.
+def rounded_percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """One count in percent of another, rounded half up to one place; null if `whole` is 0.
 
-    The rounding is done on integers, so a ratio that lies exactly on a half always goes up.
+    The ratio is taken in decimals, so one that lies exactly on a half always goes up.
     """
-    return f"((2000 * ({part}) + ({whole})) div nullif(2 * ({whole}), 0) / 10D)"
+    return F.round(F.try_divide(column(part).cast("decimal(19)") * 100, whole), 1).cast("double")
 
 
-def clamp(value: str, low: object, high: object) -> str:
+def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Column:
     """`value` moved to the nearer limit if outside. A null value stays; a null limit is open."""
-    return (
-        f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
-    )
-
-
-def excess(value: str, low: object, high: object) -> str:
-    """How far `value` lies above `high` (positive) or below `low` (negative), else 0."""
-    return f"({value} - {clamp(value, low, high)})"
+    value = column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
-def approximate_percentiles(value: str, **fractions: float) -> dict[str, str]:
+def approximate_percentiles(value: ColumnOrName, **fractions: float) -> list[Column]:
     """Named aggregates that read their percentiles of `value` from one shared sketch."""
-    sketch = f"percentile_approx({value}, {array(fractions.values())}, {SKETCH_ACCURACY})"
-    return {name: f"{sketch}[{index}]" for index, name in enumerate(fractions)}
+    sketch = F.percentile_approx(value, list(fractions.values()), SKETCH_ACCURACY)
+    return [sketch[index].alias(name) for index, name in enumerate(fractions)]

@@ -1,42 +1,70 @@
-"""The alert rules, over a reading that carries its vehicle's rating and its route's box."""
+"""The alert rules, over a reading that carries its vehicle's rating and its route's box.
+
+Sensors report floats. Limits are compared at that precision, so that a device which reports exactly
+the limit is not pushed over it by rounding.
+"""
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from haulwatch.config import Thresholds
-from haulwatch.functions.expressions import first_match, quote
-from haulwatch.functions.numbers import excess
+from haulwatch.functions.conditions import first_match
+from haulwatch.functions.numbers import clamp, percentage
 from haulwatch.functions.severity import NORMAL_LABEL
 
-HAS_POSITION = "(lat IS NOT NULL AND lon IS NOT NULL)"
 
-LAT_EXCESS = excess("lat", "lat_min", "lat_max")
-LON_EXCESS = excess("lon", "lon_min", "lon_max")
+def above(sensor: str, limit: Column | float) -> Column:
+    return F.col(sensor) > F.lit(limit).cast("float")
+
+
+def below(sensor: str, limit: Column | float) -> Column:
+    return F.col(sensor) < F.lit(limit).cast("float")
+
+
+def usable_rating() -> Column:
+    """The vehicle's rated speed, or null unless that is positive."""
+    return F.expr("IF(rated_max_speed > 0, rated_max_speed, NULL)")
+
+
+def over_rating(speed: str, percent: float) -> Column:
+    """Whether `speed` exceeds `percent` of the rated speed; null without a usable rating."""
+    return above(speed, usable_rating() * float(percent) / 100)
+
+
+def speed_share(speed: str) -> Column:
+    """`speed` in percent of the rated speed; null without a usable rating."""
+    return percentage(speed, usable_rating())
+
+
+def has_position() -> Column:
+    return F.expr("lat IS NOT NULL AND lon IS NOT NULL")
+
 
-# Degrees by which the farther coordinate lies beyond its edge of the box.
-BOX_EXCESS = f"greatest(abs({LAT_EXCESS}), abs({LON_EXCESS}))"
+def outside_box() -> Column:
+    """Whether a whole position lies outside the route's box. The edges count as inside."""
+    beyond_edge = F.expr("lat < lat_min OR lat > lat_max OR lon < lon_min OR lon > lon_max")
+    return has_position() & beyond_edge
 
-# The edges count as inside.
-OUTSIDE_BOX = (
-    f"({HAS_POSITION} AND (lat < lat_min OR lat > lat_max OR lon < lon_min OR lon > lon_max))"
-)
 
+def axis_excess(axis: str) -> Column:
+    """Degrees of `lat` or `lon` above the box (positive) or below it (negative), else 0."""
+    return F.col(axis) - clamp(axis, F.col(f"{axis}_min"), F.col(f"{axis}_max"))
 
-def over_rating(speed: str, percent: float) -> str:
-    """Whether `speed` exceeds `percent` of a positive `rated_max_speed`.
 
-    The limit is taken at the sensor's own float precision, so that a device reporting exactly the
-    limit is not pushed over it by rounding.
-    """
-    return f"(rated_max_speed > 0 AND {speed} > float(rated_max_speed * {percent}D / 100))"
+def box_excess() -> Column:
+    """Degrees by which the farther coordinate lies beyond its edge of the box."""
+    return F.greatest(F.abs(axis_excess("lat")), F.abs(axis_excess("lon")))
 
 
-def rule_label(limits: Thresholds) -> str:
+def rule_label(limits: Thresholds) -> Column:
     """The label of the first rule that a reading meets. A rule that lacks an input is not met."""
-    rules = {
-        "engine_overheat": f"engine_temp_c > float({limits.critical_temp_c})",
-        "fuel_critical": f"fuel_pct < float({limits.low_fuel_pct})",
-        "speed_breach": over_rating("speed_kmh", limits.speed_breach_pct),
-        "route_deviation": OUTSIDE_BOX,
-        "gps_signal_loss": f"NOT {HAS_POSITION}",
-    }
-    return first_match(((test, quote(label)) for label, test in rules.items()), quote(NORMAL_LABEL))
+    rules = [
+        (above("engine_temp_c", limits.critical_temp_c), "engine_overheat"),
+        (below("fuel_pct", limits.low_fuel_pct), "fuel_critical"),
+        (over_rating("speed_kmh", limits.speed_breach_pct), "speed_breach"),
+        (outside_box(), "route_deviation"),
+        (~has_position(), "gps_signal_loss"),
+    ]
+    return first_match(rules, NORMAL_LABEL)

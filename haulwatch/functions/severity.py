@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from haulwatch.functions.expressions import first_match, quote
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from haulwatch.functions import ColumnOrName, column
+from haulwatch.functions.conditions import first_match
 
 NORMAL_LABEL = "normal"
+NORMAL_SEVERITY = "NORMAL"
 
 # The labels that devices send, by severity, worst first. Every other label is NORMAL.
 LABELS_BY_SEVERITY = {
@@ -21,31 +26,31 @@ SEVERITY_LADDER = tuple(LABELS_BY_SEVERITY)
 KNOWN_LABELS = (NORMAL_LABEL, *(label for group in LABELS_BY_SEVERITY.values() for label in group))
 
 
-def severity_of(label: str, mapping: Mapping[str, Sequence[str]] = LABELS_BY_SEVERITY) -> str:
+def severity_of(
+    label: ColumnOrName, mapping: Mapping[str, Sequence[str]] = LABELS_BY_SEVERITY
+) -> Column:
     """The severity of a label, by exact text. Unknown and null labels are NORMAL."""
-    cases = (
-        (f"{label} IN ({', '.join(map(quote, labels))})", quote(severity))
-        for severity, labels in mapping.items()
-    )
-    return first_match(cases, "'NORMAL'")
+    label = column(label)
+    cases = [(label.isin(*labels), severity) for severity, labels in mapping.items()]
+    return first_match(cases, NORMAL_SEVERITY)
 
 
-def severity_rank(severity: str, ladder: Sequence[str] = SEVERITY_LADDER) -> str:
+def severity_rank(severity: ColumnOrName, ladder: Sequence[str] = SEVERITY_LADDER) -> Column:
     """The place of a severity in `ladder`, from 1. All others share the place after the last."""
-    cases = ((f"{severity} = {quote(step)}", rank) for rank, step in enumerate(ladder, start=1))
+    severity = column(severity)
+    cases = [(severity == step, rank) for rank, step in enumerate(ladder, start=1)]
     return first_match(cases, len(ladder) + 1)
 
 
-def is_anomaly(label: str) -> str:
+def is_anomaly(label: ColumnOrName) -> Column:
     """Whether a label is present and not `normal`. An unknown label is an anomaly too."""
-    return f"coalesce({label} != {quote(NORMAL_LABEL)}, false)"
+    return (column(label) != NORMAL_LABEL).eqNullSafe(True)
 
 
-def is_open(severity: str) -> str:
-    """Whether a severity calls for an open alert."""
-    return f"coalesce({severity} != 'NORMAL', false)"
+def is_open(severity: ColumnOrName) -> Column:
+    """Whether a severity is present and calls for an open alert."""
+    return (column(severity) != NORMAL_SEVERITY).eqNullSafe(True)
 
 
-def alert_status(severity: str) -> str:
-    """OPEN or RESOLVED."""
-    return f"IF({is_open(severity)}, 'OPEN', 'RESOLVED')"
+def alert_status(severity: ColumnOrName) -> Column:
+    return F.when(is_open(severity), "OPEN").otherwise("RESOLVED")

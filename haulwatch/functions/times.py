@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from haulwatch.config import DAY, MAX_CLOCK_LEAD
-from haulwatch.functions.expressions import quote
+from haulwatch.functions import ColumnOrName, column
 
 # ISO-8601 date and time, an optional fraction, then Z or a signed hh:mm offset.
 ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
@@ -21,41 +24,46 @@ def duration(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
-def shifted(time: str, by: timedelta) -> str:
+def shifted(time: ColumnOrName, by: timedelta) -> Column:
     """`time` moved by an exact span, which may be negative."""
-    return f"timestamp_micros(unix_micros({time}) + {micros(by)})"
+    return F.timestamp_micros(F.unix_micros(time) + micros(by))
 
 
-def floor_time(time: str, step: timedelta) -> str:
+def floor_time(time: ColumnOrName, step: timedelta) -> Column:
     """The start of the epoch-aligned period of length `step` that holds `time`."""
-    return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {micros(step)}))"
+    clock = F.unix_micros(time)
+    return F.timestamp_micros(clock - F.pmod(clock, F.lit(micros(step))))
+
+
+def period_number(time: ColumnOrName, step: timedelta) -> Column:
+    """How many whole periods of length `step` lie between the epoch and `time`."""
+    return F.floor(F.unix_micros(time) / micros(step))
 
 
-def utc_date(time: str) -> str:
-    """The UTC calendar date of `time`."""
-    return f"date_from_unix_date(int(unix_micros({floor_time(time, DAY)}) div {micros(DAY)}))"
+def utc_date(time: ColumnOrName) -> Column:
+    return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
-def micros_between(start: str, end: str) -> str:
-    """Whole microseconds from `start` to `end`."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from `start` to `end`, with their fraction."""
-    return f"({micros_between(start, end)} / 1e6)"
+    return micros_between(start, end) / 1e6
 
 
-def within(start: str, end: str, span: timedelta) -> str:
+def within(start: ColumnOrName, end: ColumnOrName, span: timedelta) -> Column:
     """Whether `end` comes at most `span` after `start`."""
-    return f"({micros_between(start, end)} <= {micros(span)})"
+    return micros_between(start, end) <= micros(span)
 
 
-def clock_is_trusted(max_lead: timedelta = MAX_CLOCK_LEAD) -> str:
+def clock_is_trusted(max_lead: timedelta = MAX_CLOCK_LEAD) -> Column:
     """Whether a reading has an event time that is not too far ahead of the broker's clock."""
     return within("kafka_enqueue_time", "event_time", max_lead)
 
 
-def parse_instant(text: str) -> str:
+def parse_instant(text: ColumnOrName) -> Column:
     """An ISO-8601 instant, cut to microseconds. Null without a zone or for an impossible date."""
-    return f"IF({text} RLIKE {quote(ISO_INSTANT)}, try_cast({text} AS TIMESTAMP_LTZ), NULL)"
+    text = column(text)
+    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp_ltz"))

@@ -1,5 +1,5 @@
 """Transformations from DataFrames to DataFrames.
 
-`joins`, `timeline`, `quantiles` and `regions` are general building blocks that stay parallel when
-one key holds a large share of the rows. The other modules hold the fleet's own logic.
+`joins`, `timeline`, `quantiles`, `clipping` and `regions` are general building blocks that stay
+parallel when one key holds a large share of the rows. The other modules hold the fleet's own logic.
 """

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch import schemas
-from haulwatch.functions.expressions import array, first_match, named, quote, struct
 from haulwatch.functions.severity import alert_status, is_open
+from haulwatch.operators.changes import row_changes, side_by_side
 from haulwatch.operators.selection import newest_windows
 
 # Copied from the register when a vehicle is first stored; only `refresh_attributes` changes them.
@@ -17,41 +15,40 @@ REGISTER_ATTRIBUTES = ("driver_name", "route_name", "home_depot")
 
 FIXED_AT_INSERT = ("alert_id", *REGISTER_ATTRIBUTES)
 
-ALERT_STATE = ("alert_type", "severity", "alert_status")
-
-STATUS_COUNTS = {
-    "open_count": f"count_if({is_open('severity')})",
-    "resolved_count": f"count_if(NOT {is_open('severity')})",
-}
+TAKEN_FROM_WINDOW = tuple(name for name in schemas.GOLD.names if name in schemas.SILVER.names)
 
-# Shaped like a UUID but hashed from the vehicle, so a retried task or batch yields the same id.
-ALERT_ID = (
-    "regexp_replace(sha2(vehicle_id, 256), '(.{8})(.{4})(.{4})(.{4})(.{12}).*', '$1-$2-$3-$4-$5')"
-)
+ALERT_STATE = ("alert_type", "severity", "alert_status")
 
 
-def current_state(windows: DataFrame) -> DataFrame:
-    """Each vehicle's newest window, with the alert status that it implies."""
-    return newest_windows(windows).withColumn("alert_status", F.expr(alert_status("severity")))
+def current_state(windows: DataFrame, *columns: str, count_as: str | None = None) -> DataFrame:
+    """The label, severity and `columns` of each vehicle's newest window, and its alert status."""
+    newest = newest_windows(windows, "alert_type", "severity", *columns, count_as=count_as)
+    return newest.withColumn("alert_status", alert_status("severity"))
 
 
 def state_as_of(windows: DataFrame, instant: Column) -> DataFrame:
     """The state of each vehicle at `instant`, from the windows that had ended by then."""
-    return current_state(windows.where(F.col("window_end") <= instant))
+    measures = ("avg_speed_kmh", "min_fuel_pct", "last_lat", "last_lon")
+    ended = windows.where(F.col("window_end") <= instant)
+    return current_state(ended, "driver_name", *measures).select(
+        "vehicle_id", "route_id", "driver_name", "window_end", *ALERT_STATE, *measures
+    )
 
 
 def alert_updates(windows: DataFrame, now: Column | None = None) -> DataFrame:
-    """The gold row that a batch of windows offers for each of its vehicles, stamped `now`."""
-    stamps = named(
-        alert_id=ALERT_ID,
-        alert_raised_at="IF(alert_status = 'OPEN', last_updated_at, NULL)",
-        resolved_at="IF(alert_status = 'RESOLVED', last_updated_at, NULL)",
-    )
-    return (
-        current_state(windows)
-        .withColumn("last_updated_at", F.current_timestamp() if now is None else now)
-        .select("*", *stamps)
-        .selectExpr(*schemas.GOLD.names)
+    """The gold row that a batch offers for each of its vehicles, and the vehicle's `row_count`.
+
+    The rows are stamped `now`, by default the processing time.
+    """
+    now = F.current_timestamp() if now is None else now
+    is_alerting = is_open("severity")
+    return current_state(windows, *TAKEN_FROM_WINDOW, count_as="row_count").withColumns(
+        {
+            "alert_id": _alert_id(),
+            "alert_raised_at": F.when(is_alerting, now),
+            "last_updated_at": now,
+            "resolved_at": F.when(~is_alerting, now),
+        }
     )
 
 
@@ -61,75 +58,53 @@ def upsert_alerts(stored: DataFrame, updates: DataFrame, keep_newer: bool = Fals
     An update replaces the stored values even with nulls, except for `FIXED_AT_INSERT`. With
     `keep_newer`, one whose window ends before the stored window is ignored.
     """
-    applies = "new IS NOT NULL"
-    if keep_newer:
-        applies += " AND (old IS NULL OR new.window_end >= old.window_end)"
-    merged = {
-        name: f"IF({'old IS NULL' if name in FIXED_AT_INSERT else applies}, new.{name}, old.{name})"
-        for name in schemas.GOLD.names
-        if name != "vehicle_id"
-    }
-    return _side_by_side(stored, updates, list(merged)).select("vehicle_id", *named(**merged))
+    columns = [name for name in schemas.GOLD.names if name != "vehicle_id"]
+    is_stale = F.lit(keep_newer) & (F.col("new.window_end") < F.col("old.window_end"))
+    images = side_by_side(stored, updates, columns).select(
+        "vehicle_id",
+        F.coalesce("old", "new").alias("inserted"),
+        F.when(is_stale, F.col("old")).otherwise(F.coalesce("new", "old")).alias("updated"),
+    )
+    fields = (f"{'inserted' if name in FIXED_AT_INSERT else 'updated'}.{name}" for name in columns)
+    return images.selectExpr("vehicle_id", *fields)
 
 
 def refresh_attributes(alerts: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Set listed vehicles' names and depot from the register; `refreshed` marks changed rows."""
-    attributes = struct(*REGISTER_ATTRIBUTES)
-    listed = vehicles.select("vehicle_id", *named(listed=attributes))
-    current = {
-        name: F.expr(f"IF(refreshed, listed.{name}, {name})") for name in REGISTER_ATTRIBUTES
-    }
-    return (
-        alerts.join(listed, "vehicle_id", "left")
-        .withColumn("refreshed", F.expr(f"coalesce(listed != {attributes}, false)"))
-        .withColumns(current)
-        .drop("listed")
-    )
+    """Set listed vehicles' names and depot from the register. Unlisted vehicles keep theirs."""
+    listed = vehicles.select("vehicle_id", F.struct(*REGISTER_ATTRIBUTES).alias("listed"))
+    current = {name: F.nvl2("listed", f"listed.{name}", name) for name in REGISTER_ATTRIBUTES}
+    return alerts.join(listed, "vehicle_id", "left").withColumns(current).drop("listed")
 
 
-def row_changes(
-    before: DataFrame,
-    after: DataFrame,
-    compared: Sequence[str] = ALERT_STATE,
-    carried: Sequence[str] = ("window_end",),
-) -> DataFrame:
-    """The inserts, deletes and updates that turn one table keyed by vehicle into another.
+def refresh_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each vehicle's id, names, depot and status after a refresh, and whether that changed them."""
+    shown = ("alert_id", *REGISTER_ATTRIBUTES, "alert_status")
+    compared = side_by_side(before, after, shown)
+    return compared.selectExpr("vehicle_id", "new.*", "old != new AS refreshed")
 
-    A vehicle is updated if any `compared` column differs, and then has a row for each of its two
-    images. `carried` columns are shown without being compared.
-    """
 
-    def images(**sides: str) -> str:
-        return array(
-            struct(f"{quote(change)} AS change_type", f"{side} AS image")
-            for change, side in sides.items()
-        )
-
-    differs = " OR ".join(f"NOT old.{name} <=> new.{name}" for name in compared)
-    changes = first_match(
-        [
-            ("old IS NULL", images(insert="new")),
-            ("new IS NULL", images(delete="old")),
-            (differs, images(update_preimage="old", update_postimage="new")),
-        ]
-    )
-    return (
-        _side_by_side(before, after, [*compared, *carried])
-        .selectExpr("vehicle_id", f"inline({changes})")
-        .selectExpr("vehicle_id", "change_type", "image.*")
-    )
+def alert_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The change feed between two alert states: who came, who left and whose alert is different."""
+    return row_changes(before, after, compared=ALERT_STATE, carried=["window_end"])
+
+
+def status_counts() -> list[Column]:
+    """Aggregates over vehicles' newest windows: the rows they stand for, open and resolved."""
+    return [
+        F.zeroifnull(F.sum("row_count")).alias("row_count"),
+        F.count_if(is_open("severity")).alias("open_count"),
+        F.count_if(~is_open("severity")).alias("resolved_count"),
+    ]
 
 
 def batch_status_counts(windows: DataFrame) -> DataFrame:
     """For each stored batch: its rows, and how many of its vehicles it leaves open or resolved."""
     batched = windows.withColumnRenamed("ingestion_time", "batch_time")
-    sizes = batched.groupBy("batch_time").agg(*named(row_count="count(*)"))
-    newest = newest_windows(batched, per=["batch_time"])
-    return sizes.join(newest.groupBy("batch_time").agg(*named(**STATUS_COUNTS)), "batch_time")
+    newest = newest_windows(batched, "severity", per=["batch_time"], count_as="row_count")
+    return newest.groupBy("batch_time").agg(*status_counts())
 
 
-def _side_by_side(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per vehicle in either table, with structs `old` and `new` that are null if absent."""
-    return old.select("vehicle_id", *named(old=struct(*columns))).join(
-        new.select("vehicle_id", *named(new=struct(*columns))), "vehicle_id", "full"
-    )
+def _alert_id() -> Column:
+    """Shaped like a UUID but hashed from the vehicle, so a retried task yields the same id."""
+    digest = F.sha2("vehicle_id", 256)
+    return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")

@@ -9,127 +9,134 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.functions.expressions import named
+from haulwatch.functions import aliased
 from haulwatch.operators.joins import lookup
-from haulwatch.sources.workspace import checkpointed
+from haulwatch.sources.workspace import materialized
 
 MAX_VALUES_IN_ROW = 50_000
 
-RESULT = ("initial_count", "kept_count", "passes_used", "mean", "deviation")
-
 
 @dataclass(frozen=True)
-class _Rule:
-    deviations: float
-    slack: float
-    max_passes: int
+class ClipRule:
+    """A pass discards the values over `deviations` standard deviations plus `slack` off the mean."""
+
+    deviations: float = 3
+    slack: float = 0.001
+    max_passes: int = 10
 
-    def keeps(self, value: str, mean: str, deviation: str) -> str:
-        return f"abs({value} - {mean}) <= {self.deviations}D * {deviation} + {self.slack}D"
+    def __post_init__(self) -> None:
+        if self.deviations < 1:
+            raise ValueError("under one deviation, a pass could discard every value")
+
+    def keeps(self, value: Column, moments: Column) -> Column:
+        reach = moments["deviation"] * self.deviations + self.slack
+        return F.abs(value - moments["mean"]) <= reach
 
 
 def sigma_clip(
     rows: DataFrame,
     key: str,
     value: str,
-    deviations: float = 3,
-    slack: float = 0.001,
-    max_passes: int = 10,
+    rule: ClipRule,
     max_values_in_row: int = MAX_VALUES_IN_ROW,
 ) -> DataFrame:
-    """One row per key, with the `RESULT` columns for its non-null values.
+    """One row per key of `rows`, whose `value` is never null.
 
-    A pass discards for good the values farther from the mean than `deviations` population standard
-    deviations plus `slack`. `passes_used` counts the passes that discarded something.
+    It holds `initial_count`; `passes_used`, the passes that discarded something; and the
+    `kept_count`, `mean` and population standard `deviation` of the values that are left.
     """
-    if deviations < 1:
-        raise ValueError("under one deviation, a pass could discard every value")
-    rule = _Rule(deviations, slack, max_passes)
-    tallies = checkpointed(
-        rows.groupBy(key, *named(value=f"double({value})")).agg(*named(weight="count(*)"))
+    tallies = materialized(
+        rows.groupBy(key, F.col(value).cast("double").alias("value")).agg(
+            F.count("*").alias("weight")
+        )
     )
-    wide_keys = tallies.groupBy(key).count().where(f"count > {max_values_in_row}").select(key)
+    wide_keys = tallies.groupBy(key).count().where(F.col("count") > max_values_in_row).select(key)
     if wide_keys.isEmpty():
         return _clip_in_rows(tallies, key, rule)
-    narrow = _clip_in_rows(tallies.join(wide_keys, key, "left_anti"), key, rule)
-    return narrow.unionByName(_clip_by_passes(tallies.join(wide_keys, key, "left_semi"), key, rule))
+    flagged = materialized(wide_keys.withColumn("is_wide", F.lit(True)))
+    marked = lookup(tallies, flagged, [key], spread_by=["value"])
+    narrow = _clip_in_rows(marked.where("is_wide IS NULL"), key, rule)
+    return narrow.unionByName(_clip_by_passes(marked.where("is_wide").drop("is_wide"), key, rule))
 
 
-def _clip_in_rows(tallies: DataFrame, key: str, rule: _Rule) -> DataFrame:
-    survivors = f"filter(s.kept, t -> {rule.keeps('t.value', 's.mean', 's.deviation')})"
-    # The values are sorted, so a pass would discard nothing if both ends are within reach.
-    is_settled = " AND ".join(
-        rule.keeps(f"element_at(s.kept, {end}).value", "s.mean", "s.deviation") for end in (1, -1)
-    )
-    one_pass = f"IF({is_settled}, s, {_described(survivors, 's.passes_used + 1')})"
+def _clip_in_rows(tallies: DataFrame, key: str, rule: ClipRule) -> DataFrame:
+    def state(kept: Column, passes_used: Column) -> Column:
+        return F.struct(*aliased(kept=kept, moments=_array_moments(kept), passes_used=passes_used))
+
+    def one_pass(before: Column, _: Column) -> Column:
+        def stays(tally: Column) -> Column:
+            return rule.keeps(tally["value"], before["moments"])
+
+        # The values are sorted, so a pass would discard nothing if both ends are within reach.
+        kept = before["kept"]
+        is_settled = stays(F.element_at(kept, 1)) & stays(F.element_at(kept, -1))
+        after = state(F.filter(kept, stays), before["passes_used"] + 1)
+        return F.when(is_settled, before).otherwise(after)
+
+    passes = F.array_repeat(F.lit(0), rule.max_passes)
     return (
         tallies.groupBy(key)
-        .agg(*named(tallies="sort_array(collect_list(struct(value, weight)))"))
-        .withColumn("start", F.expr(_described("tallies", "0")))
-        .withColumn(
-            "end", F.expr(f"aggregate(sequence(1, {rule.max_passes}), start, (s, n) -> {one_pass})")
+        .agg(
+            F.sum("weight").alias("initial_count"),
+            F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("tallies"),
         )
-        .selectExpr(key, "start.kept_count AS initial_count", "end.*")
-        .select(key, *RESULT)
+        .withColumn("end", F.aggregate(passes, state(F.col("tallies"), F.lit(0)), one_pass))
+        .select(key, "initial_count", "end.passes_used", "end.moments.*")
     )
 
 
-def _described(tallies: str, passes_used: str) -> str:
-    """An array of tallies with its count, mean and deviation, by a weighted Welford update."""
-    share = "t.weight / (m.count + t.weight)"
-    update = (
-        "struct(m.count + t.weight AS count,"
-        f" m.mean + (t.value - m.mean) * ({share}) AS mean,"
-        f" m.squares + pow(t.value - m.mean, 2) * m.count * ({share}) AS squares)"
-    )
-    finish = (
-        f"struct(kept AS kept, m.count AS kept_count, {passes_used} AS passes_used,"
-        " m.mean AS mean, sqrt(m.squares / m.count) AS deviation)"
-    )
-    empty = "struct(0L AS count, 0D AS mean, 0D AS squares)"
-    moments = f"aggregate(kept, {empty}, (m, t) -> {update}, m -> {finish})"
-    return f"transform(array({tallies}), kept -> {moments})[0]"
+def _array_moments(tallies: Column) -> Column:
+    """The count, mean and deviation of an array of tallies, by a weighted Welford update."""
+
+    def add(so_far: Column, tally: Column) -> Column:
+        count = so_far["count"] + tally["weight"]
+        offset = tally["value"] - so_far["mean"]
+        shift = offset * tally["weight"] / count
+        squares = so_far["squares"] + offset * shift * so_far["count"]
+        return F.struct(*aliased(count=count, mean=so_far["mean"] + shift, squares=squares))
+
+    def finish(sums: Column) -> Column:
+        deviation = F.sqrt(sums["squares"] / sums["count"])
+        return F.struct(*aliased(kept_count=sums["count"], mean=sums["mean"], deviation=deviation))
 
+    nothing = F.expr("struct(0L AS count, 0D AS mean, 0D AS squares)")
+    return F.aggregate(tallies, nothing, add, finish)
 
-def _clip_by_passes(tallies: DataFrame, key: str, rule: _Rule) -> DataFrame:
-    kept = checkpointed(tallies)
-    history = moments = _moments(kept, key)
+
+def _clip_by_passes(tallies: DataFrame, key: str, rule: ClipRule) -> DataFrame:
+    moments = F.col("moments")
+    is_settled = rule.keeps(F.col("lowest"), moments) & rule.keeps(F.col("highest"), moments)
+    kept = materialized(tallies)
+    history = latest = _key_moments(kept, key)
     for _ in range(rule.max_passes):
-        ends_stay = (rule.keeps(end, "mean", "deviation") for end in ("lowest", "highest"))
-        unsettled = moments.where(f"NOT ({' AND '.join(ends_stay)})")
+        unsettled = latest.where(~is_settled)
         if unsettled.isEmpty():
             break
-        judged = lookup(kept, unsettled, key, spread_by=["value"], how="inner")
-        survivors = judged.where(rule.keeps("value", "mean", "deviation"))
-        kept = checkpointed(survivors.select(*tallies.columns))
-        moments = _moments(kept, key)
-        history = history.unionByName(moments)
-    return history.groupBy(key).agg(
-        *named(
-            initial_count="max(count)",
-            kept_count="min(count)",
-            passes_used="int(count(*) - 1)",
-            mean="min_by(mean, count)",
-            deviation="min_by(deviation, count)",
-        )
+        judged = lookup(kept, unsettled, [key], spread_by=["value"], how="inner")
+        kept = materialized(judged.where(rule.keeps(F.col("value"), moments)).select(*kept.columns))
+        latest = _key_moments(kept, key)
+        history = history.unionByName(latest)
+    outcomes = history.groupBy(key).agg(
+        F.max("moments.kept_count").alias("initial_count"),
+        (F.count("*") - 1).cast("int").alias("passes_used"),
+        F.min_by(moments, "moments.kept_count").alias("moments"),
     )
+    return outcomes.select(key, "initial_count", "passes_used", "moments.*")
 
 
-def _moments(tallies: DataFrame, key: str) -> DataFrame:
-    """Each key's count, extremes, mean and deviation. Squares are summed around the mean."""
-    means = tallies.groupBy(key).agg(*named(mean="sum(value * weight) / sum(weight)"))
-    centred = lookup(tallies, means, key, spread_by=["value"], how="inner")
-    return checkpointed(
-        centred.groupBy(key).agg(
-            *named(
-                count="sum(weight)",
-                lowest="min(value)",
-                highest="max(value)",
-                mean="min(mean)",
-                deviation="sqrt(sum(weight * pow(value - mean, 2)) / sum(weight))",
-            )
-        )
+def _key_moments(tallies: DataFrame, key: str) -> DataFrame:
+    """Each key's extremes and moments. Squares are summed around the mean, for precision."""
+    means = tallies.groupBy(key).agg(F.expr("sum(value * weight) / sum(weight) AS mean"))
+    moments = F.struct(
+        F.sum("weight").alias("kept_count"),
+        F.min("mean").alias("mean"),
+        F.expr("sqrt(sum(weight * pow(value - mean, 2)) / sum(weight))").alias("deviation"),
+    )
+    return materialized(
+        lookup(tallies, means, [key], spread_by=["value"], how="inner")
+        .groupBy(key)
+        .agg(*aliased(lowest=F.min("value"), highest=F.max("value"), moments=moments))
     )

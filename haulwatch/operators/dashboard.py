@@ -10,52 +10,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.config import DEFAULT_THRESHOLDS, MAX_PAUSE, Thresholds
-from haulwatch.functions.expressions import first_match, named, quote, struct
 from haulwatch.functions.numbers import percentage, rounded, rounded_percentage
-from haulwatch.functions.rules import HAS_POSITION
+from haulwatch.functions.rules import below, has_position
 from haulwatch.functions.severity import SEVERITY_LADDER, is_open, severity_rank
 from haulwatch.functions.times import within
-from haulwatch.operators.selection import newest_windows, top, window_timeline, with_trusted_clock
+from haulwatch.operators.selection import (
+    minute_timeline,
+    newest_windows,
+    top,
+    vehicle_minutes,
+    with_trusted_clock,
+)
 from haulwatch.operators.timeline import Timeline
 from haulwatch.schemas import READING_ORDER
 
-BOARD_COLUMNS = (
-    "vehicle_id",
-    "driver_name",
-    "route_name",
-    "alert_status",
-    "severity",
-    "alert_type",
-)
-
-HEALTH_SCORE = percentage("fleet_size - open_alerts", "fleet_size")
+WHO = ("vehicle_id", "driver_name", "route_name")
+BOARD_COLUMNS = (*WHO, "alert_status", "severity", "alert_type")
 
 
 def layer_counts(layers: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows in each named table."""
     counts = (
-        rows.agg(*named(layer=quote(layer), row_count="count(*)")) for layer, rows in layers.items()
+        rows.agg(F.lit(layer).alias("layer"), F.count("*").alias("row_count"))
+        for layer, rows in layers.items()
     )
     return reduce(DataFrame.unionByName, counts)
 
 
-def label_distribution(rows: DataFrame, count_name: str) -> DataFrame:
+def label_distribution(rows: DataFrame, count_as: str) -> DataFrame:
     """Rows per label and severity, most frequent first."""
-    counted = rows.groupBy("alert_type", "severity").agg(*named(**{count_name: "count(*)"}))
-    return counted.orderBy(F.desc(count_name))
+    counted = rows.groupBy("alert_type", "severity").agg(F.count("*").alias(count_as))
+    return counted.orderBy(F.desc(count_as))
 
 
 def alert_board(alerts: DataFrame, ladder: Sequence[str] = SEVERITY_LADDER) -> DataFrame:
-    """Every vehicle's alert with rounded measures, in the order of severities in `ladder`."""
+    """Every vehicle's alert with rounded measures, in the order of severities in `ladder`.
+
+    The vehicle is part of the order so that one severity can be sorted by many tasks.
+    """
     return alerts.select(
         *BOARD_COLUMNS,
-        *named(
-            avg_speed=rounded("avg_speed_kmh"),
-            engine_temp=rounded("avg_engine_temp_c"),
-            fuel_pct=rounded("min_fuel_pct"),
-        ),
+        rounded("avg_speed_kmh").alias("avg_speed"),
+        rounded("avg_engine_temp_c").alias("engine_temp"),
+        rounded("min_fuel_pct").alias("fuel_pct"),
         "last_updated_at",
-        *named(severity_rank=severity_rank("severity", ladder)),
+        severity_rank("severity", ladder).alias("severity_rank"),
     ).orderBy("severity_rank", "vehicle_id")
 
 
@@ -68,31 +67,29 @@ def fleet_status(alerts: DataFrame, ladder: Sequence[str] = ("CRITICAL", "WARNIN
     """The board with rating, position and raise time; within a severity, newest alerts first."""
     return alerts.select(
         *BOARD_COLUMNS,
-        *named(
-            avg_speed_kmh=rounded("avg_speed_kmh"),
-            rated_max_kmh="rated_max_speed",
-            speed_pct=rounded("speed_pct_of_max"),
-            engine_temp_c=rounded("avg_engine_temp_c"),
-            fuel_pct=rounded("min_fuel_pct"),
-        ),
+        rounded("avg_speed_kmh").alias("avg_speed_kmh"),
+        F.col("rated_max_speed").alias("rated_max_kmh"),
+        rounded("speed_pct_of_max").alias("speed_pct"),
+        rounded("avg_engine_temp_c").alias("engine_temp_c"),
+        rounded("min_fuel_pct").alias("fuel_pct"),
         "last_lat",
         "last_lon",
         "alert_raised_at",
         "last_updated_at",
-        *named(severity_rank=severity_rank("severity", ladder)),
+        severity_rank("severity", ladder).alias("severity_rank"),
     ).orderBy("severity_rank", F.desc_nulls_last("alert_raised_at"), "vehicle_id")
 
 
 def recent_windows(windows: DataFrame, count: int = 10) -> DataFrame:
     """The newest windows. Vehicle and route settle ties."""
     order = [F.desc("window_start"), F.asc_nulls_last("vehicle_id"), F.asc_nulls_last("route_id")]
-    return top(windows, order, count).selectExpr(
+    return top(windows, order, count).select(
         "row_rank",
         "vehicle_id",
         "driver_name",
         "window_start",
         "window_end",
-        f"{rounded('avg_speed_kmh')} AS avg_speed",
+        rounded("avg_speed_kmh").alias("avg_speed"),
         "alert_type",
         "severity",
         "event_count",
@@ -101,73 +98,53 @@ def recent_windows(windows: DataFrame, count: int = 10) -> DataFrame:
 
 def top_risk_vehicles(alerts: DataFrame, count: int = 10) -> DataFrame:
     """The open alerts that are most severe and, within a severity, have the most anomalies."""
-    order = [F.expr(severity_rank("severity")), F.desc("anomaly_event_count"), F.asc("vehicle_id")]
-    return top(alerts.where("alert_status = 'OPEN'"), order, count).selectExpr(
-        "row_rank",
-        "vehicle_id",
-        "driver_name",
-        "route_name",
-        "alert_type",
-        "severity",
-        "anomaly_event_count",
-    )
+    order = [severity_rank("severity"), F.desc("anomaly_event_count"), F.asc("vehicle_id")]
+    ranked = top(alerts.where("alert_status = 'OPEN'"), order, count)
+    return ranked.select("row_rank", *WHO, "alert_type", "severity", "anomaly_event_count")
 
 
 def fuel_critical(alerts: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The vehicles that are low on fuel, whatever their alert says, emptiest first."""
+    whereabouts = ("last_lat", "last_lon", "window_end")
     return (
-        alerts.where(f"min_fuel_pct < float({limits.low_fuel_pct})")
-        .selectExpr(
-            "vehicle_id",
-            "driver_name",
-            "route_name",
-            "home_depot",
-            "min_fuel_pct",
-            "alert_status",
-            "last_lat",
-            "last_lon",
-            "window_end",
-        )
+        alerts.where(below("min_fuel_pct", limits.low_fuel_pct))
+        .select(*WHO, "home_depot", "min_fuel_pct", "alert_status", *whereabouts)
         .orderBy("min_fuel_pct", "vehicle_id")
     )
 
 
 def fleet_kpis(alerts: DataFrame) -> DataFrame:
     """The four cards. The health score is the percentage of vehicles without an open alert."""
-    health_score = rounded_percentage("fleet_size - open_alerts", "fleet_size")
+    is_alerting = F.col("alert_status") == "OPEN"
     return alerts.agg(
-        *named(
-            fleet_size="count(*)",
-            open_alerts="count_if(alert_status = 'OPEN')",
-            critical_alerts="count_if(alert_status = 'OPEN' AND severity = 'CRITICAL')",
-        )
-    ).withColumn("health_score", F.expr(health_score))
+        F.count("*").alias("fleet_size"),
+        F.count_if(is_alerting).alias("open_alerts"),
+        F.count_if(is_alerting & _is_critical("severity")).alias("critical_alerts"),
+    ).withColumn("health_score", rounded_percentage(_healthy(), "fleet_size"))
 
 
 def severity_share(alerts: DataFrame) -> DataFrame:
     """The number and percentage of vehicles at each severity."""
     fleet_size = alerts.agg(F.count("*")).scalar()
-    return (
-        alerts.groupBy("severity")
-        .agg(*named(vehicle_count="count(*)"))
-        .withColumn("fleet_pct", F.expr("100D * vehicle_count") / fleet_size)
-    )
+    counted = alerts.groupBy("severity").agg(F.count("*").alias("vehicle_count"))
+    return counted.withColumn("fleet_pct", percentage("vehicle_count", fleet_size))
 
 
 def depot_health(windows: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The cards per depot and vehicle type, per depot and for the fleet, told apart by `grain`."""
     cards = {
-        "fleet_size": "count(*)",
-        "open_alerts": f"count_if({is_open('severity')})",
-        "critical_alerts": "count_if(severity = 'CRITICAL')",
-        "low_fuel": f"count_if(min_fuel_pct < float({limits.low_fuel_pct}))",
+        "fleet_size": F.count("*"),
+        "open_alerts": F.count_if(is_open("severity")),
+        "critical_alerts": F.count_if(_is_critical("severity")),
+        "low_fuel": F.count_if(below("min_fuel_pct", limits.low_fuel_pct)),
     }
-    grain = "CASE grouping_id() WHEN 0 THEN 'type' WHEN 1 THEN 'depot' ELSE 'fleet' END"
+    grain = F.expr("CASE grouping_id() WHEN 0 THEN 'type' WHEN 1 THEN 'depot' ELSE 'fleet' END")
     return (
-        newest_windows(windows)
+        newest_windows(windows, "home_depot", "vehicle_type", "severity", "min_fuel_pct")
         .rollup("home_depot", "vehicle_type")
-        .agg(*named(grain=grain, **cards))
-        .select("grain", "home_depot", "vehicle_type", *cards, *named(health_score=HEALTH_SCORE))
+        .agg(grain.alias("grain"), *(card.alias(name) for name, card in cards.items()))
+        .select("grain", "home_depot", "vehicle_type", *cards)
+        .withColumn("health_score", percentage(_healthy(), "fleet_size"))
     )
 
 
@@ -177,49 +154,51 @@ def alert_timeline(windows: DataFrame) -> DataFrame:
     Each window contributes only the change from its vehicle's previous state, and a running sum
     of those changes gives the fleet's state. No vehicle is carried through the minutes it skips.
     """
-    states = window_timeline(windows, "window_end", "severity").previous(earlier="severity")
-    changes = (
-        states.frame()
-        .groupBy(*named(as_of="window_end"))
-        .agg(
-            *named(
-                joined="count_if(earlier IS NULL)",
-                opened=f"count_if({is_open('severity')}) - count_if({is_open('earlier')})",
-                worsened="count_if(severity = 'CRITICAL') - count_if(earlier = 'CRITICAL')",
-            )
-        )
+    minutes = vehicle_minutes(windows, "window_end", "severity")
+    states = minute_timeline(minutes).previous(before="severity").frame()
+    changes = states.groupBy(F.col("window_end").alias("as_of")).agg(
+        F.count_if(F.isnull("before")).alias("joined"),
+        (F.count_if(is_open("severity")) - F.count_if(is_open("before"))).alias("opened"),
+        (F.count_if(_is_critical("severity")) - F.count_if(_is_critical("before"))).alias("worse"),
+    )
+    cards = {"fleet_size": "joined", "open_alerts": "opened", "critical_alerts": "worse"}
+    totals = Timeline.of(changes, [], ["as_of"], costly=True).running_sum(**cards).frame()
+    return totals.select(
+        "as_of", *cards, percentage(_healthy(), "fleet_size").alias("health_score")
     )
-    cards = {"fleet_size": "joined", "open_alerts": "opened", "critical_alerts": "worsened"}
-    totals = Timeline.of(changes, [], ["as_of"], costly=True).running_sum(**cards)
-    return totals.frame().select("as_of", *cards, *named(health_score=HEALTH_SCORE))
 
 
 def fleet_map(
     readings: DataFrame, vehicles: DataFrame, now: Column, max_pause: timedelta = MAX_PAUSE
 ) -> DataFrame:
     """The last known position of every vehicle that is listed or has reported, and its signal."""
-    placed = struct(*READING_ORDER, "lat", "lon")
+    last_fix = F.max(F.when(has_position(), F.struct(*READING_ORDER, "lat", "lon")))
     heard = (
         with_trusted_clock(readings)
         .groupBy("vehicle_id")
-        .agg(*named(last_seen="max(event_time)", fix=f"max(IF({HAS_POSITION}, {placed}, NULL))"))
+        .agg(F.max("event_time").alias("last_seen"), last_fix.alias("fix"))
     )
-    listed = vehicles.select("vehicle_id", "driver_name", *named(is_listed="true"))
-    signal_state = first_match(
-        [("last_seen IS NULL", "'never'"), (within("last_seen", "now", max_pause), "'live'")],
-        "'silent'",
+    listed = vehicles.select("vehicle_id", "driver_name", F.lit(True).alias("listed"))
+    signal_state = (
+        F.when(F.isnull("last_seen"), "never")
+        .when(within("last_seen", now, max_pause), "live")
+        .otherwise("silent")
     )
-    return (
-        heard.join(listed, "vehicle_id", "full")
-        .withColumn("now", now)
-        .selectExpr(
-            "vehicle_id",
-            "is_listed IS TRUE AS is_listed",
-            "driver_name",
-            "last_seen",
-            "fix.lat",
-            "fix.lon",
-            "fix.event_time AS position_time",
-            f"{signal_state} AS signal_state",
-        )
+    return heard.join(listed, "vehicle_id", "full").select(
+        "vehicle_id",
+        F.isnotnull("listed").alias("is_listed"),
+        "driver_name",
+        "last_seen",
+        "fix.lat",
+        "fix.lon",
+        F.col("fix.event_time").alias("position_time"),
+        signal_state.alias("signal_state"),
     )
+
+
+def _is_critical(severity: str) -> Column:
+    return F.col(severity) == "CRITICAL"
+
+
+def _healthy() -> Column:
+    return F.expr("fleet_size - open_alerts")

@@ -5,38 +5,36 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from haulwatch.functions.expressions import named, struct
-from haulwatch.functions.rules import BOX_EXCESS, HAS_POSITION, OUTSIDE_BOX
+from haulwatch.functions.rules import box_excess, has_position, outside_box
 from haulwatch.functions.severity import is_open, severity_rank
 from haulwatch.functions.times import seconds_between, within
 from haulwatch.operators.rules import with_box
-from haulwatch.operators.selection import reading_timeline, window_timeline
+from haulwatch.operators.selection import minute_timeline, reading_timeline, vehicle_minutes
 from haulwatch.schemas import READING_ORDER
 
-IS_OPEN = f"{is_open('severity')} AS is_open"
-
 
 def alert_episodes(windows: DataFrame) -> DataFrame:
     """One row per run of a vehicle's alerting windows. Only a NORMAL window ends a run."""
-    timeline = window_timeline(
-        windows, IS_OPEN, "window_end", "alert_type", "severity", "anomaly_event_count"
-    )
-    ranked_severity = struct(f"{severity_rank('severity')} AS rank", "severity")
+    minutes = vehicle_minutes(
+        windows, "window_end", "alert_type", "severity", "anomaly_event_count"
+    ).withColumn("is_alerting", is_open("severity"))
+    alerting = F.col("is_alerting")
+    ranked_severity = F.struct(severity_rank("severity").alias("rank"), "severity")
     return (
-        timeline.runs("is_open", "episode_no")
+        minute_timeline(minutes)
+        .runs("is_alerting", "episode_no")
         .frame()
         .groupBy("vehicle_id", "episode_no")
         .agg(
-            *named(
-                opened_at="min(window_start)",
-                first_alert_type="min_by(alert_type, window_start)",
-                last_open_end="max(window_end) FILTER (WHERE is_open)",
-                resolved_at="max(window_start) FILTER (WHERE NOT is_open)",
-                window_count="count_if(is_open)",
-                anomaly_events="sum(anomaly_event_count) FILTER (WHERE is_open)",
-                worst_severity=f"(min({ranked_severity}) FILTER (WHERE is_open)).severity",
-            )
+            F.min("window_start").alias("opened_at"),
+            F.min_by("alert_type", "window_start").alias("first_alert_type"),
+            F.max(F.when(alerting, F.col("window_end"))).alias("last_open_end"),
+            F.max(F.when(~alerting, F.col("window_start"))).alias("resolved_at"),
+            F.count_if(alerting).alias("window_count"),
+            F.sum(F.when(alerting, F.col("anomaly_event_count"))).alias("anomaly_events"),
+            F.min(F.when(alerting, ranked_severity))["severity"].alias("worst_severity"),
         )
         .drop("episode_no")
     )
@@ -46,47 +44,41 @@ def resolution_times(
     windows: DataFrame, reopen_within: timedelta = timedelta(minutes=5)
 ) -> DataFrame:
     """Per depot and opening severity: how many episodes, how fast resolved, how many reopened."""
-    episodes = (
-        window_timeline(windows, IS_OPEN, "home_depot", "severity")
-        .previous(was_open="is_open")
-        .where("is_open != coalesce(was_open, false)")
-        .following(
-            resolved_at="IF(is_open, NULL, window_start)",
-            reopened_at="IF(is_open, window_start, NULL)",
-        )
-        .where("is_open")
+    alerting, start = is_open("severity"), F.col("window_start")
+    openings = (
+        minute_timeline(vehicle_minutes(windows, "home_depot", "severity"))
+        .previous(before="severity")
+        .where(alerting != is_open("before"))
+        .following(resolved_at=F.when(~alerting, start), reopened_at=F.when(alerting, start))
+        .where(alerting)
         .frame()
     )
-    resolution_s = seconds_between("window_start", "resolved_at")
-    return episodes.groupBy("home_depot", "severity").agg(
-        *named(
-            episode_count="count(*)",
-            resolved_count="count(resolved_at)",
-            reopened_count=f"count_if({within('resolved_at', 'reopened_at', reopen_within)})",
-            avg_resolution_s=f"avg({resolution_s})",
-            max_resolution_s=f"max({resolution_s})",
-        )
+    resolution_s = seconds_between(start, "resolved_at")
+    return openings.groupBy("home_depot", "severity").agg(
+        F.count("*").alias("episode_count"),
+        F.count("resolved_at").alias("resolved_count"),
+        F.count_if(within("resolved_at", "reopened_at", reopen_within)).alias("reopened_count"),
+        F.avg(resolution_s).alias("avg_resolution_s"),
+        F.max(resolution_s).alias("max_resolution_s"),
     )
 
 
 def route_excursions(readings: DataFrame, routes: DataFrame) -> DataFrame:
     """One row per run of a vehicle's positions outside the box of the route that it reports."""
-    boxed = with_box(readings.where(HAS_POSITION), routes, "inner")
-    timeline = reading_timeline(
-        boxed, "route_id", f"{OUTSIDE_BOX} AS is_outside", f"{BOX_EXCESS} AS excess_deg"
-    )
+    boxed = with_box(readings.where(has_position()), routes, "inner")
+    outside, time = F.col("is_outside"), F.col("event_time")
     return (
-        timeline.runs("is_outside", "excursion_no")
+        reading_timeline(boxed, "route_id", is_outside=outside_box(), excess_deg=box_excess())
+        .distinct()
+        .runs("is_outside", "excursion_no")
         .frame()
         .groupBy("vehicle_id", "excursion_no")
         .agg(
-            *named(
-                route_id=f"min_by(route_id, {struct(*READING_ORDER)})",
-                left_at="min(event_time)",
-                last_outside_at="max(event_time) FILTER (WHERE is_outside)",
-                returned_at="max(event_time) FILTER (WHERE NOT is_outside)",
-                reading_count="count_if(is_outside)",
-                max_excess_deg="max(excess_deg)",
-            )
+            F.min_by("route_id", F.struct(*READING_ORDER)).alias("route_id"),
+            F.min(time).alias("left_at"),
+            F.max(F.when(outside, time)).alias("last_outside_at"),
+            F.max(F.when(~outside, time)).alias("returned_at"),
+            F.count_if(outside).alias("reading_count"),
+            F.max("excess_deg").alias("max_excess_deg"),
         )
     )

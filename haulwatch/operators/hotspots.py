@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from haulwatch.functions.expressions import named
 from haulwatch.functions.severity import is_anomaly
+from haulwatch.operators.joins import lookup
 from haulwatch.operators.regions import label_regions
 from haulwatch.operators.selection import distinct_readings
 
@@ -23,33 +24,37 @@ def hotspot_regions(
     A cell is hot if its anomalies are numerous enough, and a large enough part of its readings.
     """
     south, west = -90 * cells_per_degree, -180 * cells_per_degree
-    placed = readings.where("lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180").select(
-        "*",
-        *named(
-            y=f"int(floor(lat * {cells_per_degree}) - {south})",
-            x=f"int(floor(lon * {cells_per_degree}) - {west})",
-            is_anomaly=is_anomaly("event_type"),
-        ),
+    placed = readings.where("lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180").withColumns(
+        {
+            "y": (F.floor(F.col("lat") * cells_per_degree) - south).cast("int"),
+            "x": (F.floor(F.col("lon") * cells_per_degree) - west).cast("int"),
+            "is_anomaly": is_anomaly("event_type"),
+        }
     )
+    anomalies = F.col("anomalies")
     hot_cells = (
         distinct_readings(placed, "y", "x", "is_anomaly")
         .groupBy("y", "x")
-        .agg(*named(readings="count(*)", anomalies="count_if(is_anomaly)"))
-        .where(f"anomalies >= {min_anomalies} AND anomalies * 100 >= readings * {min_anomaly_pct}")
+        .agg(F.count("*").alias("readings"), F.count_if("is_anomaly").alias("anomalies"))
+        .where(anomalies >= min_anomalies)
+        .where(anomalies * 100 >= F.col("readings") * min_anomaly_pct)
     )
     regions = label_regions(hot_cells, extent=360 * cells_per_degree + 1)
 
-    witnesses = placed.where("is_anomaly").select("y", "x", "vehicle_id").distinct()
     totals = regions.groupBy("region").agg(
-        *named(cell_count="count(*)", reading_count="sum(readings)", anomaly_count="sum(anomalies)")
+        F.count("*").alias("cell_count"),
+        F.sum("readings").alias("reading_count"),
+        F.sum(anomalies).alias("anomaly_count"),
     )
+    witnesses = placed.where("is_anomaly").select("y", "x", "vehicle_id").distinct()
     vehicles = (
-        witnesses.join(regions, ["y", "x"])
+        lookup(witnesses, regions.select("y", "x", "region"), ["y", "x"], ["vehicle_id"], "inner")
         .groupBy("region")
-        .agg(*named(vehicle_count="count(DISTINCT vehicle_id)"))
+        .agg(F.count_distinct("vehicle_id").alias("vehicle_count"))
     )
     return totals.join(vehicles, "region").select(
-        *named(cell_lat=f"region.y + {south}", cell_lon=f"region.x + {west}"),
+        (F.col("region.y") + south).alias("cell_lat"),
+        (F.col("region.x") + west).alias("cell_lon"),
         "cell_count",
         "reading_count",
         "anomaly_count",

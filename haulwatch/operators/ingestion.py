@@ -9,14 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.config import HOUR, LATENCY_TARGET, MINUTE
-from haulwatch.functions.expressions import named, struct
+from haulwatch.functions import aliased
 from haulwatch.functions.numbers import approximate_percentiles
 from haulwatch.functions.severity import is_open
 from haulwatch.functions.times import floor_time, micros, micros_between, seconds_between
-from haulwatch.operators.quantiles import Span, exact_percentiles
+from haulwatch.operators.quantiles import exact_percentiles
 from haulwatch.operators.selection import distinct_windows
-from haulwatch.schemas import BIGINT, DOUBLE, STRING, schema_of
-from haulwatch.session import local_frame
 
 # The stretches of a reading's way, with the clocks at their two ends.
 LEGS = {
@@ -25,70 +23,53 @@ LEGS = {
     "event_to_ingestion": ("event_time", "ingestion_time"),
 }
 
-LEG_LATENCY = schema_of(
-    leg=STRING,
-    reading_count=BIGINT,
-    median_s=DOUBLE,
-    p95_s=DOUBLE,
-    max_s=DOUBLE,
-    within_target_share=DOUBLE,
-)
-
 
 def ingest_throughput(readings: DataFrame) -> DataFrame:
     """Readings, their rate and the exact number of senders, per minute and broker partition."""
-    minute = named(minute_start=floor_time("kafka_enqueue_time", MINUTE))
-    return readings.groupBy(*minute, "kafka_partition").agg(
-        *named(
-            event_count="count(*)",
-            events_per_second="count(*) / 60",
-            active_vehicles="count(DISTINCT vehicle_id)",
-        )
+    minute = floor_time("kafka_enqueue_time", MINUTE).alias("minute_start")
+    return readings.groupBy(minute, "kafka_partition").agg(
+        F.count("*").alias("event_count"),
+        (F.count("*") / MINUTE.total_seconds()).alias("events_per_second"),
+        F.count_distinct("vehicle_id").alias("active_vehicles"),
     )
 
 
 def ingest_latency(readings: DataFrame, target: timedelta = LATENCY_TARGET) -> DataFrame:
-    """The exact median, 95th percentile and maximum of each leg's delay. It runs when called."""
-    delays = readings.select(*named(**{leg: micros_between(*ends) for leg, ends in LEGS.items()}))
-    overview = {
-        leg: struct(
-            f"min({leg}) AS low",
-            f"max({leg}) AS high",
-            f"count({leg}) AS total",
-            f"count_if({leg} <= {micros(target)}) AS timely",
-        )
-        for leg in LEGS
-    }
-    legs = delays.agg(*named(**overview)).first().asDict()
-    spans = [Span(leg, seen.low, seen.high, seen.total) for leg, seen in legs.items() if seen.total]
-
-    report = {leg: {"leg": leg, "reading_count": seen.total} for leg, seen in legs.items()}
-    for leg, (median, p95) in exact_percentiles(delays, spans, [0.5, 0.95]).items():
-        report[leg].update(
-            median_s=median / 1e6,
-            p95_s=p95 / 1e6,
-            max_s=legs[leg].high / 1e6,
-            within_target_share=legs[leg].timely / legs[leg].total,
+    """The exact median, 95th percentile and maximum of each leg's delay, and the share on target.
+
+    The percentiles are searched for when this is called.
+    """
+    delays = readings.select(*aliased(**{leg: micros_between(*ends) for leg, ends in LEGS.items()}))
+    percentiles = exact_percentiles(delays, [0.5, 0.95])
+    legs = []
+    for leg in LEGS:
+        median, p95 = percentiles.get(leg, (None, None))
+        timely = F.count_if(F.col(leg) <= micros(target))
+        figures = aliased(
+            leg=F.lit(leg),
+            reading_count=F.count(leg),
+            median_s=F.lit(median) / 1e6,
+            p95_s=F.lit(p95) / 1e6,
+            max_s=F.max(leg) / 1e6,
+            within_target_share=F.try_divide(timely, F.count(leg)),
         )
-    return local_frame(readings.sparkSession, list(report.values()), LEG_LATENCY)
+        legs.append(F.struct(*figures))
+    return delays.agg(F.array(*legs).alias("legs")).select(F.inline("legs"))
 
 
 def approximate_ingest_latency(
     readings: DataFrame, target: timedelta = LATENCY_TARGET
 ) -> DataFrame:
     """Estimated percentiles of the delay from device to table, per hour and partition."""
-    delay = seconds_between("event_time", "ingestion_time")
+    delay, count = seconds_between("event_time", "ingestion_time"), F.count("*")
     return (
         readings.where("event_time IS NOT NULL")
-        .withColumn("delay_s", F.expr(delay))
-        .groupBy(*named(hour_start=floor_time("ingestion_time", HOUR)), "kafka_partition")
+        .groupBy(floor_time("ingestion_time", HOUR).alias("hour_start"), "kafka_partition")
         .agg(
-            *named(
-                reading_count="count(*)",
-                **approximate_percentiles("delay_s", p50_s=0.5, p95_s=0.95, p99_s=0.99),
-                max_s="max(delay_s)",
-                within_target_share=f"count_if(delay_s <= {target.total_seconds()}) / count(*)",
-            )
+            count.alias("reading_count"),
+            *approximate_percentiles(delay, p50_s=0.5, p95_s=0.95, p99_s=0.99),
+            F.max(delay).alias("max_s"),
+            (F.count_if(delay <= target.total_seconds()) / count).alias("within_target_share"),
         )
     )
 
@@ -102,18 +83,17 @@ def alert_latency(
     alerting = distinct_windows(
         windows.where(is_open("severity")),
         "severity",
-        f"{floor_time('ingestion_time', HOUR)} AS hour_start",
-        f"{seconds_between('window_end', 'ingestion_time')} AS delay_s",
+        hour_start=floor_time("ingestion_time", HOUR),
+        delay_s=seconds_between("window_end", "ingestion_time"),
     )
+    delay = F.col("delay_s")
     return alerting.groupBy("hour_start", "severity").agg(
-        *named(
-            window_count="count(*)",
-            min_delay_s="min(delay_s)",
-            avg_delay_s="avg(delay_s)",
-            max_delay_s="max(delay_s)",
-            over_target=f"count_if(delay_s > {target.total_seconds()})",
-            over_batch_lag=f"count_if(delay_s > {batch_lag.total_seconds()})",
-        )
+        F.count("*").alias("window_count"),
+        F.min(delay).alias("min_delay_s"),
+        F.avg(delay).alias("avg_delay_s"),
+        F.max(delay).alias("max_delay_s"),
+        F.count_if(delay > target.total_seconds()).alias("over_target"),
+        F.count_if(delay > batch_lag.total_seconds()).alias("over_batch_lag"),
     )
 
 
@@ -125,16 +105,16 @@ def flooding_devices(messages: DataFrame, share: float = 0.02) -> DataFrame:
     flooding key is missed, and none with under half of `share` is reported.
     """
     reported = math.ceil(2 / share)
-    tracked = 20 * reported
+    key = F.try_validate_utf8(F.col("msg_key").cast("string"))
+    busiest = F.call_function("approx_top_k", key, F.lit(reported), F.lit(20 * reported))
     return (
-        messages.select("kafka_partition", *named(key="try_validate_utf8(string(msg_key))"))
-        .where("key IS NOT NULL")
+        messages.where(key.isNotNull())
         .groupBy("kafka_partition")
-        .agg(*named(total="count(*)", busiest=f"approx_top_k(key, {reported}, {tracked})"))
-        .selectExpr(
+        .agg(busiest.alias("busiest"), F.count("*").alias("partition_messages"))
+        .select(
             "kafka_partition",
-            "inline(busiest) AS (vehicle_key, message_estimate)",
-            "total AS partition_messages",
+            F.inline("busiest").alias("vehicle_key", "message_estimate"),
+            "partition_messages",
         )
-        .where(f"message_estimate >= {0.75 * share} * partition_messages")
+        .where(F.col("message_estimate") >= F.col("partition_messages") * (0.75 * share))
     )

@@ -7,39 +7,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of the size of `rows`. It runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+from haulwatch.functions.conditions import all_of
+from haulwatch.sources.sizes import fits_broadcast
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+SALTS = 16
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
 ) -> DataFrame:
-    """Add the columns of `table`, which has one row per `key`, to a batch or a stream.
+    """Join a batch or a stream to `table`, which has few rows per key: left, inner or left semi.
 
-    A small table is broadcast. A larger one is joined on the key and a salt hashed from the
+    A small table is broadcast. A larger one is joined on the keys and a salt hashed from the
     `spread_by` columns of `rows`, which deals a busy key out to several tasks. The salt depends on
     the row alone, so a retried task sends each row to the same place.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    salted = rows.withColumn("_salt", F.expr(f"pmod(hash({', '.join(spread_by)}), {SALTS})"))
-    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left join of any kind in which a null key matches a null key."""
     aliases = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
-    return joined.drop(*aliases.values())
+    condition = all_of(F.equal_null(key, alias) for key, alias in aliases.items())
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.config import MINUTE
-from haulwatch.functions.expressions import array, named, struct
-from haulwatch.functions.times import floor_time, micros, micros_between, shifted, within
-from haulwatch.operators.joins import null_safe_join
+from haulwatch.functions.times import floor_time, seconds_between, shifted, within
+from haulwatch.operators.joins import lookup, null_safe_join
 from haulwatch.operators.selection import with_trusted_clock
 from haulwatch.operators.timeline import Timeline
 from haulwatch.operators.windows import by_window, flatten_window, summaries
-from haulwatch.schemas import WINDOW_ID
+from haulwatch.schemas import MESSAGE_ID, WINDOW_ID
+from haulwatch.sources.workspace import reusable
 
 ALLOWANCES_S = (0, 30, 60, 120, 300, 900, 1800)
 
@@ -26,24 +26,21 @@ def mark_late(
     """Add `window_start`, and `is_late` if the broker got the reading after its window closed."""
     return (
         readings.where("event_time IS NOT NULL")
-        .withColumn("window_start", F.expr(floor_time("event_time", size)))
-        .withColumn(
-            "is_late", ~F.expr(within("window_start", "kafka_enqueue_time", size + lateness))
-        )
+        .withColumn("window_start", floor_time("event_time", size))
+        .withColumn("is_late", ~within("window_start", "kafka_enqueue_time", size + lateness))
     )
 
 
 def summarise_marked(marked: DataFrame) -> DataFrame:
     """Window statistics of marked readings, with the `outcome` that the late ones had on each."""
-    outcome = (
-        "CASE late_events WHEN 0 THEN 'kept' WHEN event_count THEN 'inserted' ELSE 'updated' END"
-    )
-    stats = marked.groupBy(*WINDOW_ID).agg(
+    late = F.count_if("is_late")
+    outcome = F.when(late == 0, "kept").when(late == F.count("*"), "inserted").otherwise("updated")
+    return marked.groupBy(*WINDOW_ID).agg(
         *summaries("event_count", "anomaly_event_count"),
-        *named(late_events="count_if(is_late)"),
+        late.alias("late_events"),
         *summaries("avg_speed_kmh", "max_engine_temp_c", "min_fuel_pct"),
+        outcome.alias("outcome"),
     )
-    return stats.withColumn("outcome", F.expr(outcome))
 
 
 def repair_windows(stored: DataFrame, marked: DataFrame) -> DataFrame:
@@ -51,9 +48,10 @@ def repair_windows(stored: DataFrame, marked: DataFrame) -> DataFrame:
 
     Recomputing, instead of adding the late readings in, makes a second repair change nothing.
     """
-    touched = marked.where("is_late").select(*WINDOW_ID).distinct()
-    repaired = summarise_marked(null_safe_join(marked, touched, WINDOW_ID, "left_semi"))
-    return null_safe_join(stored, touched, WINDOW_ID, "left_anti").unionByName(repaired)
+    minute = ["vehicle_id", "window_start"]
+    touched = reusable(marked.where("is_late").select(*minute).distinct())
+    repaired = summarise_marked(lookup(marked, touched, minute, MESSAGE_ID, "left_semi"))
+    return repaired.unionByName(stored.join(touched, minute, "left_anti"))
 
 
 def account_for_dropped(
@@ -63,15 +61,13 @@ def account_for_dropped(
 
     `emitted` is the stream's output. A window that is missing there lost all its readings.
     """
-    received = flatten_window(by_window(readings, size).agg(*named(received="count(*)")))
+    received = flatten_window(by_window(readings, size).agg(F.count("*").alias("received")))
     closed = received.where(F.col("window_end") <= closed_until)
     counted = emitted.select(*WINDOW_ID, "event_count", "avg_speed_kmh")
     return null_safe_join(closed, counted, WINDOW_ID, "left").select(
         *WINDOW_ID,
-        *named(
-            event_count="coalesce(event_count, 0)",
-            dropped_count="received - coalesce(event_count, 0)",
-        ),
+        F.zeroifnull("event_count").alias("event_count"),
+        (F.col("received") - F.zeroifnull("event_count")).alias("dropped_count"),
         "avg_speed_kmh",
     )
 
@@ -85,33 +81,27 @@ def late_arrival_profile(
     time of all earlier batches, and loses the readings whose window ended an allowance before it.
     """
     kept = with_trusted_clock(readings)
-    batches = kept.groupBy("ingestion_time").agg(*named(newest="max(event_time)"))
-    frontiers = (
-        Timeline.of(batches, [], ["ingestion_time"], costly=True)
-        .max_before(frontier="newest")
-        .frame()
-        .select("ingestion_time", "frontier")
-    )
-    window_end = shifted(floor_time("event_time", size), size)
-    arrivals = kept.groupBy("ingestion_time", "vehicle_id", *named(window_end=window_end)).count()
-
-    behind = micros_between("window_end", "frontier")
-    losses = {
-        f"lost_{seconds}": f"sum(IF({behind} >= {micros(timedelta(seconds=seconds))}, count, 0))"
-        for seconds in allowances_s
-    }
+    batches = kept.groupBy("ingestion_time").agg(F.max("event_time").alias("newest"))
+    timeline = Timeline.of(batches, [], ["ingestion_time"], costly=True)
+    frontiers = timeline.max_before(frontier="newest").frame().drop("newest")
+
+    behind_s = seconds_between(shifted(floor_time("event_time", size), size), "frontier")
+    losses = {seconds: f"lost_{seconds}" for seconds in allowances_s}
     per_vehicle = (
-        arrivals.join(frontiers, "ingestion_time")
+        lookup(kept, frontiers, ["ingestion_time"], spread_by=MESSAGE_ID)
         .groupBy("vehicle_id")
-        .agg(*named(kept="sum(count)", **losses))
+        .agg(
+            F.count("*").alias("kept"),
+            *(F.count_if(behind_s >= seconds).alias(lost) for seconds, lost in losses.items()),
+        )
     )
-    profile = array(
-        struct(
-            f"{seconds} AS allowance_s",
-            f"coalesce(sum({lost}), 0) AS lost_readings",
-            f"count_if({lost} > 0) AS affected_vehicles",
-            f"sum({lost}) / sum(kept) AS lost_share",
+    profile = (
+        F.struct(
+            F.lit(seconds).alias("allowance_s"),
+            F.zeroifnull(F.sum(lost)).alias("lost_readings"),
+            F.count_if(F.col(lost) > 0).alias("affected_vehicles"),
+            (F.sum(lost) / F.sum("kept")).alias("lost_share"),
         )
-        for seconds, lost in zip(allowances_s, losses, strict=True)
+        for seconds, lost in losses.items()
     )
-    return per_vehicle.agg(*named(profile=profile)).select(F.inline("profile"))
+    return per_vehicle.agg(F.array(*profile).alias("profile")).select(F.inline("profile"))

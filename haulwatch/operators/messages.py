@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulwatch import schemas
-from haulwatch.config import MAX_CLOCK_LEAD
-from haulwatch.functions.expressions import array, named, quote
+from haulwatch.config import FUEL_RANGE_PCT, MAX_CLOCK_LEAD
+from haulwatch.functions.conditions import any_of
 from haulwatch.functions.numbers import rounded
 from haulwatch.functions.severity import severity_of
 from haulwatch.functions.times import clock_is_trusted, parse_instant
@@ -32,7 +32,7 @@ WIRE_OPTIONS = {
 }
 
 # Spark's parser accepts these two extensions of JSON unless told not to.
-STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Range checks look at the number that was sent, before it is narrowed to a float.
 WIDE_PAYLOAD = schemas.schema_of(
@@ -45,83 +45,96 @@ def decode_messages(messages: DataFrame, now: Column | None = None) -> DataFrame
     """Typed readings with their lineage, from a batch or a stream of messages.
 
     Messages that are no JSON object or name no vehicle are dropped. Any other fault nulls only the
-    column that it affects. `now` is stamped as `ingestion_time`; it defaults to the processing time.
+    column that it affects. `ingestion_time` is `now`, by default the processing time.
     """
-    payloads = _parse_payloads(messages, schemas.PAYLOAD)
     return (
-        payloads.where("is_object AND vehicle_id IS NOT NULL")
+        _parse_payloads(messages, schemas.PAYLOAD)
+        .where("is_object AND vehicle_id IS NOT NULL")
         .withColumn("ingestion_time", F.current_timestamp() if now is None else now)
         .selectExpr(*schemas.READINGS.names)
     )
 
 
 def classify_severity(readings: DataFrame) -> DataFrame:
-    """Rename the device's label to `alert_type`, and add its severity."""
+    """Make bronze rows of readings: rename the label to `alert_type`, and add its severity."""
     labelled = readings.withColumnRenamed("event_type", "alert_type")
-    return labelled.withColumn("severity", F.expr(severity_of("alert_type")))
+    return labelled.withColumn("severity", severity_of("alert_type"))
 
 
 def check_messages(messages: DataFrame, max_clock_lead: timedelta = MAX_CLOCK_LEAD) -> DataFrame:
     """Add `reasons`: the names of the checks that a message fails, or null if it passes all."""
     members = schemas.PAYLOAD.names
-    any_null = " OR ".join(f"`{member}` IS NULL" for member in members)
-    absent = f"array_except({array(map(quote, members))}, json_object_keys(string(msg_value)))"
+    absent = F.array_except(F.lit(members), F.json_object_keys(_payload_text()))
     checks = {
         # Only a message with a null member is parsed again, to tell null from absent.
-        "missing_field": f"IF({any_null}, size({absent}) > 0, false)",
-        "no_vehicle": "vehicle_id IS NULL",
-        "bad_time": "event_time IS NULL",
-        "future_time": f"NOT {clock_is_trusted(max_clock_lead)}",
+        "missing_field": F.when(any_of(map(F.isnull, members)), F.size(absent) > 0),
+        "no_vehicle": F.isnull("vehicle_id"),
+        "bad_time": F.isnull("event_time"),
+        "future_time": ~clock_is_trusted(max_clock_lead),
         # Text members take any value, so in a sound object only a measure can fail to convert.
-        "bad_number": "_unconverted IS NOT NULL",
-        "fuel_range": "fuel_pct NOT BETWEEN 0 AND 100",
-        "negative_speed": "speed_kmh < 0",
+        "bad_number": F.isnotnull("_unconverted"),
+        "fuel_range": ~F.col("fuel_pct").between(*FUEL_RANGE_PCT),
+        "negative_speed": F.col("speed_kmh") < 0,
     }
-    failed = ", ".join(f"IF({test}, {quote(name)}, NULL)" for name, test in checks.items())
+    failed = F.concat_ws(",", *(F.when(fails, name) for name, fails in checks.items()))
     return (
         _parse_payloads(messages, WIDE_PAYLOAD)
-        .withColumn("reasons", F.expr(f"IF(is_object, concat_ws(',', {failed}), 'bad_json')"))
+        .withColumn("reasons", F.when(F.col("is_object"), failed).otherwise("bad_json"))
         .selectExpr(*messages.columns, "nullif(reasons, '') AS reasons")
     )
 
 
 def encode_messages(readings: DataFrame) -> DataFrame:
     """One message per reading, keyed by vehicle. It keeps the lineage of the reading."""
-    measures = {name: rounded(name, places) for name, places in WIRE_PLACES.items()}
     payload = F.struct(
-        "vehicle_id", *named(timestamp="event_time", **measures), "event_type", "route_id"
+        "vehicle_id",
+        F.col("event_time").alias("timestamp"),
+        *(rounded(name, places).alias(name) for name, places in WIRE_PLACES.items()),
+        "event_type",
+        "route_id",
     )
-    return readings.withColumn("payload", F.to_json(payload, WIRE_OPTIONS)).select(
-        *schemas.LINEAGE.names, *named(msg_key="binary(vehicle_id)", msg_value="binary(payload)")
+    return readings.select(
+        *schemas.LINEAGE.names,
+        F.col("vehicle_id").cast("binary").alias("msg_key"),
+        F.to_json(payload, WIRE_OPTIONS).cast("binary").alias("msg_value"),
     )
 
 
+def _payload_text() -> Column:
+    return F.col("msg_value").cast("string")
+
+
 def _parse_payloads(messages: DataFrame, payload: StructType) -> DataFrame:
     """Add the payload's members, its `event_time`, `is_object` and `_unconverted`.
 
     `is_object` says whether the value is exactly one well-formed JSON object in UTF-8.
     `_unconverted` is non-null if the parser met anything that it could not convert.
     """
-    text = "string(msg_value)"
-    columns = schemas.schema_of(payload, _unconverted=schemas.STRING).simpleString()
-    options = f"map({STRICT_JSON}, 'columnNameOfCorruptRecord', '_unconverted')"
+    text = _payload_text()
+    members = F.from_json(
+        text,
+        schemas.schema_of(payload, _unconverted=schemas.STRING),
+        {**STRICT_JSON, "columnNameOfCorruptRecord": "_unconverted"},
+    )
     # A clean parse of text whose only closing brace is its last character needs no second look.
-    is_plain = f"_unconverted IS NULL AND instr({text}, '}}') = nullif(length({text}), 0)"
-    is_object = f"is_valid_utf8({text}) AND IF({is_plain}, true, {_is_one_object(text)})"
-    # Filters cannot be pushed through `inline`, where each would parse the message again.
-    members = f"inline(array(from_json({text}, {quote(columns)}, {options})))"
-    return messages.selectExpr("*", members).select(
-        "*", *named(is_object=is_object, event_time=parse_instant("`timestamp`"))
+    closes_once = text.endswith("}") & (F.instr(text, "}") == F.length(text))
+    is_plain = F.isnull("_unconverted") & closes_once
+    # Filters cannot be pushed through `inline`, below which each would parse the message again.
+    return messages.select("*", F.inline(F.array(members))).withColumns(
+        {
+            "is_object": F.is_valid_utf8(text) & (is_plain | _is_one_object(text)),
+            "event_time": parse_instant("timestamp"),
+        }
     )
 
 
-def _is_one_object(text: str) -> str:
+def _is_one_object(text: Column) -> Column:
     """Whether `text` is one JSON object and nothing else.
 
     `from_json` stops after the first value and ignores what trails it. So the text is parsed as
     the first item of a list, whose second item is reached only if nothing stands in between.
     """
-    listed = f"""concat('[', {text}, ',"', md5({text}), '"]')"""
-    second_item = f"get(from_json({listed}, 'array<string>', map({STRICT_JSON})), 1)"
-    opens_object = quote(r"\A\s*\{")
-    return f"({text} RLIKE {opens_object} AND {second_item} = md5({text}))"
+    marker = F.md5(text)
+    listed = F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))
+    second_item = F.get(F.from_json(listed, "array<string>", STRICT_JSON), 1)
+    return text.rlike(r"\A\s*\{") & (second_item == marker)

@@ -5,35 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.functions.expressions import named, rows_where, struct
+from haulwatch.config import FUEL_RANGE_PCT
+from haulwatch.functions import aliased
+from haulwatch.functions.conditions import any_of
 from haulwatch.functions.numbers import clamp
+from haulwatch.functions.rules import usable_rating
 from haulwatch.functions.severity import is_anomaly
 from haulwatch.operators.joins import lookup
 from haulwatch.operators.rules import with_limits
-from haulwatch.operators.selection import reading_timeline
-from haulwatch.operators.timeline import Timeline
+from haulwatch.operators.selection import first_per_key, reading_timeline
 from haulwatch.schemas import MESSAGE_ID
 
-FUEL_RANGE_PCT = (0, 100)
+# The temperatures of an engine in normal operation.
 ENGINE_TEMP_RANGE_C = (60, 95)
 
-# The changes that should not happen from one reading to the next: sensor and direction.
-FORBIDDEN_CHANGES = {"odometer_fell": ("odometer_km", "<"), "fuel_rose": ("fuel_pct", ">")}
-
 
 def dedupe_readings(readings: DataFrame) -> DataFrame:
     """The first delivery of each reading, and in `copies` how often it was stored.
 
     A reading is a vehicle and an event time. Without a time, it is one broker position.
     """
-    arrival = ("kafka_enqueue_time", *MESSAGE_ID)
-    rest = [name for name in readings.columns if name not in arrival]
-    untimed_id = f"IF(event_time IS NULL, {struct(*MESSAGE_ID)}, NULL)"
-    return (
-        readings.groupBy("event_time", "vehicle_id", *named(untimed_id=untimed_id))
-        .agg(*named(first=f"min({struct(*arrival, *rest)})", copies="count(*)"))
-        .selectExpr(*(f"first.{name}" for name in readings.columns), "copies")
+    keyed = readings.withColumn("_untimed", F.when(F.isnull("event_time"), F.struct(*MESSAGE_ID)))
+    first = first_per_key(
+        keyed,
+        keys=("event_time", "vehicle_id", "_untimed"),
+        order=("kafka_enqueue_time", *MESSAGE_ID),
+        count_as="copies",
     )
+    return first.selectExpr(*readings.columns, "copies")
 
 
 def clamp_readings(
@@ -44,73 +43,65 @@ def clamp_readings(
     temp_range: tuple[float, float] = ENGINE_TEMP_RANGE_C,
 ) -> DataFrame:
     """Cap position and sensors to their valid ranges. This hides anomalies: use it for display."""
-    ranges = {
-        "lat": ("lat_min", "lat_max"),
-        "lon": ("lon_min", "lon_max"),
-        "speed_kmh": ("float(0)", "float(IF(rated_max_speed > 0, rated_max_speed, NULL))"),
-        "fuel_pct": [f"float({limit})" for limit in fuel_range],
-        "engine_temp_c": [f"float({limit})" for limit in temp_range],
+    sensor_ranges = {
+        "speed_kmh": (0, usable_rating()),
+        "fuel_pct": fuel_range,
+        "engine_temp_c": temp_range,
     }
-    capped = {name: clamp(name, *limits) for name, limits in ranges.items()}
-    changed = " + ".join(f"int(NOT {name} <=> {value})" for name, value in capped.items())
+    capped = {
+        axis: clamp(axis, F.col(f"{axis}_min"), F.col(f"{axis}_max")) for axis in ("lat", "lon")
+    }
+    for sensor, (low, high) in sensor_ranges.items():
+        capped[sensor] = clamp(sensor, F.lit(low).cast("float"), F.lit(high).cast("float"))
+    changed = sum((~F.equal_null(name, value)).cast("int") for name, value in capped.items())
     return with_limits(readings, vehicles, routes).select(
-        *MESSAGE_ID, "vehicle_id", "event_time", *named(**capped, clamped_count=changed)
+        *MESSAGE_ID, "vehicle_id", "event_time", *aliased(**capped, clamped_count=changed)
     )
 
 
-def offset_audit(readings: DataFrame) -> DataFrame:
-    """Per broker partition: the ranges of offsets never stored, and the offsets stored again."""
-    stored = readings.groupBy(*MESSAGE_ID).agg(*named(copies="count(*)"))
-    timeline = Timeline.of(stored, ["kafka_partition"], ["kafka_offset"], costly=True)
-    findings = {
-        "kafka_offset > earlier + 1": struct(
-            "'gap' AS finding",
-            "earlier + 1 AS first_offset",
-            "kafka_offset - 1 AS last_offset",
-            "kafka_offset - earlier - 1 AS message_count",
-        ),
-        "copies > 1": struct(
-            "'repeat' AS finding",
-            "kafka_offset AS first_offset",
-            "kafka_offset AS last_offset",
-            "copies - 1 AS message_count",
-        ),
-    }
-    offsets = timeline.previous(earlier="kafka_offset").frame()
-    return offsets.where(" OR ".join(findings)).selectExpr("kafka_partition", rows_where(findings))
-
-
 def sequence_violations(readings: DataFrame) -> DataFrame:
-    """The readings in which the odometer fell or the fuel rose since its last known value."""
-    last_known, violations = {}, {}
-    for violation, (sensor, direction) in FORBIDDEN_CHANGES.items():
-        last = f"last_{sensor}"
-        last_known[last] = f"IF({sensor} IS NULL, NULL, struct(event_time, {sensor} AS value))"
-        violations[f"{sensor} {direction} {last}.value"] = struct(
-            f"'{violation}' AS violation",
+    """The readings in which the odometer fell or the fuel rose since its last known value.
+
+    A copy follows the reading that it repeats and equals it, so copies need not be removed.
+    """
+    checks = {
+        "odometer_fell": ("odometer_km", F.expr("odometer_km < last_odometer_km.odometer_km")),
+        "fuel_rose": ("fuel_pct", F.expr("fuel_pct > last_fuel_pct.fuel_pct")),
+    }
+    last_known, findings = {}, []
+    for violation, (sensor, is_violated) in checks.items():
+        last_known[f"last_{sensor}"] = F.when(F.isnotnull(sensor), F.struct("event_time", sensor))
+        finding = F.struct(
+            F.lit(violation).alias("violation"),
             "vehicle_id",
             "event_time",
-            f"{sensor} AS current_value",
-            f"{last}.event_time AS previous_time",
-            f"{last}.value AS previous_value",
+            F.col(sensor).alias("current_value"),
+            F.col(f"last_{sensor}.event_time").alias("previous_time"),
+            F.col(f"last_{sensor}.{sensor}").alias("previous_value"),
         )
-    steps = reading_timeline(readings, "odometer_km", "fuel_pct").previous(**last_known).frame()
-    return steps.where(" OR ".join(violations)).selectExpr(*MESSAGE_ID, rows_where(violations))
+        findings.append(F.when(is_violated, finding))
+    return (
+        reading_timeline(readings, "odometer_km", "fuel_pct")
+        .previous(**last_known)
+        .where(any_of(is_violated for _, is_violated in checks.values()))
+        .frame()
+        .select(*MESSAGE_ID, F.inline(F.array_compact(F.array(*findings))))
+    )
 
 
 def assignment_violations(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The pairs of vehicle and reported route that the register does not hold, and why."""
     sightings = {
-        "reading_count": "count(*)",
-        "first_seen": "min(event_time)",
-        "last_seen": "max(event_time)",
+        "reading_count": F.count("*"),
+        "first_seen": F.min("event_time"),
+        "last_seen": F.max("event_time"),
     }
-    reported = readings.groupBy("vehicle_id", "route_id").agg(*named(**sightings))
-    assigned = vehicles.select("vehicle_id", *named(assigned_route_id="route_id", is_listed="true"))
+    reported = readings.groupBy("vehicle_id", "route_id").agg(*aliased(**sightings))
+    assigned = vehicles.selectExpr("vehicle_id", "route_id AS assigned_route_id", "true AS listed")
     return (
-        lookup(reported, assigned, "vehicle_id", spread_by=["route_id"])
-        .where("is_listed IS NULL OR NOT route_id <=> assigned_route_id")
-        .withColumn("reason", F.expr("IF(is_listed, 'wrong_route', 'unknown_vehicle')"))
+        lookup(reported, assigned, ["vehicle_id"], spread_by=["route_id"])
+        .where("listed IS NULL OR route_id IS DISTINCT FROM assigned_route_id")
+        .withColumn("reason", F.when(F.col("listed"), "wrong_route").otherwise("unknown_vehicle"))
         .select("vehicle_id", "route_id", "reason", "assigned_route_id", *sightings)
     )
 
@@ -118,12 +109,12 @@ def assignment_violations(readings: DataFrame, vehicles: DataFrame) -> DataFrame
 def anomaly_mix(readings: DataFrame) -> DataFrame:
     """Each anomalous label's share of the anomalies, and the anomalies' share of all readings."""
     anomalous = is_anomaly("event_type")
-    totals = struct(f"count_if({anomalous}) AS anomalies", "count(*) AS readings")
+    totals = F.struct(F.count_if(anomalous).alias("anomalies"), F.count("*").alias("readings"))
     return (
         readings.where(anomalous)
         .groupBy("event_type")
-        .agg(*named(event_count="count(*)"))
-        .withColumn("totals", readings.agg(F.expr(totals)).scalar())
+        .agg(F.count("*").alias("event_count"))
+        .withColumn("totals", readings.agg(totals).scalar())
         .selectExpr(
             "event_type",
             "event_count",
@@ -131,3 +122,16 @@ def anomaly_mix(readings: DataFrame) -> DataFrame:
             "totals.anomalies / totals.readings AS overall_anomaly_rate",
         )
     )
+
+
+def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+    """For each vehicle in bronze, what the three layers hold of it."""
+    received = bronze.groupBy("vehicle_id").agg(F.count("*").alias("bronze_rows"))
+    windowed = silver.groupBy("vehicle_id").agg(
+        F.count("*").alias("silver_windows"), F.sum("event_count").alias("silver_events")
+    )
+    return (
+        received.join(windowed, "vehicle_id", "left")
+        .join(gold.select("vehicle_id", "window_end", "alert_status"), "vehicle_id", "left")
+        .fillna(0, ["silver_windows", "silver_events"])
+    )

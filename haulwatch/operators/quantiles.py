@@ -1,102 +1,121 @@
 """Exact percentiles of very many integers, without sorting them or gathering them in one task.
 
 Spark's `percentile` holds every distinct value of a group in one task's memory. Here each wanted
-value is found by narrowing a range instead. A pass counts the values in equal buckets of the
-range, and the bucket that holds the wanted rank becomes the next range. Only bucket counts are
-shuffled, and a 64-bit range is down to one value after five passes at most.
+value is found by narrowing a range instead. The first pass counts the values in buckets that widen
+with their magnitude, so that outliers cost nothing. Each further pass splits only the buckets that
+hold a wanted rank. Nothing but bucket counts is shuffled or collected, and their number is bounded
+by the two constants below. Two or three passes are usual, and six are enough for any bigint.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from haulwatch.functions.expressions import first_match, named, struct
+from haulwatch.functions.conditions import first_match
 
-BUCKETS = 2**13
+BUCKETS_PER_DOUBLING = 256
+BUCKETS_PER_SPLIT = 4096
 
 
-@dataclass(frozen=True, order=True)
-class Span:
-    """The `count` values of a column that lie from `low` to `high`, both of which occur."""
+class _Bucket(NamedTuple):
+    """The `size` values of a column that lie from `low` to `high`, both of which occur."""
 
     column: str
     low: int
     high: int
-    count: int
+    size: int
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The wanted value is the one at `rank`, from 0, among those in `span`."""
+    """The wanted value is the one at `rank`, from 0, among those in `bucket`."""
 
-    span: Span
+    bucket: _Bucket
     rank: int
 
     @property
     def is_done(self) -> bool:
-        return self.span.low == self.span.high or self.rank in (0, self.span.count - 1)
+        return self.bucket.low == self.bucket.high or self.rank in (0, self.bucket.size - 1)
 
     @property
     def value(self) -> int:
-        return self.span.high if self.rank else self.span.low
+        return self.bucket.high if self.rank else self.bucket.low
 
-    def narrowed(self, buckets: Iterable[Span]) -> _Search:
+    def narrowed(self, buckets: Iterable[_Bucket]) -> _Search:
         """The search within whichever of the sorted `buckets` holds the value."""
         rank = self.rank
-        for bucket in buckets:
-            if bucket.column == self.span.column and self.span.low <= bucket.low:
-                if rank < bucket.count:
-                    return _Search(bucket, rank)
-                rank -= bucket.count
+        for part in buckets:
+            if part.column == self.bucket.column and part.low >= self.bucket.low:
+                if rank < part.size:
+                    return _Search(part, rank)
+                rank -= part.size
         raise RuntimeError("the rows changed between two passes")
 
 
-def exact_percentiles(
-    rows: DataFrame, spans: Sequence[Span], fractions: Sequence[float], buckets: int = BUCKETS
-) -> Mapping[str, list[float]]:
-    """The linearly interpolated percentiles of integer columns, all in the same passes.
+def exact_percentiles(rows: DataFrame, fractions: Sequence[float]) -> dict[str, list[float]]:
+    """The linearly interpolated percentiles of each column of `rows`, all of which are integers.
 
-    `spans` gives the extremes and the number of non-null values of each column.
+    Nulls are skipped, and a column without values is left out of the result.
     """
-    places = {span: [fraction * (span.count - 1) for fraction in fractions] for span in spans}
+    values = rows.unpivot([], rows.columns, "column", "value").where("value IS NOT NULL")
+    buckets = _count_buckets(values, _magnitude())
+    places = {
+        whole: [fraction * (whole.size - 1) for fraction in fractions] for whole in _wholes(buckets)
+    }
     searches = {
-        (span, rank): _Search(span, rank)
-        for span in spans
-        for place in places[span]
+        (whole, rank): _Search(whole, rank).narrowed(buckets)
+        for whole in places
+        for place in places[whole]
         for rank in (math.floor(place), math.ceil(place))
     }
     while pending := {key: search for key, search in searches.items() if not search.is_done}:
-        counted = _count_buckets(rows, {search.span for search in pending.values()}, buckets)
-        searches |= {key: search.narrowed(counted) for key, search in pending.items()}
+        parts = _count_buckets(values, _part_of({search.bucket for search in pending.values()}))
+        searches |= {key: search.narrowed(parts) for key, search in pending.items()}
 
-    def value_at(span: Span, place: float) -> float:
-        below = searches[span, math.floor(place)].value
-        above = searches[span, math.ceil(place)].value
+    def value_at(whole: _Bucket, place: float) -> float:
+        below = searches[whole, math.floor(place)].value
+        above = searches[whole, math.ceil(place)].value
         return below + (above - below) * (place % 1)
 
-    return {span.column: [value_at(span, place) for place in places[span]] for span in spans}
+    return {whole.column: [value_at(whole, place) for place in places[whole]] for whole in places}
+
+
+def _magnitude() -> Column:
+    """A bucket number that never falls as the value rises."""
+    value = F.col("value").cast("double")
+    return F.floor(F.signum(value) * F.log2(F.abs(value) + 1) * BUCKETS_PER_DOUBLING)
+
+
+def _part_of(buckets: Iterable[_Bucket]) -> Column:
+    """The start of the equal part of one of `buckets` that holds the value; null outside them."""
+    column, value = F.col("column"), F.col("value").cast("bigint")
+    return first_match(
+        (
+            (column == name) & value.between(low, high),
+            value - (value - low) % ((high - low) // BUCKETS_PER_SPLIT + 1),
+        )
+        for name, low, high, _ in sorted(buckets)
+    )
 
 
-def _count_buckets(rows: DataFrame, spans: set[Span], buckets: int) -> list[Span]:
-    """Split each span into at most `buckets` smaller ones. A column's spans never overlap."""
-    bucketed = {}
-    for column in sorted({span.column for span in spans}):
-        cases = []
-        for span in sorted(span for span in spans if span.column == column):
-            width = (span.high - span.low) // buckets + 1
-            start = f"{column} - ({column} - {span.low}L) % {width}L"
-            cases.append((f"{column} BETWEEN {span.low}L AND {span.high}L", start))
-        bucketed[column] = struct(f"{first_match(cases)} AS start", f"bigint({column}) AS value")
+def _count_buckets(values: DataFrame, bucket: Column) -> list[_Bucket]:
     counts = (
-        rows.select(*named(**bucketed))
-        .unpivot([], list(bucketed), "column", "bucket")
-        .where("bucket.start IS NOT NULL")
-        .groupBy("column", "bucket.start")
-        .agg(*named(low="min(bucket.value)", high="max(bucket.value)", count="count(*)"))
-        .select("column", "low", "high", "count")
+        values.where(bucket.isNotNull())
+        .groupBy("column", bucket.alias("bucket"))
+        .agg(F.min("value"), F.max("value"), F.count("*"))
+        .drop("bucket")
     )
-    return sorted(Span(*row) for row in counts.collect())
+    return sorted(_Bucket(*row) for row in counts.collect())
+
+
+def _wholes(buckets: Sequence[_Bucket]) -> Iterable[_Bucket]:
+    """One bucket per column that spans all its sorted `buckets`."""
+    for column in {bucket.column for bucket in buckets}:
+        parts = [bucket for bucket in buckets if bucket.column == column]
+        yield _Bucket(column, parts[0].low, parts[-1].high, sum(part.size for part in parts))

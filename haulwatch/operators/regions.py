@@ -7,16 +7,17 @@ wide. The size of every group is bounded by the geometry of the tiles and not by
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.functions.expressions import named
-from haulwatch.sources.workspace import checkpointed
+from haulwatch.sources.workspace import materialized
 
-FIRST_TILE = 512
-GROWTH = 16
+FIRST_TILE = 1024
+GROWTH = 40
 
 
 def label_regions(
@@ -28,30 +29,32 @@ def label_regions(
     """
     # One spare column keeps the end of a row from touching the start of the next.
     stride = extent + 1
-    place = f"bigint(y) * {stride} + x"
-    labelled = cells.select("*", *named(cell=place, region=place))
+    y, x, region = F.col("y"), F.col("x"), F.col("region")
+    place = y.cast("bigint") * stride + x
+    labelled = materialized(cells.withColumns({"cell": place, "region": place}))
     inner, outer = 1, first_tile
     while inner < extent:
-        labelled = checkpointed(labelled)
-        on_rim = " OR ".join(f"{axis} % {inner} IN (0, {inner - 1})" for axis in "yx")
+        tile = {"tile_y": F.floor(y / outer), "tile_x": F.floor(x / outer)}
         merges = (
-            labelled.where(on_rim)
-            .select("cell", "region", *named(tile_y=f"y div {outer}", tile_x=f"x div {outer}"))
-            .groupBy("tile_y", "tile_x")
+            labelled.where((y % inner).isin(0, inner - 1) | (x % inner).isin(0, inner - 1))
+            .withColumns(tile)
+            .select(*tile, "cell", "region")
+            .groupBy(*tile)
             .applyInArrow(_tile_merger(stride), "region BIGINT, merged BIGINT")
         )
-        labelled = (
-            labelled.join(merges, "region", "left")
-            .withColumn("region", F.expr("coalesce(merged, region)"))
-            .drop("merged")
+        merged = labelled.join(merges, "region", "left")
+        labelled = materialized(
+            merged.withColumn("region", F.coalesce("merged", region)).drop("merged")
         )
         inner, outer = outer, outer * growth
-    least_cell = f"struct(int(region div {stride}) AS y, int(region % {stride}) AS x)"
-    return labelled.select(*cells.columns, *named(region=least_cell))
+    least_cell = F.struct(
+        F.floor(region / stride).cast("int").alias("y"), (region % stride).cast("int").alias("x")
+    )
+    return labelled.select(*cells.columns, least_cell.alias("region"))
 
 
-def _tile_merger(stride: int):
-    """A function from a tile's cells to its regions that merge into a lesser one."""
+def _tile_merger(stride: int) -> Callable[[pa.Table], pa.Table]:
+    """A function from a tile's cells to those of its regions that merge into a lesser one."""
 
     def merge(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("cell")

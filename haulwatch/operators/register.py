@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch import schemas
-from haulwatch.functions.expressions import first_match, named, quote
+from haulwatch.functions.conditions import any_of, first_match
 from haulwatch.operators.joins import lookup
 from haulwatch.operators.selection import first_per_key
 
@@ -32,7 +32,7 @@ def with_vehicle(
     The register's `max_speed_kmh` goes by the name `rated_max_speed`.
     """
     rated = vehicles.withColumnRenamed("max_speed_kmh", "rated_max_speed")
-    return lookup(rows, rated.selectExpr("vehicle_id", *attributes), "vehicle_id", spread_by)
+    return lookup(rows, rated.select("vehicle_id", *attributes), ["vehicle_id"], spread_by)
 
 
 def parse_register_lines(lines: DataFrame) -> DataFrame:
@@ -41,36 +41,31 @@ def parse_register_lines(lines: DataFrame) -> DataFrame:
     Empty lines and header lines are dropped wherever they stand.
     """
     names = schemas.VEHICLES.names
-    record = F.from_csv("csv_line", ", ".join(f"{name} STRING" for name in names), {"escape": '"'})
-    problems = {
-        # Spark's CSV parser repairs bad quoting silently, so the shape is checked on the text.
-        "broken_quoting": f"csv_line NOT RLIKE {quote(CSV_RECORD)}",
-        "field_count": f"csv_line NOT RLIKE {quote(REGISTER_RECORD)}",
-        "no_vehicle": "vehicle_id IS NULL",
-        "bad_number": " OR ".join(
-            f"{name} NOT RLIKE {quote(WHOLE_NUMBER)}" for name in WHOLE_NUMBER_FIELDS
-        ),
-    }
-    problem = first_match((test, quote(name)) for name, test in problems.items())
-    is_header = " AND ".join(f"{name} <=> {quote(name)}" for name in names)
-    fields = {name: f"nullif(record.{name}, '')" for name in names}
+    line, empty = F.col("csv_line"), F.lit("")
+    record = F.from_csv(line, ", ".join(f"{name} STRING" for name in names), {"escape": '"'})
+    # Spark's CSV parser repairs bad quoting silently, so the shape is checked on the text.
+    has_all_fields = line.rlike(REGISTER_RECORD)
+    problems = [
+        (~line.rlike(CSV_RECORD), "broken_quoting"),
+        (~has_all_fields, "field_count"),
+        (F.isnull("vehicle_id"), "no_vehicle"),
+        (any_of(~F.col(name).rlike(WHOLE_NUMBER) for name in WHOLE_NUMBER_FIELDS), "bad_number"),
+    ]
+    is_header = (F.array(*names) == F.lit(names)) & has_all_fields
     return (
-        lines.where("csv_line != ''")
-        .withColumn("record", F.explode(F.array(record)))
-        .select("line_no", "csv_line", *named(**fields))
-        .withColumn("problem", F.expr(problem))
-        .where(f"NOT ({is_header} AND problem = 'bad_number')")
+        lines.where(line != empty)
+        .select("line_no", "csv_line", F.inline(F.array(record)))
+        .withColumns({name: F.nullif(name, empty) for name in names})
+        .where(~is_header)
+        .withColumn("problem", first_match(problems))
     )
 
 
 def accepted_vehicles(parsed: DataFrame) -> DataFrame:
     """The register that the sound lines describe. A vehicle's last line wins."""
-    winners = first_per_key(parsed.where("problem IS NULL"), ["vehicle_id"], ["line_no DESC"])
-    typed = {
-        column.name: f"CAST({column.name} AS {column.dataType.simpleString()})"
-        for column in schemas.VEHICLES
-    }
-    return winners.select(*named(**typed))
+    typed = (F.col(field.name).try_cast(field.dataType) for field in schemas.VEHICLES)
+    accepted = parsed.where("problem IS NULL").select(*typed, "line_no")
+    return first_per_key(accepted, ["vehicle_id"], [-F.col("line_no")]).drop("line_no")
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwatch.config import DEFAULT_THRESHOLDS, MINUTE, Thresholds
-from haulwatch.functions.expressions import array, first_match, named, quote, struct
-from haulwatch.functions.rules import LAT_EXCESS, LON_EXCESS, OUTSIDE_BOX, over_rating, rule_label
-from haulwatch.functions.severity import NORMAL_LABEL, severity_of
+from haulwatch.functions import aliased
+from haulwatch.functions.conditions import any_of, first_match
+from haulwatch.functions.rules import (
+    above,
+    axis_excess,
+    below,
+    outside_box,
+    over_rating,
+    rule_label,
+)
+from haulwatch.functions.severity import NORMAL_LABEL, NORMAL_SEVERITY, severity_of
 from haulwatch.functions.times import floor_time
 from haulwatch.operators.joins import lookup
 from haulwatch.operators.register import with_vehicle
@@ -21,7 +29,7 @@ READING_COLUMNS = (*MESSAGE_ID, "vehicle_id", "route_id", "event_time")
 
 def with_box(readings: DataFrame, routes: DataFrame, how: str = "left") -> DataFrame:
     """Add the edges of the box of the route that each reading reports."""
-    return lookup(readings, routes, "route_id", MESSAGE_ID, how)
+    return lookup(readings, routes, ["route_id"], MESSAGE_ID, how)
 
 
 def with_limits(readings: DataFrame, vehicles: DataFrame, routes: DataFrame) -> DataFrame:
@@ -38,38 +46,33 @@ def detect_alerts(
     """One alert per reading that meets a rule. It holds no state, so it also runs on a stream."""
     return (
         with_limits(readings, vehicles, routes)
-        .select(*READING_COLUMNS, *named(alert_type=rule_label(limits)))
-        .where(f"alert_type != {quote(NORMAL_LABEL)}")
-        .withColumn("severity", F.expr(severity_of("alert_type")))
+        .select(*READING_COLUMNS, rule_label(limits).alias("alert_type"))
+        .where(F.col("alert_type") != NORMAL_LABEL)
+        .withColumn("severity", severity_of("alert_type"))
     )
 
 
 def grade_windows(windows: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Grade each window CRITICAL, WARNING or NORMAL by the first test that its extremes meet."""
     tests = [
-        (f"max_engine_temp_c > float({limits.critical_temp_c})", "CRITICAL", "engine_overheat"),
-        (f"min_fuel_pct < float({limits.low_fuel_pct})", "WARNING", "fuel_critical"),
+        (above("max_engine_temp_c", limits.critical_temp_c), "CRITICAL", "engine_overheat"),
+        (below("min_fuel_pct", limits.low_fuel_pct), "WARNING", "fuel_critical"),
         (over_rating("max_speed_kmh", limits.speed_breach_pct), "WARNING", "speed_breach"),
-        (f"max_engine_temp_c > float({limits.warning_temp_c})", "WARNING", "engine_overheat"),
-        (f"anomaly_event_count >= {limits.multi_anomaly_count}", "WARNING", "multi_anomaly"),
+        (above("max_engine_temp_c", limits.warning_temp_c), "WARNING", "engine_overheat"),
+        (F.col("anomaly_event_count") >= limits.multi_anomaly_count, "WARNING", "multi_anomaly"),
     ]
-    grades = [(test, quote(grade)) for test, grade, _ in tests]
-    labels = [(test, quote(label)) for test, _, label in tests]
     return windows.select(
         *WINDOW_ID,
-        *named(
-            grade=first_match(grades, "'NORMAL'"),
-            graded_type=first_match(labels, quote(NORMAL_LABEL)),
-        ),
+        first_match([(test, grade) for test, grade, _ in tests], NORMAL_SEVERITY).alias("grade"),
+        first_match([(test, label) for test, _, label in tests], NORMAL_LABEL).alias("graded_type"),
     )
 
 
 def geofence_violations(readings: DataFrame, routes: DataFrame) -> DataFrame:
     """The readings outside their route's box, with the signed degrees beyond it on each axis."""
-    outside = with_box(readings, routes, "inner").where(OUTSIDE_BOX)
-    return outside.select(
-        *READING_COLUMNS, "lat", "lon", *named(lat_excess=LAT_EXCESS, lon_excess=LON_EXCESS)
-    )
+    excess = aliased(lat_excess=axis_excess("lat"), lon_excess=axis_excess("lon"))
+    outside = with_box(readings, routes, "inner").where(outside_box())
+    return outside.select(*READING_COLUMNS, "lat", "lon", *excess)
 
 
 def label_rule_agreement(
@@ -79,12 +82,12 @@ def label_rule_agreement(
     limits: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """The confusion table of the devices' labels against the rules' labels."""
-    share = "reading_count / sum(reading_count) OVER (PARTITION BY device_label)"
+    label_total = F.sum("reading_count").over(Window.partitionBy("device_label"))
     return (
         with_limits(readings, vehicles, routes)
-        .groupBy(*named(device_label="event_type", rule_label=rule_label(limits)))
-        .agg(*named(reading_count="count(*)", vehicle_count="count(DISTINCT vehicle_id)"))
-        .withColumn("label_share", F.expr(share))
+        .groupBy(*aliased(device_label="event_type", rule_label=rule_label(limits)))
+        .agg(*aliased(reading_count=F.count("*"), vehicle_count=F.count_distinct("vehicle_id")))
+        .withColumn("label_share", F.col("reading_count") / label_total)
     )
 
 
@@ -100,30 +103,31 @@ def threshold_sweep(
     All candidates are counted side by side in one scan, rolled up from minutes to vehicles to the
     fleet, so no reading is copied per candidate and no distinct count is needed.
     """
-    candidates = [
-        *(("engine_overheat", limit, f"engine_temp_c > {limit}") for limit in temperatures_c),
-        *(("fuel_critical", limit, f"fuel_pct < {limit}") for limit in fuel_levels_pct),
-        *(("speed_breach", limit, over_rating("speed_kmh", limit)) for limit in speeds_pct),
-    ]
-    tests = {f"hits_{index}": test for index, (_, _, test) in enumerate(candidates)}
-    per_minute = (
+    candidates = {
+        **{("engine_overheat", limit): above("engine_temp_c", limit) for limit in temperatures_c},
+        **{("fuel_critical", limit): below("fuel_pct", limit) for limit in fuel_levels_pct},
+        **{("speed_breach", limit): over_rating("speed_kmh", limit) for limit in speeds_pct},
+    }
+    tests = {f"hits_{index}": test for index, test in enumerate(candidates.values())}
+    per_vehicle = (
         with_vehicle(readings.where("event_time IS NOT NULL"), vehicles, ["rated_max_speed"])
-        .where(" OR ".join(tests.values()))
-        .groupBy("vehicle_id", *named(minute=floor_time("event_time", MINUTE)))
-        .agg(*named(**{hits: f"count_if({test})" for hits, test in tests.items()}))
-    )
-    per_vehicle = per_minute.groupBy("vehicle_id").agg(
-        *named(**{hits: f"sum({hits})" for hits in tests}),
-        *named(**{f"{hits}_minutes": f"count_if({hits} > 0)" for hits in tests}),
+        .where(any_of(tests.values()))
+        .groupBy("vehicle_id", floor_time("event_time", MINUTE))
+        .agg(*(F.count_if(test).alias(hits) for hits, test in tests.items()))
+        .groupBy("vehicle_id")
+        .agg(
+            *(F.sum(hits).alias(hits) for hits in tests),
+            *(F.count_if(F.col(hits) > 0).alias(f"{hits}_minutes") for hits in tests),
+        )
     )
-    sweep = array(
-        struct(
-            f"{quote(label)} AS alert_type",
-            f"{limit} AS threshold",
-            f"coalesce(sum({hits}), 0) AS reading_count",
-            f"coalesce(sum({hits}_minutes), 0) AS minute_count",
-            f"count_if({hits} > 0) AS vehicle_count",
+    totals = (
+        F.struct(
+            F.lit(label).alias("alert_type"),
+            F.lit(limit).alias("threshold"),
+            F.zeroifnull(F.sum(hits)).alias("reading_count"),
+            F.zeroifnull(F.sum(f"{hits}_minutes")).alias("minute_count"),
+            F.count_if(F.col(hits) > 0).alias("vehicle_count"),
         )
-        for hits, (label, limit, _) in zip(tests, candidates, strict=True)
+        for hits, (label, limit) in zip(tests, candidates, strict=True)
     )
-    return per_vehicle.agg(*named(sweep=sweep)).select(F.inline("sweep"))
+    return per_vehicle.agg(F.array(*totals).alias("sweep")).select(F.inline("sweep"))

@@ -9,18 +9,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwatch.config import HOUR, MAX_CLOCK_LEAD
-from haulwatch.functions.times import clock_is_trusted, micros, shifted
+from haulwatch.functions import ColumnOrName, aliased
+from haulwatch.functions.times import clock_is_trusted, shifted
 from haulwatch.operators.timeline import Timeline
 from haulwatch.schemas import MESSAGE_ID, READING_ORDER, WINDOW_ID
 
-# A vehicle that changes route within a minute has several windows for it. This picks among them.
-ROUTE_TIE_BREAK = "route_id ASC NULLS LAST"
 
+def first_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count_as: str | None = None
+) -> DataFrame:
+    """Each key's least row by `order`, and in `count_as`, if given, how many rows the key has.
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row by `order`. Every task sends on only its own first row per key."""
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
-    return rows.withColumn("_place", F.expr(place)).where("_place = 1").drop("_place")
+    It is an aggregation, so each task sends on one row per key however many it reads.
+    """
+    others = [name for name in rows.columns if name not in keys]
+    counts = {count_as: F.count("*")} if count_as else {}
+    first = F.min_by(F.struct(*others), F.struct(*order))
+    picked = rows.groupBy(*keys).agg(*aliased(_first=first, **counts))
+    return picked.select(*keys, "_first.*", *counts)
 
 
 def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
@@ -29,19 +35,29 @@ def top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
     return leaders.withColumn("row_rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def newest_windows(windows: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Each vehicle's window with the greatest end, overall or within each group of `per`."""
-    return first_per_key(windows, (*per, "vehicle_id"), ("window_end DESC", ROUTE_TIE_BREAK))
+def newest_windows(
+    windows: DataFrame, *columns: str, per: Sequence[str] = (), count_as: str | None = None
+) -> DataFrame:
+    """The end, route and `columns` of each vehicle's newest window, overall or per group."""
+    keys = (*per, "vehicle_id")
+    narrow = windows.selectExpr(*dict.fromkeys((*keys, "window_end", "route_id", *columns)))
+    return first_per_key(narrow, keys, [-F.unix_micros("window_end"), *_route_order()], count_as)
+
+
+def vehicle_minutes(windows: DataFrame, *columns: str) -> DataFrame:
+    """The key and `columns` of one window per vehicle and start."""
+    narrow = windows.select(*WINDOW_ID, *columns)
+    return first_per_key(narrow, ("window_start", "vehicle_id"), _route_order())
 
 
 def latest(rows: DataFrame, time: str, minus: timedelta = timedelta(0)) -> Column:
     """The greatest value of a time column, less `minus`, as a scalar subquery."""
-    return rows.agg(F.expr(shifted(f"max({time})", -minus))).scalar()
+    return rows.agg(shifted(F.max(time), -minus)).scalar()
 
 
-def lookback(windows: DataFrame, now: Column, span: timedelta = HOUR) -> DataFrame:
-    """The windows that start no earlier than `span` before `now`."""
-    since = F.timestamp_micros(F.unix_micros(now) - micros(span))
+def lookback(windows: DataFrame, span: timedelta = HOUR, now: Column | None = None) -> DataFrame:
+    """The windows that start at most `span` before `now`, by default the time of the last write."""
+    since = latest(windows, "ingestion_time", span) if now is None else shifted(now, -span)
     return windows.where(F.col("window_start") >= since)
 
 
@@ -53,25 +69,28 @@ def with_trusted_clock(
     return timed if max_lead is None else timed.where(clock_is_trusted(max_lead))
 
 
-def distinct_readings(readings: DataFrame, *columns: str) -> DataFrame:
-    """The broker position and `columns` of each reading, with replayed copies counted once."""
-    return readings.selectExpr(*MESSAGE_ID, *columns).distinct()
+def distinct_readings(readings: DataFrame, *columns: str, **derived: Column) -> DataFrame:
+    """The broker position and the given columns of each reading, with its copies counted once."""
+    return readings.select(*MESSAGE_ID, *columns, *aliased(**derived)).distinct()
 
 
-def distinct_windows(windows: DataFrame, *columns: str) -> DataFrame:
-    """The key and `columns` of each window, with replayed copies counted once."""
-    return windows.selectExpr(*WINDOW_ID, *columns).distinct()
+def distinct_windows(windows: DataFrame, *columns: str, **derived: Column) -> DataFrame:
+    """The key and the given columns of each window, with its copies counted once."""
+    return windows.select(*WINDOW_ID, *columns, *aliased(**derived)).distinct()
 
 
-def reading_timeline(readings: DataFrame, *columns: str) -> Timeline:
-    """Each vehicle's distinct readings in order of event time. Those without one are left out."""
+def reading_timeline(readings: DataFrame, *columns: str, **derived: Column) -> Timeline:
+    """Each vehicle's readings in order of event time. Those without one are left out."""
     timed = readings.where("event_time IS NOT NULL")
-    narrow = timed.selectExpr("vehicle_id", *READING_ORDER, *columns)
-    return Timeline.of(narrow, ["vehicle_id"], READING_ORDER).distinct()
+    narrow = timed.select("vehicle_id", *READING_ORDER, *columns, *aliased(**derived))
+    return Timeline.of(narrow, ["vehicle_id"], READING_ORDER)
+
+
+def minute_timeline(minutes: DataFrame) -> Timeline:
+    """Each vehicle's minutes in order, from one aggregated row per vehicle and `window_start`."""
+    return Timeline.of(minutes, ["vehicle_id"], ["window_start"], costly=True)
 
 
-def window_timeline(windows: DataFrame, *columns: str) -> Timeline:
-    """Each vehicle's windows in order of time, one per minute."""
-    minutes = first_per_key(windows, ("vehicle_id", "window_start"), [ROUTE_TIE_BREAK])
-    narrow = minutes.selectExpr("vehicle_id", "window_start", *columns)
-    return Timeline.of(narrow, ["vehicle_id"], ["window_start"], costly=True)
+def _route_order() -> list[ColumnOrName]:
+    """Picks among the windows of a vehicle that changed route within a minute; null comes last."""
+    return [F.isnull("route_id"), "route_id"]

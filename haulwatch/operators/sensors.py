@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.config import DEFAULT_THRESHOLDS, Thresholds
-from haulwatch.functions.expressions import array, named, quote, struct
 from haulwatch.functions.numbers import approximate_percentiles
-from haulwatch.functions.times import floor_time, shifted, within
-from haulwatch.operators.clipping import sigma_clip
+from haulwatch.functions.rules import above
+from haulwatch.functions.times import period_number, shifted, within
+from haulwatch.operators.clipping import ClipRule, sigma_clip
+from haulwatch.operators.joins import lookup
 from haulwatch.operators.register import with_vehicle
 from haulwatch.operators.selection import distinct_readings
 from haulwatch.schemas import MESSAGE_ID
+from haulwatch.sources.workspace import materialized
 
 SENSORS = ("speed_kmh", "engine_temp_c", "fuel_pct")
 
@@ -25,21 +27,20 @@ def sensor_percentiles(
 ) -> DataFrame:
     """The exact extremes and estimated percentiles of each sensor, per vehicle type."""
 
-    def spread(sensor: str) -> str:
-        value = f"double({sensor})"
-        columns = {
-            "sensor": quote(sensor),
-            "value_count": f"count({value})",
-            "min_value": f"min({value})",
-            **approximate_percentiles(value, p05=0.05, p50=0.5, p95=0.95, p99=0.99),
-            "max_value": f"max({value})",
-        }
-        return struct(*(f"{sql} AS {name}" for name, sql in columns.items()))
+    def spread(sensor: str) -> Column:
+        value = F.col(sensor).cast("double")
+        return F.struct(
+            F.lit(sensor).alias("sensor"),
+            F.count(value).alias("value_count"),
+            F.min(value).alias("min_value"),
+            *approximate_percentiles(value, p05=0.05, p50=0.5, p95=0.95, p99=0.99),
+            F.max(value).alias("max_value"),
+        )
 
     return (
         with_vehicle(readings, vehicles, ["vehicle_type"])
         .groupBy("vehicle_type")
-        .agg(*named(spreads=array(map(spread, sensors))))
+        .agg(F.array(*map(spread, sensors)).alias("spreads"))
         .select("vehicle_type", F.inline("spreads"))
         .where("value_count > 0")
     )
@@ -49,13 +50,13 @@ def engine_temp_baseline(readings: DataFrame, deviations: float = 3) -> DataFram
     """Each engine's own mean temperature and upper limit, once its outliers are discarded."""
     measured = readings.where("engine_temp_c IS NOT NULL")
     values = distinct_readings(measured, "vehicle_id", "engine_temp_c")
-    return sigma_clip(values, "vehicle_id", "engine_temp_c", deviations).selectExpr(
+    return sigma_clip(values, "vehicle_id", "engine_temp_c", ClipRule(deviations)).select(
         "vehicle_id",
-        "initial_count AS reading_count",
+        F.col("initial_count").alias("reading_count"),
         "kept_count",
-        "passes_used AS rounds_used",
-        "mean AS mean_temp_c",
-        f"mean + {deviations} * deviation AS upper_limit_c",
+        F.col("passes_used").alias("rounds_used"),
+        F.col("mean").alias("mean_temp_c"),
+        (F.col("mean") + F.col("deviation") * deviations).alias("upper_limit_c"),
     )
 
 
@@ -70,43 +71,42 @@ def overheat_lead_up(
     at most, and a reading can precede only the onset of its own period and that of the next. This
     turns the range join into an equi-join in which no reading meets more than two rows.
     """
-    timed = readings.where("event_time IS NOT NULL").withColumn(
-        "period", F.expr(floor_time("event_time", span))
-    )
-    onsets = _onsets(timed.where(f"engine_temp_c > float({limits.critical_temp_c})"), span)
-    reach = F.expr(f"explode(array(period, {shifted('period', -span)}))")
+    time, onset = F.col("event_time"), F.col("onset_time")
+    timed = readings.where(time.isNotNull()).withColumn("period", period_number(time, span))
+    onsets = _onsets(timed.where(above("engine_temp_c", limits.critical_temp_c)), span)
+    reach = materialized(onsets.withColumn("period", F.expr("explode(array(period - 1, period))")))
+
     # The onset's own reading joins too, so that an onset with an empty lead-up keeps its row.
-    nearby = (
-        timed.join(onsets.withColumn("period", reach), ["vehicle_id", "period"])
-        .where(f"event_time <= onset_time AND {within('event_time', 'onset_time', span)}")
-        .select(*onsets.drop("period").columns, *MESSAGE_ID, "event_time", *SENSORS[:2])
-        .distinct()
+    nearby = lookup(timed, reach, ["vehicle_id", "period"], MESSAGE_ID, "inner").where(
+        time.between(shifted(onset, -span), onset)
     )
-    prior = "event_time < onset_time"
-    warned = f"{prior} AND engine_temp_c > float({limits.warning_temp_c})"
-    return nearby.groupBy("vehicle_id", "onset_time", "onset_temp_c").agg(
-        *named(
-            prior_readings=f"count_if({prior})",
-            prior_avg_speed_kmh=f"avg(speed_kmh) FILTER (WHERE {prior})",
-            prior_avg_temp_c=f"avg(engine_temp_c) FILTER (WHERE {prior})",
-            first_warning_time=f"min(event_time) FILTER (WHERE {warned})",
+    onset_key = ("vehicle_id", "onset_time", "onset_temp_c")
+    is_prior = time < onset
+    is_warning = is_prior & above("engine_temp_c", limits.warning_temp_c)
+    return (
+        distinct_readings(nearby, *onset_key, "event_time", "speed_kmh", "engine_temp_c")
+        .groupBy(*onset_key)
+        .agg(
+            F.count_if(is_prior).alias("prior_readings"),
+            F.avg(F.when(is_prior, F.col("speed_kmh"))).alias("prior_avg_speed_kmh"),
+            F.avg(F.when(is_prior, F.col("engine_temp_c"))).alias("prior_avg_temp_c"),
+            F.min(F.when(is_warning, time)).alias("first_warning_time"),
         )
     )
 
 
 def _onsets(critical: DataFrame, span: timedelta) -> DataFrame:
     """Each period's first critical instant, if the period before has none within `span` of it."""
+    first_and_hottest = F.struct("event_time", -F.col("engine_temp_c"))
     periods = critical.groupBy("vehicle_id", "period").agg(
-        *named(
-            onset_time="min(event_time)",
-            onset_temp_c="min_by(engine_temp_c, struct(event_time, -engine_temp_c))",
-        )
+        F.min("event_time").alias("onset_time"),
+        F.min_by("engine_temp_c", first_and_hottest).alias("onset_temp_c"),
     )
-    before = critical.groupBy("vehicle_id", *named(period=shifted("period", span))).agg(
-        *named(last_critical="max(event_time)")
+    before = critical.groupBy("vehicle_id", (F.col("period") + 1).alias("period")).agg(
+        F.max("event_time").alias("last_critical")
     )
     return (
         periods.join(before, ["vehicle_id", "period"], "left")
-        .where(f"{within('last_critical', 'onset_time', span)} IS NOT TRUE")
+        .where(F.isnull("last_critical") | ~within("last_critical", "onset_time", span))
         .drop("last_critical")
     )

@@ -5,28 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from haulwatch.config import DEFAULT_THRESHOLDS, HOUR, MINUTE, Thresholds
-from haulwatch.functions.expressions import first_match, named, quote
+from haulwatch.functions.conditions import first_match
 from haulwatch.functions.numbers import rounded_percentage
 from haulwatch.functions.rules import over_rating
 from haulwatch.functions.times import duration, floor_time
-from haulwatch.operators.joins import null_safe_join
+from haulwatch.operators.joins import lookup
 from haulwatch.operators.register import with_vehicle
 from haulwatch.operators.selection import distinct_windows
 from haulwatch.operators.timeline import Timeline
 from haulwatch.operators.windows import by_window, summaries
-from haulwatch.sources.workspace import checkpointed
+from haulwatch.sources.workspace import reusable
 
-WINDOW_COUNTS = {
-    "total_windows": "count(*)",
-    "anomaly_windows": "count_if(anomaly_event_count > 0)",
-}
-SUMMED_COUNTS = {name: f"sum({name})" for name in WINDOW_COUNTS}
-
-SLA_PCT = rounded_percentage("total_windows - anomaly_windows", "total_windows")
+WINDOW_COUNTS = ("total_windows", "anomaly_windows")
 
 # Buckets of speed in percent of the rating, with their exclusive upper edges.
 SPEED_BUCKETS = {"0-60%": 60, "60-80%": 80, "80-100%": 100, "100-115%": 115}
@@ -35,8 +29,8 @@ BREACH_BUCKET = "115%+ BREACH"
 
 def compliance(windows: GroupedData) -> DataFrame:
     """For each group of windows: how many, how many with an anomaly, and the percentage without."""
-    sla_pct = rounded_percentage("count_if(anomaly_event_count = 0)", "count(*)")
-    return windows.agg(*named(**WINDOW_COUNTS, sla_pct=sla_pct))
+    clean = F.count_if(F.col("anomaly_event_count") == 0)
+    return windows.agg(*_window_counts(), rounded_percentage(clean, F.count("*")).alias("sla_pct"))
 
 
 def route_sla(windows: DataFrame) -> DataFrame:
@@ -53,99 +47,104 @@ def rolling_route_sla(
     """
     if span % step:
         raise ValueError("span must be a whole number of steps")
-    steps = windows.groupBy("route_name", *named(step_start=floor_time("window_start", step)))
     return (
-        steps.agg(*named(**WINDOW_COUNTS))
+        windows.groupBy("route_name", floor_time("window_start", step).alias("step_start"))
+        .agg(*_window_counts())
         .groupBy("route_name", F.window("step_start", duration(span), duration(step)))
-        .agg(*named(**SUMMED_COUNTS))
-        .select("route_name", *named(as_of="window.end"), *SUMMED_COUNTS, *named(sla_pct=SLA_PCT))
+        .agg(*_summed_compliance())
+        .select("route_name", F.col("window.end").alias("as_of"), *WINDOW_COUNTS, "sla_pct")
     )
 
 
 def route_sla_from_readings(
     readings: DataFrame, vehicles: DataFrame, size: timedelta = MINUTE
 ) -> DataFrame:
-    """Compliance per assigned route and hour, straight from the readings, however late they came."""
+    """Compliance per assigned route and hour, from all the readings, however late they came."""
     per_vehicle = (
         by_window(readings, size)
         .agg(*summaries("anomaly_event_count"))
-        .groupBy("vehicle_id", *named(hour_start=floor_time("window.start", HOUR)))
-        .agg(*named(**WINDOW_COUNTS))
+        .groupBy("vehicle_id", floor_time("window.start", HOUR).alias("hour_start"))
+        .agg(*_window_counts())
     )
     return (
         with_vehicle(per_vehicle, vehicles, ["route_name"], spread_by=["hour_start"])
         .groupBy("route_name", "hour_start")
-        .agg(*named(vehicle_count="count(*)", **SUMMED_COUNTS))
-        .withColumn("sla_pct", F.expr(SLA_PCT))
+        .agg(F.count("*").alias("vehicle_count"), *_summed_compliance())
     )
 
 
 def speed_histogram(windows: DataFrame) -> DataFrame:
     """Windows per speed bucket. Unknown speeds land in the last one, which says how many."""
-    edges = ((f"speed_pct_of_max < {edge}", quote(name)) for name, edge in SPEED_BUCKETS.items())
+    share = F.col("speed_pct_of_max")
+    buckets = [(share < edge, name) for name, edge in SPEED_BUCKETS.items()]
     return (
-        windows.groupBy(*named(speed_bucket=first_match(edges, quote(BREACH_BUCKET))))
-        .agg(*named(window_count="count(*)", unknown_count="count_if(speed_pct_of_max IS NULL)"))
+        windows.groupBy(first_match(buckets, BREACH_BUCKET).alias("speed_bucket"))
+        .agg(F.count("*").alias("window_count"), F.count_if(share.isNull()).alias("unknown_count"))
         .orderBy("speed_bucket")
     )
 
 
 def route_risk(windows: DataFrame) -> DataFrame:
     """Routes ranked by the share of their readings that are anomalous."""
-    rates = windows.groupBy("route_name").agg(
-        *named(
-            total_events="sum(event_count)",
-            anomaly_events="sum(anomaly_event_count)",
-            anomaly_rate="try_divide(sum(anomaly_event_count), sum(event_count))",
-        )
+    totals = windows.groupBy("route_name").agg(
+        F.sum("event_count").alias("total_events"),
+        F.sum("anomaly_event_count").alias("anomaly_events"),
     )
-    return _rank_highest_first(rates, [], "anomaly_rate", "risk_rank")
+    rates = totals.withColumn("anomaly_rate", F.try_divide("anomaly_events", "total_events"))
+    return _rank_highest_first(rates, [], F.col("anomaly_rate"), "risk_rank")
 
 
 def driver_scorecard(windows: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Drivers ranked within their depot by anomalies over the number expected on their routes."""
-    speeding = over_rating("max_speed_kmh", limits.speed_breach_pct)
-    counted = distinct_windows(
-        windows,
-        "home_depot",
-        "driver_name",
-        "event_count",
-        "anomaly_event_count",
-        f"{speeding} AS is_speeding",
-    )
-    exposure = checkpointed(
-        counted.groupBy("home_depot", "driver_name", "route_id").agg(
-            *named(
-                windows="count(*)",
-                speeding="count_if(is_speeding)",
-                events="sum(event_count)",
-                anomalies="sum(anomaly_event_count)",
-            )
+    who = ("home_depot", "driver_name")
+    is_speeding = over_rating("max_speed_kmh", limits.speed_breach_pct)
+    # Inside a struct a null route equals a null route, so it gets a rate like any other.
+    exposure = reusable(
+        distinct_windows(windows, *who, "event_count", "anomaly_event_count", speeding=is_speeding)
+        .groupBy(*who, F.struct("route_id").alias("route"))
+        .agg(
+            F.count("*").alias("windows"),
+            F.count_if("speeding").alias("speeding"),
+            F.sum("event_count").alias("events"),
+            F.sum("anomaly_event_count").alias("anomalies"),
         )
     )
-    route_rates = exposure.groupBy("route_id").agg(
-        *named(route_rate="coalesce(try_divide(sum(anomalies), sum(events)), 0)")
-    )
-    drivers = (
-        null_safe_join(exposure, route_rates, ["route_id"], "inner")
-        .where("driver_name IS NOT NULL")
-        .groupBy("home_depot", "driver_name")
+    rate = F.zeroifnull(F.try_divide(F.sum("anomalies"), F.sum("events")))
+    route_rates = reusable(exposure.groupBy("route").agg(rate.alias("route_rate")))
+    scores = (
+        lookup(exposure.where("driver_name IS NOT NULL"), route_rates, ["route"], spread_by=who)
+        .groupBy(*who)
         .agg(
-            *named(
-                window_count="sum(windows)",
-                speeding_windows="sum(speeding)",
-                anomaly_events="sum(anomalies)",
-                expected_anomalies="sum(events * route_rate)",
-                risk_ratio="try_divide(sum(anomalies), sum(events * route_rate))",
-            )
+            F.sum("windows").alias("window_count"),
+            F.sum("speeding").alias("speeding_windows"),
+            F.sum("anomalies").alias("anomaly_events"),
+            F.sum(F.col("events") * F.col("route_rate")).alias("expected_anomalies"),
         )
+        .withColumn("risk_ratio", F.try_divide("anomaly_events", "expected_anomalies"))
     )
     # Rounding keeps the order of floating-point sums from splitting a tie.
-    return _rank_highest_first(drivers, ["home_depot"], "round(risk_ratio, 6)", "depot_rank")
+    return _rank_highest_first(scores, ["home_depot"], F.round("risk_ratio", 6), "depot_rank")
+
+
+def _window_counts() -> list[Column]:
+    return [
+        F.count("*").alias("total_windows"),
+        F.count_if(F.col("anomaly_event_count") > 0).alias("anomaly_windows"),
+    ]
+
+
+def _summed_compliance() -> list[Column]:
+    """The columns of `compliance`, from rows that already hold window counts."""
+    total, anomalous = map(F.sum, WINDOW_COUNTS)
+    return [
+        total.alias("total_windows"),
+        anomalous.alias("anomaly_windows"),
+        rounded_percentage(total - anomalous, total).alias("sla_pct"),
+    ]
 
 
-def _rank_highest_first(rows: DataFrame, within: Sequence[str], score: str, name: str) -> DataFrame:
-    """Add the dense rank of `score` in each group of `within`. A null score ranks last."""
-    order = {"is_unscored": f"{score} IS NULL", "negated_score": f"0 - {score}"}
-    timeline = Timeline.of(rows.select("*", *named(**order)), within, list(order), costly=True)
-    return timeline.dense_rank(name).frame().selectExpr(*rows.columns, f"int({name}) AS {name}")
+def _rank_highest_first(rows: DataFrame, per: Sequence[str], score: Column, name: str) -> DataFrame:
+    """Add the dense rank of `score` in each group of `per`. A null score ranks last."""
+    ordered = rows.withColumn("_order", F.coalesce(0.0 - score, F.lit(float("inf"))))
+    ranked = Timeline.of(ordered, per, ["_order"], costly=True).dense_rank(name).frame()
+    return ranked.withColumn(name, F.col(name).cast("int")).drop("_order")

@@ -3,7 +3,7 @@
 `Window.partitionBy("vehicle_id")` sorts all of a vehicle's rows in one task, and a flooding device
 can hold a third of the table. A `Timeline` cuts such a key into slices of consecutive rows, runs
 the window inside each slice, and corrects the result with a one-row summary of the other slices.
-The cut points only balance the work: results are the same wherever they fall.
+The cuts come from a sample, but only balance the work: results are the same wherever they fall.
 
 Only keys larger than one slice are cut. The number of cuts and summaries therefore depends on the
 number of shuffle partitions and not on the data, which is what makes broadcasting them safe.
@@ -11,49 +11,89 @@ number of shuffle partitions and not on the data, which is what makes broadcasti
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from haulwatch.functions.expressions import named, struct
-from haulwatch.operators.joins import estimated_bytes, null_safe_join
-from haulwatch.sources.workspace import checkpointed
-
-# Session setting: an input of at most this many bytes is not worth cutting.
-UNCUT_BYTES_SETTING = "spark.haulwatch.timeline.maxUncutBytes"
-DEFAULT_UNCUT_BYTES = 8 * 1024 * 1024
+from haulwatch.functions import ColumnOrName, aliased
+from haulwatch.operators.joins import null_safe_join
+from haulwatch.sources.sizes import is_small
+from haulwatch.sources.workspace import reusable
 
 SLICES_PER_PARTITION = 4
-MARKS_PER_SLICE = 16
-
-BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
-class _SlicedFunction:
-    """A window function in the four steps that make it exact over slices.
+class _Function:
+    """A window function of a named column, in the four steps that make it exact over slices.
 
     Attributes:
-        within: The window function inside one slice; `{over}` stands for its window.
-        summary: The aggregate that reduces a slice to one value.
-        across: The window function over one key's `{summary}` values.
-        merge: The result, from `{within}` and `{across}`.
+        within: The function over the window of one slice.
+        summary: The aggregate that stands for a whole slice. It is also given each row's place.
+        across: The function of the summaries over the window of one key's slices.
+        merge: The result, from the columns that `within` and `across` gave.
     """
 
-    within: str
-    summary: str
-    across: str
-    merge: str
+    within: Callable[[str, WindowSpec], Column]
+    summary: Callable[[str, Column], Column]
+    across: Callable[[str, WindowSpec], Column]
+    merge: Callable[[str, str], Column]
+
+
+def _lag(name: str, window: WindowSpec) -> Column:
+    return F.expr(f"lag(`{name}`) IGNORE NULLS").over(window)
+
+
+def _lead(name: str, window: WindowSpec) -> Column:
+    return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
+
+
+def _max_before(name: str, window: WindowSpec) -> Column:
+    return F.max(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _sum_before(name: str, window: WindowSpec) -> Column:
+    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _sum_so_far(name: str, window: WindowSpec) -> Column:
+    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _last_present(name: str, place: Column) -> Column:
+    return F.max_by(name, F.when(F.isnotnull(name), place))
+
+
+def _first_present(name: str, place: Column) -> Column:
+    return F.min_by(name, F.when(F.isnotnull(name), place))
+
+
+def _counted_on(within: str, across: str) -> Column:
+    return F.col(within) + F.zeroifnull(across)
+
+
+_PREVIOUS = _Function(_lag, _last_present, _lag, F.coalesce)
+_FOLLOWING = _Function(_lead, _first_present, _lead, F.coalesce)
+_MAX_BEFORE = _Function(_max_before, lambda name, _: F.max(name), _max_before, F.greatest)
+_RUNNING_SUM = _Function(_sum_so_far, lambda name, _: F.sum(name), _sum_before, _counted_on)
+_DENSE_RANK = _Function(
+    within=lambda _, window: F.dense_rank().over(window),
+    summary=lambda _, place: F.count_distinct(place),
+    across=_sum_before,
+    merge=_counted_on,
+)
 
 
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each key in ascending order. Build one with `Timeline.of`.
 
-    Except for `dense_rank`, no two rows of a key may be equal in all the `order` columns.
+    Except for `dense_rank`, rows of a key that are equal in all the `order` columns must be copies
+    of each other. Call `distinct` first where such copies would bear on the result.
     """
 
     rows: DataFrame
@@ -67,148 +107,116 @@ class Timeline:
     ) -> Timeline:
         """Cut the busy keys of `rows`. With no `keys`, all rows form one sequence.
 
-        A large input is read more than once. Pass `costly` to checkpoint it first, if it comes
-        from a shuffle and not straight from a table.
+        A large input is counted and sampled at once, and read again later. Pass `costly` to store
+        it first, if it comes from a shuffle and not straight from a table.
         """
-        whole = cls(rows, tuple(keys), tuple(order))
-        limit = rows.sparkSession.conf.get(UNCUT_BYTES_SETTING, str(DEFAULT_UNCUT_BYTES))
-        if estimated_bytes(rows) <= int(limit):
+        whole = cls(reusable(rows) if costly else rows, tuple(keys), tuple(order))
+        if is_small(whole.rows):
             return whole
-        return (replace(whole, rows=checkpointed(rows)) if costly else whole)._sliced()
+        if not keys:
+            whole = replace(whole, rows=whole.rows.withColumn("_all", F.lit(0)), keys=("_all",))
+        return whole._sliced()
 
     def frame(self) -> DataFrame:
         """The rows with all the columns added so far."""
-        return self.rows.drop("_is_cut", "_slice") if self.is_sliced else self.rows
+        return self.rows.drop("_all", "_is_cut", "_slice")
 
-    def distinct(self) -> Timeline:
-        return replace(self, rows=self.rows.distinct())
-
-    def where(self, condition: str) -> Timeline:
+    def where(self, condition: Column | str) -> Timeline:
         return replace(self, rows=self.rows.where(condition))
 
-    def previous(self, **values: str) -> Timeline:
+    def distinct(self) -> Timeline:
+        """Keep one of each set of copies. They sort side by side, so it takes no further shuffle."""
+        place = F.struct(*self.order)
+        marked = self.rows.withColumn("_is_copy", place.eqNullSafe(F.lag(place).over(self._window)))
+        return replace(self, rows=marked.where("NOT _is_copy").drop("_is_copy"))
+
+    def previous(self, **values: ColumnOrName) -> Timeline:
         """Add, for each expression, its nearest non-null value before the row."""
-        return self._add(
-            {name: self._nearest(value, "lag", "max") for name, value in values.items()}
-        )
+        return self._add(_PREVIOUS, values)
 
-    def following(self, **values: str) -> Timeline:
+    def following(self, **values: ColumnOrName) -> Timeline:
         """Add, for each expression, its nearest non-null value after the row."""
-        return self._add(
-            {name: self._nearest(value, "lead", "min") for name, value in values.items()}
-        )
+        return self._add(_FOLLOWING, values)
 
-    def running_sum(self, **values: str) -> Timeline:
-        """Add, for each non-null expression, its sum up to and including the row."""
-        return self._add(
-            {
-                name: _counting_on(f"sum({value}) OVER ({{over}} {SO_FAR})", f"sum({value})")
-                for name, value in values.items()
-            }
-        )
-
-    def max_before(self, **values: str) -> Timeline:
+    def max_before(self, **values: ColumnOrName) -> Timeline:
         """Add, for each expression, its greatest value before the row."""
-        return self._add(
-            {
-                name: _SlicedFunction(
-                    within=f"max({value}) OVER ({{over}} {BEFORE})",
-                    summary=f"max({value})",
-                    across=f"max({{summary}}) OVER ({{over}} {BEFORE})",
-                    merge="greatest({within}, {across})",
-                )
-                for name, value in values.items()
-            }
-        )
+        return self._add(_MAX_BEFORE, values)
+
+    def running_sum(self, **values: ColumnOrName) -> Timeline:
+        """Add, for each non-null expression, its sum up to and including the row."""
+        return self._add(_RUNNING_SUM, values)
 
     def dense_rank(self, name: str) -> Timeline:
         """Add the rank from 1; equal rows share one and none is skipped."""
-        distinct_places = f"count(DISTINCT {struct(*self.order)})"
-        return self._add({name: _counting_on("dense_rank() OVER ({over})", distinct_places)})
+        return self._add(_DENSE_RANK, {name: F.lit(1)})
 
     def runs(self, flag: str, name: str) -> Timeline:
         """Number each key's maximal runs of rows whose boolean column `flag` is true, from 1.
 
         What remains is the rows of the runs, and the one row that ends each, under its number.
         """
-        edges = self.previous(_was_set=flag).where(f"{flag} OR _was_set")
-        numbered = edges.running_sum(**{name: f"int({flag} AND _was_set IS NOT TRUE)"})
+        is_set, was_set = F.col(flag), F.col("_was_set").eqNullSafe(True)
+        edges = self.previous(_was_set=flag).where(is_set | was_set)
+        numbered = edges.running_sum(**{name: (is_set & ~was_set).cast("int")})
         return replace(numbered, rows=numbered.rows.drop("_was_set"))
 
-    def _nearest(self, value: str, step: str, edge: str) -> _SlicedFunction:
-        placed = struct(*self.order, f"{value} AS _value")
-        return _SlicedFunction(
-            within=f"{step}({value}) IGNORE NULLS OVER ({{over}})",
-            summary=f"{edge}(IF(({value}) IS NULL, NULL, {placed}))._value",
-            across=f"{step}({{summary}}) IGNORE NULLS OVER ({{over}})",
-            merge="coalesce({within}, {across})",
-        )
-
-    def _add(self, functions: Mapping[str, _SlicedFunction]) -> Timeline:
+    @property
+    def _window(self) -> WindowSpec:
         # `_is_cut` is part of the partitioning so that a filter on it passes through windows.
         groups = (*self.keys, "_is_cut", "_slice") if self.is_sliced else self.keys
-        over = _window(groups, self.order)
-        within = {name: f.within.replace("{over}", over) for name, f in functions.items()}
-        rows = self.rows.select("*", *named(**within))
+        return Window.partitionBy(*groups).orderBy(*self.order)
+
+    def _add(self, function: _Function, values: Mapping[str, ColumnOrName]) -> Timeline:
+        inputs, window = self.rows.select("*", *aliased(**values)), self._window
+        rows = inputs.withColumns({name: function.within(name, window) for name in values})
         if not self.is_sliced:
             return replace(self, rows=rows)
 
-        carried = {name: f"_across_{name}" for name in functions}
-        merged = {
-            name: F.expr(f.merge.format(within=name, across=carried[name]))
-            for name, f in functions.items()
-        }
-        across = F.broadcast(self._across_slices(functions).withColumnsRenamed(carried))
-        rows = null_safe_join(rows, across, (*self.keys, "_slice"), "left")
-        return replace(self, rows=rows.withColumns(merged).drop(*carried.values()))
-
-    def _across_slices(self, functions: Mapping[str, _SlicedFunction]) -> DataFrame:
-        """What the other slices of its key contribute to each slice."""
-        over = _window(self.keys, ("_slice",))
-        across = {name: f.across.format(summary=name, over=over) for name, f in functions.items()}
-        return (
-            self.rows.where("_is_cut")
+        carried = {name: f"_across_{name}" for name in values}
+        place, slices = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy("_slice")
+        corrections = (
+            inputs.where("_is_cut")
             .groupBy(*self.keys, "_slice")
-            .agg(*named(**{name: f.summary for name, f in functions.items()}))
-            .select(*self.keys, "_slice", *named(**across))
+            .agg(*(function.summary(name, place).alias(carried[name]) for name in values))
+            .withColumns({name: function.across(name, slices) for name in carried.values()})
         )
+        corrected = (
+            null_safe_join(rows, F.broadcast(corrections), (*self.keys, "_slice"), "left")
+            .withColumns({name: function.merge(name, carried[name]) for name in values})
+            .drop(*carried.values())
+        )
+        return replace(self, rows=corrected)
 
     def _sliced(self) -> Timeline:
-        if not self.keys:
-            return replace(self, rows=self.rows.withColumn("_all", F.lit(0)), keys=("_all",))._sliced()
-        cuts = checkpointed(self._cut_points())
-        most_cuts = cuts.agg(F.expr("max(size(_cuts))")).first()[0]
-        if not most_cuts:
+        busy_keys = self._cut_points()
+        if not busy_keys.num_rows:
             return self
-        rows = null_safe_join(self.rows, F.broadcast(cuts), self.keys, "left").select(
-            "*", *named(_is_cut="_cuts IS NOT NULL", _slice="0")
+        # No cut can part copies, so enough of them to fill a slice are merged before any shuffle.
+        rows = self.rows.distinct() if any(busy_keys["_is_crowded"].to_pylist()) else self.rows
+        cuts = rows.sparkSession.createDataFrame(busy_keys.select([*self.keys, "_cuts"]))
+        rows = null_safe_join(rows, F.broadcast(cuts), self.keys, "left").withColumns(
+            {"_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)}
         )
         # A row's slice is the number of its key's cuts at or before it, found by bisection.
-        for power in reversed(range(most_cuts.bit_length())):
-            reached = f"get(_cuts, _slice + {2**power - 1}) <= {struct(*self.order)}"
-            rows = rows.withColumn("_slice", F.expr(f"_slice + IF({reached}, {2**power}, 0)"))
+        place, found = F.struct(*self.order), F.col("_slice")
+        for power in reversed(range(max(map(len, busy_keys["_cuts"])).bit_length())):
+            further = found + 2**power
+            is_reached = F.get("_cuts", further - 1) <= place
+            rows = rows.withColumn("_slice", F.when(is_reached, further).otherwise(found))
         return replace(self, rows=rows.drop("_cuts"), is_sliced=True)
 
-    def _cut_points(self) -> DataFrame:
+    def _cut_points(self) -> pa.Table:
         """For each key that fills more than one slice, the sorted places at which to cut it."""
         partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        marks = partitions * SLICES_PER_PARTITION * MARKS_PER_SLICE
-        ends_slice = f"(mark, index) -> (index + 1) % {MARKS_PER_SLICE} = 0"
+        samples = partitions * SLICES_PER_PARTITION * SAMPLES_PER_SLICE
+        places = F.sort_array(F.collect_list(F.struct(*self.order)))
+        cuts = F.filter(places, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
         return (
-            self.rows.sample(fraction=marks / max(marks, self.rows.count()), seed=0)
+            self.rows.select(*self.keys, *self.order)
+            .sample(fraction=samples / max(samples, self.rows.count()), seed=0)
             .groupBy(*self.keys)
-            .agg(*named(_marks=f"sort_array(collect_set({struct(*self.order)}))"))
-            .select(*self.keys, *named(_cuts=f"filter(_marks, {ends_slice})"))
+            .agg(cuts.alias("_cuts"))
             .where("size(_cuts) > 0")
+            .withColumn("_is_crowded", F.expr("size(array_distinct(_cuts)) < size(_cuts)"))
+            .toArrow()
         )
-
-
-def _counting_on(within: str, summary: str) -> _SlicedFunction:
-    """A function that counts on from the total of the earlier slices."""
-    across = f"sum({{summary}}) OVER ({{over}} {BEFORE})"
-    return _SlicedFunction(within, summary, across, "{within} + coalesce({across}, 0)")
-
-
-def _window(groups: Sequence[str], order: Sequence[str]) -> str:
-    partition = f"PARTITION BY {', '.join(groups)} " if groups else ""
-    return f"{partition}ORDER BY {', '.join(order)}"

@@ -4,58 +4,57 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.config import DAY, DEFAULT_THRESHOLDS, HOUR, MINUTE, Thresholds
-from haulwatch.functions.expressions import named
+from haulwatch.config import DAY, DEFAULT_THRESHOLDS, FUEL_RANGE_PCT, HOUR, MINUTE, Thresholds
 from haulwatch.functions.times import micros, micros_between, within
 from haulwatch.operators.selection import reading_timeline, with_trusted_clock
 
 # A rise of more points than this is a refuelling stop; a smaller one is the sensor's noise.
 REFUEL_RISE_PCT = 5
 
-PLAUSIBLE_FUEL = "fuel_pct BETWEEN 0 AND 100"
-
 
 def distance_travelled(readings: DataFrame, max_step: timedelta = MINUTE) -> DataFrame:
-    """Speed integrated over time, beside what the odometer says. Longer steps are only counted."""
+    """Speed integrated over time, beside what the odometer says. Longer steps are only counted.
+
+    The step from a reading to its copy has no length, so copies need not be removed.
+    """
     steps = (
-        reading_timeline(readings, "speed_kmh", "double(odometer_km) AS odometer")
-        .previous(earlier_time="event_time", earlier_odometer="odometer")
+        reading_timeline(readings, "speed_kmh", "odometer_km")
+        .previous(earlier_time="event_time", earlier_odometer="odometer_km")
         .frame()
-        .withColumn("step", F.expr(micros_between("earlier_time", "event_time")))
     )
-    counted = f"step <= {micros(max_step)} AND speed_kmh >= 0"
+    step, speed = micros_between("earlier_time", "event_time"), _wide("speed_kmh")
+    counted_step = F.when((step <= micros(max_step)) & (speed >= 0), step).otherwise(0)
+    advance = _wide("odometer_km") - F.coalesce("earlier_odometer", "odometer_km")
     return steps.groupBy("vehicle_id").agg(
-        *named(
-            distance_km=f"sum(IF({counted}, double(speed_kmh) * step, 0)) / {micros(HOUR)}",
-            counted_seconds=f"sum(IF({counted}, step, 0)) / 1e6",
-            long_gaps=f"count_if(step > {micros(max_step)})",
-            odometer_distance_km="sum(odometer - coalesce(earlier_odometer, odometer))",
-        )
+        (F.zeroifnull(F.sum(speed * counted_step)) / micros(HOUR)).alias("distance_km"),
+        (F.sum(counted_step) / 1e6).alias("counted_seconds"),
+        F.count_if(step > micros(max_step)).alias("long_gaps"),
+        F.sum(advance).alias("odometer_distance_km"),
     )
 
 
 def fuel_consumption(readings: DataFrame, refuel_rise: float = REFUEL_RISE_PCT) -> DataFrame:
     """Fuel used per 100 km, leaving out the steps in which the vehicle refuelled."""
-    usable = readings.where(f"odometer_km IS NOT NULL AND {PLAUSIBLE_FUEL}")
+    usable = readings.where(F.isnotnull("odometer_km") & _has_plausible_fuel())
     steps = (
-        reading_timeline(usable, "double(fuel_pct) AS fuel", "double(odometer_km) AS odometer")
-        .previous(earlier_fuel="fuel", earlier_odometer="odometer")
+        reading_timeline(usable, "fuel_pct", "odometer_km")
+        .distinct()
+        .previous(earlier_fuel="fuel_pct", earlier_odometer="odometer_km")
         .where("earlier_fuel IS NOT NULL")
         .frame()
-        .withColumn("is_refuel", F.expr(f"fuel - earlier_fuel > {refuel_rise}"))
     )
+    rise, advance = _fuel_rise(), _wide("odometer_km") - F.col("earlier_odometer")
+    is_refuel = rise > refuel_rise
     totals = steps.groupBy("vehicle_id").agg(
-        *named(
-            refuel_count="count_if(is_refuel)",
-            fuel_used_pct="sum(IF(is_refuel, 0, earlier_fuel - fuel))",
-            distance_km="sum(IF(is_refuel, 0, odometer - earlier_odometer))",
-        )
+        F.count_if(is_refuel).alias("refuel_count"),
+        F.sum(F.when(is_refuel, 0).otherwise(-rise)).alias("fuel_used_pct"),
+        F.sum(F.when(is_refuel, 0).otherwise(advance)).alias("distance_km"),
     )
-    rate = "IF(distance_km >= 1, 100 * fuel_used_pct / distance_km, NULL)"
-    return totals.withColumn("pct_per_100km", F.expr(rate))
+    rate = F.expr("IF(distance_km >= 1, 100 * fuel_used_pct / distance_km, NULL)")
+    return totals.withColumn("pct_per_100km", rate)
 
 
 def fuel_runout_forecast(
@@ -71,32 +70,45 @@ def fuel_runout_forecast(
     Readings from clocks that are ahead, or over a day behind, would tilt the line and are left out.
     """
     is_recent = within("event_time", "kafka_enqueue_time", DAY)
-    usable = with_trusted_clock(readings).where(f"{PLAUSIBLE_FUEL} AND {is_recent}")
+    usable = with_trusted_clock(readings).where(_has_plausible_fuel() & is_recent)
     since_refuel = (
-        reading_timeline(usable, "double(fuel_pct) AS fuel")
-        .previous(earlier_fuel="fuel")
-        .following(next_refuel=f"IF(fuel - earlier_fuel > {refuel_rise}, event_time, NULL)")
-        .where("next_refuel IS NULL")
+        reading_timeline(usable, "fuel_pct")
+        .distinct()
+        .previous(earlier_fuel="fuel_pct")
+        .following(refuels_later=F.when(_fuel_rise() > refuel_rise, True))
+        .where("refuels_later IS NULL")
         .frame()
-        .withColumn("clock", F.expr("double(unix_micros(event_time))"))
     )
-    slope = "regr_slope(fuel, clock)"
+    clock = F.unix_micros("event_time")
+    slope = F.regr_slope("fuel_pct", clock)
     # The mean is taken in decimals: a sum of epoch microseconds is too long for a double.
-    since_mean = "double(unix_micros(max(event_time)) - avg(CAST(clock AS DECIMAL(18))))"
+    since_mean = (F.max(clock) - F.avg(clock.cast("decimal(18)"))).cast("double")
     lines = since_refuel.groupBy("vehicle_id").agg(
-        *named(
-            reading_count="count(*)",
-            first_time="min(event_time)",
-            last_time="max(event_time)",
-            burn_pct_per_hour=f"-{slope} * {micros(HOUR)}",
-            fitted_fuel_pct=f"avg(fuel) + {slope} * {since_mean}",
-        )
+        F.count("*").alias("reading_count"),
+        F.min("event_time").alias("first_time"),
+        F.max("event_time").alias("last_time"),
+        (-slope * micros(HOUR)).alias("burn_pct_per_hour"),
+        (F.avg("fuel_pct") + slope * since_mean).alias("fitted_fuel_pct"),
     )
-    hours_left = f"greatest((fitted_fuel_pct - {limits.low_fuel_pct}) / burn_pct_per_hour, 0)"
+    burn = F.col("burn_pct_per_hour")
+    hours_left = (F.col("fitted_fuel_pct") - limits.low_fuel_pct) / burn
     return (
-        lines.where(f"reading_count >= {min_readings}")
-        .where(f"{micros_between('first_time', 'last_time')} >= {micros(min_span)}")
-        .where(f"burn_pct_per_hour > {min_burn_pct_per_hour}")
-        .withColumn("hours_to_alert", F.expr(hours_left))
+        lines.where(F.col("reading_count") >= min_readings)
+        .where(micros_between("first_time", "last_time") >= micros(min_span))
+        .where(burn > min_burn_pct_per_hour)
+        .withColumn("hours_to_alert", F.greatest(hours_left, F.lit(0.0)))
         .drop("first_time")
     )
+
+
+def _wide(sensor: str) -> Column:
+    """A float sensor as a double, so that differences of its values are exact."""
+    return F.col(sensor).cast("double")
+
+
+def _fuel_rise() -> Column:
+    return _wide("fuel_pct") - F.col("earlier_fuel")
+
+
+def _has_plausible_fuel() -> Column:
+    return F.col("fuel_pct").between(*FUEL_RANGE_PCT)

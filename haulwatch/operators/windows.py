@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from haulwatch import schemas
 from haulwatch.config import MINUTE, LabelPick
-from haulwatch.functions.expressions import named, struct
 from haulwatch.functions.numbers import rounded
 from haulwatch.functions.severity import is_anomaly, severity_of, severity_rank
 from haulwatch.functions.times import duration
@@ -18,54 +17,60 @@ from haulwatch.schemas import READING_ORDER, WINDOW_ID
 
 # Every summary of readings that any kind of window reports. Measures skip nulls; counts do not.
 SUMMARIES = {
-    "avg_speed_kmh": "avg(speed_kmh)",
-    "max_speed_kmh": "max(speed_kmh)",
-    "avg_engine_temp_c": "avg(engine_temp_c)",
-    "max_engine_temp_c": "max(engine_temp_c)",
-    "min_fuel_pct": "min(fuel_pct)",
-    "event_count": "count(*)",
-    "anomaly_event_count": f"count_if({is_anomaly('event_type')})",
+    "avg_speed_kmh": lambda: F.avg("speed_kmh"),
+    "max_speed_kmh": lambda: F.max("speed_kmh"),
+    "avg_engine_temp_c": lambda: F.avg("engine_temp_c"),
+    "max_engine_temp_c": lambda: F.max("engine_temp_c"),
+    "min_fuel_pct": lambda: F.min("fuel_pct"),
+    "event_count": lambda: F.count("*"),
+    "anomaly_event_count": lambda: F.count_if(is_anomaly("event_type")),
 }
 
 VEHICLE_ATTRIBUTES = ("driver_name", "route_name", "vehicle_type", "rated_max_speed", "home_depot")
 
-LAST_READING = f"max({struct(*READING_ORDER, 'event_type', 'lat', 'lon')})"
-
-# The last among the readings with the worst severity.
-_GRAVITY = f"-{severity_rank(severity_of('event_type'))} AS gravity"
-WORST_READING = f"max({struct(_GRAVITY, *READING_ORDER, 'event_type')})"
-
 
 def summaries(*names: str) -> list[Column]:
     """The aggregates in `SUMMARIES` with the given names."""
-    return named(**{name: SUMMARIES[name] for name in names})
+    return [SUMMARIES[name]().alias(name) for name in names]
+
+
+def last_reading(*columns: str) -> Column:
+    """An aggregate: the time and `columns` of a group's last reading, nulls included."""
+    return F.max(F.struct(*READING_ORDER, *columns))
+
+
+def worst_reading() -> Column:
+    """An aggregate: the time and label of the last among a group's most severe readings."""
+    gravity = -severity_rank(severity_of("event_type"))
+    return F.max(F.struct(gravity.alias("gravity"), *READING_ORDER, "event_type"))
 
 
 def by_window(readings: DataFrame, size: timedelta = MINUTE) -> GroupedData:
-    """Group readings by vehicle, reported route and window. Those without a time are left out."""
+    """Group readings by window, vehicle and reported route. Those without a time are left out."""
     return readings.groupBy("vehicle_id", "route_id", F.window("event_time", duration(size)))
 
 
 def flatten_window(rows: DataFrame) -> DataFrame:
-    """Replace the `window` struct with `window_start` and `window_end`."""
-    bounds = named(window_start="window.start", window_end="window.end")
-    return rows.select("*", *bounds).drop("window")
+    """Put `window_start` and `window_end` in the place of the `window` struct."""
+    names = rows.columns
+    place = names.index("window")
+    bounds = ["window.start AS window_start", "window.end AS window_end"]
+    return rows.selectExpr(*names[:place], *bounds, *names[place + 1 :])
 
 
 def window_stats(
     readings: DataFrame, size: timedelta = MINUTE, label_pick: LabelPick = "last"
 ) -> DataFrame:
     """Each window's summaries, its last position, and the label of its last or worst reading."""
-    label_source = {"last": LAST_READING, "worst": WORST_READING}[label_pick]
+    last = last_reading("event_type", "lat", "lon")
+    labelled = worst_reading() if label_pick == "worst" else last
     stats = by_window(readings, size).agg(
         *summaries(*SUMMARIES),
-        *named(
-            alert_type=f"{label_source}.event_type",
-            last_lat=f"{LAST_READING}.lat",
-            last_lon=f"{LAST_READING}.lon",
-        ),
+        labelled["event_type"].alias("alert_type"),
+        last["lat"].alias("last_lat"),
+        last["lon"].alias("last_lon"),
     )
-    return flatten_window(stats).withColumn("severity", F.expr(severity_of("alert_type")))
+    return flatten_window(stats).withColumn("severity", severity_of("alert_type"))
 
 
 def enrich(stats: DataFrame, vehicles: DataFrame, now: Column | None = None) -> DataFrame:
@@ -73,33 +78,25 @@ def enrich(stats: DataFrame, vehicles: DataFrame, now: Column | None = None) ->
 
     The join comes after the aggregation, when a flooding device is down to one row per window.
     """
-    speed_share = rounded("try_divide(avg_speed_kmh, rated_max_speed) * 100")
-    return (
-        with_vehicle(stats, vehicles, VEHICLE_ATTRIBUTES, spread_by=("route_id", "window_start"))
-        .withColumn("speed_pct_of_max", F.expr(speed_share))
-        .withColumn("ingestion_time", F.current_timestamp() if now is None else now)
-        .selectExpr(*schemas.SILVER.names)
-    )
+    added = {
+        "speed_pct_of_max": rounded(F.try_divide("avg_speed_kmh", "rated_max_speed") * 100),
+        "ingestion_time": F.current_timestamp() if now is None else now,
+    }
+    listed = with_vehicle(stats, vehicles, VEHICLE_ATTRIBUTES, ("route_id", "window_start"))
+    return listed.withColumns(added).selectExpr(*schemas.SILVER.names)
 
 
 def masked_alerts(readings: DataFrame, size: timedelta = MINUTE) -> DataFrame:
     """The windows whose last reading is less severe than an earlier one, which it hides."""
     picked = by_window(readings, size).agg(
-        *named(
-            last_alert_type=f"max({struct(*READING_ORDER, 'event_type')}).event_type",
-            worst_alert_type=f"{WORST_READING}.event_type",
-            worst_time=f"{WORST_READING}.event_time",
-        )
+        last_reading("event_type").alias("last"), worst_reading().alias("worst")
     )
-    return (
-        flatten_window(picked)
-        .select(
-            *WINDOW_ID,
-            "last_alert_type",
-            *named(last_severity=severity_of("last_alert_type")),
-            "worst_alert_type",
-            *named(worst_severity=severity_of("worst_alert_type")),
-            "worst_time",
-        )
-        .where("last_severity != worst_severity")
+    compared = flatten_window(picked).select(
+        *WINDOW_ID,
+        F.col("last.event_type").alias("last_alert_type"),
+        severity_of("last.event_type").alias("last_severity"),
+        F.col("worst.event_type").alias("worst_alert_type"),
+        severity_of("worst.event_type").alias("worst_severity"),
+        F.col("worst.event_time").alias("worst_time"),
     )
+    return compared.where("last_severity != worst_severity")

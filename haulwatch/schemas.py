@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 STRING = T.StringType()
 BINARY = T.BinaryType()
+BOOLEAN = T.BooleanType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
 FLOAT = T.FloatType()

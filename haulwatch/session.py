@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+PARQUET_OPTIONS = {
+    # Spark's default, INT96, has no min/max statistics, so filters on time could skip no row group.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task that writes to only a few folders need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 SESSION_OPTIONS = {
+    **PARQUET_OPTIONS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",

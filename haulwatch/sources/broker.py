@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from haulwatch import schemas
-from haulwatch.functions.expressions import named
+from haulwatch.functions import aliased
 from haulwatch.sources.tables import AppendTable
 
+log = logging.getLogger(__name__)
+
 PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 
@@ -30,6 +34,9 @@ class FolderTopic:
     path: str
     max_files_per_trigger: int | None = None
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return AppendTable(spark, self.path, schemas.MESSAGES).read()
+
     def stream(self, spark: SparkSession) -> DataFrame:
         limit = self.max_files_per_trigger
         options = {"maxFilesPerTrigger": limit} if limit else {}
@@ -84,26 +91,28 @@ class KafkaTopic:
 def from_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's rows as messages."""
     return records.select(
-        *named(
-            kafka_partition="`partition`",
-            kafka_offset="`offset`",
-            kafka_enqueue_time="`timestamp`",
-            msg_key="`key`",
-            msg_value="`value`",
+        *aliased(
+            kafka_partition="partition",
+            kafka_offset="offset",
+            kafka_enqueue_time="timestamp",
+            msg_key="key",
+            msg_value="value",
         )
     )
 
 
 def to_records(messages: DataFrame) -> DataFrame:
     """Messages as rows for the Kafka connector, which picks the partition from the key."""
-    return messages.select(*named(key="msg_key", value="msg_value"))
+    return messages.select(*aliased(key="msg_key", value="msg_value"))
 
 
 def publish(messages: DataFrame, topic: Topic) -> int:
     """Write `messages` to `topic`, and return how many there were."""
     written = Observation()
-    topic.write(messages.observe(written, *named(messages="count(*)")))
-    return written.get["messages"]
+    topic.write(messages.observe(written, F.count("*").alias("messages")))
+    count = written.get["messages"]
+    log.info("published %d messages to %s", count, topic)
+    return count
 
 
 def _jaas_text(text: str) -> str:

@@ -7,10 +7,9 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from haulwatch.functions.expressions import named, quote
-
 
 @dataclass(frozen=True)
 class Layer:
@@ -76,9 +75,10 @@ class Catalog:
     def create_namespaces(self) -> None:
         """Create the namespaces that are absent."""
         for layer in LAYERS:
+            folder = f"{self.root}/{layer.name}"
             self.spark.sql(
                 f"CREATE NAMESPACE IF NOT EXISTS {self.namespace(layer)} "
-                f"COMMENT {quote(layer.comment)} LOCATION {quote(f'{self.root}/{layer.name}')}"
+                f"COMMENT {_literal(layer.comment)} LOCATION {_literal(folder)}"
             )
 
     def create_table(
@@ -86,22 +86,27 @@ class Catalog:
     ) -> None:
         """Create the layer's table if it is absent. An existing one is left as it is."""
         columns = ", ".join(map(_column_definition, schema))
-        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        if partition_by:
+            layout = f"PARTITIONED BY ({', '.join(partition_by)})"
+        else:
+            layout = "OPTIONS (recursiveFileLookup true)"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table_name(layer)} ({columns}) USING parquet "
-            f"{layout} COMMENT {quote(layer.table_comment)} LOCATION {quote(self.location(layer))}"
+            f"{layout} COMMENT {_literal(layer.table_comment)} LOCATION {_literal(self.location(layer))}"
         )
 
     def point_to(self, layer: Layer, path: str) -> None:
         """Make the layer's table, if it has been created, read from `path`."""
         if self.spark.catalog.tableExists(self.table_name(layer)):
-            self.spark.sql(f"ALTER TABLE {self.table_name(layer)} SET LOCATION {quote(path)}")
+            self.spark.sql(f"ALTER TABLE {self.table_name(layer)} SET LOCATION {_literal(path)}")
 
     def describe(self) -> DataFrame:
         """One row per column of every table in the four namespaces."""
         descriptions = [
             self.spark.sql(f"DESCRIBE TABLE {self.namespace(layer)}.`{table}`").select(
-                *named(layer=quote(layer.name), table_name=quote(table), column_name="col_name"),
+                F.lit(layer.name).alias("layer"),
+                F.lit(table).alias("table_name"),
+                F.col("col_name").alias("column_name"),
                 "data_type",
             )
             for layer in LAYERS
@@ -112,7 +117,7 @@ class Catalog:
             reduce(DataFrame.unionByName, descriptions)
             .where("column_name != '' AND column_name NOT LIKE '#%'")
             .groupBy("layer", "table_name", "column_name", "data_type")
-            .agg(*named(is_partition="count(*) > 1"))
+            .agg((F.count("*") > 1).alias("is_partition"))
         )
 
     def _tables_in(self, layer: Layer) -> list[str]:
@@ -123,4 +128,8 @@ class Catalog:
 def _column_definition(column: StructField) -> str:
     definition = f"`{column.name}` {column.dataType.simpleString()}"
     comment = COLUMN_COMMENTS.get(column.name)
-    return f"{definition} COMMENT {quote(comment)}" if comment else definition
+    return f"{definition} COMMENT {_literal(comment)}" if comment else definition
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haulwatch import schemas
-from haulwatch.sources.lakehouse import Lakehouse
-from haulwatch.sources.tables import AppendTable, Table
+from haulwatch.sources.lakehouse import BronzeReadings, Lakehouse
+from haulwatch.sources.tables import Table
 
 
 class ExportedTable(Table):
     """A read-only table that is one Parquet file or a folder of them. It must exist."""
 
     def read(self) -> DataFrame:
-        return self._scan(self.path)
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
     def stream(self) -> DataFrame:
         # The file source refuses the path of a single file, but takes a pattern that matches it.
@@ -24,28 +23,11 @@ class ExportedTable(Table):
         return self.spark.readStream.schema(self.schema).parquet(f"{parent}/{{{name}}}")
 
 
-@dataclass
-class BronzeReadings:
-    """A lakehouse's bronze table seen as plain readings, whose label is `event_type`."""
-
-    bronze: AppendTable
-
-    def read(self) -> DataFrame:
-        return self._unclassified(self.bronze.read())
-
-    def stream(self) -> DataFrame:
-        return self._unclassified(self.bronze.stream())
-
-    @staticmethod
-    def _unclassified(rows: DataFrame) -> DataFrame:
-        return rows.withColumnRenamed("alert_type", "event_type").drop("severity")
-
-
 class Dataset:
     """The tables under `root`, each stored as `<name>.parquet`.
 
-    If `root` is a lakehouse, its live layers take the place of the four exports, so that every
-    job can also run on what the streams have written.
+    If `root` is a lakehouse, its live tables take the place of the exports, so that the jobs can
+    also run on what the streams have written.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -54,14 +36,28 @@ class Dataset:
 
         self.messages = exported("telemetry_messages", schemas.MESSAGES)
         self.register_lines = exported("vehicle_csv_lines", schemas.REGISTER_LINES)
-        self.routes = exported("route_bounds", schemas.ROUTES)
 
         lake = Lakehouse(spark, root)
         if lake.bronze.folder.exists():
-            self.readings = BronzeReadings(lake.bronze)
-            self.windows, self.alerts, self.vehicles = lake.silver, lake.gold, lake.vehicles
+            self.readings, self.windows, self.alerts = lake.readings, lake.silver, lake.gold
+            self.vehicles, self.routes = lake.vehicles, lake.routes
         else:
             self.readings = exported("raw_telemetry", schemas.READINGS)
             self.windows = exported("window_history", schemas.SILVER)
             self.alerts = exported("alert_snapshot", schemas.GOLD)
             self.vehicles = exported("vehicle_dimension", schemas.VEHICLES)
+            self.routes = exported("route_bounds", schemas.ROUTES)
+
+
+def stored_schema(table: Table | BronzeReadings) -> StructType:
+    """The columns that a table's files hold. For an export, that may be more than the jobs read."""
+    if isinstance(table, ExportedTable):
+        return table.spark.read.parquet(table.path).schema
+    return table.read().schema
+
+
+def read_register_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of one CSV file in the `REGISTER_LINES` schema, numbered in rising order."""
+    return spark.read.text(path).select(
+        (F.monotonically_increasing_id() + 1).alias("line_no"), F.col("value").alias("csv_line")
+    )

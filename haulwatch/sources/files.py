@@ -21,6 +21,11 @@ class Folder:
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._fs.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from haulwatch.functions.conditions import any_of
+
 # (offered, stored) type pairs that convert without changing any value.
 LOSSLESS_CASTS = {("int", "bigint"), ("int", "double"), ("float", "double")}
 
@@ -32,10 +35,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     misfits = [name for name, kind in offered.items() if not _fits(kind, stored.get(name))]
     if misfits:
         raise SchemaMismatch(f"columns {misfits} do not fit {schema.simpleString()}")
-    values = {name: f"`{name}`" if name in offered else "NULL" for name in stored}
-    return rows.selectExpr(
-        *(f"CAST({values[name]} AS {kind.simpleString()}) `{name}`" for name, kind in stored.items())
-    )
+    missing = {name: F.lit(None) for name in stored if name not in offered}
+    return rows.withColumns(missing).to(schema.toNullable())
 
 
 def _fits(offered: DataType, stored: DataType | None) -> bool:
@@ -47,12 +48,12 @@ def _fits(offered: DataType, stored: DataType | None) -> bool:
 
 def require_present(rows: DataFrame, columns: Sequence[str]) -> None:
     """Refuse `rows` if any of `columns` holds a null."""
-    if columns and not rows.where(" OR ".join(f"`{name}` IS NULL" for name in columns)).isEmpty():
+    if columns and not rows.where(any_of(map(F.isnull, columns))).isEmpty():
         raise InvalidKey(f"null in required columns {list(columns)}")
 
 
 def require_unique(rows: DataFrame, key: str) -> None:
     """Refuse `rows` if `key` is null or repeated anywhere."""
-    offender = rows.groupBy(key).count().where(f"`{key}` IS NULL OR `count` > 1").first()
+    offender = rows.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1)).first()
     if offender is not None:
         raise InvalidKey(f"{key} {offender[key]!r} occurs {offender['count']} time(s)")

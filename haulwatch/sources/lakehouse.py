@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from haulwatch import schemas
 from haulwatch.sources.catalog import BRONZE, GOLD, REFERENCE, SILVER, Catalog
@@ -12,24 +14,42 @@ from haulwatch.sources.guard import conform, require_unique
 from haulwatch.sources.tables import AppendTable, SnapshotTable
 from haulwatch.sources.workspace import new_workspace
 
-# At one merge every 30 seconds, a reader has ten minutes to finish with the version it opened.
-GOLD_VERSIONS_KEPT = 20
+# At one version every 30 seconds, a reader has ten minutes to finish with the one it opened.
+VERSIONS_KEPT = 20
+
+
+@dataclass
+class BronzeReadings:
+    """The bronze table seen as plain readings, whose label is `event_type`."""
+
+    bronze: AppendTable
+
+    def read(self) -> DataFrame:
+        return self._unclassified(self.bronze.read())
+
+    def stream(self) -> DataFrame:
+        return self._unclassified(self.bronze.stream())
+
+    @staticmethod
+    def _unclassified(rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("alert_type", "event_type").drop("severity")
 
 
 class Lakehouse:
-    """Bronze, silver, gold and the vehicle register under one root, with the streams' progress."""
+    """Bronze, silver, gold, the registers and derived feeds under one root, with saved progress."""
 
     def __init__(self, spark: SparkSession, root: str, namespace_prefix: str = ""):
         self.spark = spark
         self.root = root
         self.catalog = catalog = Catalog(spark, root, namespace_prefix)
         self.bronze = AppendTable(spark, catalog.location(BRONZE), schemas.BRONZE)
+        self.readings = BronzeReadings(self.bronze)
         self.silver = AppendTable(spark, catalog.location(SILVER), schemas.SILVER)
         self.gold = SnapshotTable(
             spark,
             catalog.location(GOLD),
             schemas.GOLD,
-            keep_versions=GOLD_VERSIONS_KEPT,
+            keep_versions=VERSIONS_KEPT,
             on_replace=partial(catalog.point_to, GOLD),
         )
         self.vehicles = SnapshotTable(
@@ -38,6 +58,7 @@ class Lakehouse:
             schemas.VEHICLES,
             on_replace=partial(catalog.point_to, REFERENCE),
         )
+        self.routes = SnapshotTable(spark, f"{root}/{REFERENCE.name}/route_bounds", schemas.ROUTES)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -45,26 +66,43 @@ class Lakehouse:
         root = new_workspace(spark, "scratch")
         return cls(spark, root, namespace_prefix=root.rpartition("/")[2] + "_")
 
-    def checkpoint(self, stage: str) -> str:
+    def checkpoint(self, stream: str) -> str:
         """Where the stream of that name keeps its progress."""
-        return f"{self.root}/checkpoints/{stage}"
+        return f"{self.root}/checkpoints/{stream}"
+
+    def feed_path(self, name: str) -> str:
+        """Where a table derived from the layers is stored."""
+        return f"{self.root}/feeds/{name}"
+
+    def feed(self, name: str, schema: StructType) -> AppendTable:
+        """A derived table that only grows."""
+        return AppendTable(self.spark, self.feed_path(name), schema)
+
+    def live_view(self, name: str, schema: StructType) -> SnapshotTable:
+        """A derived table that a stream replaces after every batch."""
+        return SnapshotTable(self.spark, self.feed_path(name), schema, keep_versions=VERSIONS_KEPT)
 
     def set_up(self) -> None:
         """Enter the namespaces and tables in the catalog. Stored rows are not touched."""
         self.catalog.create_namespaces()
-        snapshots = {GOLD: self.gold, REFERENCE: self.vehicles}
-        for layer, table in {BRONZE: self.bronze, SILVER: self.silver, **snapshots}.items():
+        for layer, table in {BRONZE: self.bronze, SILVER: self.silver}.items():
             table.folder.create()
             self.catalog.create_table(layer, table.schema)
-        for layer, table in snapshots.items():
-            if version := table.current_version():
-                self.catalog.point_to(layer, table.version_path(version))
+        for layer, snapshots in {GOLD: self.gold, REFERENCE: self.vehicles}.items():
+            self.catalog.create_table(layer, snapshots.schema)
+            self.catalog.point_to(layer, snapshots.current_path())
 
     def load_vehicles(self, register: DataFrame) -> None:
-        """Replace the vehicle register.
+        """Replace the vehicle register, unless an id in the new one is null or repeated."""
+        self._replace_register(self.vehicles, register, "vehicle_id")
+
+    def load_routes(self, bounds: DataFrame) -> None:
+        """Replace the routes' boxes, unless an id in the new ones is null or repeated."""
+        self._replace_register(self.routes, bounds, "route_id")
 
-        One with a null or repeated id is refused, as joining it would multiply readings.
-        """
-        register = conform(register, schemas.VEHICLES)
-        require_unique(register, "vehicle_id")
-        self.vehicles.replace(register)
+    @staticmethod
+    def _replace_register(table: SnapshotTable, rows: DataFrame, key: str) -> None:
+        # Joining a register with a repeated key would multiply readings.
+        rows = conform(rows, table.schema)
+        require_unique(rows, key)
+        table.replace(rows)

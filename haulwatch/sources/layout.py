@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulwatch import schemas
-from haulwatch.functions.expressions import named
 from haulwatch.functions.times import utc_date
 from haulwatch.session import session_options
-from haulwatch.sources.tables import SnapshotTable, write_parquet
+from haulwatch.sources.tables import SnapshotTable, gathered_by, write_parquet
 
-# Shuffled bytes per compacted file. Parquet's encodings shrink them to about a third.
-COMPACTION_TASK_BYTES = 512 * 1024 * 1024
+# Shuffled bytes per compacted file. Parquet's encodings shrink them to about half.
+COMPACTION_TASK_BYTES = 256 * 1024 * 1024
 
 
 def readings_by_route(spark: SparkSession, path: str) -> SnapshotTable:
@@ -23,12 +22,10 @@ def readings_by_route(spark: SparkSession, path: str) -> SnapshotTable:
 def route_inventory(readings: DataFrame) -> DataFrame:
     """Rows, vehicles and the span of event times that each route holds."""
     return readings.groupBy("route_id").agg(
-        *named(
-            row_count="count(*)",
-            vehicle_count="count(DISTINCT vehicle_id)",
-            first_event_time="min(event_time)",
-            last_event_time="max(event_time)",
-        )
+        F.count("*").alias("row_count"),
+        F.count_distinct("vehicle_id").alias("vehicle_count"),
+        F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"),
     )
 
 
@@ -40,36 +37,33 @@ def compact(
     `destination` must not exist yet. The source is only read.
     """
     spark = stored.sparkSession
-    dated = _with_ingestion_date(stored)
+    dated = stored.withColumn("ingestion_date", utc_date("ingestion_time"))
     sizing = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
     }
     with session_options(spark, sizing):
-        write_parquet(dated, destination, partition_by=("ingestion_date",))
+        write_parquet(gathered_by(dated, ["ingestion_date"]), destination, ["ingestion_date"])
     return spark.read.schema(dated.schema).parquet(destination)
 
 
 def compaction_report(source: DataFrame, compacted: DataFrame) -> DataFrame:
     """What the compacted copy holds per date, and in how many files before and after."""
+    file = F.xxhash64("_metadata.file_path").alias("file")
     before = (
-        _with_ingestion_date(source)
+        source.select(utc_date("ingestion_time").alias("ingestion_date"), file)
         .groupBy("ingestion_date")
-        .agg(*named(files_before="count(DISTINCT _metadata.file_path)"))
+        .agg(F.count_distinct("file").alias("files_before"))
     )
-    after = compacted.groupBy("ingestion_date").agg(
-        *named(
-            row_count="count(*)",
-            vehicle_count="count(DISTINCT vehicle_id)",
-            first_ingestion="min(ingestion_time)",
-            last_ingestion="max(ingestion_time)",
-            files_after="count(DISTINCT _metadata.file_path)",
-        )
+    after = (
+        compacted.select("ingestion_date", file)
+        .groupBy("ingestion_date")
+        .agg(F.count_distinct("file").alias("files_after"))
     )
-    return after.join(before, "ingestion_date").select(
-        *after.columns[:-1], "files_before", "files_after"
+    contents = compacted.groupBy("ingestion_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("vehicle_id").alias("vehicle_count"),
+        F.min("ingestion_time").alias("first_ingestion"),
+        F.max("ingestion_time").alias("last_ingestion"),
     )
-
-
-def _with_ingestion_date(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ingestion_date", F.expr(utc_date("ingestion_time")))
+    return contents.join(before, "ingestion_date").join(after, "ingestion_date")

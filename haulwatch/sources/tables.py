@@ -1,8 +1,9 @@
-"""Parquet folders with a fixed schema, and the three ways in which the jobs write to them."""
+"""Parquet folders with a fixed schema: those that only grow, and those replaced whole."""
 
 from __future__ import annotations
 
 import uuid
+from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
@@ -10,33 +11,31 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from haulwatch.session import session_options
+from haulwatch.session import PARQUET_OPTIONS, session_options
 from haulwatch.sources.files import Folder
-from haulwatch.sources.guard import conform, require_present
+from haulwatch.sources.guard import RefusedBatch, conform, require_present
 
-# Spark's default, INT96, has no min/max statistics, so filters on time could skip no row group.
-PARQUET_OPTIONS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# The folder in which Spark's streaming file sink lists the files that it has committed.
+SINK_LOG = "_spark_metadata"
 
+VERSION_PREFIX = "version_"
 
-def write_parquet(
-    rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), append: bool = False
-) -> None:
-    """Write `rows` to a new folder, or add them to one. Nothing is ever overwritten.
 
-    Partitioned output is rebalanced first: each value goes to one task instead of to all of them,
-    and a value too large for one task is split over several.
-    """
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write `rows` to a folder that does not exist yet. Nothing is ever overwritten."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     with session_options(rows.sparkSession, PARQUET_OPTIONS):
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            path, mode="append" if append else "error", partitionBy=list(partition_by) or None
-        )
+        writer.parquet(path, mode="error", partitionBy=list(partition_by) or None)
+
+
+def gathered_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Prepare a partitioned write of few files: one task per value, or several for a large one."""
+    return rows.hint("rebalance", *columns) if columns else rows
 
 
 @dataclass
-class Table:
-    """A Parquet folder. It reads as empty until something has been written to it."""
+class Table(ABC):
+    """A Parquet folder with a fixed schema."""
 
     spark: SparkSession
     path: str
@@ -46,12 +45,9 @@ class Table:
     def folder(self) -> Folder:
         return Folder(self.spark, self.path)
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The rows stored now. Later writes do not change the returned frame."""
-        return self._scan(self.path) if self.folder.exists() else self._empty()
-
-    def _scan(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
 
     def _empty(self) -> DataFrame:
         return conform(self.spark.range(1).where("false").select(), self.schema)
@@ -61,17 +57,20 @@ class Table:
 class AppendTable(Table):
     """A table that only grows, and can therefore be followed as a stream.
 
-    Fill it either with `append` or from one streaming sink, not both: once a sink has written to
-    the folder, readers see only the files that the sink has committed.
+    It is filled either with `append` or by one streaming sink, never by both.
+
+    Attributes:
+        required: Columns in which `append` accepts no null.
     """
 
     required: Sequence[str] = ()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add a batch, or refuse it whole if it breaks the schema or lacks a required value."""
-        rows = conform(rows, self.schema)
-        require_present(rows, self.required)
-        write_parquet(rows, self.path, append=True)
+    def read(self) -> DataFrame:
+        if not self.folder.exists():
+            return self._empty()
+        # Spark takes scans with equal path and options for one, even if they listed other files.
+        reader = self.spark.read.schema(self.schema).option("listing", uuid.uuid4().hex)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def stream(self, **options: object) -> DataFrame:
         """Follow the table from its first row. `options` are those of Spark's file source."""
@@ -79,24 +78,24 @@ class AppendTable(Table):
         reader = self.spark.readStream.schema(self.schema)
         return reader.options(recursiveFileLookup=True, **options).parquet(self.path)
 
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add a batch whole, or refuse it whole if it breaks the schema or lacks a required value.
 
-@dataclass
-class BatchTable(Table):
-    """A table that `foreachBatch` adds to exactly once, with one sub-folder per micro-batch."""
-
-    def append_once(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch, unless an earlier attempt at it already has."""
-        destination = self.folder / f"batch_id={batch_id}"
+        A batch whose `batch_id` is already stored is skipped, which makes a retry harmless.
+        """
+        folder, attempt = self.folder, uuid.uuid4().hex
+        if (folder / SINK_LOG).exists():
+            raise RefusedBatch(f"readers of {self.path} see only what its streaming sink writes")
+        destination = folder / f"batch_{attempt if batch_id is None else batch_id}"
         if destination.exists():
             return
+        rows = conform(rows, self.schema)
+        require_present(rows, self.required)
         # Spark's readers skip names that start with an underscore.
-        staged = self.folder / f"_staged_{uuid.uuid4().hex}"
-        write_parquet(conform(rows, self.schema), staged.path)
+        staged = folder / f"_staged_{attempt}"
+        write_parquet(rows, staged.path)
         staged.move_to(destination)
 
-    def read(self) -> DataFrame:
-        return super().read().drop("batch_id")
-
 
 @dataclass
 class SnapshotTable(Table):
@@ -117,8 +116,6 @@ class SnapshotTable(Table):
     on_replace: Callable[[str], None] | None = None
     _written: deque[str] = field(default_factory=deque, init=False, repr=False)
 
-    PREFIX = "version_"
-
     def read(self, version: int | None = None) -> DataFrame:
         """The current contents, or those of an earlier version that is still stored."""
         if version is None:
@@ -127,13 +124,14 @@ class SnapshotTable(Table):
             raise LookupError(f"{self.path} has no version {version}")
         if version is None:
             return self._empty()
-        rows = self._scan(self.version_path(version))
+        rows = self.spark.read.schema(self.schema).parquet(self.version_path(version))
         return rows.select(*self.schema.names) if self.partition_by else rows
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the contents of the table. They may derive from its present contents."""
         path = self.version_path(max(self._attempts(), default=0) + 1)
-        write_parquet(conform(rows, self.schema), path, partition_by=self.partition_by)
+        rows = conform(rows, self.schema)
+        write_parquet(gathered_by(rows, self.partition_by), path, self.partition_by)
         self._written.append(path)
         if self.on_replace:
             self.on_replace(path)
@@ -147,11 +145,20 @@ class SnapshotTable(Table):
     def current_version(self) -> int | None:
         return next(filter(self._is_complete, reversed(self._attempts())), None)
 
+    def current_path(self) -> str:
+        """A folder that holds the current contents and nothing else, for readers that want one."""
+        if version := self.current_version():
+            return self.version_path(version)
+        placeholder = self.folder / "empty"
+        placeholder.create()
+        return placeholder.path
+
     def version_path(self, version: int) -> str:
-        return f"{self.path}/{self.PREFIX}{version:09d}"
+        return f"{self.path}/{VERSION_PREFIX}{version:09d}"
 
     def _attempts(self) -> list[int]:
-        return [int(name.removeprefix(self.PREFIX)) for name in self.folder.names(self.PREFIX)]
+        names = self.folder.names(VERSION_PREFIX)
+        return [int(name.removeprefix(VERSION_PREFIX)) for name in names]
 
     def _is_complete(self, version: int) -> bool:
         return Folder(self.spark, f"{self.version_path(version)}/_SUCCESS").exists()

@@ -7,6 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulwatch.sources.sizes import is_small
+from haulwatch.sources.tables import write_parquet
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -30,7 +33,16 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them in the shared folder, for a result read several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Write `rows` to a table in the shared folder and read them back.
+
+    This cuts their lineage, and lets later steps plan with their true size instead of a guess.
+    """
+    path = new_workspace(rows.sparkSession, "step")
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """`rows` ready to be read several times: materialized, unless recomputing them is cheaper."""
+    return rows if is_small(rows) else materialized(rows)
