@@ -10,12 +10,22 @@ from haulwatch.functions import ColumnOrName, column
 # An estimated percentile is off by at most one part in this many of the values.
 SKETCH_ACCURACY = 10_000
 
+# Beyond this, a double cannot tell neighbouring integers apart.
+LARGEST_EXACT_INTEGER = 2**53
+
 
 def rounded(value: ColumnOrName, places: int = 1) -> Column:
     """`value` as a double, rounded with halves away from zero."""
     return F.round(column(value).cast("double"), places)
 
 
+def rounded_quickly(value: ColumnOrName, places: int) -> Column:
+    """Like `rounded` without its detour through decimal text, so a half may go either way."""
+    value, scale = column(value).cast("double"), 10**places
+    is_scalable = F.abs(value) < LARGEST_EXACT_INTEGER / scale
+    return F.when(is_scalable, F.rint(value * scale) / scale).otherwise(value)
+
+
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part` in percent of `whole`, or null if that is 0."""
     return F.try_divide(column(part) * 100.0, whole)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -38,11 +38,9 @@ class SortedMessages(NamedTuple):
     quarantined: DataFrame
 
 
-def merge_into_gold(
-    gold: SnapshotTable, windows: DataFrame, now: Column | None = None, keep_newer: bool = False
-) -> MergeCounts:
+def merge_into_gold(gold: SnapshotTable, windows: DataFrame, keep_newer: bool) -> MergeCounts:
     """Upsert each vehicle's newest window of a batch. An empty batch writes nothing."""
-    updates = alerts.alert_updates(windows, now).persist()
+    updates = alerts.alert_updates(windows).persist()
     try:
         counts = MergeCounts(*updates.agg(*alerts.status_counts()).first())
         if counts.row_count:
@@ -52,6 +50,13 @@ def merge_into_gold(
         updates.unpersist()
 
 
+def backfill_gold(gold: SnapshotTable, batches: Iterable[HourlyBatch]) -> None:
+    """Merge past batches in turn, each under its own clock. An older window never wins."""
+    for batch in batches:
+        updates = alerts.alert_updates(batch.rows, batch.clock)
+        gold.replace(alerts.upsert_alerts(gold.read(), updates, keep_newer=True))
+
+
 def hourly_batches(rows: DataFrame) -> list[HourlyBatch]:
     """Stored rows by UTC hour of `ingestion_time`, oldest first. Each scan skips the other hours."""
     stored_at = F.unix_micros("ingestion_time")

@@ -109,7 +109,7 @@ def backtest_delays(
     """Learn from the deliveries that arrived by `cutoff`; predict those that got halfway later."""
     trips = infer_deliveries(readings, routes).withColumn("cutoff", cutoff)
     deliveries = materialized(
-        with_vehicle(trips, vehicles, ("route_name", "rated_max_speed"), ["departed_at"])
+        with_vehicle(trips, vehicles, ("route_name", "rated_max_speed"), spread_by=())
     )
     is_past = F.col("arrived_at") <= F.col("cutoff")
     features = _halfway_features()

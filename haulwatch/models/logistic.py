@@ -10,6 +10,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulwatch.sources.workspace import materialized
+
 REGULARISATION = 0.01
 
 # Fitting ends when no weight changes by more than this.
@@ -40,12 +42,12 @@ class LogisticModel:
         prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
             F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(1.0)
         )
-        training = observed.union(prior).withColumn("features", array_to_vector("values"))
+        training = materialized(observed.union(prior))
         # With few features, reweighted least squares needs far fewer passes than gradient descent.
         learner = GeneralizedLinearRegression(
             family="binomial", weightCol="weight", regParam=REGULARISATION, tol=TOLERANCE
         )
-        fitted = learner.fit(training)
+        fitted = learner.fit(training.withColumn("features", array_to_vector("values")))
         weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
         return cls(weights, fitted.intercept)
 

@@ -14,13 +14,7 @@ from haulwatch.functions.numbers import percentage, rounded, rounded_percentage
 from haulwatch.functions.rules import below, has_position
 from haulwatch.functions.severity import SEVERITY_LADDER, is_open, severity_rank
 from haulwatch.functions.times import within
-from haulwatch.operators.selection import (
-    minute_timeline,
-    newest_windows,
-    top,
-    vehicle_minutes,
-    with_trusted_clock,
-)
+from haulwatch.operators.selection import newest_windows, top, window_timeline, with_trusted_clock
 from haulwatch.operators.timeline import Timeline
 from haulwatch.schemas import READING_ORDER
 
@@ -154,8 +148,7 @@ def alert_timeline(windows: DataFrame) -> DataFrame:
     Each window contributes only the change from its vehicle's previous state, and a running sum
     of those changes gives the fleet's state. No vehicle is carried through the minutes it skips.
     """
-    minutes = vehicle_minutes(windows, "window_end", "severity")
-    states = minute_timeline(minutes).previous(before="severity").frame()
+    states = window_timeline(windows, "window_end", "severity").previous(before="severity").frame()
     changes = states.groupBy(F.col("window_end").alias("as_of")).agg(
         F.count_if(F.isnull("before")).alias("joined"),
         (F.count_if(is_open("severity")) - F.count_if(is_open("before"))).alias("opened"),

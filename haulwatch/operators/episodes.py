@@ -11,19 +11,17 @@ from haulwatch.functions.rules import box_excess, has_position, outside_box
 from haulwatch.functions.severity import is_open, severity_rank
 from haulwatch.functions.times import seconds_between, within
 from haulwatch.operators.rules import with_box
-from haulwatch.operators.selection import minute_timeline, reading_timeline, vehicle_minutes
+from haulwatch.operators.selection import reading_timeline, window_timeline
 from haulwatch.schemas import READING_ORDER
 
 
 def alert_episodes(windows: DataFrame) -> DataFrame:
     """One row per run of a vehicle's alerting windows. Only a NORMAL window ends a run."""
-    minutes = vehicle_minutes(
-        windows, "window_end", "alert_type", "severity", "anomaly_event_count"
-    ).withColumn("is_alerting", is_open("severity"))
+    columns = ("window_end", "alert_type", "severity", "anomaly_event_count")
     alerting = F.col("is_alerting")
     ranked_severity = F.struct(severity_rank("severity").alias("rank"), "severity")
     return (
-        minute_timeline(minutes)
+        window_timeline(windows, *columns, is_alerting=is_open("severity"))
         .runs("is_alerting", "episode_no")
         .frame()
         .groupBy("vehicle_id", "episode_no")
@@ -46,7 +44,7 @@ def resolution_times(
     """Per depot and opening severity: how many episodes, how fast resolved, how many reopened."""
     alerting, start = is_open("severity"), F.col("window_start")
     openings = (
-        minute_timeline(vehicle_minutes(windows, "home_depot", "severity"))
+        window_timeline(windows, "home_depot", "severity")
         .previous(before="severity")
         .where(alerting != is_open("before"))
         .following(resolved_at=F.when(~alerting, start), reopened_at=F.when(alerting, start))

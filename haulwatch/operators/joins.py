@@ -17,20 +17,23 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[str] = (),
     how: str = "left",
 ) -> DataFrame:
     """Join a batch or a stream to `table`, which has few rows per key: left, inner or left semi.
 
     A small table is broadcast. A larger one is joined on the keys and a salt hashed from the
     `spread_by` columns of `rows`, which deals a busy key out to several tasks. The salt depends on
-    the row alone, so a retried task sends each row to the same place.
+    the row alone, so a retried task sends each row to the same place. Leave `spread_by` out where
+    an aggregation has already brought every key down to a few rows.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    if not spread_by:
+        return rows.join(table, list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from haulwatch import schemas
 from haulwatch.config import FUEL_RANGE_PCT, MAX_CLOCK_LEAD
 from haulwatch.functions.conditions import any_of
-from haulwatch.functions.numbers import rounded
+from haulwatch.functions.numbers import rounded_quickly
 from haulwatch.functions.severity import severity_of
 from haulwatch.functions.times import clock_is_trusted, parse_instant
 
@@ -89,7 +89,7 @@ def encode_messages(readings: DataFrame) -> DataFrame:
     payload = F.struct(
         "vehicle_id",
         F.col("event_time").alias("timestamp"),
-        *(rounded(name, places).alias(name) for name, places in WIRE_PLACES.items()),
+        *(rounded_quickly(name, places).alias(name) for name, places in WIRE_PLACES.items()),
         "event_type",
         "route_id",
     )
@@ -117,12 +117,12 @@ def _parse_payloads(messages: DataFrame, payload: StructType) -> DataFrame:
         {**STRICT_JSON, "columnNameOfCorruptRecord": "_unconverted"},
     )
     # A clean parse of text whose only closing brace is its last character needs no second look.
-    closes_once = text.endswith("}") & (F.instr(text, "}") == F.length(text))
-    is_plain = F.isnull("_unconverted") & closes_once
+    closes_once = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    is_sound = F.when(F.isnull("_unconverted") & closes_once, True).otherwise(_is_one_object(text))
     # Filters cannot be pushed through `inline`, below which each would parse the message again.
     return messages.select("*", F.inline(F.array(members))).withColumns(
         {
-            "is_object": F.is_valid_utf8(text) & (is_plain | _is_one_object(text)),
+            "is_object": F.is_valid_utf8(text) & is_sound,
             "event_time": parse_instant("timestamp"),
         }
     )

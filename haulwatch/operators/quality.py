@@ -99,7 +99,7 @@ def assignment_violations(readings: DataFrame, vehicles: DataFrame) -> DataFrame
     reported = readings.groupBy("vehicle_id", "route_id").agg(*aliased(**sightings))
     assigned = vehicles.selectExpr("vehicle_id", "route_id AS assigned_route_id", "true AS listed")
     return (
-        lookup(reported, assigned, ["vehicle_id"], spread_by=["route_id"])
+        lookup(reported, assigned, ["vehicle_id"])
         .where("listed IS NULL OR route_id IS DISTINCT FROM assigned_route_id")
         .withColumn("reason", F.when(F.col("listed"), "wrong_route").otherwise("unknown_vehicle"))
         .select("vehicle_id", "route_id", "reason", "assigned_route_id", *sightings)

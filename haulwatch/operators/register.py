@@ -29,7 +29,7 @@ def with_vehicle(
 ) -> DataFrame:
     """Add the register's `attributes` by vehicle; they are null for an unlisted one.
 
-    The register's `max_speed_kmh` goes by the name `rated_max_speed`.
+    The register's `max_speed_kmh` goes by the name `rated_max_speed`. For `spread_by` see `lookup`.
     """
     rated = vehicles.withColumnRenamed("max_speed_kmh", "rated_max_speed")
     return lookup(rows, rated.select("vehicle_id", *attributes), ["vehicle_id"], spread_by)

@@ -86,11 +86,18 @@ def reading_timeline(readings: DataFrame, *columns: str, **derived: Column) -> T
     return Timeline.of(narrow, ["vehicle_id"], READING_ORDER)
 
 
+def window_timeline(windows: DataFrame, *columns: str, **derived: Column) -> Timeline:
+    """Each vehicle's windows in order of time: the same one per minute as `vehicle_minutes`."""
+    narrow = windows.select(*WINDOW_ID, *columns, *aliased(**derived))
+    timeline = Timeline.of(narrow, ["vehicle_id"], ["window_start"])
+    return timeline.distinct(*_route_order())
+
+
 def minute_timeline(minutes: DataFrame) -> Timeline:
     """Each vehicle's minutes in order, from one aggregated row per vehicle and `window_start`."""
     return Timeline.of(minutes, ["vehicle_id"], ["window_start"], costly=True)
 
 
-def _route_order() -> list[ColumnOrName]:
+def _route_order() -> list[Column]:
     """Picks among the windows of a vehicle that changed route within a minute; null comes last."""
-    return [F.isnull("route_id"), "route_id"]
+    return [F.isnull("route_id"), F.col("route_id")]

@@ -67,7 +67,7 @@ def route_sla_from_readings(
         .agg(*_window_counts())
     )
     return (
-        with_vehicle(per_vehicle, vehicles, ["route_name"], spread_by=["hour_start"])
+        with_vehicle(per_vehicle, vehicles, ["route_name"], spread_by=())
         .groupBy("route_name", "hour_start")
         .agg(F.count("*").alias("vehicle_count"), *_summed_compliance())
     )

@@ -5,8 +5,8 @@ can hold a third of the table. A `Timeline` cuts such a key into slices of conse
 the window inside each slice, and corrects the result with a one-row summary of the other slices.
 The cuts come from a sample, but only balance the work: results are the same wherever they fall.
 
-Only keys larger than one slice are cut. The number of cuts and summaries therefore depends on the
-number of shuffle partitions and not on the data, which is what makes broadcasting them safe.
+Only keys larger than a partition are cut. The number of cuts and summaries therefore depends on the
+number of shuffle partitions and not on the data, which makes it safe to collect and broadcast them.
 """
 
 from __future__ import annotations
@@ -26,6 +26,12 @@ from haulwatch.sources.workspace import reusable
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
+# Cutting costs a second look at a key's rows, which pays only well above one partition's share.
+MIN_CUTS = 6
+
+# What names a slice: its number within the key, and the key's number, which is null if it is uncut.
+SLICE_ID = ("_slice", "_busy_key")
+
 
 @dataclass(frozen=True)
 class _Function:
@@ -92,8 +98,8 @@ _DENSE_RANK = _Function(
 class Timeline:
     """The rows of each key in ascending order. Build one with `Timeline.of`.
 
-    Except for `dense_rank`, rows of a key that are equal in all the `order` columns must be copies
-    of each other. Call `distinct` first where such copies would bear on the result.
+    A row's place is its values in the `order` columns. Rows of a key that share a place come in no
+    fixed order, and identical ones may be merged, so call `distinct` first where that would matter.
     """
 
     rows: DataFrame
@@ -119,16 +125,16 @@ class Timeline:
 
     def frame(self) -> DataFrame:
         """The rows with all the columns added so far."""
-        return self.rows.drop("_all", "_is_cut", "_slice")
+        return self.rows.drop("_all", *SLICE_ID)
 
     def where(self, condition: Column | str) -> Timeline:
         return replace(self, rows=self.rows.where(condition))
 
-    def distinct(self) -> Timeline:
-        """Keep one of each set of copies. They sort side by side, so it takes no further shuffle."""
-        place = F.struct(*self.order)
-        marked = self.rows.withColumn("_is_copy", place.eqNullSafe(F.lag(place).over(self._window)))
-        return replace(self, rows=marked.where("NOT _is_copy").drop("_is_copy"))
+    def distinct(self, *preference: Column) -> Timeline:
+        """Keep one row per place, the first by `preference`. It takes no shuffle of its own."""
+        place, window = F.struct(*self.order), self._window.orderBy(*self.order, *preference)
+        marked = self.rows.withColumn("_is_repeat", place.eqNullSafe(F.lag(place).over(window)))
+        return replace(self, rows=marked.where("NOT _is_repeat").drop("_is_repeat"))
 
     def previous(self, **values: ColumnOrName) -> Timeline:
         """Add, for each expression, its nearest non-null value before the row."""
@@ -162,8 +168,8 @@ class Timeline:
 
     @property
     def _window(self) -> WindowSpec:
-        # `_is_cut` is part of the partitioning so that a filter on it passes through windows.
-        groups = (*self.keys, "_is_cut", "_slice") if self.is_sliced else self.keys
+        # `_busy_key` is part of the partitioning so that a filter on it passes through windows.
+        groups = (*self.keys, *SLICE_ID) if self.is_sliced else self.keys
         return Window.partitionBy(*groups).orderBy(*self.order)
 
     def _add(self, function: _Function, values: Mapping[str, ColumnOrName]) -> Timeline:
@@ -173,15 +179,15 @@ class Timeline:
             return replace(self, rows=rows)
 
         carried = {name: f"_across_{name}" for name in values}
-        place, slices = F.struct(*self.order), Window.partitionBy(*self.keys).orderBy("_slice")
+        place, slices = F.struct(*self.order), Window.partitionBy("_busy_key").orderBy("_slice")
         corrections = (
-            inputs.where("_is_cut")
-            .groupBy(*self.keys, "_slice")
+            inputs.where("_busy_key IS NOT NULL")
+            .groupBy(*SLICE_ID)
             .agg(*(function.summary(name, place).alias(carried[name]) for name in values))
             .withColumns({name: function.across(name, slices) for name in carried.values()})
         )
         corrected = (
-            null_safe_join(rows, F.broadcast(corrections), (*self.keys, "_slice"), "left")
+            rows.join(F.broadcast(corrections), list(SLICE_ID), "left")
             .withColumns({name: function.merge(name, carried[name]) for name in values})
             .drop(*carried.values())
         )
@@ -193,12 +199,13 @@ class Timeline:
             return self
         # No cut can part copies, so enough of them to fill a slice are merged before any shuffle.
         rows = self.rows.distinct() if any(busy_keys["_is_crowded"].to_pylist()) else self.rows
-        cuts = rows.sparkSession.createDataFrame(busy_keys.select([*self.keys, "_cuts"]))
-        rows = null_safe_join(rows, F.broadcast(cuts), self.keys, "left").withColumns(
-            {"_is_cut": F.isnotnull("_cuts"), "_slice": F.lit(0)}
-        )
+        numbered = busy_keys.append_column("_busy_key", pa.array(range(len(busy_keys)), pa.int32()))
+        cuts = rows.sparkSession.createDataFrame(numbered).drop("_is_crowded")
+        rows = null_safe_join(rows, F.broadcast(cuts), self.keys, "left")
+
         # A row's slice is the number of its key's cuts at or before it, found by bisection.
         place, found = F.struct(*self.order), F.col("_slice")
+        rows = rows.withColumn("_slice", F.lit(0))
         for power in reversed(range(max(map(len, busy_keys["_cuts"])).bit_length())):
             further = found + 2**power
             is_reached = F.get("_cuts", further - 1) <= place
@@ -206,7 +213,7 @@ class Timeline:
         return replace(self, rows=rows.drop("_cuts"), is_sliced=True)
 
     def _cut_points(self) -> pa.Table:
-        """For each key that fills more than one slice, the sorted places at which to cut it."""
+        """For each busy key, the sorted places at which to cut it."""
         partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         samples = partitions * SLICES_PER_PARTITION * SAMPLES_PER_SLICE
         places = F.sort_array(F.collect_list(F.struct(*self.order)))
@@ -216,7 +223,7 @@ class Timeline:
             .sample(fraction=samples / max(samples, self.rows.count()), seed=0)
             .groupBy(*self.keys)
             .agg(cuts.alias("_cuts"))
-            .where("size(_cuts) > 0")
+            .where(F.size("_cuts") >= MIN_CUTS)
             .withColumn("_is_crowded", F.expr("size(array_distinct(_cuts)) < size(_cuts)"))
             .toArrow()
         )

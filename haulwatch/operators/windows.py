@@ -82,7 +82,7 @@ def enrich(stats: DataFrame, vehicles: DataFrame, now: Column | None = None) ->
         "speed_pct_of_max": rounded(F.try_divide("avg_speed_kmh", "rated_max_speed") * 100),
         "ingestion_time": F.current_timestamp() if now is None else now,
     }
-    listed = with_vehicle(stats, vehicles, VEHICLE_ATTRIBUTES, ("route_id", "window_start"))
+    listed = with_vehicle(stats, vehicles, VEHICLE_ATTRIBUTES, spread_by=())
     return listed.withColumns(added).selectExpr(*schemas.SILVER.names)
 
 

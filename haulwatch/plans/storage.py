@@ -77,8 +77,7 @@ def gold_replay_safe_upsert(spark: SparkSession, root: str) -> DataFrame:
     data, gold = Dataset(spark, root), Lakehouse.scratch(spark).gold
     gold.replace(data.alerts.read())
     batches = maintenance.hourly_batches(data.windows.read())
-    for batch in batches + batches[-1:]:
-        maintenance.merge_into_gold(gold, batch.rows, batch.clock, keep_newer=True)
+    maintenance.backfill_gold(gold, batches + batches[-1:])
     return gold.read()
 
 

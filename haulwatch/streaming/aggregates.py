@@ -71,7 +71,7 @@ def periodic_route_sla(
     if period % size:
         raise ValueError("period must be a whole number of windows")
     windows = by_window(readings, size).agg(*summaries("anomaly_event_count"))
-    named = with_vehicle(windows, vehicles, ["route_name"], spread_by=("route_id", "window"))
+    named = with_vehicle(windows, vehicles, ["route_name"], spread_by=())
     periods = compliance(named.groupBy("route_name", F.window("window", duration(period))))
     return _with_start_as(periods, "period_start")
 

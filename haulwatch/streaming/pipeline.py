@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 import time
 from dataclasses import replace
@@ -15,6 +16,8 @@ from haulwatch.streaming.stages import start_bronze, start_gold, start_silver
 
 log = logging.getLogger(__name__)
 
+STATUS_INTERVAL_S = 30
+
 # How often a stream without a trigger interval looks for new input.
 POLLING_OPTIONS = {"spark.sql.streaming.pollingDelay": "100ms"}
 
@@ -58,17 +61,20 @@ class StreamGroup:
         for stream in self.streams:
             stream.query.processAllAvailable()
 
-    def wait(self, report_every: timedelta = timedelta(seconds=30)) -> None:
+    def wait(self) -> None:
         """Catch up if draining. Otherwise run until a stream ends, and raise its failure."""
         if self.is_draining:
             self.catch_up()
-        while not self.is_draining and all(stream.query.isActive for stream in self.streams):
             self.log_status()
-            time.sleep(report_every.total_seconds())
-        self.log_status()
-        for stream in self.streams:
-            if failure := stream.query.exception():
-                raise failure
+            return
+        for second in itertools.count():
+            if second % STATUS_INTERVAL_S == 0:
+                self.log_status()
+            for stream in self.streams:
+                if not stream.query.isActive:
+                    stream.query.awaitTermination()
+                    return
+            time.sleep(1)
 
     def log_status(self) -> None:
         for stream in self.streams:
