@@ -34,9 +34,10 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def rounded_percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """One count in percent of another, rounded half up to one place; null if `whole` is 0.
 
-    The ratio is taken in decimals, so one that lies exactly on a half always goes up.
+    The rounding is done on integers, so a ratio that lies exactly on a half always goes up.
     """
-    return F.round(F.try_divide(column(part).cast("decimal(19)") * 100, whole), 1).cast("double")
+    twentieths = F.call_function("div", column(part) * 2000, F.nullifzero(whole))
+    return F.floor((twentieths + 1) / 2) / 10
 
 
 def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Column:

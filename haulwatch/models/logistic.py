@@ -5,17 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.sources.workspace import materialized
 
-REGULARISATION = 0.01
-
-# Fitting ends when no weight changes by more than this.
-TOLERANCE = 0.01
+REGULARISATION = 0.001
+TOLERANCE = 0.001
 
 
 @dataclass(frozen=True)
@@ -43,10 +41,7 @@ class LogisticModel:
             F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(1.0)
         )
         training = materialized(observed.union(prior))
-        # With few features, reweighted least squares needs far fewer passes than gradient descent.
-        learner = GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", regParam=REGULARISATION, tol=TOLERANCE
-        )
+        learner = LogisticRegression(weightCol="weight", regParam=REGULARISATION, tol=TOLERANCE)
         fitted = learner.fit(training.withColumn("features", array_to_vector("values")))
         weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
         return cls(weights, fitted.intercept)
