@@ -68,11 +68,12 @@ def list_jobs(_: argparse.Namespace) -> None:
 
 def run_job(arguments: argparse.Namespace) -> None:
     """Run a ready-made job on a lakehouse or a folder of exported tables."""
-    result = registry.jobs()[arguments.job](build_session(), arguments.data)
-    if arguments.output:
-        write_parquet(result, arguments.output)
-    else:
-        result.show(arguments.rows, truncate=40)
+    _deliver(registry.jobs()[arguments.job](build_session(), arguments.data), arguments)
+
+
+def run_sql(arguments: argparse.Namespace) -> None:
+    """Query a lakehouse's tables with Spark SQL."""
+    _deliver(_lakehouse(build_session(), arguments).sql(arguments.query), arguments)
 
 
 def set_up(arguments: argparse.Namespace) -> None:
@@ -131,6 +132,13 @@ def compact_layer(arguments: argparse.Namespace) -> None:
     layout.compaction_report(stored, layout.compact(stored, arguments.destination)).show()
 
 
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        write_parquet(result, arguments.output)
+    else:
+        result.show(arguments.rows, truncate=40)
+
+
 def _lakehouse(spark: SparkSession, arguments: argparse.Namespace) -> Lakehouse:
     # The catalog would resolve a relative path against its warehouse folder.
     return Lakehouse(spark, Folder(spark, arguments.lake).full_path, arguments.namespace_prefix)
@@ -166,7 +174,7 @@ def _settings(arguments: argparse.Namespace) -> StreamSettings:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="haulwatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    lake, topic = _lake_options(), _topic_options()
+    lake, topic, result = _lake_options(), _topic_options(), _result_options()
 
     def add(name: str, run: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
@@ -175,11 +183,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add("jobs", list_jobs)
 
-    job = add("run", run_job)
+    job = add("run", run_job, result)
     job.add_argument("job", choices=registry.jobs(), metavar="job", help="a name that `jobs` lists")
     job.add_argument("data", help="the folder to read")
-    job.add_argument("--output", help="write the result to this new folder instead of showing it")
-    job.add_argument("--rows", type=int, default=20, help="how many rows to show")
+
+    add("sql", run_sql, lake, result).add_argument("query", help="one Spark SQL statement")
 
     setup = add("setup", set_up, lake)
     register = setup.add_mutually_exclusive_group()
@@ -204,6 +212,13 @@ def _lake_options() -> argparse.ArgumentParser:
     return options
 
 
+def _result_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--output", help="write the whole result to this new folder")
+    options.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
+    return options
+
+
 def _topic_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--topic", help="a folder of messages, or with --broker a topic's name")

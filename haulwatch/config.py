@@ -14,6 +14,9 @@ DAY = timedelta(days=1)
 # A device whose clock runs further ahead of the broker's than this is not believed.
 MAX_CLOCK_LEAD = timedelta(minutes=5)
 
+# A reading that is older than this on reaching the broker has a wrong clock, not a slow link.
+MAX_CLOCK_LAG = DAY
+
 # A vehicle that sends nothing for longer than this has ended its trip or fallen silent.
 MAX_PAUSE = timedelta(minutes=5)
 

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions import ColumnOrName, column
 
-# An estimated percentile is off by at most one part in this many of the values.
-SKETCH_ACCURACY = 10_000
-
 # Beyond this, a double cannot tell neighbouring integers apart.
 LARGEST_EXACT_INTEGER = 2**53
 
@@ -44,9 +41,3 @@ def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Col
     """`value` moved to the nearer limit if outside. A null value stays; a null limit is open."""
     value = column(value)
     return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
-def approximate_percentiles(value: ColumnOrName, **fractions: float) -> list[Column]:
-    """Named aggregates that read their percentiles of `value` from one shared sketch."""
-    sketch = F.percentile_approx(value, list(fractions.values()), SKETCH_ACCURACY)
-    return [sketch[index].alias(name) for index, name in enumerate(fractions)]

@@ -16,6 +16,7 @@ from haulwatch.operators.messages import check_messages
 from haulwatch.sources.guard import InvalidKey, SchemaMismatch
 from haulwatch.sources.lakehouse import Lakehouse
 from haulwatch.sources.tables import AppendTable, SnapshotTable, write_parquet
+from haulwatch.sources.workspace import cached
 
 
 class MergeCounts(NamedTuple):
@@ -40,14 +41,11 @@ class SortedMessages(NamedTuple):
 
 def merge_into_gold(gold: SnapshotTable, windows: DataFrame, keep_newer: bool) -> MergeCounts:
     """Upsert each vehicle's newest window of a batch. An empty batch writes nothing."""
-    updates = alerts.alert_updates(windows).persist()
-    try:
+    with cached(alerts.alert_updates(windows)) as updates:
         counts = MergeCounts(*updates.agg(*alerts.status_counts()).first())
         if counts.row_count:
             gold.replace(alerts.upsert_alerts(gold.read(), updates, keep_newer))
-        return counts
-    finally:
-        updates.unpersist()
+    return counts
 
 
 def backfill_gold(gold: SnapshotTable, batches: Iterable[HourlyBatch]) -> None:
@@ -58,7 +56,7 @@ def backfill_gold(gold: SnapshotTable, batches: Iterable[HourlyBatch]) -> None:
 
 
 def hourly_batches(rows: DataFrame) -> list[HourlyBatch]:
-    """Stored rows by UTC hour of `ingestion_time`, oldest first. Each scan skips the other hours."""
+    """Stored rows by UTC hour of `ingestion_time`, oldest first. Each scan skips other hours."""
     stored_at = F.unix_micros("ingestion_time")
     hours = rows.groupBy(period_number("ingestion_time", HOUR))
     batches = []

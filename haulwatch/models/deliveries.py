@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwatch.config import DAY, HOUR, MAX_PAUSE, MINUTE
+from haulwatch.config import HOUR, MAX_PAUSE, MINUTE
 from haulwatch.functions.numbers import clamp
 from haulwatch.functions.rules import outside_box, usable_rating
 from haulwatch.functions.severity import is_anomaly
@@ -22,7 +22,7 @@ from haulwatch.models.logistic import LogisticModel
 from haulwatch.operators.joins import lookup
 from haulwatch.operators.register import with_vehicle
 from haulwatch.operators.rules import with_box
-from haulwatch.operators.selection import latest, minute_timeline, with_trusted_clock
+from haulwatch.operators.selection import latest, minute_timeline, with_plausible_time
 from haulwatch.sources.workspace import materialized, reusable
 
 PLAUSIBLE_SPEED_KMH = (0, 200)
@@ -120,11 +120,8 @@ def backtest_delays(
 
 
 def _driving_minutes(readings: DataFrame, routes: DataFrame) -> DataFrame:
-    """Speed and trouble per vehicle and minute, at which grain a flooding device is like any other."""
-    usable = with_trusted_clock(readings).where(
-        within("event_time", "kafka_enqueue_time", DAY)
-        & F.col("speed_kmh").between(*PLAUSIBLE_SPEED_KMH)
-    )
+    """Speed and trouble per vehicle and minute, a grain at which no device floods."""
+    usable = with_plausible_time(readings).where(F.col("speed_kmh").between(*PLAUSIBLE_SPEED_KMH))
     return (
         with_box(usable, routes)
         .groupBy("vehicle_id", floor_time("event_time", MINUTE).alias("window_start"))

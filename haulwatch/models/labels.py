@@ -52,8 +52,8 @@ class LabelModel:
         training = cells.withColumns(
             {"features": _vector(grid), "weight": F.col("count") / F.sqrt(frequency)}
         )
-        learner = DecisionTreeClassifier(weightCol="weight", maxDepth=TREE_DEPTH, maxBins=64, seed=0)
-        return cls(learner.fit(training))
+        tree = DecisionTreeClassifier(weightCol="weight", maxDepth=TREE_DEPTH, maxBins=64, seed=0)
+        return cls(tree.fit(training))
 
     def predict(self, readings: DataFrame) -> DataFrame:
         """One row per distinct reading, with its `device_label` and its `predicted_label`."""

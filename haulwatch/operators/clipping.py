@@ -21,7 +21,7 @@ MAX_VALUES_IN_ROW = 50_000
 
 @dataclass(frozen=True)
 class ClipRule:
-    """A pass discards the values over `deviations` standard deviations plus `slack` off the mean."""
+    """A pass discards values over `deviations` standard deviations plus `slack` off the mean."""
 
     deviations: float = 3
     slack: float = 0.001

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from haulwatch.config import HOUR, LATENCY_TARGET, MINUTE
 from haulwatch.functions import aliased
-from haulwatch.functions.numbers import approximate_percentiles
 from haulwatch.functions.severity import is_open
 from haulwatch.functions.times import floor_time, micros, micros_between, seconds_between
 from haulwatch.operators.quantiles import exact_percentiles
 from haulwatch.operators.selection import distinct_windows
+from haulwatch.operators.sketches import estimated_percentiles, in_lanes, sketch_of
 
 # The stretches of a reading's way, with the clocks at their two ends.
 LEGS = {
@@ -61,16 +61,19 @@ def approximate_ingest_latency(
     readings: DataFrame, target: timedelta = LATENCY_TARGET
 ) -> DataFrame:
     """Estimated percentiles of the delay from device to table, per hour and partition."""
-    delay, count = seconds_between("event_time", "ingestion_time"), F.count("*")
-    return (
-        readings.where("event_time IS NOT NULL")
-        .groupBy(floor_time("ingestion_time", HOUR).alias("hour_start"), "kafka_partition")
-        .agg(
-            count.alias("reading_count"),
-            *approximate_percentiles(delay, p50_s=0.5, p95_s=0.95, p99_s=0.99),
-            F.max(delay).alias("max_s"),
-            (F.count_if(delay <= target.total_seconds()) / count).alias("within_target_share"),
-        )
+    delay = seconds_between("event_time", "ingestion_time")
+    hour = floor_time("ingestion_time", HOUR).alias("hour_start")
+    lanes = in_lanes(readings.where("event_time IS NOT NULL"), hour, "kafka_partition").agg(
+        F.count("*").alias("readings"),
+        F.count_if(delay <= target.total_seconds()).alias("timely"),
+        F.max(delay).alias("longest"),
+        sketch_of(delay).alias("sketch"),
+    )
+    return lanes.groupBy("hour_start", "kafka_partition").agg(
+        F.sum("readings").alias("reading_count"),
+        *estimated_percentiles("sketch", p50_s=0.5, p95_s=0.95, p99_s=0.99),
+        F.max("longest").alias("max_s"),
+        (F.sum("timely") / F.sum("readings")).alias("within_target_share"),
     )
 
 

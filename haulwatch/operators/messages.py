@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from haulwatch import schemas
 from haulwatch.config import FUEL_RANGE_PCT, MAX_CLOCK_LEAD
 from haulwatch.functions.conditions import any_of
 from haulwatch.functions.numbers import rounded_quickly
-from haulwatch.functions.severity import severity_of
+from haulwatch.functions.severity import LABELS_BY_SEVERITY, severity_of
 from haulwatch.functions.times import clock_is_trusted, parse_instant
 
 # Decimal places of each measure on the wire.
@@ -40,6 +41,9 @@ WIDE_PAYLOAD = schemas.schema_of(
     **dict.fromkeys(schemas.MEASURES.names, schemas.DOUBLE),
 )
 
+# The least that can be parsed of a payload: who sent it, and when.
+SENDER = schemas.schema_of(vehicle_id=schemas.STRING, timestamp=schemas.STRING)
+
 
 def decode_messages(messages: DataFrame, now: Column | None = None) -> DataFrame:
     """Typed readings with their lineage, from a batch or a stream of messages.
@@ -55,10 +59,12 @@ def decode_messages(messages: DataFrame, now: Column | None = None) -> DataFrame
     )
 
 
-def classify_severity(readings: DataFrame) -> DataFrame:
+def classify_severity(
+    readings: DataFrame, mapping: Mapping[str, Sequence[str]] = LABELS_BY_SEVERITY
+) -> DataFrame:
     """Make bronze rows of readings: rename the label to `alert_type`, and add its severity."""
     labelled = readings.withColumnRenamed("event_type", "alert_type")
-    return labelled.withColumn("severity", severity_of("alert_type"))
+    return labelled.withColumn("severity", severity_of("alert_type", mapping))
 
 
 def check_messages(messages: DataFrame, max_clock_lead: timedelta = MAX_CLOCK_LEAD) -> DataFrame:
@@ -84,6 +90,21 @@ def check_messages(messages: DataFrame, max_clock_lead: timedelta = MAX_CLOCK_LE
     )
 
 
+def key_audit(messages: DataFrame) -> DataFrame:
+    """The vehicles whose messages lack their id as the key, or are spread over partitions.
+
+    A broker keeps order only within a partition, and picks the partition from the key.
+    """
+    senders = _parse_payloads(messages, SENDER).where("is_object AND vehicle_id IS NOT NULL")
+    per_vehicle = senders.groupBy("vehicle_id").agg(
+        F.count("*").alias("message_count"),
+        F.count_if(F.isnull("msg_key")).alias("unkeyed_count"),
+        F.count_if(F.col("msg_key") != F.col("vehicle_id").cast("binary")).alias("miskeyed_count"),
+        F.count_distinct("kafka_partition").alias("partition_count"),
+    )
+    return per_vehicle.where("unkeyed_count + miskeyed_count > 0 OR partition_count > 1")
+
+
 def encode_messages(readings: DataFrame) -> DataFrame:
     """One message per reading, keyed by vehicle. It keeps the lineage of the reading."""
     payload = F.struct(
@@ -117,7 +138,8 @@ def _parse_payloads(messages: DataFrame, payload: StructType) -> DataFrame:
         {**STRICT_JSON, "columnNameOfCorruptRecord": "_unconverted"},
     )
     # A clean parse of text whose only closing brace is its last character needs no second look.
-    closes_once = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    body = F.expr("string(substring(msg_value, 1, length(msg_value) - 1))")
+    closes_once = text.endswith("}") & ~body.contains("}")
     is_sound = F.when(F.isnull("_unconverted") & closes_once, True).otherwise(_is_one_object(text))
     # Filters cannot be pushed through `inline`, below which each would parse the message again.
     return messages.select("*", F.inline(F.array(members))).withColumns(

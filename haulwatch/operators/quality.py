@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.config import FUEL_RANGE_PCT
+from haulwatch.config import FUEL_RANGE_PCT, MAX_CLOCK_LAG, MAX_CLOCK_LEAD
 from haulwatch.functions import aliased
 from haulwatch.functions.conditions import any_of
 from haulwatch.functions.numbers import clamp
 from haulwatch.functions.rules import usable_rating
 from haulwatch.functions.severity import is_anomaly
+from haulwatch.functions.times import seconds_between
 from haulwatch.operators.joins import lookup
 from haulwatch.operators.rules import with_limits
 from haulwatch.operators.selection import first_per_key, reading_timeline
@@ -135,3 +138,18 @@ def reconcile_layers(bronze: DataFrame, silver: DataFrame, gold: DataFrame) -> D
         .join(gold.select("vehicle_id", "window_end", "alert_status"), "vehicle_id", "left")
         .fillna(0, ["silver_windows", "silver_events"])
     )
+
+
+def clock_audit(
+    readings: DataFrame, max_lead: timedelta = MAX_CLOCK_LEAD, max_lag: timedelta = MAX_CLOCK_LAG
+) -> DataFrame:
+    """The vehicles with readings that have no time, or one too far from the broker's."""
+    lead_s = seconds_between("kafka_enqueue_time", "event_time")
+    per_vehicle = readings.groupBy("vehicle_id").agg(
+        F.count("*").alias("reading_count"),
+        F.count_if(lead_s.isNull()).alias("untimed_count"),
+        F.count_if(lead_s > max_lead.total_seconds()).alias("ahead_count"),
+        F.count_if(-lead_s > max_lag.total_seconds()).alias("behind_count"),
+        F.max(lead_s).alias("max_lead_s"),
+    )
+    return per_vehicle.where("untimed_count + ahead_count + behind_count > 0")

@@ -8,9 +8,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwatch.config import HOUR, MAX_CLOCK_LEAD
+from haulwatch.config import HOUR, MAX_CLOCK_LAG, MAX_CLOCK_LEAD
 from haulwatch.functions import ColumnOrName, aliased
-from haulwatch.functions.times import clock_is_trusted, shifted
+from haulwatch.functions.times import clock_is_trusted, shifted, within
 from haulwatch.operators.timeline import Timeline
 from haulwatch.schemas import MESSAGE_ID, READING_ORDER, WINDOW_ID
 
@@ -69,6 +69,12 @@ def with_trusted_clock(
     return timed if max_lead is None else timed.where(clock_is_trusted(max_lead))
 
 
+def with_plausible_time(readings: DataFrame) -> DataFrame:
+    """The readings whose clock is neither too far ahead of the broker's nor too far behind it."""
+    is_recent = within("event_time", "kafka_enqueue_time", MAX_CLOCK_LAG)
+    return with_trusted_clock(readings).where(is_recent)
+
+
 def distinct_readings(readings: DataFrame, *columns: str, **derived: Column) -> DataFrame:
     """The broker position and the given columns of each reading, with its copies counted once."""
     return readings.select(*MESSAGE_ID, *columns, *aliased(**derived)).distinct()

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.config import DEFAULT_THRESHOLDS, Thresholds
-from haulwatch.functions.numbers import approximate_percentiles
+from haulwatch.functions import aliased
 from haulwatch.functions.rules import above
 from haulwatch.functions.times import period_number, shifted, within
 from haulwatch.operators.clipping import ClipRule, sigma_clip
 from haulwatch.operators.joins import lookup
 from haulwatch.operators.register import with_vehicle
 from haulwatch.operators.selection import distinct_readings
+from haulwatch.operators.sketches import estimated_percentiles, in_lanes, sketch_of
 from haulwatch.schemas import MESSAGE_ID
 from haulwatch.sources.workspace import materialized
 
@@ -27,18 +28,22 @@ def sensor_percentiles(
 ) -> DataFrame:
     """The exact extremes and estimated percentiles of each sensor, per vehicle type."""
 
+    def summary(sensor: str) -> Column:
+        exact = aliased(count=F.count(sensor), low=F.min(sensor), high=F.max(sensor))
+        return F.struct(*exact, sketch_of(sensor).alias("sketch")).alias(sensor)
+
     def spread(sensor: str) -> Column:
-        value = F.col(sensor).cast("double")
         return F.struct(
             F.lit(sensor).alias("sensor"),
-            F.count(value).alias("value_count"),
-            F.min(value).alias("min_value"),
-            *approximate_percentiles(value, p05=0.05, p50=0.5, p95=0.95, p99=0.99),
-            F.max(value).alias("max_value"),
+            F.sum(f"{sensor}.count").alias("value_count"),
+            F.min(f"{sensor}.low").cast("double").alias("min_value"),
+            *estimated_percentiles(f"{sensor}.sketch", p05=0.05, p50=0.5, p95=0.95, p99=0.99),
+            F.max(f"{sensor}.high").cast("double").alias("max_value"),
         )
 
     return (
-        with_vehicle(readings, vehicles, ["vehicle_type"])
+        in_lanes(with_vehicle(readings, vehicles, ["vehicle_type"]), "vehicle_type")
+        .agg(*map(summary, sensors))
         .groupBy("vehicle_type")
         .agg(F.array(*map(spread, sensors)).alias("spreads"))
         .select("vehicle_type", F.inline("spreads"))

@@ -7,9 +7,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.config import DAY, DEFAULT_THRESHOLDS, FUEL_RANGE_PCT, HOUR, MINUTE, Thresholds
-from haulwatch.functions.times import micros, micros_between, within
-from haulwatch.operators.selection import reading_timeline, with_trusted_clock
+from haulwatch.config import DEFAULT_THRESHOLDS, FUEL_RANGE_PCT, HOUR, MINUTE, Thresholds
+from haulwatch.functions.times import micros, micros_between
+from haulwatch.operators.selection import reading_timeline, with_plausible_time
 
 # A rise of more points than this is a refuelling stop; a smaller one is the sensor's noise.
 REFUEL_RISE_PCT = 5
@@ -69,8 +69,7 @@ def fuel_runout_forecast(
 
     Readings from clocks that are ahead, or over a day behind, would tilt the line and are left out.
     """
-    is_recent = within("event_time", "kafka_enqueue_time", DAY)
-    usable = with_trusted_clock(readings).where(_has_plausible_fuel() & is_recent)
+    usable = with_plausible_time(readings).where(_has_plausible_fuel())
     since_refuel = (
         reading_timeline(usable, "fuel_pct")
         .distinct()

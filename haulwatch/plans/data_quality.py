@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.maintenance import quarantine_messages
-from haulwatch.operators import ingestion, lateness, offsets, quality
+from haulwatch.operators import ingestion, lateness, messages, offsets, quality
 from haulwatch.sources.dataset import Dataset
 from haulwatch.sources.lakehouse import Lakehouse
 
@@ -77,3 +77,13 @@ def alert_latency(spark: SparkSession, root: str) -> DataFrame:
 def flooding_devices_approx(spark: SparkSession, root: str) -> DataFrame:
     """Find the devices that send 2 percent or more of a broker partition's messages."""
     return ingestion.flooding_devices(Dataset(spark, root).messages.read())
+
+
+def message_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Find vehicles whose messages can be reordered, as they lack the right key or partition."""
+    return messages.key_audit(Dataset(spark, root).messages.read())
+
+
+def device_clock_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Find the devices whose clocks are unreadable, ahead or far behind, and so need service."""
+    return quality.clock_audit(Dataset(spark, root).readings.read())

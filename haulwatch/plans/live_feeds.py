@@ -77,12 +77,14 @@ def stream_silent_vehicles(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_late_data(spark: SparkSession, root: str) -> DataFrame:
     """Stream the readings hour by hour, and show per closed window how many came too late."""
-    readings = with_trusted_clock(Dataset(spark, root).readings.read())
-    runner = replay_runner(readings)
-    needed = readings.select("vehicle_id", "route_id", "event_time", "speed_kmh", "ingestion_time")
-    emitted = _hourly(needed).play(runner, feeds.start_window_counts)
-    closed_until = latest(readings, "event_time", minus=runner.settings.lateness)
-    return account_for_dropped(readings, emitted, closed_until)
+    readings = Dataset(spark, root).readings.read()
+    runner = replay_runner(readings, max_clock_lead=MAX_CLOCK_LEAD)
+    clocks = ("event_time", "kafka_enqueue_time", "ingestion_time")
+    deliveries = _hourly(readings.select("vehicle_id", "route_id", "speed_kmh", *clocks))
+    emitted = deliveries.play(runner, feeds.start_window_counts)
+    trusted = with_trusted_clock(readings)
+    closed_until = latest(trusted, "event_time", minus=runner.settings.lateness)
+    return account_for_dropped(trusted, emitted, closed_until)
 
 
 def stream_alert_transitions(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch import maintenance
-from haulwatch.operators import lateness
+from haulwatch.operators import lateness, register
+from haulwatch.operators.changes import row_changes
 from haulwatch.operators.messages import encode_messages
+from haulwatch.operators.selection import latest
+from haulwatch.operators.windows import enrich, window_stats
 from haulwatch.sources import layout
 from haulwatch.sources.broker import FolderTopic, publish
 from haulwatch.sources.catalog import BRONZE, GOLD, REFERENCE, SILVER
@@ -40,6 +43,13 @@ def load_vehicle_csv(spark: SparkSession, root: str) -> DataFrame:
     return lake.vehicles.read()
 
 
+def register_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Preview a load of the CSV export: the vehicles that it would add, retire and alter."""
+    data = Dataset(spark, root)
+    exported = register.accepted_vehicles(register.parse_register_lines(data.register_lines.read()))
+    return row_changes(data.vehicles.read(), exported, compared=exported.columns[1:])
+
+
 def publish_telemetry_messages(spark: SparkSession, root: str) -> DataFrame:
     """Publish stored readings as JSON messages keyed by vehicle, and show the messages as text."""
     topic = FolderTopic(Lakehouse.scratch(spark).feed_path("messages"))
@@ -59,6 +69,15 @@ def write_bronze_by_route(spark: SparkSession, root: str) -> DataFrame:
     return layout.route_inventory(table.read())
 
 
+def rebuild_silver_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Write all of silver anew from the readings in batch, with late ones and open minutes."""
+    data, silver = Dataset(spark, root), Lakehouse.scratch(spark).silver
+    readings = data.readings.read()
+    now = latest(readings, "ingestion_time")
+    silver.append(enrich(window_stats(readings), data.vehicles.read(), now))
+    return silver.read()
+
+
 def silver_late_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Store the windows of the timely readings, then repair those that late readings belong to."""
     marked = lateness.mark_late(Dataset(spark, root).readings.read())

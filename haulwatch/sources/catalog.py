@@ -92,7 +92,8 @@ class Catalog:
             layout = "OPTIONS (recursiveFileLookup true)"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table_name(layer)} ({columns}) USING parquet "
-            f"{layout} COMMENT {_literal(layer.table_comment)} LOCATION {_literal(self.location(layer))}"
+            f"{layout} COMMENT {_literal(layer.table_comment)} "
+            f"LOCATION {_literal(self.location(layer))}"
         )
 
     def point_to(self, layer: Layer, path: str) -> None:

@@ -92,6 +92,13 @@ class Lakehouse:
             self.catalog.create_table(layer, snapshots.schema)
             self.catalog.point_to(layer, snapshots.current_path())
 
+    def sql(self, query: str) -> DataFrame:
+        """Run Spark SQL on the layers as they are now, by names such as `gold.fleet_alerts`."""
+        self.set_up()
+        for layer in (BRONZE, SILVER):
+            self.spark.catalog.refreshTable(self.catalog.table_name(layer))
+        return self.spark.sql(query)
+
     def load_vehicles(self, register: DataFrame) -> None:
         """Replace the vehicle register, unless an id in the new one is null or repeated."""
         self._replace_register(self.vehicles, register, "vehicle_id")

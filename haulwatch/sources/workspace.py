@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulwatch.sources.files import Folder
 from haulwatch.sources.sizes import is_small
 from haulwatch.sources.tables import write_parquet
 
@@ -14,23 +17,24 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's folder under `spark.checkpoint.dir`.
+    """The folder that `spark.checkpoint.dir` names.
 
-    A single-machine session without that setting is given a temporary folder. On a cluster such a
-    folder would differ from host to host, so there the setting is required.
+    A single-machine session without one is given a temporary folder. On a cluster such a folder
+    would differ from host to host, so there the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="haulwatch-"))
+    if named := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="haulwatch-"))
     return context.getCheckpointDir()
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}_{uuid.uuid4().hex[:12]}"
+    """An unused path in this application's part of the shared folder."""
+    own_part = f"{shared_folder(spark)}/haulwatch-{spark.sparkContext.applicationId}"
+    return Folder(spark, f"{own_part}/{purpose}_{uuid.uuid4().hex[:12]}").full_path
 
 
 def materialized(rows: DataFrame) -> DataFrame:
@@ -46,3 +50,16 @@ def materialized(rows: DataFrame) -> DataFrame:
 def reusable(rows: DataFrame) -> DataFrame:
     """`rows` ready to be read several times: materialized, unless recomputing them is cheaper."""
     return rows if is_small(rows) else materialized(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors inside the block. A lost part is computed again.
+
+    Unlike `materialized` it leaves no files behind, which suits work done in every micro-batch.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

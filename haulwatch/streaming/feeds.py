@@ -1,4 +1,4 @@
-"""Streams beside the three layers. Each follows messages, readings or windows into its own table."""
+"""Streams beside the three layers. Each follows messages, readings or windows into a table."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from haulwatch.config import DEFAULT_THRESHOLDS, Thresholds
 from haulwatch.operators.messages import decode_messages
 from haulwatch.operators.register import with_vehicle
 from haulwatch.operators.rules import detect_alerts
+from haulwatch.sources.workspace import cached
 from haulwatch.streaming import aggregates, sessions, transitions
 from haulwatch.streaming.aggregates import watermarked
 from haulwatch.streaming.runner import Stream, StreamRunner
@@ -104,14 +105,12 @@ def start_alert_transitions(runner: StreamRunner, windows: DataFrame) -> Stream:
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         state = states.read()
-        steps = transitions.new_steps(batch, state).persist()
-        try:
+        with cached(transitions.new_minutes(batch, state)) as minutes:
+            steps = transitions.steps_through(minutes)
             # In this order a retry is safe: the append is skipped if done, and the state only
             # ever moves forward.
             table.append(transitions.transitions_in(steps), batch_id)
             states.replace(transitions.state_after(steps, state))
-        finally:
-            steps.unpersist()
 
     needed = windows.select("vehicle_id", "route_id", "window_start", "alert_type", "severity")
     return runner.for_each_batch("alert_transitions", needed, advance, table)

@@ -34,8 +34,9 @@ class StreamGroup:
         self.streams: list[Stream] = []
         self.is_draining = runner.settings.drain
         if self.is_draining:
-            options = POLLING_OPTIONS | dict(runner.settings.spark_options)
-            eager = replace(runner.settings, drain=False, trigger=timedelta(), spark_options=options)
+            settings = runner.settings
+            options = POLLING_OPTIONS | dict(settings.spark_options)
+            eager = replace(settings, drain=False, trigger=timedelta(), spark_options=options)
             runner = replace(runner, settings=eager)
         self.runner = runner
 
@@ -86,7 +87,7 @@ class StreamGroup:
         return stream_health(self.runner.lake.spark, queries)
 
     def stop(self) -> None:
-        """Stop every stream, upstream first. A batch that is cut short runs again at the restart."""
+        """Stop every stream, upstream first. A batch cut short runs again at the restart."""
         for stream in self.streams:
             stream.query.stop()
 

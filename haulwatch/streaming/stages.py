@@ -11,6 +11,7 @@ from haulwatch.maintenance import merge_into_gold
 from haulwatch.operators.messages import classify_severity, decode_messages
 from haulwatch.operators.offsets import not_yet_stored
 from haulwatch.operators.windows import enrich, window_stats
+from haulwatch.sources.workspace import cached
 from haulwatch.streaming.aggregates import watermarked
 from haulwatch.streaming.monitor import observe_arrivals
 from haulwatch.streaming.runner import Stream, StreamRunner
@@ -29,15 +30,12 @@ def start_bronze(runner: StreamRunner, messages: DataFrame, name: str = "bronze"
         return runner.append(name, readings, bronze)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             # Copies share their enqueue time, so bronze's older files need not be read.
             oldest = batch.agg(F.min(F.unix_micros("kafka_enqueue_time"))).first()[0]
             if oldest is not None:
                 is_recent = F.col("kafka_enqueue_time") >= F.timestamp_micros(F.lit(oldest))
                 bronze.append(not_yet_stored(batch, bronze.read().where(is_recent)))
-        finally:
-            batch.unpersist()
 
     return runner.for_each_batch(name, readings, append_new, bronze)
 

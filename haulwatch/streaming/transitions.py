@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.severity import NORMAL_SEVERITY, is_open
-from haulwatch.operators.selection import first_per_key, minute_timeline, vehicle_minutes
+from haulwatch.operators.selection import first_per_key, vehicle_minutes
+from haulwatch.operators.timeline import Timeline
 from haulwatch.schemas import STRING, TIMESTAMP, schema_of
 
 # Each vehicle's newest window so far, and when its latest episode opened.
@@ -29,20 +30,22 @@ TRANSITIONS = schema_of(
 )
 
 
-def new_steps(windows: DataFrame, state: DataFrame) -> DataFrame:
-    """The minutes in a batch that are newer than `state`, with what each follows on.
-
-    That is `previous_severity`, and `alert_raised_at` of the latest episode up to the minute.
-    """
+def new_minutes(windows: DataFrame, state: DataFrame) -> DataFrame:
+    """The minutes in a batch that are newer than their vehicle's state, which is in `known`."""
     known = state.select("vehicle_id", F.struct(*VEHICLE_STATE.names[1:]).alias("known"))
-    minutes = (
+    return (
         vehicle_minutes(windows, "alert_type", "severity")
         .join(known, "vehicle_id", "left")
         .where("known IS NULL OR window_start > known.window_start")
     )
+
+
+def steps_through(minutes: DataFrame) -> DataFrame:
+    """New minutes, each with `previous_severity` and the latest episode's `alert_raised_at`."""
     previous_severity = F.coalesce("earlier_severity", "known.severity", F.lit(NORMAL_SEVERITY))
     opening = F.when(is_open("severity") & ~is_open(previous_severity), F.col("window_start"))
-    steps = minute_timeline(minutes).previous(earlier_severity="severity").previous(opened=opening)
+    timeline = Timeline.of(minutes, ["vehicle_id"], ["window_start"])
+    steps = timeline.previous(earlier_severity="severity").previous(opened=opening)
     return steps.frame().select(
         "vehicle_id",
         "window_start",

@@ -61,7 +61,8 @@ def write_tables(folder: Path, rows: dict[str, list[Record]], base: Path | None
 
 def awkward_tables(seed: int = 0) -> dict[str, list[Record]]:
     rng = random.Random(seed)
-    readings = _with_copies(rng, [_reading(rng, offset) for offset in rng.sample(range(1900), 1500)])
+    offsets = rng.sample(range(1900), 1500)
+    readings = _with_copies(rng, [_reading(rng, offset) for offset in offsets])
     minutes = [(_vehicle_id(rng), rng.randrange(150), rng.choice(ROUTES)) for _ in range(900)]
     ratings = dict.fromkeys(VEHICLES[:-2], 100) | {"a": 0, "unrated": None, "never heard": 80}
     return {
@@ -74,7 +75,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[Record]]:
             for name, rating in ratings.items()
         ],
         "vehicle_csv_lines": [
-            {"line_no": number, "csv_line": line} for number, line in enumerate(REGISTER_LINES, 9000)
+            {"line_no": n, "csv_line": line} for n, line in enumerate(REGISTER_LINES, 9000)
         ],
         "route_bounds": [unit_box("R1"), unit_box(""), unit_box("R2") | {"lat_max": 0.0}],
     }

@@ -43,7 +43,7 @@ def data_dir() -> Path:
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    """Make the library plan as it would for input of any size, with nothing small enough to copy."""
+    """Make the library plan as it would for huge input, with no table small enough to copy."""
     options = {
         SMALL_INPUT_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

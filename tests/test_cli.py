@@ -20,8 +20,8 @@ def test_a_deployment_from_setup_to_report(spark, data_dir, tmp_path, capsys):
         cli.main(line.split())
         return capsys.readouterr().out
 
-    registers = f"--vehicles {sample}/vehicle_dimension.parquet --routes {sample}/route_bounds.parquet"
-    assert "40 routes" in run(f"setup {place} {registers}")
+    vehicles, routes = sample / "vehicle_dimension.parquet", sample / "route_bounds.parquet"
+    assert "40 routes" in run(f"setup {place} --vehicles {vehicles} --routes {routes}")
     count = spark.read.parquet(f"{sample}/raw_telemetry.parquet").count()
     assert f"{count} messages" in run(f"publish {sample}/raw_telemetry.parquet --topic {topic}")
 
@@ -32,6 +32,8 @@ def test_a_deployment_from_setup_to_report(spark, data_dir, tmp_path, capsys):
     run(f"run layer_counts {lake.root} --output {tmp_path}/counts")
     assert spark.read.parquet(f"{tmp_path}/counts").where("row_count > 0").count() == 4
     assert "engine_overheat" in run(f"run event_distribution {lake.root}")
+    cli.main(["sql", *place.split(), "SELECT count(*) FROM cli_bronze.raw_telemetry"])
+    assert f"{count}|" in capsys.readouterr().out
     assert "files_after" in run(f"compact {place} bronze {tmp_path}/compacted")
 
     export = tmp_path / "register.csv"

@@ -38,7 +38,8 @@ def test_delay_percentiles(spark, root):
 
 def test_sensor_percentiles(spark, root):
     register = pd.read_parquet(f"{root}/vehicle_dimension.parquet")
-    readings = pd.read_parquet(f"{root}/raw_telemetry.parquet").merge(register, "left", "vehicle_id")
+    readings = pd.read_parquet(f"{root}/raw_telemetry.parquet")
+    readings = readings.merge(register, "left", "vehicle_id")
     groups = readings.groupby(readings.vehicle_type.fillna("none"))
     rows = records(vehicles.sensor_percentiles_approx(spark, root))
     assert len(rows) == 3 * groups.ngroups

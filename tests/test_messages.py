@@ -98,15 +98,17 @@ def strictly_parsed(value):
 def test_decoding_agrees_with_a_strict_parser_on_damaged_messages(make):
     # Random damage, made up for the test.
     rng = random.Random(0)
-    pieces = [*(bytes([byte]) for byte in b'{}[]",:\\ \n\t0.-+e\x00\xff'), b"", b"null", b"\xc3\xa9"]
+    pieces = [bytes([byte]) for byte in b'{}[]",:\\ \n\t0.-+e\x00\xff']
+    pieces += [b"", b"null", "é".encode()]
     damaged = []
     for _ in range(6000):
         place = rng.choice([0, len(SOUND), *rng.sample(range(len(SOUND)), 20)])
         rest = SOUND[place + rng.choice([0, 0, 1, 4]) :]
         damaged.append(message(SOUND[:place] + rng.choice(pieces) + rest))
 
-    decoded = {row["kafka_offset"]: row for row in records(decode_messages(make.messages(*damaged)))}
-    verdicts = records(check_messages(make.messages(*damaged)))
+    messages = make.messages(*damaged)
+    decoded = {row["kafka_offset"]: row for row in records(decode_messages(messages))}
+    verdicts = records(check_messages(messages))
     assert 500 < len(decoded) < 5500
     for row in verdicts:
         expected, got = strictly_parsed(row["msg_value"]), decoded.get(row["kafka_offset"])
@@ -134,8 +136,8 @@ def test_decoding_a_published_message_gives_the_rounded_reading(spark, make, dat
     odd = reading('"Ä\n\U0001f69a\\', None, lat=1e300, lon=-1.23456789, fuel_pct=None, route_id="")
     readings = Dataset(spark, f"{data_dir}/sf0.001").readings.read().union(make.readings(odd))
     messages = encode_messages(readings)
-    rows = zip(records(readings), records(messages), records(decode_messages(messages)), strict=True)
-    for original, encoded, decoded in rows:
+    stages = map(records, (readings, messages, decode_messages(messages)))
+    for original, encoded, decoded in zip(*stages, strict=True):
         members = json.loads(encoded["msg_value"])
         assert list(members) == schemas.PAYLOAD.names
         assert encoded["msg_key"].decode() == original["vehicle_id"]

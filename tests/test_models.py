@@ -134,7 +134,8 @@ def test_profiles_are_tighter_than_groups_cut_by_speed(spark, root):
 def test_profiles_leave_out_constant_traits_and_incomplete_vehicles(make):
     speeds = {"A": 10.0, "B": 10.0, "C": 90.0, "unrated": None}
     rows = (window(v, 0, speed_pct_of_max=s, avg_engine_temp_c=80.1) for v, s in speeds.items())
-    found = dict(values(profiles.behaviour_profiles(make.windows(*rows)), "vehicle_id", "cluster_id"))
+    clustered = profiles.behaviour_profiles(make.windows(*rows))
+    found = dict(values(clustered, "vehicle_id", "cluster_id"))
     assert set(found) == {"A", "B", "C"}
     assert found["A"] == found["B"] != found["C"]
 
@@ -155,5 +156,6 @@ def test_deliveries_are_finished_trips_of_some_length(make):
     odd = [reading("A", None), reading("A", 30, speed_kmh=None), reading("A", 40, speed_kmh=255)]
     readings = make.readings(*slow_start, *in_yard, *under_way, *odd)
     [trip] = records(deliveries.infer_deliveries(readings, make.routes(unit_box())))
-    assert (trip["departed_at"], trip["predicted_at"], trip["arrived_at"]) == (at(0), at(240), at(360))
+    assert (trip["departed_at"], trip["arrived_at"]) == (at(0), at(360))
+    assert trip["predicted_at"] == at(240)
     assert (trip["planned_km"], trip["covered_km"], trip["recent_speed_kmh"]) == (4, 2, 30)

@@ -1,7 +1,6 @@
 """Streams over several batches: lateness, restarts, replays and failures."""
 
 import logging
-import time
 from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
@@ -74,8 +73,6 @@ def test_running_streams_report_their_health(spark, make, runner, topic, caplog)
         for batch in ([sent("A", 0), sent("A", 200)], [sent("A", 1)]):
             topic.append(make.messages(*batch))
             group.catch_up()
-        # A stream files its report on a batch just after it has finished with it.
-        time.sleep(1)
         health = {row["stream"]: row for row in records(group.health())}
         assert stream_health(spark).count() == 3
 
@@ -85,7 +82,8 @@ def test_running_streams_report_their_health(spark, make, runner, topic, caplog)
         "gold": 1,
     }
     silver = health["silver"]
-    assert (silver["watermark"], silver["state_rows"], silver["late_rows_dropped"]) == (at(140), 1, 1)
+    assert silver["watermark"] == at(140)
+    assert (silver["state_rows"], silver["late_rows_dropped"]) == (1, 1)
     assert 0 < silver["lag_s"] < 300
     assert all(row["is_active"] and row["longest_batch_s"] > 0 for row in health.values())
     assert "1 rows, 0 open, 1 resolved" in caplog.text
@@ -132,7 +130,8 @@ def test_a_retry_in_a_later_batch_is_counted_once(make, runner, readings):
 
 def test_a_trip_spans_batches_and_pauses_of_exactly_five_minutes(make, runner, readings):
     finished = []
-    for batch in ([("A", 0), ("A", 300)], [("A", 600), ("B", 959.999)], [("A", 900.001), ("B", 960)]):
+    batches = [("A", 0), ("A", 300)], [("A", 600), ("B", 959.999)], [("A", 900.001), ("B", 960)]
+    for batch in batches:
         readings.append(make.readings(*(reading(*taken) for taken in batch)))
         trips = feeds.start_trips(runner, readings.stream()).drained()
         finished.append(values(trips, "vehicle_id", "trip_start", "trip_end", "event_count"))
@@ -162,7 +161,8 @@ def test_a_running_stream_sees_a_replaced_register(make, runner, readings):
             runner.lake.load_vehicles(make.vehicles(listed))
             readings.append(make.readings(reading("A", seconds)))
             group.catch_up()
-    assert values(stream.table.read(), "event_time", "driver_name") == [(at(0), "Old"), (at(1), None)]
+    enriched = values(stream.table.read(), "event_time", "driver_name")
+    assert enriched == [(at(0), "Old"), (at(1), None)]
 
 
 def test_transitions_are_announced_once_whenever_a_batch_fails(make, runner, monkeypatch):

@@ -117,7 +117,8 @@ def test_a_value_exactly_on_a_limit_raises_no_alert(make):
 
 
 def test_percentages_on_a_half_round_up(spark):
-    cases = [(1, 16, 6.3), (23, 80, 28.8), (1, 2000, 0.1), (10**15 - 1, 2 * 10**18, 0.0), (0, 0, None)]
+    just_under_half = (10**15 - 1, 2 * 10**18, 0.0)
+    cases = [(1, 16, 6.3), (23, 80, 28.8), (1, 2000, 0.1), just_under_half, (0, 0, None)]
     ratios = spark.createDataFrame(cases, "part BIGINT, whole BIGINT, expected DOUBLE")
     computed = ratios.withColumn("actual", rounded_percentage("part", "whole"))
     assert all(row.actual == row.expected for row in computed.collect())
