@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwatch.functions.numbers import clamp
-from haulwatch.functions.rules import box_excess, has_position, speed_share
+from haulwatch.functions.rules import box_excess, has_position, speed_share, usable_rating
 from haulwatch.functions.severity import KNOWN_LABELS, NORMAL_LABEL
 from haulwatch.operators.rules import with_limits
 from haulwatch.operators.selection import distinct_readings
@@ -19,6 +19,9 @@ from haulwatch.sources.workspace import materialized
 
 TREE_DEPTH = 8
 
+# Devices mislabel some readings. A leaf must hold this share of all weight, so none learns those.
+MIN_LEAF_SHARE = 0.002
+
 # The grid step of a feature that has no value. It lies below all real steps.
 MISSING = -1
 
@@ -52,7 +55,13 @@ class LabelModel:
         training = cells.withColumns(
             {"features": _vector(grid), "weight": F.col("count") / F.sqrt(frequency)}
         )
-        tree = DecisionTreeClassifier(weightCol="weight", maxDepth=TREE_DEPTH, maxBins=64, seed=0)
+        tree = DecisionTreeClassifier(
+            weightCol="weight",
+            maxDepth=TREE_DEPTH,
+            minWeightFractionPerNode=MIN_LEAF_SHARE,
+            maxBins=64,
+            seed=0,
+        )
         return cls(tree.fit(training))
 
     def predict(self, readings: DataFrame) -> DataFrame:
@@ -85,11 +94,13 @@ def _grid() -> dict[str, Column]:
         return F.coalesce(F.ceil(clamp(value, 0, limit) / width), F.lit(MISSING)).cast("int")
 
     return {
-        "speed_step": steps("speed_kmh", 20, 160),
-        "speed_share_step": steps(speed_share("speed_kmh"), 5, 150),
+        # Without a rating, km/h stand in for percent, as if the vehicle were rated 100.
+        "speed_step": steps(F.coalesce(speed_share("speed_kmh"), "speed_kmh"), 5, 150),
+        "is_unrated": usable_rating().isNull().cast("int"),
         "temp_step": steps("engine_temp_c", 5, 140),
         "fuel_step": steps("fuel_pct", 5, 30),
         "off_route_step": steps(F.when(has_position(), F.sqrt(box_excess())), 0.25, 1.5),
+        "missing_coordinates": F.isnull("lat").cast("int") + F.isnull("lon").cast("int"),
     }
 
 
