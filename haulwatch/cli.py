@@ -9,6 +9,7 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch import maintenance
@@ -19,7 +20,6 @@ from haulwatch.session import build_session
 from haulwatch.sources import layout
 from haulwatch.sources.broker import FolderTopic, KafkaTopic, Topic, publish
 from haulwatch.sources.dataset import read_register_csv
-from haulwatch.sources.files import Folder
 from haulwatch.sources.guard import RefusedBatch
 from haulwatch.sources.lakehouse import Lakehouse
 from haulwatch.sources.tables import write_parquet
@@ -58,6 +58,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.command(arguments)
     except RefusedBatch as refusal:
         raise SystemExit(f"refused: {refusal}") from refusal
+    except AnalysisException as mistake:
+        raise SystemExit(mistake.getMessage()) from mistake
+    except KeyboardInterrupt:
+        raise SystemExit("stopped") from None
 
 
 def list_jobs(_: argparse.Namespace) -> None:
@@ -140,8 +144,7 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 
 def _lakehouse(spark: SparkSession, arguments: argparse.Namespace) -> Lakehouse:
-    # The catalog would resolve a relative path against its warehouse folder.
-    return Lakehouse(spark, Folder(spark, arguments.lake).full_path, arguments.namespace_prefix)
+    return Lakehouse(spark, arguments.lake, arguments.namespace_prefix)
 
 
 def _topic(arguments: argparse.Namespace) -> Topic:

@@ -13,7 +13,7 @@ from haulwatch.operators.selection import latest
 from haulwatch.schemas import MESSAGE_ID
 from haulwatch.sources.dataset import Dataset
 from haulwatch.streaming.pipeline import StreamGroup, run_pipeline
-from haulwatch.streaming.replay import Deliveries, replay_runner
+from haulwatch.streaming.replay import COUNT_STATE_SETTING, Deliveries, replay_runner
 from haulwatch.streaming.stages import start_bronze, start_gold, start_silver
 
 # The recovery jobs interrupt the flow this long before the last message.
@@ -86,7 +86,11 @@ def stream_health_monitor(spark: SparkSession, root: str) -> DataFrame:
     The messages come in two deliveries, so that the second meets a watermark and held state.
     """
     data = Dataset(spark, root)
-    runner = replay_runner(data.messages.read(), max_clock_lead=MAX_CLOCK_LEAD)
+    runner = replay_runner(
+        data.messages.read(),
+        max_clock_lead=MAX_CLOCK_LEAD,
+        spark_options={COUNT_STATE_SETTING: "true"},
+    )
     runner.lake.load_vehicles(data.vehicles.read())
     deliveries = _interrupted(data.messages.read())
     with StreamGroup(runner) as group:

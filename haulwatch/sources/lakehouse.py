@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from haulwatch import schemas
 from haulwatch.sources.catalog import BRONZE, GOLD, REFERENCE, SILVER, Catalog
+from haulwatch.sources.files import Folder
 from haulwatch.sources.guard import conform, require_unique
 from haulwatch.sources.tables import AppendTable, SnapshotTable
 from haulwatch.sources.workspace import new_workspace
@@ -40,7 +41,8 @@ class Lakehouse:
 
     def __init__(self, spark: SparkSession, root: str, namespace_prefix: str = ""):
         self.spark = spark
-        self.root = root
+        # The catalog would resolve a relative path against its warehouse folder.
+        self.root = root = Folder(spark, root).full_path
         self.catalog = catalog = Catalog(spark, root, namespace_prefix)
         self.bronze = AppendTable(spark, catalog.location(BRONZE), schemas.BRONZE)
         self.readings = BronzeReadings(self.bronze)
@@ -85,12 +87,12 @@ class Lakehouse:
     def set_up(self) -> None:
         """Enter the namespaces and tables in the catalog. Stored rows are not touched."""
         self.catalog.create_namespaces()
-        for layer, table in {BRONZE: self.bronze, SILVER: self.silver}.items():
+        snapshots = {GOLD: self.gold, REFERENCE: self.vehicles}
+        for layer, table in {BRONZE: self.bronze, SILVER: self.silver, **snapshots}.items():
             table.folder.create()
             self.catalog.create_table(layer, table.schema)
-        for layer, snapshots in {GOLD: self.gold, REFERENCE: self.vehicles}.items():
-            self.catalog.create_table(layer, snapshots.schema)
-            self.catalog.point_to(layer, snapshots.current_path())
+        for layer, table in snapshots.items():
+            self.catalog.point_to(layer, table.current_path())
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL on the layers as they are now, by names such as `gold.fleet_alerts`."""

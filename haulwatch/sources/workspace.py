@@ -9,7 +9,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwatch.sources.files import Folder
 from haulwatch.sources.sizes import is_small
 from haulwatch.sources.tables import write_parquet
 
@@ -34,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's part of the shared folder."""
     own_part = f"{shared_folder(spark)}/haulwatch-{spark.sparkContext.applicationId}"
-    return Folder(spark, f"{own_part}/{purpose}_{uuid.uuid4().hex[:12]}").full_path
+    return f"{own_part}/{purpose}_{uuid.uuid4().hex[:12]}"
 
 
 def materialized(rows: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def _lag_s(batch: StreamingQueryProgress) -> float | None:
     arrivals = batch.observedMetrics.get(ARRIVALS)
     if arrivals is None or arrivals["oldest"] is None:
         return None
-    return _instant(batch.timestamp).timestamp() + _seconds(batch) - arrivals["oldest"]
+    return round(_instant(batch.timestamp).timestamp() + _seconds(batch) - arrivals["oldest"], 3)
 
 
 def _seconds(batch: StreamingQueryProgress) -> float:

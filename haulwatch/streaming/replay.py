@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 
@@ -22,6 +23,9 @@ MIN_PARTITION_BYTES = 4 * 1024 * 1024
 MAX_HEAP_PARTITION_BYTES = 16 * 1024 * 1024
 MAX_PARTITION_BYTES = 256 * 1024 * 1024
 
+# Counting the rows in the state store on disk costs a read for each write. Only monitors need it.
+COUNT_STATE_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
 DELIVERY = "delivery"
 
 
@@ -30,8 +34,9 @@ def replay_runner(history: DataFrame, **settings: object) -> StreamRunner:
 
     `settings` are further fields of `StreamSettings`.
     """
-    drain = StreamSettings(drain=True, spark_options=backlog_options(history), **settings)
-    return StreamRunner(Lakehouse.scratch(history.sparkSession), drain)
+    chosen = StreamSettings(drain=True, **settings)
+    sized = replace(chosen, spark_options=backlog_options(history) | dict(chosen.spark_options))
+    return StreamRunner(Lakehouse.scratch(history.sparkSession), sized)
 
 
 def backlog_options(history: DataFrame) -> dict[str, str]:
@@ -43,7 +48,7 @@ def backlog_options(history: DataFrame) -> dict[str, str]:
     usual = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     useful = min(usual, math.ceil(size / MIN_PARTITION_BYTES))
     partitions = max(1, useful, math.ceil(size / MAX_PARTITION_BYTES))
-    options = {"spark.sql.shuffle.partitions": str(partitions)}
+    options = {"spark.sql.shuffle.partitions": str(partitions), COUNT_STATE_SETTING: "false"}
     if size <= partitions * MAX_HEAP_PARTITION_BYTES:
         options[STATE_STORE_SETTING] = HEAP_STATE_STORE
     return options

@@ -48,5 +48,7 @@ def test_mistakes_end_with_a_message(spark, data_dir, tmp_path):
     place = [str(tmp_path), "--namespace-prefix", "mistaken_"]
     with pytest.raises(SystemExit, match="--topic is needed"):
         cli.main(["stream", *place])
+    with pytest.raises(SystemExit, match="PATH_NOT_FOUND"):
+        cli.main(["run", "route_sla", f"{tmp_path}/nowhere"])
     with pytest.raises(SystemExit, match="refused"):
         cli.main(["setup", *place, "--vehicles", f"{data_dir}/sf0.001/route_bounds.parquet"])
