@@ -1 +1 @@
-"""Models that are learned from the fleet's own data and applied to it, with Spark MLlib."""
+"""Models that are learned from the fleet's own data and applied to it."""

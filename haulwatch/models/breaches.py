@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
+from collections import Counter
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +15,28 @@ from haulwatch.functions import aliased
 from haulwatch.functions.rules import above, below
 from haulwatch.functions.severity import is_open
 from haulwatch.functions.times import shifted
-from haulwatch.models.logistic import LogisticModel
 from haulwatch.operators.selection import minute_timeline
+from haulwatch.schemas import DOUBLE, schema_of
+from haulwatch.session import local_frame
 
 # Percent of the rated speed from which a vehicle counts as driving near its limit.
 NEAR_RATING_PCT = 85
 
-FEATURES = ("breached", "ends_alerting", "low_fuel", "runs_hot", "near_rating", "reporting_rate")
+# Readings per minute fall into classes that double, up to this one.
+TOP_RATE_CLASS = 5
+
+# The features of a minute, most telling first, with every value that each can take.
+FEATURES = {
+    "breached": (False, True),
+    "ends_alerting": (False, True),
+    "low_fuel": (False, True),
+    "runs_hot": (False, True),
+    "near_rating": (False, True),
+    "rate_class": range(TOP_RATE_CLASS + 1),
+}
+
+# How many observed minutes a coarser estimate is worth when a finer one is made.
+PRIOR_STRENGTH = 20
 
 
 def minute_features(windows: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -31,35 +51,61 @@ def minute_features(windows: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS)
         "runs_hot": above("max_engine_temp_c", limits.warning_temp_c),
         "near_rating": F.col("speed_pct_of_max") > NEAR_RATING_PCT,
     }
+    doublings = F.zeroifnull(F.floor(F.log2(F.max("event_count"))))
     minutes = windows.groupBy("vehicle_id", "window_start").agg(
         *aliased(**{name: F.max(sign.eqNullSafe(True)) for name, sign in signs.items()}),
-        F.zeroifnull(F.floor(F.log2(F.max("event_count")))).alias("reporting_rate"),
+        F.least(doublings, F.lit(TOP_RATE_CLASS)).alias("rate_class"),
     )
     paired = minute_timeline(minutes).following(next_start="window_start", next_breached="breached")
     is_adjacent = F.col("next_start") == shifted("window_start", MINUTE)
     return paired.frame().withColumn("next_breached", F.when(is_adjacent, F.col("next_breached")))
 
 
-def fit_breach_model(windows: DataFrame) -> LogisticModel:
-    """Learn from all pairs of a vehicle's adjacent minutes.
+@dataclass(frozen=True)
+class BreachModel:
+    """The chance that the next minute is breached, for every combination of the `FEATURES`.
 
-    The features take few values, so one pass reduces any amount of history to a few hundred
-    weighted cases, and the regression iterates over those.
+    The chance starts as the fleet's rate and is refined by one feature after another. At each step
+    it leans on the step before as far as cases are scarce, so rare and unseen ones are no trouble.
     """
-    pairs = minute_features(windows).where("next_breached IS NOT NULL")
-    cases = pairs.groupBy(*FEATURES, "next_breached").count()
-    return LogisticModel.fit(cases, FEATURES, "next_breached", weight="count")
 
+    chances: Mapping[tuple, float]
 
-def predict_breaches(windows: DataFrame, model: LogisticModel) -> DataFrame:
-    """For each vehicle minute, the probability that the next is breached, and whether it was."""
-    probability = model.probability().alias("breach_probability")
-    return minute_features(windows).select(
-        "vehicle_id", "window_start", probability, "next_breached"
-    )
+    @classmethod
+    def fit(cls, windows: DataFrame) -> BreachModel:
+        """Learn in one pass. Only a count per combination and outcome is collected."""
+        pairs = minute_features(windows).where("next_breached IS NOT NULL")
+        depths = range(len(FEATURES) + 1)
+        seen, breached = Counter(), Counter()
+        for *case, outcome, count in pairs.groupBy(*FEATURES, "next_breached").count().collect():
+            for coarser in (tuple(case[:depth]) for depth in depths):
+                seen[coarser] += count
+                breached[coarser] += count * outcome
+
+        def chance_of(case: tuple) -> float:
+            chance = 0.5
+            for coarser in (case[:depth] for depth in depths):
+                evidence = seen[coarser] + PRIOR_STRENGTH
+                chance = (breached[coarser] + chance * PRIOR_STRENGTH) / evidence
+            return chance
+
+        return cls({case: chance_of(case) for case in itertools.product(*FEATURES.values())})
+
+    def predict(self, windows: DataFrame) -> DataFrame:
+        """For each vehicle minute, the chance that the next is breached, and whether it was."""
+        minutes = minute_features(windows)
+        schema = schema_of(minutes.select(*FEATURES).schema, breach_probability=DOUBLE)
+        cases = [
+            dict(zip(FEATURES, case, strict=True), breach_probability=chance)
+            for case, chance in self.chances.items()
+        ]
+        chances = F.broadcast(local_frame(windows.sparkSession, cases, schema))
+        return minutes.join(chances, list(FEATURES), "left").select(
+            "vehicle_id", "window_start", "breach_probability", "next_breached"
+        )
 
 
 def backtest_breaches(windows: DataFrame, cutoff: Column) -> DataFrame:
     """Learn from the minutes that start before `cutoff`, and predict for the others."""
     is_past = F.col("window_start") < cutoff
-    return predict_breaches(windows.where(~is_past), fit_breach_model(windows.where(is_past)))
+    return BreachModel.fit(windows.where(is_past)).predict(windows.where(~is_past))

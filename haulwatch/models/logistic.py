@@ -24,10 +24,8 @@ class LogisticModel:
     intercept: float
 
     @classmethod
-    def fit(
-        cls, examples: DataFrame, features: Sequence[str], label: str, weight: str | None = None
-    ) -> LogisticModel:
-        """Learn the boolean `label`. A row stands for `weight` examples, if that is given.
+    def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
+        """Learn the boolean `label`.
 
         One example of each outcome is added, as in Laplace's rule. Without data the model then
         says one half, and it is never certain.
@@ -35,13 +33,12 @@ class LogisticModel:
         observed = examples.select(
             F.array(*(F.col(name).cast("double") for name in features)).alias("values"),
             F.col(label).cast("double").alias("label"),
-            (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
         )
         prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
-            F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(1.0)
+            F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double")
         )
         training = materialized(observed.union(prior))
-        learner = LogisticRegression(weightCol="weight", regParam=REGULARISATION, tol=TOLERANCE)
+        learner = LogisticRegression(regParam=REGULARISATION, tol=TOLERANCE)
         fitted = learner.fit(training.withColumn("features", array_to_vector("values")))
         weights = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
         return cls(weights, fitted.intercept)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulwatch.config import DEFAULT_THRESHOLDS, MINUTE, Thresholds
 from haulwatch.functions import aliased
-from haulwatch.functions.conditions import any_of, first_match
+from haulwatch.functions.conditions import first_match
 from haulwatch.functions.rules import (
     above,
     axis_excess,
@@ -22,10 +22,13 @@ from haulwatch.functions.severity import NORMAL_LABEL, NORMAL_SEVERITY, severity
 from haulwatch.functions.times import floor_time
 from haulwatch.operators.joins import lookup
 from haulwatch.operators.register import with_vehicle
-from haulwatch.schemas import MESSAGE_ID, WINDOW_ID
+from haulwatch.schemas import INT, MESSAGE_ID, STRING, WINDOW_ID, schema_of
+from haulwatch.session import local_frame
 
 READING_COLUMNS = (*MESSAGE_ID, "vehicle_id", "route_id", "event_time")
 
+CANDIDATES = schema_of(candidate=INT, alert_type=STRING, threshold=INT)
+
 
 def with_box(readings: DataFrame, routes: DataFrame, how: str = "left") -> DataFrame:
     """Add the edges of the box of the route that each reading reports."""
@@ -100,34 +103,33 @@ def threshold_sweep(
 ) -> DataFrame:
     """The readings, vehicle minutes and vehicles that each candidate threshold would alert on.
 
-    All candidates are counted side by side in one scan, rolled up from minutes to vehicles to the
-    fleet, so no reading is copied per candidate and no distinct count is needed.
+    All candidates are tested in one scan. Their hits are rolled up from minutes to vehicles to the
+    fleet, so no distinct count is needed.
     """
-    candidates = {
-        **{("engine_overheat", limit): above("engine_temp_c", limit) for limit in temperatures_c},
-        **{("fuel_critical", limit): below("fuel_pct", limit) for limit in fuel_levels_pct},
-        **{("speed_breach", limit): over_rating("speed_kmh", limit) for limit in speeds_pct},
-    }
-    tests = {f"hits_{index}": test for index, test in enumerate(candidates.values())}
-    per_vehicle = (
+    tests = [
+        *(("engine_overheat", limit, above("engine_temp_c", limit)) for limit in temperatures_c),
+        *(("fuel_critical", limit, below("fuel_pct", limit)) for limit in fuel_levels_pct),
+        *(("speed_breach", limit, over_rating("speed_kmh", limit)) for limit in speeds_pct),
+    ]
+    candidates, hits = [], []
+    for number, (label, limit, is_met) in enumerate(tests):
+        candidates.append({"candidate": number, "alert_type": label, "threshold": limit})
+        hits.append(F.when(is_met, number))
+    totals = (
         with_vehicle(readings.where("event_time IS NOT NULL"), vehicles, ["rated_max_speed"])
-        .where(any_of(tests.values()))
-        .groupBy("vehicle_id", floor_time("event_time", MINUTE))
-        .agg(*(F.count_if(test).alias(hits) for hits, test in tests.items()))
-        .groupBy("vehicle_id")
+        .withColumn("minute", floor_time("event_time", MINUTE))
+        .select("vehicle_id", "minute", F.explode(F.array(*hits)).alias("candidate"))
+        .where("candidate IS NOT NULL")
+        .groupBy("candidate", "vehicle_id", "minute")
+        .agg(F.count("*").alias("readings"))
+        .groupBy("candidate", "vehicle_id")
+        .agg(F.sum("readings").alias("readings"), F.count("*").alias("minutes"))
+        .groupBy("candidate")
         .agg(
-            *(F.sum(hits).alias(hits) for hits in tests),
-            *(F.count_if(F.col(hits) > 0).alias(f"{hits}_minutes") for hits in tests),
-        )
-    )
-    totals = (
-        F.struct(
-            F.lit(label).alias("alert_type"),
-            F.lit(limit).alias("threshold"),
-            F.zeroifnull(F.sum(hits)).alias("reading_count"),
-            F.zeroifnull(F.sum(f"{hits}_minutes")).alias("minute_count"),
-            F.count_if(F.col(hits) > 0).alias("vehicle_count"),
+            F.sum("readings").alias("reading_count"),
+            F.sum("minutes").alias("minute_count"),
+            F.count("*").alias("vehicle_count"),
         )
-        for hits, (label, limit) in zip(tests, candidates, strict=True)
     )
-    return per_vehicle.agg(F.array(*totals).alias("sweep")).select(F.inline("sweep"))
+    listed = local_frame(readings.sparkSession, candidates, CANDIDATES)
+    return listed.join(totals, "candidate", "left").drop("candidate").fillna(0)

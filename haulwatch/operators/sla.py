@@ -91,7 +91,7 @@ def route_risk(windows: DataFrame) -> DataFrame:
         F.sum("anomaly_event_count").alias("anomaly_events"),
     )
     rates = totals.withColumn("anomaly_rate", F.try_divide("anomaly_events", "total_events"))
-    return _rank_highest_first(rates, [], F.col("anomaly_rate"), "risk_rank")
+    return _rank_highest_first(rates, F.col("anomaly_rate"), "risk_rank", member="route_name")
 
 
 def driver_scorecard(windows: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -123,7 +123,8 @@ def driver_scorecard(windows: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS
         .withColumn("risk_ratio", F.try_divide("anomaly_events", "expected_anomalies"))
     )
     # Rounding keeps the order of floating-point sums from splitting a tie.
-    return _rank_highest_first(scores, ["home_depot"], F.round("risk_ratio", 6), "depot_rank")
+    ratio = F.round("risk_ratio", 6)
+    return _rank_highest_first(scores, ratio, "depot_rank", "driver_name", per=["home_depot"])
 
 
 def _window_counts() -> list[Column]:
@@ -143,8 +144,11 @@ def _summed_compliance() -> list[Column]:
     ]
 
 
-def _rank_highest_first(rows: DataFrame, per: Sequence[str], score: Column, name: str) -> DataFrame:
-    """Add the dense rank of `score` in each group of `per`. A null score ranks last."""
+def _rank_highest_first(
+    rows: DataFrame, score: Column, name: str, member: str, per: Sequence[str] = ()
+) -> DataFrame:
+    """Add each `member`'s dense rank by `score` in its group of `per`. A null score ranks last."""
     ordered = rows.withColumn("_order", F.coalesce(0.0 - score, F.lit(float("inf"))))
-    ranked = Timeline.of(ordered, per, ["_order"], costly=True).dense_rank(name).frame()
+    timeline = Timeline.of(ordered, per, ["_order", member], costly=True)
+    ranked = timeline.dense_rank("_order", name).frame()
     return ranked.withColumn(name, F.col(name).cast("int")).drop("_order")

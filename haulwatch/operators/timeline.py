@@ -86,12 +86,6 @@ _PREVIOUS = _Function(_lag, _last_present, _lag, F.coalesce)
 _FOLLOWING = _Function(_lead, _first_present, _lead, F.coalesce)
 _MAX_BEFORE = _Function(_max_before, lambda name, _: F.max(name), _max_before, F.greatest)
 _RUNNING_SUM = _Function(_sum_so_far, lambda name, _: F.sum(name), _sum_before, _counted_on)
-_DENSE_RANK = _Function(
-    within=lambda _, window: F.dense_rank().over(window),
-    summary=lambda _, place: F.count_distinct(place),
-    across=_sum_before,
-    merge=_counted_on,
-)
 
 
 @dataclass(frozen=True)
@@ -152,19 +146,29 @@ class Timeline:
         """Add, for each non-null expression, its sum up to and including the row."""
         return self._add(_RUNNING_SUM, values)
 
-    def dense_rank(self, name: str) -> Timeline:
-        """Add the rank from 1; equal rows share one and none is skipped."""
-        return self._add(_DENSE_RANK, {name: F.lit(1)})
+    def dense_rank(self, score: str, name: str) -> Timeline:
+        """Add the rank of `score`, the first order column, which is never null.
+
+        Ranks start at 1; equal scores share one and none is skipped. Further order columns let a
+        large tie be cut like any other stretch of rows.
+        """
+        is_new = ~F.equal_null(score, "_earlier")
+        return self.previous(_earlier=score)._count(is_new, name)._drop("_earlier")
 
     def runs(self, flag: str, name: str) -> Timeline:
         """Number each key's maximal runs of rows whose boolean column `flag` is true, from 1.
 
         What remains is the rows of the runs, and the one row that ends each, under its number.
         """
-        is_set, was_set = F.col(flag), F.col("_was_set").eqNullSafe(True)
-        edges = self.previous(_was_set=flag).where(is_set | was_set)
-        numbered = edges.running_sum(**{name: (is_set & ~was_set).cast("int")})
-        return replace(numbered, rows=numbered.rows.drop("_was_set"))
+        is_set, was_set = F.col(flag), F.col("_earlier").eqNullSafe(True)
+        edges = self.previous(_earlier=flag).where(is_set | was_set)
+        return edges._count(is_set & ~was_set, name)._drop("_earlier")
+
+    def _count(self, condition: Column, name: str) -> Timeline:
+        return self.running_sum(**{name: condition.cast("int")})
+
+    def _drop(self, name: str) -> Timeline:
+        return replace(self, rows=self.rows.drop(name))
 
     @property
     def _window(self) -> WindowSpec:

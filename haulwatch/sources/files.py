@@ -11,7 +11,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Folder:

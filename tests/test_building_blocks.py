@@ -66,10 +66,19 @@ def test_a_timeline_spreads_a_busy_key_and_stays_exact(spark, at_scale, fixed_pa
 def test_a_flood_of_copies_is_merged_before_the_window(spark, at_scale):
     timeline = Timeline.of(frame(spark, place=[*range(2000), *[7] * 2000]), [], ["place"])
     assert timeline.rows.count() == 2000
-    ranked = timeline.distinct().dense_rank("rank").frame()
+    ranked = timeline.distinct().dense_rank("place", "rank").frame()
     assert values(ranked, "place", "rank") == [(place, place + 1) for place in range(2000)]
 
 
+def test_a_large_tie_shares_a_rank_without_sharing_a_task(spark, at_scale, fixed_partitions):
+    scores = [n if n % 3 == 0 else 300 for n in range(3000)]
+    timeline = Timeline.of(frame(spark, score=scores, id=range(3000)), [], ["score", "id"])
+    ranked = timeline.dense_rank("score", "rank").frame()
+    rows = records(ranked.withColumn("task", F.spark_partition_id()))
+    assert all(row["rank"] == row["score"] // 3 + 1 for row in rows)
+    assert largest_share(rows) < 0.2
+
+
 def test_a_lookup_in_a_large_table_spreads_a_busy_key(spark, at_scale, fixed_partitions):
     facts = spark.range(6000).withColumn("key", F.expr("IF(id % 2 = 0, 0, id % 101)"))
     table = spark.range(100).selectExpr("id AS key", "id * 2 AS doubled")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from haulwatch import schemas
+from haulwatch.plans import layers
 from haulwatch.sources.catalog import GOLD
 from haulwatch.sources.tables import AppendTable, SnapshotTable
 from haulwatch.streaming import feeds, stages
@@ -65,6 +66,14 @@ def test_the_pipeline_survives_a_crash_in_every_stage(spark, make, runner, topic
     assert resolved["resolved_at"] == resolved["last_updated_at"] > opened["last_updated_at"]
 
 
+def test_an_export_of_many_files_is_streamed_as_one_backlog(spark, make, tmp_path):
+    rows = make.readings(*(reading("A", 60 * minute) for minute in range(9)))
+    rows.repartition(4).write.parquet(f"{tmp_path}/raw_telemetry.parquet")
+    make.vehicles().write.parquet(f"{tmp_path}/vehicle_dimension.parquet")
+    closed = layers.silver_window_stream(spark, f"{tmp_path}/")
+    assert values(closed, "window_end") == [(at(60 * minute),) for minute in range(1, 8)]
+
+
 def test_running_streams_report_their_health(spark, make, runner, topic, caplog):
     caplog.set_level(logging.INFO, "haulwatch")
     live = with_settings(runner, drain=False, trigger=timedelta(milliseconds=300))
