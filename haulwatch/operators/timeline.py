@@ -206,28 +206,34 @@ class Timeline:
         numbered = busy_keys.append_column("_busy_key", pa.array(range(len(busy_keys)), pa.int32()))
         cuts = rows.sparkSession.createDataFrame(numbered).drop("_is_crowded")
         rows = null_safe_join(rows, F.broadcast(cuts), self.keys, "left")
+        most_cuts = max(map(len, busy_keys["_cuts"]))
+        return replace(self, rows=self._with_slice(rows, most_cuts), is_sliced=True)
 
-        # A row's slice is the number of its key's cuts at or before it, found by bisection.
+    def _with_slice(self, rows: DataFrame, most_cuts: int) -> DataFrame:
+        """Replace `_cuts` with `_slice`, the number of them at or before the row, by bisection."""
         place, found = F.struct(*self.order), F.col("_slice")
         rows = rows.withColumn("_slice", F.lit(0))
-        for power in reversed(range(max(map(len, busy_keys["_cuts"])).bit_length())):
+        for power in reversed(range(most_cuts.bit_length())):
             further = found + 2**power
             is_reached = F.get("_cuts", further - 1) <= place
             rows = rows.withColumn("_slice", F.when(is_reached, further).otherwise(found))
-        return replace(self, rows=rows.drop("_cuts"), is_sliced=True)
+        # The optimizer traces join keys back through projections, which would triple the size of
+        # this one at every step. It does not look through `explode`.
+        return rows.drop("_cuts").withColumn("_slice", F.explode(F.array(found)))
 
     def _cut_points(self) -> pa.Table:
-        """For each busy key, the sorted places at which to cut it."""
+        """For each busy key, the sorted places at which to cut it, and whether any repeats."""
         partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         samples = partitions * SLICES_PER_PARTITION * SAMPLES_PER_SLICE
         places = F.sort_array(F.collect_list(F.struct(*self.order)))
         cuts = F.filter(places, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+        repeated = F.filter("_cuts", lambda cut, index: cut == F.get("_cuts", index + 1))
         return (
             self.rows.select(*self.keys, *self.order)
             .sample(fraction=samples / max(samples, self.rows.count()), seed=0)
             .groupBy(*self.keys)
             .agg(cuts.alias("_cuts"))
             .where(F.size("_cuts") >= MIN_CUTS)
-            .withColumn("_is_crowded", F.expr("size(array_distinct(_cuts)) < size(_cuts)"))
+            .withColumn("_is_crowded", F.size(repeated) > 0)
             .toArrow()
         )

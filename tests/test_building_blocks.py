@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +64,17 @@ def test_a_timeline_spreads_a_busy_key_and_stays_exact(spark, at_scale, fixed_pa
         assert row["total"] == sum(before) + (row["number"] or 0)
 
 
+def test_a_timeline_of_very_many_slices_is_planned_quickly(spark, at_scale):
+    rows = spark.range(300_000).selectExpr("0 AS key", "id AS place")
+    with session_options(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        timeline = Timeline.of(rows, ["key"], ["place"])
+    steps = timeline.previous(before="place").frame()
+    started = time.monotonic()
+    steps.explain()
+    assert time.monotonic() - started < 30
+    assert steps.where("before = place - 1").count() == 299_999
+
+
 def test_a_flood_of_copies_is_merged_before_the_window(spark, at_scale):
     timeline = Timeline.of(frame(spark, place=[*range(2000), *[7] * 2000]), [], ["place"])
     assert timeline.rows.count() == 2000
