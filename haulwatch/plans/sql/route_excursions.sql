@@ -5,7 +5,7 @@ WITH placed AS (
     WHERE lat IS NOT NULL AND lon IS NOT NULL
 ),
 grouped AS (
-    SELECT *, count(*) FILTER (excess <= 0) OVER later AS inside_later,
+    SELECT *, sum(if(excess <= 0, 1, 0)) OVER later AS inside_later,
         min(event_time) FILTER (excess <= 0) OVER later AS returned_at
     FROM placed
     WINDOW later AS (PARTITION BY vehicle_id ORDER BY place DESC)

@@ -4,7 +4,7 @@ WITH marked AS (
     FROM {{trusted_readings}}
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY vehicle_id ORDER BY event_time)
+    SELECT *, sum(if(follows_pause, 1, 0)) OVER (PARTITION BY vehicle_id ORDER BY event_time)
         AS trip_no
     FROM marked
 )
