@@ -18,6 +18,7 @@ from haulwatch.sources.guard import RefusedBatch, conform, require_present
 # The folder in which Spark's streaming file sink lists the files that it has committed.
 SINK_LOG = "_spark_metadata"
 
+BATCH_PREFIX = "batch_"
 VERSION_PREFIX = "version_"
 
 
@@ -86,7 +87,7 @@ class AppendTable(Table):
         folder, attempt = self.folder, uuid.uuid4().hex
         if (folder / SINK_LOG).exists():
             raise RefusedBatch(f"readers of {self.path} see only what its streaming sink writes")
-        destination = folder / f"batch_{attempt if batch_id is None else batch_id}"
+        destination = folder / f"{BATCH_PREFIX}{attempt if batch_id is None else batch_id}"
         if destination.exists():
             return
         rows = conform(rows, self.schema)
@@ -96,6 +97,17 @@ class AppendTable(Table):
         write_parquet(rows, staged.path)
         staged.move_to(destination)
 
+    def admit_sink(self, has_progress: bool) -> None:
+        """Refuse a streaming sink that would silently hide stored rows or skip new ones."""
+        is_sink_written = bool((self.folder / SINK_LOG).names())
+        if is_sink_written and not has_progress:
+            raise RefusedBatch(
+                f"the stream that wrote {self.path} has lost its saved progress, and a new one "
+                "would skip as many batches as are stored: restore it, or start a new table"
+            )
+        if not is_sink_written and self.folder.names(BATCH_PREFIX):
+            raise RefusedBatch(f"a streaming sink would hide the batches appended to {self.path}")
+
 
 @dataclass
 class SnapshotTable(Table):

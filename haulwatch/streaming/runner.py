@@ -66,6 +66,7 @@ class StreamRunner:
     def append(self, name: str, rows: DataFrame, table: AppendTable | None = None) -> Stream:
         """Append `rows` exactly once to `table`, by default the feed of that name."""
         table = table or self.lake.feed(name, rows.schema)
+        table.admit_sink(has_progress=Folder(self.lake.spark, self.lake.checkpoint(name)).exists())
         writer = conform(rows, table.schema).writeStream.format("parquet")
         return self._start(name, writer.option("path", table.path), table)
 

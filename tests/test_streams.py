@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from haulwatch import schemas
 from haulwatch.plans import layers
 from haulwatch.sources.catalog import GOLD
+from haulwatch.sources.guard import RefusedBatch
 from haulwatch.sources.tables import AppendTable, SnapshotTable
 from haulwatch.streaming import feeds, stages
 from haulwatch.streaming.monitor import stream_health
@@ -119,6 +120,15 @@ def test_bronze_can_reread_the_topic_without_storing_twice(make, runner, topic):
         assert before[0] in after
 
 
+@pytest.mark.parametrize(("skip_stored", "harm"), [(False, "would skip"), (True, "would hide")])
+def test_a_fresh_ingest_into_a_filled_table_is_refused(make, runner, topic, skip_stored, harm):
+    topic.append(make.messages(sent("A", 0)))
+    stages.start_bronze(with_settings(runner, skip_stored=skip_stored), topic.stream()).drained()
+    with pytest.raises(RefusedBatch, match=harm):
+        stages.start_bronze(runner, topic.stream(), name="fresh")
+    assert runner.lake.bronze.read().count() == 1
+
+
 def test_rule_alerts_come_in_the_batch_of_their_message(make, runner, topic):
     registers = make.vehicles(vehicle("A")), make.routes(unit_box())
     for count, seconds in enumerate([600, 0], start=1):
