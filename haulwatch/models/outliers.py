@@ -53,7 +53,7 @@ class OutlierModel:
     def score(self) -> Column:
         """The Euclidean length of a reading's distances. A missing value adds nothing.
 
-        Speed is judged as a share of the vehicle's rating, and in km/h only without a rating.
+        Speed is taken as a share of the vehicle's rating, and in km/h only without a rating.
         """
         speed = F.coalesce(self._distance("speed_share"), self._distance("speed_kmh"))
         parts = (speed, self._distance("engine_temp_c"), self._distance("fuel_pct"))

@@ -115,8 +115,8 @@ def _clip_by_passes(tallies: DataFrame, key: str, rule: ClipRule) -> DataFrame:
         unsettled = latest.where(~is_settled)
         if unsettled.isEmpty():
             break
-        judged = lookup(kept, unsettled, [key], spread_by=["value"], how="inner")
-        kept = materialized(judged.where(rule.keeps(F.col("value"), moments)).select(*kept.columns))
+        paired = lookup(kept, unsettled, [key], spread_by=["value"], how="inner")
+        kept = materialized(paired.where(rule.keeps(F.col("value"), moments)).select(*kept.columns))
         latest = _key_moments(kept, key)
         history = history.unionByName(latest)
     outcomes = history.groupBy(key).agg(

@@ -9,13 +9,13 @@ frontiers AS (
     FROM readings
     GROUP BY delivery
 ),
-judged AS (
+marked AS (
     SELECT *, (window_start + INTERVAL 2 MINUTE <= frontier) IS TRUE AS is_dropped
     FROM readings JOIN frontiers USING (delivery)
 )
 SELECT vehicle_id, route_id, window_start,
     count(*) FILTER (NOT is_dropped) AS event_count, count(*) FILTER (is_dropped) AS dropped_count,
     avg(speed_kmh) FILTER (NOT is_dropped) AS avg_speed_kmh
-FROM judged
+FROM marked
 WHERE window_start + INTERVAL 1 MINUTE <= {{watermark}}
 GROUP BY ALL

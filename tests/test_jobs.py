@@ -1,9 +1,13 @@
 """Every ready-made job against its SQL definition, run by DuckDB."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from haulwatch.plans import registry
+from haulwatch.sources.dataset import Dataset
 from tests.awkward_data import awkward_tables, write_tables
+from tests.builders import records, values
 from tests.comparing import assert_same_rows, run_sql
 
 JOBS = registry.jobs()
@@ -31,6 +35,18 @@ SIZE_DEPENDENT = [
     "stream_rule_alerts",
 ]
 
+SORT_ORDERS = {
+    "alert_board": [("severity_rank", "ascending")],
+    "alert_summary": [("severity_rank", "ascending")],
+    "event_distribution": [("event_count", "descending")],
+    "fleet_status": [("severity_rank", "ascending"), ("alert_raised_at", "descending")],
+    "fuel_critical_vehicles": [("min_fuel_pct", "ascending")],
+    "recent_windows": [("row_rank", "ascending")],
+    "speed_histogram": [("speed_bucket", "ascending")],
+    "top_risk_vehicles": [("row_rank", "ascending")],
+    "window_distribution": [("window_count", "descending")],
+}
+
 
 @pytest.fixture(scope="module")
 def tables(tmp_path_factory, data_dir):
@@ -64,6 +80,31 @@ def test_plan_for_large_input_gives_the_same_rows(spark, tables, at_scale, name)
     check(spark, name, tables)
 
 
+@pytest.mark.parametrize("name", SORT_ORDERS)
+def test_report_comes_sorted(spark, tables, name):
+    report = JOBS[name](spark, str(tables)).toArrow()
+    assert report.equals(report.sort_by(SORT_ORDERS[name]))
+
+
+def test_gold_stream_stamps_what_it_merges_and_leaves_the_rest(spark, tables):
+    data, started = Dataset(spark, tables), datetime.now(UTC)
+    before = {row["vehicle_id"]: row for row in records(data.alerts.read())}
+    reporting = {vehicle_id for (vehicle_id,) in values(data.windows.read(), "vehicle_id")}
+    after = records(JOBS["gold_alert_stream"](spark, str(tables)))
+
+    assert len({row["alert_id"] for row in after} - {None}) == len(after)
+    for row in after:
+        stored = before.get(row["vehicle_id"])
+        assert stored is None or row["alert_id"] == stored["alert_id"]
+        if row["vehicle_id"] in reporting:
+            now = row["last_updated_at"]
+            stamps = (now, None) if row["alert_status"] == "OPEN" else (None, now)
+            assert now > started
+            assert (row["alert_raised_at"], row["resolved_at"]) == stamps
+        else:
+            assert row == stored
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_copes_with_empty_tables(spark, empty_tables, name):
     if name in DEFINITIONS:

@@ -1,4 +1,4 @@
-"""The models, judged on rows that they did not learn from."""
+"""The models, scored on rows that they did not learn from."""
 
 import numpy as np
 import pandas as pd
