@@ -69,4 +69,4 @@ def not_yet_stored(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """One copy of each row of `arrived` whose broker position `stored` does not hold."""
     # The offset leads because rows are sorted by the first key, and a partition tells few apart.
     position = ["kafka_offset", "kafka_partition"]
-    return arrived.dropDuplicates(position).join(stored.select(*position), position, "left_anti")
+    return arrived.join(stored.select(*position), position, "left_anti").dropDuplicates(position)

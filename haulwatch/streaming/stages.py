@@ -11,7 +11,6 @@ from haulwatch.maintenance import merge_into_gold
 from haulwatch.operators.messages import classify_severity, decode_messages
 from haulwatch.operators.offsets import not_yet_stored
 from haulwatch.operators.windows import enrich, window_stats
-from haulwatch.sources.workspace import cached
 from haulwatch.streaming.aggregates import watermarked
 from haulwatch.streaming.monitor import observe_arrivals
 from haulwatch.streaming.runner import Stream, StreamRunner
@@ -24,20 +23,20 @@ def start_bronze(runner: StreamRunner, messages: DataFrame, name: str = "bronze"
 
     Under a new `name` the stream has no saved progress, and starts at the earliest message.
     """
-    decoded = observe_arrivals(decode_messages(messages), "kafka_enqueue_time")
-    readings, bronze = classify_severity(decoded), runner.lake.bronze
+    arrivals, bronze = observe_arrivals(messages, "kafka_enqueue_time"), runner.lake.bronze
     if not runner.settings.skip_stored:
-        return runner.append(name, readings, bronze)
+        return runner.append(name, classify_severity(decode_messages(arrivals)), bronze)
 
     def append_new(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            # Copies share their enqueue time, so bronze's older files need not be read.
-            oldest = batch.agg(F.min(F.unix_micros("kafka_enqueue_time"))).first()[0]
-            if oldest is not None:
-                is_recent = F.col("kafka_enqueue_time") >= F.timestamp_micros(F.lit(oldest))
-                bronze.append(not_yet_stored(batch, bronze.read().where(is_recent)))
-
-    return runner.for_each_batch(name, readings, append_new, bronze)
+        oldest = batch.agg(F.min(F.unix_micros("kafka_enqueue_time"))).first()[0]
+        if oldest is None:
+            return
+        # Copies share their enqueue time, so bronze's older files need not be read.
+        is_recent = F.col("kafka_enqueue_time") >= F.timestamp_micros(F.lit(oldest))
+        unseen = not_yet_stored(batch, bronze.read().where(is_recent))
+        bronze.append(classify_severity(decode_messages(unseen)))
+
+    return runner.for_each_batch(name, arrivals, append_new, bronze)
 
 
 def start_silver(runner: StreamRunner, readings: DataFrame, vehicles: DataFrame) -> Stream:
