@@ -54,6 +54,9 @@ class StreamSettings:
         lateness: How far behind the newest event time a window stays open.
         max_clock_lead: If set, windows ignore readings stamped more than this after the broker
             received them. Without it one fast clock closes the windows of the whole fleet.
+        time_shift: Added to event times while they are windowed, and taken off again afterwards.
+            Spark's first watermark is the epoch, so without it even the first batch drops readings
+            dated before 1970. It must be a whole number of every window's length.
         label_pick: Whether a window shows the label of its last or of its worst reading.
         keep_newer: Whether gold refuses a window that is older than the one it holds.
         skip_stored: Whether bronze leaves out the messages that it already holds. This costs a
@@ -67,6 +70,7 @@ class StreamSettings:
     window: timedelta = MINUTE
     lateness: timedelta = MINUTE
     max_clock_lead: timedelta | None = None
+    time_shift: timedelta = timedelta(0)
     label_pick: LabelPick = "last"
     keep_newer: bool = False
     skip_stored: bool = False

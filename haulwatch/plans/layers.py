@@ -86,9 +86,11 @@ def stream_health_monitor(spark: SparkSession, root: str) -> DataFrame:
     The messages come in two deliveries, so that the second meets a watermark and held state.
     """
     data = Dataset(spark, root)
+    # As in a live deployment, the watermark is a real time and the held rows are counted.
     runner = replay_runner(
         data.messages.read(),
         max_clock_lead=MAX_CLOCK_LEAD,
+        time_shift=timedelta(0),
         spark_options={COUNT_STATE_SETTING: "true"},
     )
     runner.lake.load_vehicles(data.vehicles.read())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,20 +10,35 @@ from pyspark.sql import functions as F
 
 from haulwatch.config import MINUTE, StreamSettings
 from haulwatch.functions.severity import severity_of
-from haulwatch.functions.times import duration
+from haulwatch.functions.times import duration, shifted
 from haulwatch.operators.register import with_vehicle
 from haulwatch.operators.selection import with_trusted_clock
 from haulwatch.operators.sla import compliance
 from haulwatch.operators.windows import by_window, flatten_window, summaries
+from haulwatch.schemas import TIMESTAMP
 
 # A sketch of 2**12 registers takes about 4 KB, and has a standard error of 1.6 percent.
 SKETCH_BITS = 12
 
 
-def watermarked(readings: DataFrame, settings: StreamSettings) -> DataFrame:
-    """Readings under the lateness rule. Fast clocks are left out before they can move it."""
-    trusted = with_trusted_clock(readings, settings.max_clock_lead)
-    return trusted.withWatermark("event_time", duration(settings.lateness))
+def in_event_time(
+    readings: DataFrame,
+    settings: StreamSettings,
+    aggregate: Callable[..., DataFrame],
+    *arguments: object,
+) -> DataFrame:
+    """`aggregate(readings, *arguments)` under the lateness rule. Its times must be event times.
+
+    Fast clocks are left out before they can move the watermark.
+    """
+    timely = (
+        with_trusted_clock(readings, settings.max_clock_lead)
+        .withColumn("event_time", shifted("event_time", settings.time_shift))
+        .withWatermark("event_time", duration(settings.lateness))
+    )
+    result = aggregate(timely, *arguments)
+    times = [field.name for field in result.schema if field.dataType == TIMESTAMP]
+    return result.withColumns({name: shifted(name, -settings.time_shift) for name in times})
 
 
 def window_counts(readings: DataFrame, size: timedelta = MINUTE) -> DataFrame:

@@ -10,7 +10,7 @@ from haulwatch.operators.register import with_vehicle
 from haulwatch.operators.rules import detect_alerts
 from haulwatch.sources.workspace import cached
 from haulwatch.streaming import aggregates, sessions, transitions
-from haulwatch.streaming.aggregates import watermarked
+from haulwatch.streaming.aggregates import in_event_time
 from haulwatch.streaming.runner import Stream, StreamRunner
 
 ENRICHMENT = ("driver_name", "route_name", "rated_max_speed")
@@ -37,39 +37,41 @@ def start_partition_activity(runner: StreamRunner, messages: DataFrame) -> Strea
 
 def start_window_counts(runner: StreamRunner, readings: DataFrame) -> Stream:
     """Append how many readings each window held when it closed."""
-    timely = watermarked(readings, runner.settings)
-    return runner.append("window_counts", aggregates.window_counts(timely, runner.settings.window))
+    settings = runner.settings
+    windows = in_event_time(readings, settings, aggregates.window_counts, settings.window)
+    return runner.append("window_counts", windows)
 
 
 def start_deduplicated_windows(runner: StreamRunner, readings: DataFrame) -> Stream:
     """Append closed windows in which a redelivered reading counts once."""
-    timely = watermarked(readings, runner.settings)
-    windows = aggregates.deduplicated_windows(timely, runner.settings.window)
+    settings = runner.settings
+    windows = in_event_time(readings, settings, aggregates.deduplicated_windows, settings.window)
     return runner.append("deduplicated_windows", windows)
 
 
 def start_sliding_windows(runner: StreamRunner, readings: DataFrame) -> Stream:
     """Append each vehicle's overlapping five-minute statistics."""
-    timely = watermarked(readings, runner.settings)
-    return runner.append("sliding_windows", aggregates.sliding_window_stats(timely))
+    windows = in_event_time(readings, runner.settings, aggregates.sliding_window_stats)
+    return runner.append("sliding_windows", windows)
 
 
 def start_route_sla(runner: StreamRunner, readings: DataFrame, vehicles: DataFrame) -> Stream:
     """Append each route's compliance for every closed quarter hour."""
-    timely = watermarked(readings, runner.settings)
-    periods = aggregates.periodic_route_sla(timely, vehicles, runner.settings.window)
+    settings, size = runner.settings, runner.settings.window
+    periods = in_event_time(readings, settings, aggregates.periodic_route_sla, vehicles, size)
     return runner.append("route_sla", periods)
 
 
 def start_trips(runner: StreamRunner, readings: DataFrame) -> Stream:
     """Append a summary of each trip when it ends."""
-    return runner.append("trips", sessions.trip_summaries(watermarked(readings, runner.settings)))
+    trips = in_event_time(readings, runner.settings, sessions.trip_summaries)
+    return runner.append("trips", trips)
 
 
 def start_silence_alerts(runner: StreamRunner, readings: DataFrame) -> Stream:
     """Append an alert each time a vehicle falls silent."""
-    timely = watermarked(readings, runner.settings)
-    return runner.append("silence_alerts", sessions.silence_alerts(timely))
+    alerts = in_event_time(readings, runner.settings, sessions.silence_alerts)
+    return runner.append("silence_alerts", alerts)
 
 
 def start_severity_counts(runner: StreamRunner, readings: DataFrame) -> Stream:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 
@@ -26,6 +27,9 @@ MAX_PARTITION_BYTES = 256 * 1024 * 1024
 # Counting the rows in the state store on disk costs a read for each write. Only monitors need it.
 COUNT_STATE_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 
+# Whole days that move any date from the year 1 to after 1970, so that no backlog starts out late.
+PAST_THE_EPOCH = timedelta(days=720_000)
+
 DELIVERY = "delivery"
 
 
@@ -34,7 +38,7 @@ def replay_runner(history: DataFrame, **settings: object) -> StreamRunner:
 
     `settings` are further fields of `StreamSettings`.
     """
-    chosen = StreamSettings(drain=True, **settings)
+    chosen = replace(StreamSettings(drain=True, time_shift=PAST_THE_EPOCH), **settings)
     sized = replace(chosen, spark_options=backlog_options(history) | dict(chosen.spark_options))
     return StreamRunner(Lakehouse.scratch(history.sparkSession), sized)
 

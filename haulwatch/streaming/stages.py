@@ -11,7 +11,7 @@ from haulwatch.maintenance import merge_into_gold
 from haulwatch.operators.messages import classify_severity, decode_messages
 from haulwatch.operators.offsets import not_yet_stored
 from haulwatch.operators.windows import enrich, window_stats
-from haulwatch.streaming.aggregates import watermarked
+from haulwatch.streaming.aggregates import in_event_time
 from haulwatch.streaming.monitor import observe_arrivals
 from haulwatch.streaming.runner import Stream, StreamRunner
 
@@ -42,8 +42,8 @@ def start_bronze(runner: StreamRunner, messages: DataFrame, name: str = "bronze"
 def start_silver(runner: StreamRunner, readings: DataFrame, vehicles: DataFrame) -> Stream:
     """Append each window of a reading stream to silver once it has closed."""
     settings = runner.settings
-    timely = observe_arrivals(watermarked(readings, settings), "ingestion_time")
-    stats = window_stats(timely, settings.window, settings.label_pick)
+    arrivals = observe_arrivals(readings, "ingestion_time")
+    stats = in_event_time(arrivals, settings, window_stats, settings.window, settings.label_pick)
     return runner.append("silver", enrich(stats, vehicles), runner.lake.silver)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,6 +34,7 @@ SPEEDS = [0.0, 40.0, 61.5, 100.0, 110.0, 115.0, 115.25, 125.0, 140.0, -1.0, None
 TEMPERATURES = [80.0, 81.5, 79.25] * 12 + [95.0, 95.5, 100.0, 110.0, 110.5, 125.0, -40.0, None]
 FUEL_LEVELS = [0.0, 5.0, 14.75, 15.0, 20.0, 100.0, 100.5, -1.0, None]
 NAMES = ["North", "North", "north", "South", "", None]
+RESET_CLOCKS = [datetime(year, 1, 1, tzinfo=UTC) for year in (1900, 1969, 1970)]
 
 REGISTER_LINES = [
     ",".join(schemas.VEHICLES.names),
@@ -63,6 +64,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[Record]]:
     rng = random.Random(seed)
     offsets = rng.sample(range(1900), 1500)
     readings = _with_copies(rng, [_reading(rng, offset) for offset in offsets])
+    readings += [
+        reading("reset clock", 0, event_time=time, kafka_partition=12) for time in RESET_CLOCKS
+    ]
     minutes = [(_vehicle_id(rng), rng.randrange(150), rng.choice(ROUTES)) for _ in range(900)]
     ratings = dict.fromkeys(VEHICLES[:-2], 100) | {"a": 0, "unrated": None, "never heard": 80}
     return {
