@@ -4,36 +4,67 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulwatch.session import session_options
+from haulwatch.sources.files import Folder
 from haulwatch.sources.sizes import is_small
 from haulwatch.sources.tables import write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Once rows are stored, the shuffles that made them only take up the executors' disks.
+RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Store = Callable[[DataFrame], DataFrame]
+
+_job_folder: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names.
 
-    A single-machine session without one is given a temporary folder. On a cluster such a folder
-    would differ from host to host, so there the setting is required.
+    A single-machine session without one gets a temporary folder that lasts as long as the process.
+    On a cluster such a folder would differ from host to host, so there the setting is required.
     """
     context = spark.sparkContext
     if named := spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir():
         return named
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="haulwatch-"))
-    return context.getCheckpointDir()
+    return f"file:{_folder_of_process().name}"
+
+
+@cache
+def _folder_of_process() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="haulwatch-", ignore_cleanup_errors=True)
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """An unused path in this application's part of the shared folder."""
     own_part = f"{shared_folder(spark)}/haulwatch-{spark.sparkContext.applicationId}"
-    return f"{own_part}/{purpose}_{uuid.uuid4().hex[:12]}"
+    return f"{_job_folder.get() or own_part}/{purpose}_{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def released_storage(spark: SparkSession) -> Iterator[None]:
+    """Delete the working tables that jobs write inside the block when it ends.
+
+    Results are read lazily from such tables, so write or collect them inside the block.
+    """
+    folder = Folder(spark, new_workspace(spark, "job"))
+    outer = _job_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _job_folder.reset(outer)
+        folder.remove()
 
 
 def materialized(rows: DataFrame) -> DataFrame:
@@ -41,8 +72,22 @@ def materialized(rows: DataFrame) -> DataFrame:
 
     This cuts their lineage, and lets later steps plan with their true size instead of a guess.
     """
-    path = new_workspace(rows.sparkSession, "step")
-    write_parquet(rows, path)
+    return _stored(rows, new_workspace(rows.sparkSession, "step"))
+
+
+@contextmanager
+def interim_steps(spark: SparkSession) -> Iterator[Store]:
+    """A function like `materialized`, whose tables are deleted when the block ends."""
+    folder, numbers = Folder(spark, new_workspace(spark, "interim")), count()
+    try:
+        yield lambda rows: _stored(rows, f"{folder.path}/step_{next(numbers)}")
+    finally:
+        folder.remove()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    with session_options(rows.sparkSession, RELEASE_SHUFFLES):
+        write_parquet(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
