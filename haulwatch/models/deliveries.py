@@ -23,7 +23,7 @@ from haulwatch.operators.joins import lookup
 from haulwatch.operators.register import with_vehicle
 from haulwatch.operators.rules import with_box
 from haulwatch.operators.selection import latest, minute_timeline, with_plausible_time
-from haulwatch.sources.workspace import materialized, reusable
+from haulwatch.sources.workspace import materialized
 
 PLAUSIBLE_SPEED_KMH = (0, 200)
 
@@ -93,7 +93,7 @@ def with_promises(deliveries: DataFrame, history: DataFrame) -> DataFrame:
     pace = (seconds + DEFAULT_PACE_S_PER_KM * DEFAULT_PACE_WEIGHT_KM) / (
         F.sum("planned_km") + DEFAULT_PACE_WEIGHT_KM
     )
-    paces = reusable(history.groupBy("route_name").agg(pace.alias("pace_s_per_km")))
+    paces = materialized(history.groupBy("route_name").agg(pace.alias("pace_s_per_km")))
     allowed_s = F.ceil(F.col("planned_km") * F.col("pace_s_per_km") * PROMISE_MARGIN)
     return (
         lookup(deliveries, paces, ["route_name"], spread_by=("vehicle_id", "departed_at"))

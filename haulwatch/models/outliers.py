@@ -15,7 +15,7 @@ from haulwatch.operators.register import with_vehicle
 from haulwatch.operators.selection import distinct_readings
 from haulwatch.operators.sensors import SENSORS
 from haulwatch.schemas import MESSAGE_ID
-from haulwatch.sources.workspace import reusable
+from haulwatch.sources.workspace import materialized
 
 MEASURES = (*SENSORS, "speed_share")
 
@@ -68,7 +68,7 @@ class OutlierModel:
 def score_readings(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     """One `anomaly_score` per distinct reading, from a model of those same readings."""
     rated = with_vehicle(readings, vehicles, ["rated_max_speed"])
-    measured = reusable(
+    measured = materialized(
         distinct_readings(rated, "vehicle_id", *SENSORS, speed_share=speed_share("speed_kmh"))
     )
     score = OutlierModel.fit(measured).score()

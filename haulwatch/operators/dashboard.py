@@ -155,7 +155,7 @@ def alert_timeline(windows: DataFrame) -> DataFrame:
         (F.count_if(_is_critical("severity")) - F.count_if(_is_critical("before"))).alias("worse"),
     )
     cards = {"fleet_size": "joined", "open_alerts": "opened", "critical_alerts": "worse"}
-    totals = Timeline.of(changes, [], ["as_of"], costly=True).running_sum(**cards).frame()
+    totals = Timeline.of(changes, [], ["as_of"]).running_sum(**cards).frame()
     return totals.select(
         "as_of", *cards, percentage(_healthy(), "fleet_size").alias("health_score")
     )

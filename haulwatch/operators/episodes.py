@@ -67,7 +67,6 @@ def route_excursions(readings: DataFrame, routes: DataFrame) -> DataFrame:
     outside, time = F.col("is_outside"), F.col("event_time")
     return (
         reading_timeline(boxed, "route_id", is_outside=outside_box(), excess_deg=box_excess())
-        .distinct()
         .runs("is_outside", "excursion_no")
         .frame()
         .groupBy("vehicle_id", "excursion_no")

@@ -15,7 +15,7 @@ from haulwatch.operators.selection import with_trusted_clock
 from haulwatch.operators.timeline import Timeline
 from haulwatch.operators.windows import by_window, flatten_window, summaries
 from haulwatch.schemas import MESSAGE_ID, WINDOW_ID
-from haulwatch.sources.workspace import reusable
+from haulwatch.sources.workspace import materialized
 
 ALLOWANCES_S = (0, 30, 60, 120, 300, 900, 1800)
 
@@ -49,7 +49,7 @@ def repair_windows(stored: DataFrame, marked: DataFrame) -> DataFrame:
     Recomputing, instead of adding the late readings in, makes a second repair change nothing.
     """
     minute = ["vehicle_id", "window_start"]
-    touched = reusable(marked.where("is_late").select(*minute).distinct())
+    touched = materialized(marked.where("is_late").select(*minute).distinct())
     repaired = summarise_marked(lookup(marked, touched, minute, MESSAGE_ID, "left_semi"))
     return repaired.unionByName(stored.join(touched, minute, "left_anti"))
 
@@ -82,7 +82,7 @@ def late_arrival_profile(
     """
     kept = with_trusted_clock(readings)
     batches = kept.groupBy("ingestion_time").agg(F.max("event_time").alias("newest"))
-    timeline = Timeline.of(batches, [], ["ingestion_time"], costly=True)
+    timeline = Timeline.of(batches, [], ["ingestion_time"])
     frontiers = timeline.max_before(frontier="newest").frame().drop("newest")
 
     behind_s = seconds_between(shifted(floor_time("event_time", size), size), "frontier")

@@ -42,7 +42,7 @@ def missing_offsets(readings: DataFrame) -> DataFrame:
         F.max(offset).alias("highest"),
     )
     holed = (
-        Timeline.of(blocks, ["kafka_partition"], ["block_start"], costly=True)
+        Timeline.of(blocks, ["kafka_partition"], ["block_start"])
         .previous(earlier="highest")
         .where("highest - earlier IS DISTINCT FROM bit_count(mask)")
         .frame()

@@ -86,22 +86,21 @@ def distinct_windows(windows: DataFrame, *columns: str, **derived: Column) -> Da
 
 
 def reading_timeline(readings: DataFrame, *columns: str, **derived: Column) -> Timeline:
-    """Each vehicle's readings in order of event time. Those without one are left out."""
+    """Each vehicle's readings in order of event time, without copies or untimed ones."""
     timed = readings.where("event_time IS NOT NULL")
     narrow = timed.select("vehicle_id", *READING_ORDER, *columns, *aliased(**derived))
-    return Timeline.of(narrow, ["vehicle_id"], READING_ORDER)
+    return Timeline.one_per_place(narrow, ["vehicle_id"], READING_ORDER)
 
 
 def window_timeline(windows: DataFrame, *columns: str, **derived: Column) -> Timeline:
     """Each vehicle's windows in order of time: the same one per minute as `vehicle_minutes`."""
     narrow = windows.select(*WINDOW_ID, *columns, *aliased(**derived))
-    timeline = Timeline.of(narrow, ["vehicle_id"], ["window_start"])
-    return timeline.distinct(*_route_order())
+    return Timeline.one_per_place(narrow, ["vehicle_id"], ["window_start"], *_route_order())
 
 
 def minute_timeline(minutes: DataFrame) -> Timeline:
     """Each vehicle's minutes in order, from one aggregated row per vehicle and `window_start`."""
-    return Timeline.of(minutes, ["vehicle_id"], ["window_start"], costly=True)
+    return Timeline.of(minutes, ["vehicle_id"], ["window_start"])
 
 
 def _route_order() -> list[Column]:

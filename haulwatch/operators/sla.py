@@ -18,7 +18,7 @@ from haulwatch.operators.register import with_vehicle
 from haulwatch.operators.selection import distinct_windows
 from haulwatch.operators.timeline import Timeline
 from haulwatch.operators.windows import by_window, summaries
-from haulwatch.sources.workspace import reusable
+from haulwatch.sources.workspace import materialized
 
 WINDOW_COUNTS = ("total_windows", "anomaly_windows")
 
@@ -99,7 +99,7 @@ def driver_scorecard(windows: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS
     who = ("home_depot", "driver_name")
     is_speeding = over_rating("max_speed_kmh", limits.speed_breach_pct)
     # Inside a struct a null route equals a null route, so it gets a rate like any other.
-    exposure = reusable(
+    exposure = materialized(
         distinct_windows(windows, *who, "event_count", "anomaly_event_count", speeding=is_speeding)
         .groupBy(*who, F.struct("route_id").alias("route"))
         .agg(
@@ -110,7 +110,7 @@ def driver_scorecard(windows: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS
         )
     )
     rate = F.zeroifnull(F.try_divide(F.sum("anomalies"), F.sum("events")))
-    route_rates = reusable(exposure.groupBy("route").agg(rate.alias("route_rate")))
+    route_rates = materialized(exposure.groupBy("route").agg(rate.alias("route_rate")))
     scores = (
         lookup(exposure.where("driver_name IS NOT NULL"), route_rates, ["route"], spread_by=who)
         .groupBy(*who)
@@ -149,6 +149,6 @@ def _rank_highest_first(
 ) -> DataFrame:
     """Add each `member`'s dense rank by `score` in its group of `per`. A null score ranks last."""
     ordered = rows.withColumn("_order", F.coalesce(0.0 - score, F.lit(float("inf"))))
-    timeline = Timeline.of(ordered, per, ["_order", member], costly=True)
+    timeline = Timeline.of(ordered, per, ["_order", member])
     ranked = timeline.dense_rank("_order", name).frame()
     return ranked.withColumn(name, F.col(name).cast("int")).drop("_order")

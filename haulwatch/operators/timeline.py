@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from haulwatch.functions import ColumnOrName, aliased
 from haulwatch.operators.joins import null_safe_join
-from haulwatch.sources.sizes import is_small
-from haulwatch.sources.workspace import reusable
+from haulwatch.sources.workspace import Store, materialized
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
@@ -90,10 +89,10 @@ _RUNNING_SUM = _Function(_sum_so_far, lambda name, _: F.sum(name), _sum_before,
 
 @dataclass(frozen=True)
 class Timeline:
-    """The rows of each key in ascending order. Build one with `Timeline.of`.
+    """The rows of each key in ascending order. Build one with `of` or `one_per_place`.
 
     A row's place is its values in the `order` columns. Rows of a key that share a place come in no
-    fixed order, and identical ones may be merged, so call `distinct` first where that would matter.
+    fixed order, and no cut can part them.
     """
 
     rows: DataFrame
@@ -103,19 +102,32 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, costly: bool = False
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], store: Store = materialized
     ) -> Timeline:
-        """Cut the busy keys of `rows`. With no `keys`, all rows form one sequence.
+        """All of `rows`, with the busy keys cut. With no `keys`, they form one sequence.
 
-        A large input is counted and sampled at once, and read again later. Pass `costly` to store
-        it first, if it comes from a shuffle and not straight from a table.
+        `rows` are computed once, into `store`, where they are counted and sampled.
         """
-        whole = cls(reusable(rows) if costly else rows, tuple(keys), tuple(order))
-        if is_small(whole.rows):
-            return whole
-        if not keys:
-            whole = replace(whole, rows=whole.rows.withColumn("_all", F.lit(0)), keys=("_all",))
-        return whole._sliced()
+        whole = cls._whole(store(rows), keys, order)
+        return whole._sliced(whole._cut_points())
+
+    @classmethod
+    def one_per_place(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *preference: Column
+    ) -> Timeline:
+        """Like `of`, but with only the first row by `preference` at each place of a key."""
+        whole = cls._whole(materialized(rows), keys, order)
+        busy_keys = whole._cut_points()
+        if any(busy_keys["_is_crowded"].to_pylist()):
+            # Copies that would fill a slice are merged before the shuffle and not after it.
+            whole = replace(whole, rows=whole.rows.distinct())
+        return whole._sliced(busy_keys)._first_per_place(preference)
+
+    @classmethod
+    def _whole(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
+        if keys:
+            return cls(rows, tuple(keys), tuple(order))
+        return cls(rows.withColumn("_all", F.lit(0)), ("_all",), tuple(order))
 
     def frame(self) -> DataFrame:
         """The rows with all the columns added so far."""
@@ -124,12 +136,6 @@ class Timeline:
     def where(self, condition: Column | str) -> Timeline:
         return replace(self, rows=self.rows.where(condition))
 
-    def distinct(self, *preference: Column) -> Timeline:
-        """Keep one row per place, the first by `preference`. It takes no shuffle of its own."""
-        place, window = F.struct(*self.order), self._window.orderBy(*self.order, *preference)
-        marked = self.rows.withColumn("_is_repeat", place.eqNullSafe(F.lag(place).over(window)))
-        return replace(self, rows=marked.where("NOT _is_repeat").drop("_is_repeat"))
-
     def previous(self, **values: ColumnOrName) -> Timeline:
         """Add, for each expression, its nearest non-null value before the row."""
         return self._add(_PREVIOUS, values)
@@ -164,6 +170,11 @@ class Timeline:
         edges = self.previous(_earlier=flag).where(is_set | was_set)
         return edges._count(is_set & ~was_set, name)._drop("_earlier")
 
+    def _first_per_place(self, preference: Sequence[Column]) -> Timeline:
+        place, window = F.struct(*self.order), self._window.orderBy(*self.order, *preference)
+        marked = self.rows.withColumn("_is_repeat", place.eqNullSafe(F.lag(place).over(window)))
+        return replace(self, rows=marked.where("NOT _is_repeat").drop("_is_repeat"))
+
     def _count(self, condition: Column, name: str) -> Timeline:
         return self.running_sum(**{name: condition.cast("int")})
 
@@ -188,6 +199,7 @@ class Timeline:
             inputs.where("_busy_key IS NOT NULL")
             .groupBy(*SLICE_ID)
             .agg(*(function.summary(name, place).alias(carried[name]) for name in values))
+            .coalesce(1)
             .withColumns({name: function.across(name, slices) for name in carried.values()})
         )
         corrected = (
@@ -197,15 +209,12 @@ class Timeline:
         )
         return replace(self, rows=corrected)
 
-    def _sliced(self) -> Timeline:
-        busy_keys = self._cut_points()
+    def _sliced(self, busy_keys: pa.Table) -> Timeline:
         if not busy_keys.num_rows:
             return self
-        # No cut can part copies, so enough of them to fill a slice are merged before any shuffle.
-        rows = self.rows.distinct() if any(busy_keys["_is_crowded"].to_pylist()) else self.rows
         numbered = busy_keys.append_column("_busy_key", pa.array(range(len(busy_keys)), pa.int32()))
-        cuts = rows.sparkSession.createDataFrame(numbered).drop("_is_crowded")
-        rows = null_safe_join(rows, F.broadcast(cuts), self.keys, "left")
+        cuts = self.rows.sparkSession.createDataFrame(numbered).drop("_is_crowded")
+        rows = null_safe_join(self.rows, F.broadcast(cuts), self.keys, "left")
         most_cuts = max(map(len, busy_keys["_cuts"]))
         return replace(self, rows=self._with_slice(rows, most_cuts), is_sliced=True)
 

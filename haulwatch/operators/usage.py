@@ -41,7 +41,6 @@ def fuel_consumption(readings: DataFrame, refuel_rise: float = REFUEL_RISE_PCT)
     usable = readings.where(F.isnotnull("odometer_km") & _has_plausible_fuel())
     steps = (
         reading_timeline(usable, "fuel_pct", "odometer_km")
-        .distinct()
         .previous(earlier_fuel="fuel_pct", earlier_odometer="odometer_km")
         .where("earlier_fuel IS NOT NULL")
         .frame()
@@ -72,7 +71,6 @@ def fuel_runout_forecast(
     usable = with_plausible_time(readings).where(_has_plausible_fuel())
     since_refuel = (
         reading_timeline(usable, "fuel_pct")
-        .distinct()
         .previous(earlier_fuel="fuel_pct")
         .following(refuels_later=F.when(_fuel_rise() > refuel_rise, True))
         .where("refuels_later IS NULL")

@@ -1,27 +1,15 @@
-"""Size estimates that decide between a simple plan and one built for scale. None runs a job."""
+"""Size estimates that decide how a join copies its smaller side. None runs a job."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Session setting: input files of at most this many bytes are handled in the simplest way.
-SMALL_INPUT_SETTING = "spark.haulwatch.smallInputBytes"
-DEFAULT_SMALL_INPUT_BYTES = 8 * 1024 * 1024
 
-
-def source_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that `rows` is computed from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` comes from so little data that skew and recomputation do not matter."""
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES))
-    return source_bytes(rows) <= int(limit)
+def estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is estimated within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return estimated_bytes(rows) <= limit

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.session import session_options
 from haulwatch.sources.files import Folder
-from haulwatch.sources.sizes import is_small
 from haulwatch.sources.tables import write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -91,11 +90,6 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """`rows` ready to be read several times: materialized, unless recomputing them is cheaper."""
-    return rows if is_small(rows) else materialized(rows)
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors inside the block. A lost part is computed again.

@@ -41,10 +41,13 @@ def new_minutes(windows: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def steps_through(minutes: DataFrame) -> DataFrame:
-    """New minutes, each with `previous_severity` and the latest episode's `alert_raised_at`."""
+    """New minutes, each with `previous_severity` and the latest episode's `alert_raised_at`.
+
+    `minutes` is read several times, and should be cached.
+    """
     previous_severity = F.coalesce("earlier_severity", "known.severity", F.lit(NORMAL_SEVERITY))
     opening = F.when(is_open("severity") & ~is_open(previous_severity), F.col("window_start"))
-    timeline = Timeline.of(minutes, ["vehicle_id"], ["window_start"])
+    timeline = Timeline.of(minutes, ["vehicle_id"], ["window_start"], store=lambda rows: rows)
     steps = timeline.previous(earlier_severity="severity").previous(opened=opening)
     return steps.frame().select(
         "vehicle_id",

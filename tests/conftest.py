@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from haulwatch.config import MAX_CLOCK_LEAD, StreamSettings
 from haulwatch.session import build_session, session_options
 from haulwatch.sources.lakehouse import Lakehouse
-from haulwatch.sources.sizes import SMALL_INPUT_SETTING
 from haulwatch.streaming.runner import StreamRunner
 from tests.builders import Frames
 
@@ -45,12 +44,8 @@ def data_dir() -> Path:
 
 @pytest.fixture
 def at_scale(spark: SparkSession) -> Iterator[None]:
-    """Make the library plan as it would for huge input, with no table small enough to copy."""
-    options = {
-        SMALL_INPUT_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "16",
-    }
+    """Enough partitions for a busy key to be cut, and no table small enough to copy."""
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}
     with session_options(spark, options):
         yield
 

@@ -75,10 +75,10 @@ def test_a_timeline_of_very_many_slices_is_planned_quickly(spark, at_scale):
     assert steps.where("before = place - 1").count() == 299_999
 
 
-def test_a_flood_of_copies_is_merged_before_the_window(spark, at_scale):
-    timeline = Timeline.of(frame(spark, place=[*range(2000), *[7] * 2000]), [], ["place"])
-    assert timeline.rows.count() == 2000
-    ranked = timeline.distinct().dense_rank("place", "rank").frame()
+def test_copies_are_merged_only_on_request(spark, at_scale):
+    rows = frame(spark, place=[*range(2000), *[7] * 2000])
+    assert Timeline.of(rows, [], ["place"]).previous(before="place").frame().count() == 4000
+    ranked = Timeline.one_per_place(rows, [], ["place"]).dense_rank("place", "rank").frame()
     assert values(ranked, "place", "rank") == [(place, place + 1) for place in range(2000)]
 
 

@@ -14,8 +14,8 @@ JOBS = registry.jobs()
 PARTIAL = registry.partial_sql_definitions()
 DEFINITIONS = registry.sql_definitions() | PARTIAL
 
-# The jobs that take another plan when their input is large.
-SIZE_DEPENDENT = [
+# The jobs that cut a busy key, or salt a join, once there are enough partitions to spread it over.
+SPREADING = [
     "alert_episodes",
     "alert_resolution_times",
     "detect_alerts",
@@ -75,8 +75,8 @@ def test_job_matches_its_definition(spark, tables, name):
     assert check(spark, name, tables) > 0
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plan_for_large_input_gives_the_same_rows(spark, tables, at_scale, name):
+@pytest.mark.parametrize("name", SPREADING)
+def test_slices_and_salts_change_no_row(spark, tables, at_scale, name):
     check(spark, name, tables)
 
 
