@@ -1,7 +1,7 @@
 """The alert rules, over a reading that carries its vehicle's rating and its route's box.
 
-Sensors report floats. Limits are compared at that precision, so that a device which reports exactly
-the limit is not pushed over it by rounding.
+Sensors report floats. Fixed limits are compared at that precision, so that a device which reports
+exactly the limit is not pushed over it by rounding.
 """
 
 from __future__ import annotations
@@ -29,8 +29,11 @@ def usable_rating() -> Column:
 
 
 def over_rating(speed: str, percent: float) -> Column:
-    """Whether `speed` exceeds `percent` of the rated speed; null without a usable rating."""
-    return above(speed, usable_rating() * float(percent) / 100)
+    """Whether `speed` exceeds `percent` of the rated speed; null without a usable rating.
+
+    Both sides are multiplied out, so the stored speed meets the limit without any rounding.
+    """
+    return F.col(speed).cast("double") * 100 > usable_rating() * float(percent)
 
 
 def speed_share(speed: str) -> Column:

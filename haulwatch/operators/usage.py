@@ -10,29 +10,25 @@ from pyspark.sql import functions as F
 from haulwatch.config import DEFAULT_THRESHOLDS, FUEL_RANGE_PCT, HOUR, MINUTE, Thresholds
 from haulwatch.functions.times import micros, micros_between
 from haulwatch.operators.selection import reading_timeline, with_plausible_time
+from haulwatch.schemas import READING_ORDER
 
 # A rise of more points than this is a refuelling stop; a smaller one is the sensor's noise.
 REFUEL_RISE_PCT = 5
 
 
 def distance_travelled(readings: DataFrame, max_step: timedelta = MINUTE) -> DataFrame:
-    """Speed integrated over time, beside what the odometer says. Longer steps are only counted.
-
-    The step from a reading to its copy has no length, so copies need not be removed.
-    """
-    steps = (
-        reading_timeline(readings, "speed_kmh", "odometer_km")
-        .previous(earlier_time="event_time", earlier_odometer="odometer_km")
-        .frame()
-    )
+    """Speed integrated over time, beside what the odometer says. Longer steps are only counted."""
+    timeline = reading_timeline(readings, "speed_kmh", "odometer_km")
+    steps = timeline.previous(earlier_time="event_time").frame()
     step, speed = micros_between("earlier_time", "event_time"), _wide("speed_kmh")
     counted_step = F.when((step <= micros(max_step)) & (speed >= 0), step).otherwise(0)
-    advance = _wide("odometer_km") - F.coalesce("earlier_odometer", "odometer_km")
+    odometer = _wide("odometer_km")
+    place = F.when(odometer.isNotNull(), F.struct(*READING_ORDER))
     return steps.groupBy("vehicle_id").agg(
         (F.zeroifnull(F.sum(speed * counted_step)) / micros(HOUR)).alias("distance_km"),
         (F.sum(counted_step) / 1e6).alias("counted_seconds"),
         F.count_if(step > micros(max_step)).alias("long_gaps"),
-        F.sum(advance).alias("odometer_distance_km"),
+        (F.max_by(odometer, place) - F.min_by(odometer, place)).alias("odometer_distance_km"),
     )
 
 

@@ -94,17 +94,24 @@ def test_a_second_refresh_changes_nothing(make, lake):
     assert values(second, "driver_name", "refreshed") == [(None, False), ("Driver", False)]
 
 
+def test_the_speed_rule_compares_the_stored_float_exactly(make):
+    # As floats, 94.3 is just over 115 percent of 82, and 101.2 just under that of 88.
+    readings = make.readings(reading("A", 0, speed_kmh=94.3), reading("B", 0, speed_kmh=101.2))
+    vehicles = make.vehicles(vehicle("A", max_speed_kmh=82), vehicle("B", max_speed_kmh=88))
+    assert values(rules.detect_alerts(readings, vehicles, make.routes()), "vehicle_id") == [("A",)]
+
+
 def test_a_value_exactly_on_a_limit_raises_no_alert(make):
-    on_limits = reading("A", 0, engine_temp_c=110, fuel_pct=15, speed_kmh=94.3, lat=1.0, lon=0.0)
+    on_limits = reading("A", 0, engine_temp_c=110, fuel_pct=15, speed_kmh=92, lat=1.0, lon=0.0)
     beyond = [
         {"engine_temp_c": 110.01, "fuel_pct": 1},
         {"fuel_pct": 14.99, "speed_kmh": 200},
-        {"speed_kmh": 94.31, "lat": 2},
+        {"speed_kmh": 92.01, "lat": 2},
         {"lat": 1.000001},
         {"lat": 2, "lon": None},
     ]
     readings = make.readings(on_limits, *(on_limits | change for change in beyond))
-    registers = make.vehicles(vehicle("A", max_speed_kmh=82)), make.routes(unit_box())
+    registers = make.vehicles(vehicle("A", max_speed_kmh=80)), make.routes(unit_box())
     assert [row["alert_type"] for row in records(rules.detect_alerts(readings, *registers))] == [
         "engine_overheat",
         "fuel_critical",
