@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.conditions import all_of
-from haulwatch.sources.sizes import fits_broadcast
+from haulwatch.sources.sizes import estimated_bytes, fits_broadcast
 
-SALTS = 16
+# A table is copied once per salt, for as long as that gives each task no more of it than this.
+COPIED_BYTES_PER_TASK = 32 * 1024 * 1024
+MIN_SALTS = 4
 
 
 def lookup(
@@ -23,16 +25,19 @@ def lookup(
     """Join a batch or a stream to `table`, which has few rows per key: left, inner or left semi.
 
     A small table is broadcast. A larger one is joined on the keys and a salt hashed from the
-    `spread_by` columns of `rows`, which deals a busy key out to several tasks. The salt depends on
-    the row alone, so a retried task sends each row to the same place. Leave `spread_by` out where
-    an aggregation has already brought every key down to a few rows.
+    `spread_by` columns of `rows`, which deals a busy key out to more tasks the more partitions there
+    are. The salt depends on the row alone, so a retried task sends each row to the same place.
+    Leave `spread_by` out where an aggregation has already brought every key down to a few rows.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     if not spread_by:
         return rows.join(table, list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    affordable = partitions * COPIED_BYTES_PER_TASK // max(1, estimated_bytes(table))
+    salts = max(MIN_SALTS, min(partitions, affordable))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -101,6 +101,13 @@ def test_a_lookup_in_a_large_table_spreads_a_busy_key(spark, at_scale, fixed_par
     assert largest_share(rows) < 0.2
 
 
+def test_a_busy_key_spreads_further_over_more_partitions(spark, at_scale, fixed_partitions):
+    facts, table = spark.range(6000).withColumn("key", F.lit(0)), frame(spark, key=[0, 1])
+    with session_options(spark, {"spark.sql.shuffle.partitions": "64"}):
+        joined = lookup(facts, table, ["key"], spread_by=["id"])
+        assert len(set(joined.select(F.spark_partition_id()).collect())) > 32
+
+
 def test_percentiles_are_exact(spark):
     rng = np.random.default_rng(0)
     columns = {
