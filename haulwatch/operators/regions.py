@@ -1,8 +1,7 @@
-"""Connected regions of touching grid cells, in a fixed number of steps however long they wind.
+"""Connected regions of touching grid cells.
 
-Cells are first joined within small square tiles. Regions of different tiles can only touch at the
-tiles' rims, so each further step looks at rim cells alone, within tiles that are `GROWTH` times as
-wide. The size of every group is bounded by the geometry of the tiles and not by the data.
+Cells are first joined within small square tiles. Only the links between pieces of neighbouring
+tiles go on to a distributed search for components, so no task needs more than a tile's cells.
 """
 
 from __future__ import annotations
@@ -14,68 +13,49 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.sources.workspace import materialized
+from haulwatch.operators.components import as_stars, connected_components, with_component
+from haulwatch.sources.workspace import interim_steps, materialized
 
-FIRST_TILE = 1024
-GROWTH = 40
+TILE = 32
 
 
-def label_regions(
-    cells: DataFrame, extent: int, first_tile: int = FIRST_TILE, growth: int = GROWTH
-) -> DataFrame:
+def label_regions(cells: DataFrame, extent: int, tile: int = TILE) -> DataFrame:
     """Add `region` to distinct cells whose columns `y` and `x` lie in `range(extent)`.
 
     Cells touch at edges and at corners. A region is named by the struct (y, x) of its least cell.
     """
     # One spare column keeps the end of a row from touching the start of the next.
     stride = extent + 1
-    y, x, region = F.col("y"), F.col("x"), F.col("region")
-    place = y.cast("bigint") * stride + x
-    labelled = materialized(cells.withColumns({"cell": place, "region": place}))
-    inner, outer = 1, first_tile
-    while inner < extent:
-        tile = {"tile_y": F.floor(y / outer), "tile_x": F.floor(x / outer)}
-        merges = (
-            labelled.where((y % inner).isin(0, inner - 1) | (x % inner).isin(0, inner - 1))
-            .withColumns(tile)
-            .select(*tile, "cell", "region")
-            .groupBy(*tile)
-            .applyInArrow(_tile_merger(stride), "region BIGINT, merged BIGINT")
-        )
-        merged = labelled.join(merges, "region", "left")
-        labelled = materialized(
-            merged.withColumn("region", F.coalesce("merged", region)).drop("merged")
-        )
-        inner, outer = outer, outer * growth
-    least_cell = F.struct(
-        F.floor(region / stride).cast("int").alias("y"), (region % stride).cast("int").alias("x")
-    )
-    return labelled.select(*cells.columns, least_cell.alias("region"))
-
-
-def _tile_merger(stride: int) -> Callable[[pa.Table], pa.Table]:
-    """A function from a tile's cells to those of its regions that merge into a lesser one."""
-
-    def merge(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("cell")
+    steps = (1, stride - 1, stride, stride + 1)
+    y, x, cell, least = map(F.col, ("y", "x", "cell", "component"))
+    place = {
+        "cell": y.cast("bigint") * stride + x,
+        "tile": F.floor(y / tile) * stride + F.floor(x / tile),
+    }
+    with interim_steps(cells.sparkSession) as store:
+        placed = store(cells.withColumns(place))
+        tiles = placed.select("tile", "cell").groupBy("tile")
+        moved = tiles.applyInArrow(_tile_joiner(steps), "cell long, node long")
+        joined = placed.join(moved, "cell", "left")
+        pieces = store(joined.withColumn("node", F.coalesce("node", cell)))
+
+        rim = pieces.where((y % tile).isin(0, tile - 1) | (x % tile).isin(0, tile - 1))
+        touched = F.explode(F.array(*(cell + step for step in steps)))
+        reaching = rim.select("node", touched).toDF("a", "cell")
+        links = reaching.join(rim.select("node", cell).toDF("b", "cell"), "cell")
+        components = connected_components(links.select("a", "b").distinct(), store)
+        region = F.struct(F.floor(least / stride), least % stride).cast("struct<y:int,x:int>")
+        labelled = with_component(pieces, components)
+        return materialized(labelled.select(*cells.columns, region.alias("region")))
+
+
+def _tile_joiner(steps: tuple[int, ...]) -> Callable[[pa.Table], pa.Table]:
+    """A function from a tile's cells to those that reach a lesser one, with the least as `node`."""
+
+    def join(tile: pa.Table) -> pa.Table:
         cells = tile["cell"].to_numpy()
-        regions, member = np.unique(tile["region"].to_numpy(), return_inverse=True)
-
-        links = []
-        for step in (1, stride - 1, stride, stride + 1):
-            neighbour = np.searchsorted(cells, cells + step).clip(max=len(cells) - 1)
-            touches = cells[neighbour] == cells + step
-            links.append(np.stack([member[touches], member[neighbour[touches]]]))
-        ends = np.concatenate(links, axis=1)
-
-        # Hook each root onto the least root that it touches, then flatten the trees.
-        root = np.arange(len(regions))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-        moved = regions[root] != regions
-        return pa.table({"region": regions[moved], "merged": regions[root][moved]})
+        pairs = np.hstack([np.stack([cells, cells + step]) for step in steps])
+        stars = as_stars(pairs[:, np.isin(pairs[1], cells)])
+        return pa.table(stars).rename_columns(["cell", "node"])
 
-    return merge
+    return join

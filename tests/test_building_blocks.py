@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulwatch.operators.clipping import ClipRule, sigma_clip
+from haulwatch.operators.components import connected_components
 from haulwatch.operators.joins import lookup
 from haulwatch.operators.offsets import missing_offsets
 from haulwatch.operators.quantiles import exact_percentiles
 from haulwatch.operators.regions import label_regions
 from haulwatch.operators.timeline import Timeline
 from haulwatch.session import session_options
+from haulwatch.sources.workspace import materialized
 from tests.builders import records, values
 
 
@@ -164,13 +166,21 @@ def flood_fill(cells):
     return region_of
 
 
-def test_regions_are_followed_across_tiles_of_every_size(spark):
+def test_components_are_found_across_tasks(spark):
+    order = random.Random(2).sample(range(100, 160), 60)
+    a, b = zip(*itertools.pairwise(order), *((leaf, 50) for leaf in range(20)), (7, 7), (3, 50))
+    found = connected_components(frame(spark, a=a, b=b).repartition(4), materialized, 20)
+    expected = {node: 100 for node in range(101, 160)} | dict.fromkeys([*range(1, 20), 50], 0)
+    assert values(found, "node", "component") == sorted(expected.items())
+
+
+def test_regions_are_followed_across_many_small_tiles(spark):
     rng, extent = random.Random(0), 60
     scattered = {(y, x) for y in range(30) for x in range(extent) if rng.random() < 0.36}
     snake = {(y, x) for y in range(32, extent, 2) for x in range(extent)}
     snake |= {(y, 0 if y % 4 == 1 else extent - 1) for y in range(33, extent, 2)}
     ys, xs = zip(*(scattered | snake), strict=True)
-    labelled = label_regions(frame(spark, y=ys, x=xs), extent, first_tile=5, growth=4)
+    labelled = label_regions(frame(spark, y=ys, x=xs), extent, tile=5)
     found = {(row.y, row.x): tuple(row.region) for row in labelled.collect()}
     assert found == flood_fill(scattered | snake)
 
