@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.llm.components import connected_components, with_component
+from haulwatch.operators.components import connected_components, with_component
 from haulwatch.sources.workspace import Store
 
 # A bucket is compared in tiles of about this many entries a side, which spread over tasks.

@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwatch.llm.buckets import pairs_across_components, verified_components
-from haulwatch.llm.components import with_component
 from haulwatch.llm.documents import exact_share, keyed, reaches_jaccard, row_key, text_bytes
 from haulwatch.llm.fragments import (
     BLOCK_SCHEMA,
@@ -34,6 +33,7 @@ from haulwatch.llm.fragments import (
     name_sets,
     sum_private_ngrams,
 )
+from haulwatch.operators.components import with_component
 from haulwatch.sources.workspace import Store, interim_steps, materialized
 
 # The whole corpus is cut into as many fragments as it takes to keep each to this many n-grams.

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.llm.buckets import verified_components
-from haulwatch.llm.components import with_component
 from haulwatch.llm.documents import reaches_jaccard, row_key, text_bytes
 from haulwatch.llm.minhash import DETAIL_COLUMNS, SIGNED_COLUMNS, SPAN, MinHasher, tuned_bands
+from haulwatch.operators.components import with_component
 from haulwatch.sources.workspace import Store, interim_steps, materialized
 
 

@@ -9,14 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from haulwatch.llm import buckets
-from haulwatch.llm.components import connected_components
 from haulwatch.llm.jaccard_join import JaccardJoin
 from haulwatch.llm.words import Words
 from haulwatch.sources.workspace import materialized
 from tests.llm.corpus import (
     documents,
     edited,
-    frame,
     is_similar,
     least_reachable,
     prose,
@@ -83,15 +81,6 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     )
 
 
-def test_components_are_found_across_tasks(spark):
-    order = random.Random(2).sample(range(100, 160), 60)
-    edges = [*zip(order, order[1:]), *((leaf, 50) for leaf in range(20)), (7, 7), (3, 50)]
-    graph = frame(spark, edges, "a long, b long").repartition(4)
-    found = connected_components(graph, materialized, edges_per_task=20)
-    expected = {node: 100 for node in range(101, 160)} | dict.fromkeys([*range(1, 20), 50], 0)
-    assert tuples(found) == tuples(expected.items())
-
-
 def test_a_bucket_of_copies_is_not_paired_up(spark):
     entries = spark.range(3000).selectExpr(
         "1L AS bucket", "id AS node", "0 AS traits", "0 AS priority", "bigint(NULL) AS previous"
