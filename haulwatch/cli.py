@@ -112,7 +112,8 @@ def run_streams(arguments: argparse.Namespace) -> None:
             if name in arguments.streams:
                 group.add(start(group.runner, *(inputs[need]() for need in needs)))
         group.wait()
-        group.health().show(truncate=False)
+        messages = _topic(arguments).read(spark) if "bronze" in arguments.streams else None
+        group.health(messages).show(truncate=False)
 
 
 def publish_readings(arguments: argparse.Namespace) -> None:

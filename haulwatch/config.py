@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -26,6 +27,9 @@ LATENCY_TARGET = timedelta(seconds=60)
 # What a fuel gauge can truthfully report.
 FUEL_RANGE_PCT = (0, 100)
 
+# More than the time from the year 1 to 1970.
+PAST_THE_EPOCH = timedelta(days=720_000)
+
 LabelPick = Literal["last", "worst"]
 
 
@@ -54,9 +58,6 @@ class StreamSettings:
         lateness: How far behind the newest event time a window stays open.
         max_clock_lead: If set, windows ignore readings stamped more than this after the broker
             received them. Without it one fast clock closes the windows of the whole fleet.
-        time_shift: Added to event times while they are windowed, and taken off again afterwards.
-            Spark's first watermark is the epoch, so without it even the first batch drops readings
-            dated before 1970. It must be a whole number of every window's length.
         label_pick: Whether a window shows the label of its last or of its worst reading.
         keep_newer: Whether gold refuses a window that is older than the one it holds.
         skip_stored: Whether bronze leaves out the messages that it already holds. This costs a
@@ -70,8 +71,21 @@ class StreamSettings:
     window: timedelta = MINUTE
     lateness: timedelta = MINUTE
     max_clock_lead: timedelta | None = None
-    time_shift: timedelta = timedelta(0)
-    label_pick: LabelPick = "last"
+    label_pick: # More than the time from the year 1 to 1970.
+PAST_THE_EPOCH = timedelta(days=720_000)
+
+LabelPick = "last"
     keep_newer: bool = False
     skip_stored: bool = False
     spark_options: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def time_shift(self) -> timedelta:
+        """What is added to event times while they are windowed, and taken off again afterwards.
+
+        Spark's first watermark is the epoch, so without it even the first batch would drop readings
+        dated before 1970. It is a whole number of windows and of days.
+        """
+        tick = timedelta(microseconds=1)
+        step = math.lcm(self.window // tick, DAY // tick) * tick
+        return math.ceil(PAST_THE_EPOCH / step) * step

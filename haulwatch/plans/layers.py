@@ -13,7 +13,7 @@ from haulwatch.operators.selection import latest
 from haulwatch.schemas import MESSAGE_ID
 from haulwatch.sources.dataset import Dataset
 from haulwatch.streaming.pipeline import StreamGroup, run_pipeline
-from haulwatch.streaming.replay import COUNT_STATE_SETTING, Deliveries, replay_runner
+from haulwatch.streaming.replay import Deliveries, replay_runner
 from haulwatch.streaming.stages import start_bronze, start_gold, start_silver
 
 # The recovery jobs interrupt the flow this long before the last message.
@@ -23,20 +23,20 @@ INTERRUPTION = timedelta(minutes=30)
 def bronze_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the messages into bronze as typed, classified readings with their lineage."""
     messages = Dataset(spark, root).messages
-    return start_bronze(replay_runner(messages.read()), messages.stream()).drained()
+    return start_bronze(replay_runner(spark), messages.stream()).drained()
 
 
 def silver_window_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the readings into silver: closed one-minute statistics per vehicle and route."""
     data = Dataset(spark, root)
-    runner = replay_runner(data.readings.read())
+    runner = replay_runner(spark)
     return start_silver(runner, data.readings.stream(), data.vehicles.read()).drained()
 
 
 def gold_alert_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the window history into a copy of gold, which keeps one alert row per vehicle."""
     data = Dataset(spark, root)
-    runner = replay_runner(data.windows.read())
+    runner = replay_runner(spark)
     runner.lake.gold.replace(data.alerts.read())
     return start_gold(runner, data.windows.stream()).drained()
 
@@ -44,7 +44,7 @@ def gold_alert_stream(spark: SparkSession, root: str) -> DataFrame:
 def messages_to_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Set up an empty lakehouse, carry the messages through all three streams, and return gold."""
     data = Dataset(spark, root)
-    runner = replay_runner(data.messages.read())
+    runner = replay_runner(spark)
     runner.lake.set_up()
     runner.lake.load_vehicles(data.vehicles.read())
     run_pipeline(runner, data.messages.stream())
@@ -54,7 +54,7 @@ def messages_to_alerts(spark: SparkSession, root: str) -> DataFrame:
 def restart_recovery(spark: SparkSession, root: str) -> DataFrame:
     """Stop and restart all three streams in mid-flow, then reconcile the layers per vehicle."""
     data = Dataset(spark, root)
-    runner = replay_runner(data.messages.read(), max_clock_lead=MAX_CLOCK_LEAD)
+    runner = replay_runner(spark, max_clock_lead=MAX_CLOCK_LEAD)
     lake = runner.lake
     lake.load_vehicles(data.vehicles.read())
     deliveries = _interrupted(data.messages.read())
@@ -69,7 +69,7 @@ def bronze_reingest(spark: SparkSession, root: str) -> DataFrame:
     `run_no` says whether a row was stored before the loss (1) or after it (2).
     """
     messages = Dataset(spark, root).messages.read()
-    runner = replay_runner(messages, skip_stored=True)
+    runner = replay_runner(spark, skip_stored=True)
     deliveries = _interrupted(messages)
     deliveries.release(1)
     before = start_bronze(runner, deliveries.stream()).drained()
@@ -86,20 +86,14 @@ def stream_health_monitor(spark: SparkSession, root: str) -> DataFrame:
     The messages come in two deliveries, so that the second meets a watermark and held state.
     """
     data = Dataset(spark, root)
-    # As in a live deployment, the watermark is a real time and the held rows are counted.
-    runner = replay_runner(
-        data.messages.read(),
-        max_clock_lead=MAX_CLOCK_LEAD,
-        time_shift=timedelta(0),
-        spark_options={COUNT_STATE_SETTING: "true"},
-    )
+    runner = replay_runner(spark, max_clock_lead=MAX_CLOCK_LEAD)
     runner.lake.load_vehicles(data.vehicles.read())
     deliveries = _interrupted(data.messages.read())
     with StreamGroup(runner) as group:
         group.add_layers(deliveries.stream())
         for _ in deliveries:
             group.catch_up()
-        return group.health()
+        return group.health(deliveries.read())
 
 
 def _interrupted(messages: DataFrame) -> Deliveries:

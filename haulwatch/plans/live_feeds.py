@@ -25,7 +25,7 @@ REGISTER_CHANGE = timedelta(hours=2)
 def stream_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Raise rule-based alerts straight from the messages, without waiting for a window to close."""
     data = Dataset(spark, root)
-    runner, messages = replay_runner(data.messages.read()), data.messages.stream()
+    runner, messages = replay_runner(spark), data.messages.stream()
     alerts = feeds.start_rule_alerts(runner, messages, data.vehicles.read(), data.routes.read())
     return alerts.drained()
 
@@ -33,7 +33,7 @@ def stream_rule_alerts(spark: SparkSession, root: str) -> DataFrame:
 def stream_active_vehicles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Watch the message rate and the estimated number of senders per minute and partition."""
     messages = Dataset(spark, root).messages
-    runner = replay_runner(messages.read())
+    runner = replay_runner(spark)
     return feeds.start_partition_activity(runner, messages.stream()).drained()
 
 
@@ -69,29 +69,28 @@ def stream_silent_vehicles(spark: SparkSession, root: str) -> DataFrame:
     The report lists the alerts that fell due before the last whole second of the watermark.
     """
     runner, readings = _reading_backlog(spark, root)
-    alerts = feeds.start_silence_alerts(runner, readings).drained()
-    trusted = with_trusted_clock(Dataset(spark, root).readings.read())
-    watermark = latest(trusted, "event_time", minus=runner.settings.lateness)
-    return alerts.where(F.col("alert_time") < floor_time(watermark, timedelta(seconds=1)))
+    stream = feeds.start_silence_alerts(runner, readings)
+    alerts = stream.drained()
+    horizon = floor_time(runner.watermark_of(stream), timedelta(seconds=1))
+    return alerts.where(F.col("alert_time") < horizon)
 
 
 def stream_late_data(spark: SparkSession, root: str) -> DataFrame:
     """Stream the readings hour by hour, and show per closed window how many came too late."""
     readings = Dataset(spark, root).readings.read()
-    runner = replay_runner(readings, max_clock_lead=MAX_CLOCK_LEAD)
+    runner = replay_runner(spark, max_clock_lead=MAX_CLOCK_LEAD)
     clocks = ("event_time", "kafka_enqueue_time", "ingestion_time")
     deliveries = _hourly(readings.select("vehicle_id", "route_id", "speed_kmh", *clocks))
-    emitted = deliveries.play(runner, feeds.start_window_counts)
+    stream = deliveries.play(runner, feeds.start_window_counts)
     trusted = with_trusted_clock(readings)
-    closed_until = latest(trusted, "event_time", minus=runner.settings.lateness)
-    return account_for_dropped(trusted, emitted, closed_until)
+    return account_for_dropped(trusted, stream.table.read(), runner.watermark_of(stream))
 
 
 def stream_alert_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Stream the windows hour by hour, announcing when an alert opens, changes or is resolved."""
     windows = Dataset(spark, root).windows.read()
     needed = windows.select(*WINDOW_ID, "alert_type", "severity", "ingestion_time")
-    return _hourly(needed).play(replay_runner(windows), feeds.start_alert_transitions)
+    return _hourly(needed).play(replay_runner(spark), feeds.start_alert_transitions).table.read()
 
 
 def stream_dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +100,7 @@ def stream_dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
     is_early = F.col("ingestion_time") < latest(readings, "ingestion_time", REGISTER_CHANGE)
     delivery_no = F.when(is_early, 1).otherwise(2).alias("delivery_no")
     numbered = readings.select(*MESSAGE_ID, "vehicle_id", delivery_no)
-    runner, deliveries = replay_runner(readings), Deliveries(numbered, F.col("delivery_no"))
+    runner, deliveries = replay_runner(spark), Deliveries(numbered, F.col("delivery_no"))
 
     runner.lake.load_vehicles(data.vehicles.read())
     deliveries.release(1)
@@ -115,7 +114,7 @@ def stream_dimension_refresh(spark: SparkSession, root: str) -> DataFrame:
 def _reading_backlog(spark: SparkSession, root: str) -> tuple[StreamRunner, DataFrame]:
     """A runner that distrusts fast clocks, and all the readings as a stream of one batch."""
     readings = Dataset(spark, root).readings
-    return replay_runner(readings.read(), max_clock_lead=MAX_CLOCK_LEAD), readings.stream()
+    return replay_runner(spark, max_clock_lead=MAX_CLOCK_LEAD), readings.stream()
 
 
 def _hourly(rows: DataFrame) -> Deliveries:

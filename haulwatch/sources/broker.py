@@ -22,6 +22,8 @@ PLAIN_LOGIN_MODULE = "org.apache.kafka.common.security.plain.PlainLoginModule"
 class Topic(Protocol):
     """A source and sink of rows in the `MESSAGES` schema."""
 
+    def read(self, spark: SparkSession) -> DataFrame: ...
+
     def stream(self, spark: SparkSession) -> DataFrame: ...
 
     def write(self, messages: DataFrame) -> None: ...
@@ -61,6 +63,9 @@ class KafkaTopic:
     max_offsets_per_trigger: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        return from_records(spark.read.load(format="kafka", **self.read_options()))
+
     def stream(self, spark: SparkSession) -> DataFrame:
         return from_records(spark.readStream.load(format="kafka", **self.read_options()))
 

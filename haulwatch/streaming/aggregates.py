@@ -16,6 +16,7 @@ from haulwatch.operators.selection import with_trusted_clock
 from haulwatch.operators.sla import compliance
 from haulwatch.operators.windows import by_window, flatten_window, summaries
 from haulwatch.schemas import TIMESTAMP
+from haulwatch.streaming.monitor import note_time_shift
 
 # A sketch of 2**12 registers takes about 4 KB, and has a standard error of 1.6 percent.
 SKETCH_BITS = 12
@@ -36,7 +37,7 @@ def in_event_time(
         .withColumn("event_time", shifted("event_time", settings.time_shift))
         .withWatermark("event_time", duration(settings.lateness))
     )
-    result = aggregate(timely, *arguments)
+    result = note_time_shift(aggregate(timely, *arguments), settings.time_shift)
     times = [field.name for field in result.schema if field.dataType == TIMESTAMP]
     return result.withColumns({name: shifted(name, -settings.time_shift) for name in times})
 

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from haulwatch.config import StreamSettings
+from haulwatch.functions.times import floor_time, shifted
+from haulwatch.operators.selection import with_trusted_clock
 from haulwatch.schemas import BIGINT, BOOLEAN, DOUBLE, STRING, TIMESTAMP, schema_of
 from haulwatch.session import local_frame
 
-ARRIVALS = "arrivals"
+ARRIVALS, WINDOWS, CLOCK = "arrivals", "windows", "clock"
+
+# The counts per window are exact as long as a batch touches no more periods than this.
+MAX_WINDOWS_PER_BATCH = 10_000
 
 HEALTH = schema_of(
     stream=STRING,
@@ -35,51 +42,70 @@ HEALTH = schema_of(
 
 
 def observe_arrivals(rows: DataFrame, arrival_time: str) -> DataFrame:
-    """Have a stream note when each batch's oldest row reached its source, to tell its lag."""
-    return rows.observe(ARRIVALS, F.min(arrival_time).cast("double").alias("oldest"))
+    """Have a stream note when each batch's newest row reached its source, to tell its lag."""
+    return rows.observe(ARRIVALS, F.max(F.unix_micros(arrival_time)).alias("newest"))
+
+
+def observe_windows(readings: DataFrame, settings: StreamSettings) -> DataFrame:
+    """Have a stream count each batch's readings per window, to tell how many came too late.
+
+    Spark's own figure is of rows that are already aggregated, so it misses most of a flood.
+    """
+    end = shifted(floor_time("event_time", settings.window), settings.window + settings.time_shift)
+    ends = F.call_function("approx_top_k", F.unix_millis(end), *[F.lit(MAX_WINDOWS_PER_BATCH)] * 2)
+    trusted = with_trusted_clock(readings, settings.max_clock_lead)
+    return trusted.observe(WINDOWS, F.to_json(ends).alias("ends"))
+
+
+def note_time_shift(results: DataFrame, shift: timedelta) -> DataFrame:
+    """Have a stream report how far its watermark is shifted from real event time."""
+    return results.observe(CLOCK, F.lit(shift.days).alias("shift_days"), F.count("*").alias("rows"))
 
 
 def stream_health(
-    spark: SparkSession, queries: Mapping[str, StreamingQuery] | None = None
+    spark: SparkSession,
+    queries: Mapping[str, StreamingQuery] | None = None,
+    sources: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One `HEALTH` row for each of `queries`, by default the session's active streams.
 
-    Counts cover the batches that Spark remembers, by default the last 100. Rates and `lag_s` are
-    those of the last batch with input; the lag is how long its oldest row waited to be written.
-    `late_rows_dropped` is Spark's figure: late readings of one window may count as one.
+    Counts cover the batches that Spark remembers, by default the last 100, and rates are those of
+    the last batch with input. `late_rows_dropped` counts readings for a stream that uses
+    `observe_windows`, as silver does, and is otherwise Spark's count of partial aggregates.
+
+    `lag_s` is how long after the newest row that a stream has taken its source's newest arrived.
+    It is given for the streams in `sources`, which holds one column of arrival times for each.
     """
     if queries is None:
         queries = {query.name or query.id: query for query in spark.streams.active}
-    records = [
-        {
+    records = []
+    for name, query in queries.items():
+        # An idle stream reports progress too, without having run a batch.
+        batches = [report for report in query.recentProgress if "addBatch" in report.durationMs]
+        record = {
             "stream": name,
             "query_id": query.id,
             "is_active": query.isActive,
             "status": query.status["message"],
-            **_batch_figures(query.recentProgress),
+            "lag_s": _lag_s(batches, (sources or {}).get(name)),
         }
-        for name, query in queries.items()
-    ]
+        records.append(record | _batch_figures(batches))
     return local_frame(spark, records, HEALTH)
 
 
-def _batch_figures(progress: Sequence[StreamingQueryProgress]) -> dict[str, object]:
-    # An idle stream reports progress too, without having run a batch.
-    batches = [report for report in progress if "addBatch" in report.durationMs]
+def _batch_figures(batches: Sequence[StreamingQueryProgress]) -> dict[str, object]:
     figures = {
         "batch_count": len(batches),
         "input_rows": sum(batch.numInputRows for batch in batches),
-        "late_rows_dropped": sum(
-            state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators
-        ),
+        "late_rows_dropped": sum(map(_late_rows, batches, [*batches[:1], *batches])),
     }
     if batches:
-        last = batches[-1]
-        watermark = last.eventTime.get("watermark")
+        last, shifts = batches[-1], _observed(batches, CLOCK, "shift_days")
+        watermark = _watermark(last)
         figures |= {
             "last_batch_s": _seconds(last),
             "longest_batch_s": max(map(_seconds, batches)),
-            "watermark": watermark and _instant(watermark),
+            "watermark": watermark and watermark - timedelta(max(shifts, default=0)),
             "state_rows": sum(state.numRowsTotal for state in last.stateOperators),
             "state_bytes": sum(state.memoryUsedBytes for state in last.stateOperators),
         }
@@ -87,16 +113,36 @@ def _batch_figures(progress: Sequence[StreamingQueryProgress]) -> dict[str, obje
         figures |= {
             "input_rows_per_s": fed[-1].inputRowsPerSecond,
             "processed_rows_per_s": fed[-1].processedRowsPerSecond,
-            "lag_s": _lag_s(fed[-1]),
         }
     return figures
 
 
-def _lag_s(batch: StreamingQueryProgress) -> float | None:
-    arrivals = batch.observedMetrics.get(ARRIVALS)
-    if arrivals is None or arrivals["oldest"] is None:
+def _late_rows(batch: StreamingQueryProgress, before: StreamingQueryProgress) -> int:
+    """A batch drops the readings whose window the batch before it had closed."""
+    counted, watermark = _observed([batch], WINDOWS, "ends"), _watermark(before)
+    if not counted or watermark is None:
+        return sum(state.numRowsDroppedByWatermark for state in batch.stateOperators)
+    closed_until = round(watermark.timestamp() * 1000)
+    return sum(end["count"] for end in json.loads(counted[0]) if end["item"] <= closed_until)
+
+
+def _lag_s(batches: Sequence[StreamingQueryProgress], source: DataFrame | None) -> float | None:
+    taken = max(_observed(batches, ARRIVALS, "newest"), default=None)
+    if source is None or taken is None:
         return None
-    return round(_instant(batch.timestamp).timestamp() + _seconds(batch) - arrivals["oldest"], 3)
+    waiting = source.toDF("time").where(F.col("time") > F.timestamp_micros(F.lit(taken)))
+    return ((waiting.agg(F.max(F.unix_micros("time"))).first()[0] or taken) - taken) / 1e6
+
+
+def _observed(batches: Sequence[StreamingQueryProgress], name: str, field: str) -> list:
+    rows = (batch.observedMetrics.get(name) for batch in batches)
+    return [row[field] for row in rows if row is not None and row[field] is not None]
+
+
+def _watermark(batch: StreamingQueryProgress) -> datetime | None:
+    """Spark reports the epoch until the watermark has first moved."""
+    text = batch.eventTime.get("watermark")
+    return _instant(text) if text and _instant(text).timestamp() else None
 
 
 def _seconds(batch: StreamingQueryProgress) -> float:

@@ -81,10 +81,17 @@ class StreamGroup:
         for stream in self.streams:
             log.info("%s (%s): %s", stream.name, stream.query.id, stream.query.status["message"])
 
-    def health(self) -> DataFrame:
-        """One row per stream, as `stream_health` describes it."""
+    def health(self, messages: DataFrame | None = None) -> DataFrame:
+        """One row per stream, as `stream_health` describes it. Bronze's lag needs the `messages`."""
+        lake = self.runner.lake
+        sources = {
+            "silver": lake.bronze.read().select("ingestion_time"),
+            "gold": lake.silver.read().select("ingestion_time"),
+        }
+        if messages is not None:
+            sources["bronze"] = messages.select("kafka_enqueue_time")
         queries = {stream.name: stream.query for stream in self.streams}
-        return stream_health(self.runner.lake.spark, queries)
+        return stream_health(lake.spark, queries, sources)
 
     def stop(self) -> None:
         """Stop every stream, upstream first. A batch cut short runs again at the restart."""

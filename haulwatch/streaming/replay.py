@@ -2,60 +2,24 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
-from dataclasses import replace
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from haulwatch.config import StreamSettings
 from haulwatch.sources.files import Folder
 from haulwatch.sources.lakehouse import Lakehouse
-from haulwatch.sources.sizes import source_bytes
 from haulwatch.sources.tables import AppendTable, write_parquet
 from haulwatch.sources.workspace import new_workspace
 from haulwatch.streaming.pipeline import StreamGroup
-from haulwatch.streaming.runner import HEAP_STATE_STORE, STATE_STORE_SETTING, Stream, StreamRunner
-
-# Stored input per state partition: the least that is worth a partition, the most whose state is
-# kept on the heap, and the most that one partition is given.
-MIN_PARTITION_BYTES = 4 * 1024 * 1024
-MAX_HEAP_PARTITION_BYTES = 16 * 1024 * 1024
-MAX_PARTITION_BYTES = 256 * 1024 * 1024
-
-# Counting the rows in the state store on disk costs a read for each write. Only monitors need it.
-COUNT_STATE_SETTING = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
-
-# Whole days that move any date from the year 1 to after 1970, so that no backlog starts out late.
-PAST_THE_EPOCH = timedelta(days=720_000)
+from haulwatch.streaming.runner import Stream, StreamRunner
 
 DELIVERY = "delivery"
 
 
-def replay_runner(history: DataFrame, **settings: object) -> StreamRunner:
-    """A runner that drains into a scratch lakehouse, sized for `history`.
-
-    `settings` are further fields of `StreamSettings`.
-    """
-    chosen = replace(StreamSettings(drain=True, time_shift=PAST_THE_EPOCH), **settings)
-    sized = replace(chosen, spark_options=backlog_options(history) | dict(chosen.spark_options))
-    return StreamRunner(Lakehouse.scratch(history.sparkSession), sized)
-
-
-def backlog_options(history: DataFrame) -> dict[str, str]:
-    """State partitions and a state store to suit a backlog of known size.
-
-    Spark does not adapt the partitions of a stateful stream, and each writes files in every batch.
-    """
-    size = source_bytes(history)
-    usual = int(history.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    useful = min(usual, math.ceil(size / MIN_PARTITION_BYTES))
-    partitions = max(1, useful, math.ceil(size / MAX_PARTITION_BYTES))
-    options = {"spark.sql.shuffle.partitions": str(partitions), COUNT_STATE_SETTING: "false"}
-    if size <= partitions * MAX_HEAP_PARTITION_BYTES:
-        options[STATE_STORE_SETTING] = HEAP_STATE_STORE
-    return options
+def replay_runner(spark: SparkSession, **settings: object) -> StreamRunner:
+    """A runner that drains into a scratch lakehouse. `settings` are fields of `StreamSettings`."""
+    return StreamRunner(Lakehouse.scratch(spark), StreamSettings(drain=True, **settings))
 
 
 class Deliveries:
@@ -84,16 +48,20 @@ class Deliveries:
         if (waiting := self._waiting / name).exists():
             waiting.move_to(self._inbox.folder / name)
 
+    def read(self) -> DataFrame:
+        """The rows released so far."""
+        return self._inbox.read()
+
     def stream(self) -> DataFrame:
         return self._inbox.stream()
 
     def play(
         self, runner: StreamRunner, start: Callable[[StreamRunner, DataFrame], Stream]
-    ) -> DataFrame:
-        """Start a stream, let it catch up with each delivery in turn, and read its table."""
+    ) -> Stream:
+        """Start a stream, let it catch up with each delivery in turn, and stop it."""
         with StreamGroup(runner) as group:
             stream = start(group.runner, self.stream())
             group.add(stream)
             for _ in self:
                 group.catch_up()
-        return stream.table.read()
+        return stream

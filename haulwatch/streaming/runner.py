@@ -5,25 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haulwatch.config import StreamSettings
-from haulwatch.functions.times import duration
-from haulwatch.session import session_options
+from haulwatch.functions.times import duration, shifted
+from haulwatch.session import PARQUET_OPTIONS, session_options
 from haulwatch.sources.files import Folder
 from haulwatch.sources.guard import conform
 from haulwatch.sources.lakehouse import Lakehouse
 from haulwatch.sources.tables import AppendTable, Table
 
 STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = f"{STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
-HEAP_STATE_STORE = f"{STREAMING_PACKAGE}.state.HDFSBackedStateStoreProvider"
 
 DEFAULT_OPTIONS = {
+    **PARQUET_OPTIONS,
     # State grows with the fleet, so it is kept off the heap and saved as a log of its changes.
-    STATE_STORE_SETTING: DISK_STATE_STORE,
+    "spark.sql.streaming.stateStore.providerClass": DISK_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Without this, every reading of a flooding device would be shuffled to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -76,6 +76,12 @@ class StreamRunner:
         """Have `handle` write each micro-batch to `table`. It may be given a batch twice."""
         return self._start(name, rows.writeStream.outputMode(mode).foreachBatch(handle), table)
 
+    def watermark_of(self, stream: Stream) -> Column:
+        """The event time up to which a stream of readings has closed its windows, or null."""
+        marks = (report.eventTime.get("watermark") for report in stream.query.recentProgress)
+        reached = F.lit(max(filter(None, marks), default=None)).cast("timestamp_ltz")
+        return shifted(reached, -self.settings.time_shift)
+
     def _start(self, name: str, writer: DataStreamWriter, table: Table) -> Stream:
         if self.settings.drain:
             writer = writer.trigger(availableNow=True)

@@ -12,7 +12,7 @@ from haulwatch.operators.messages import classify_severity, decode_messages
 from haulwatch.operators.offsets import not_yet_stored
 from haulwatch.operators.windows import enrich, window_stats
 from haulwatch.streaming.aggregates import in_event_time
-from haulwatch.streaming.monitor import observe_arrivals
+from haulwatch.streaming.monitor import observe_arrivals, observe_windows
 from haulwatch.streaming.runner import Stream, StreamRunner
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ def start_bronze(runner: StreamRunner, messages: DataFrame, name: str = "bronze"
 def start_silver(runner: StreamRunner, readings: DataFrame, vehicles: DataFrame) -> Stream:
     """Append each window of a reading stream to silver once it has closed."""
     settings = runner.settings
-    arrivals = observe_arrivals(readings, "ingestion_time")
+    arrivals = observe_windows(observe_arrivals(readings, "ingestion_time"), settings)
     stats = in_event_time(arrivals, settings, window_stats, settings.window, settings.label_pick)
     return runner.append("silver", enrich(stats, vehicles), runner.lake.silver)
 

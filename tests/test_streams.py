@@ -80,26 +80,41 @@ def test_running_streams_report_their_health(spark, make, runner, topic, caplog)
     live = with_settings(runner, drain=False, trigger=timedelta(milliseconds=300))
     with StreamGroup(live) as group:
         group.add_layers(topic.stream())
-        for batch in ([sent("A", 0), sent("A", 200)], [sent("A", 1)]):
+        for batch in ([sent("A", 0), sent("A", 200)], [sent("A", 1), sent("A", 2)]):
             topic.append(make.messages(*batch))
             group.catch_up()
         health = {row["stream"]: row for row in records(group.health())}
         assert stream_health(spark).count() == 3
+    topic.append(make.messages(sent("A", 245)))
+    lags = values(group.health(topic.read()), "stream", "lag_s")
+    assert lags == [("bronze", 45), ("gold", 0), ("silver", 0)]
 
     assert {name: row["input_rows"] for name, row in health.items()} == {
-        "bronze": 3,
-        "silver": 3,
+        "bronze": 4,
+        "silver": 4,
         "gold": 1,
     }
     silver = health["silver"]
     assert silver["watermark"] == at(140)
-    assert (silver["state_rows"], silver["late_rows_dropped"]) == (1, 1)
-    assert 0 < silver["lag_s"] < 300
+    assert (silver["state_rows"], silver["late_rows_dropped"]) == (1, 2)
     assert all(row["is_active"] and row["longest_batch_s"] > 0 for row in health.values())
     assert "1 rows, 0 open, 1 resolved" in caplog.text
     assert len(runner.lake.gold.versions()) == 1
 
 
+def test_the_health_job_counts_every_late_reading_and_no_lag_once_drained(spark, make, tmp_path):
+    late = [sent("A", seconds) | {"kafka_enqueue_time": at(4000)} for seconds in (1, 2, 3, 239, 240)]
+    messages = make.messages(sent("A", 0), sent("B", 300), *late)
+    messages.write.parquet(f"{tmp_path}/telemetry_messages.parquet")
+    make.vehicles().write.parquet(f"{tmp_path}/vehicle_dimension.parquet")
+    health = layers.stream_health_monitor(spark, str(tmp_path))
+    assert values(health, "stream", "late_rows_dropped", "lag_s") == [
+        ("bronze", 0, 0),
+        ("gold", 0, 0),
+        ("silver", 4, 0),
+    ]
+
+
 def test_one_failed_stream_ends_the_group(spark, runner, topic):
     # Deliberately corrupted for the test.
     topic.folder.create()
