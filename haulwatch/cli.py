@@ -17,14 +17,16 @@ from haulwatch.config import MAX_CLOCK_LEAD, StreamSettings
 from haulwatch.operators.messages import encode_messages
 from haulwatch.plans import registry
 from haulwatch.session import build_session
-from haulwatch.sources import layout
 from haulwatch.sources.broker import FolderTopic, KafkaTopic, Topic, publish
 from haulwatch.sources.dataset import read_register_csv
 from haulwatch.sources.guard import RefusedBatch
 from haulwatch.sources.lakehouse import Lakehouse
 from haulwatch.sources.tables import write_parquet
+from haulwatch.sources.workspace import released_storage
 from haulwatch.streaming import feeds, stages
+from haulwatch.streaming.changes import ChangeFeed
 from haulwatch.streaming.pipeline import StreamGroup
+from haulwatch.streaming.recovery import recover_streams
 from haulwatch.streaming.runner import StreamRunner
 
 PASSWORD_VARIABLE = "HAULWATCH_BROKER_PASSWORD"
@@ -72,7 +74,9 @@ def list_jobs(_: argparse.Namespace) -> None:
 
 def run_job(arguments: argparse.Namespace) -> None:
     """Run a ready-made job on a lakehouse or a folder of exported tables."""
-    _deliver(registry.jobs()[arguments.job](build_session(), arguments.data), arguments)
+    spark = build_session()
+    with released_storage(spark):
+        _deliver(registry.jobs()[arguments.job](spark, arguments.data), arguments)
 
 
 def run_sql(arguments: argparse.Namespace) -> None:
@@ -130,11 +134,36 @@ def refresh_alerts(arguments: argparse.Namespace) -> None:
     print(f"{report.where('refreshed').count()} vehicles refreshed")
 
 
-def compact_layer(arguments: argparse.Namespace) -> None:
-    """Copy bronze or silver into few large files, one folder per date of ingestion."""
+def compact(arguments: argparse.Namespace) -> None:
+    """Rewrite the layers' small files into large ones. Stop the streams first."""
     lake = _lakehouse(build_session(), arguments)
-    stored = {"bronze": lake.bronze, "silver": lake.silver}[arguments.layer].read()
-    layout.compaction_report(stored, layout.compact(stored, arguments.destination)).show()
+    maintenance.compact_layers(lake)
+    maintenance.layer_inventory(lake).show()
+
+
+def repair_silver(arguments: argparse.Namespace) -> None:
+    """Add the readings that came too late to silver's closed windows. Stop the streams first."""
+    lake, settings = _lakehouse(build_session(), arguments), _settings(arguments)
+    readings = maintenance.closed_readings(lake, settings)
+    with released_storage(lake.spark):
+        if arguments.rebuild:
+            maintenance.rebuild_silver(lake, readings, settings)
+        else:
+            maintenance.backfill_silver(lake, readings, settings).groupBy("outcome").count().show()
+    maintenance.layer_inventory(lake).show()
+
+
+def recover(arguments: argparse.Namespace) -> None:
+    """Restore the progress of the bronze, silver and gold streams from their tables."""
+    lake = _lakehouse(build_session(), arguments)
+    recover_streams(StreamRunner(lake, _settings(arguments)), _topic(arguments))
+    maintenance.layer_inventory(lake).show()
+
+
+def show_changes(arguments: argparse.Namespace) -> None:
+    """Read the changes that a gold stream with --record-changes has made."""
+    feed = ChangeFeed(_lakehouse(build_session(), arguments))
+    _deliver(feed.read(arguments.from_version), arguments)
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
@@ -172,6 +201,7 @@ def _settings(arguments: argparse.Namespace) -> StreamSettings:
         label_pick=arguments.label,
         keep_newer=arguments.keep_newer,
         skip_stored=arguments.skip_stored,
+        record_changes=arguments.record_changes,
     )
 
 
@@ -202,10 +232,14 @@ def _parser() -> argparse.ArgumentParser:
     add("stream", run_streams, lake, topic, _stream_options())
     add("publish", publish_readings, topic).add_argument("readings", help="readings in Parquet")
     add("refresh-alerts", refresh_alerts, lake)
+    add("compact", compact, lake)
+    add("recover", recover, lake, topic, _stream_options())
+
+    repair = add("repair-silver", repair_silver, lake, _stream_options())
+    repair.add_argument("--rebuild", action="store_true", help="compute every closed window anew")
 
-    compact = add("compact", compact_layer, lake)
-    compact.add_argument("layer", choices=["bronze", "silver"])
-    compact.add_argument("destination", help="a folder that does not exist yet")
+    changes = add("changes", show_changes, lake, result)
+    changes.add_argument("--from-version", type=int, default=1, help="the first commit to read")
     return parser
 
 
@@ -255,4 +289,5 @@ def _stream_options() -> argparse.ArgumentParser:
     add("--trust-clocks", action="store_true", help="let even a fast clock close windows")
     add("--keep-newer", action="store_true", help="never let an older window overwrite gold")
     add("--skip-stored", action="store_true", help="store each broker position in bronze once")
+    add("--record-changes", action="store_true", help="keep a feed of the changes to gold")
     return options

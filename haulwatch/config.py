@@ -61,8 +61,8 @@ class StreamSettings:
         label_pick: Whether a window shows the label of its last or of its worst reading.
         keep_newer: Whether gold refuses a window that is older than the one it holds.
         skip_stored: Whether bronze leaves out the messages that it already holds. This costs a
-            join per batch, and lets the table outlive the loss of the stream's saved progress.
-            It must be chosen before bronze is first written.
+            join per batch, and must be chosen before bronze is first written.
+        record_changes: Whether each merge into gold is also appended to the feed `gold_changes`.
         spark_options: Spark SQL settings that apply to the started streams only.
     """
 
@@ -77,6 +77,7 @@ PAST_THE_EPOCH = timedelta(days=720_000)
 LabelPick = "last"
     keep_newer: bool = False
     skip_stored: bool = False
+    record_changes: bool = False
     spark_options: Mapping[str, str] = field(default_factory=dict)
 
     @property

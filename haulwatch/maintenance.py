@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import NamedTuple
@@ -9,14 +10,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.config import HOUR
+from haulwatch.config import HOUR, StreamSettings
+from haulwatch.functions.severity import is_open
 from haulwatch.functions.times import period_number
 from haulwatch.operators import alerts, register
+from haulwatch.operators.lateness import repair_report, repair_windows
 from haulwatch.operators.messages import check_messages
+from haulwatch.operators.selection import latest, newest_windows, with_trusted_clock
+from haulwatch.operators.windows import enrich, window_stats
+from haulwatch.sources.files import Folder
 from haulwatch.sources.guard import InvalidKey, SchemaMismatch
 from haulwatch.sources.lakehouse import Lakehouse
-from haulwatch.sources.tables import AppendTable, SnapshotTable, write_parquet
-from haulwatch.sources.workspace import cached
+from haulwatch.sources.layout import COMPACTION_TASK_BYTES
+from haulwatch.sources.sizes import estimated_bytes
+from haulwatch.sources.tables import AppendTable, SnapshotTable, gathered_by, write_parquet
+from haulwatch.sources.workspace import cached, new_workspace
 
 
 class MergeCounts(NamedTuple):
@@ -55,15 +63,81 @@ def backfill_gold(gold: SnapshotTable, batches: Iterable[HourlyBatch]) -> None:
         gold.replace(alerts.upsert_alerts(gold.read(), updates, keep_newer=True))
 
 
-def hourly_batches(rows: DataFrame) -> list[HourlyBatch]:
-    """Stored rows by UTC hour of `ingestion_time`, oldest first. Each scan skips other hours."""
-    stored_at = F.unix_micros("ingestion_time")
-    hours = rows.groupBy(period_number("ingestion_time", HOUR))
-    batches = []
-    for _, first, last in sorted(hours.agg(F.min(stored_at), F.max(stored_at)).collect()):
-        start, clock = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))
-        batches.append(HourlyBatch(rows.where(rows.ingestion_time.between(start, clock)), clock))
-    return batches
+def hourly_batches(windows: DataFrame) -> list[HourlyBatch]:
+    """Each vehicle's newest window per UTC hour of `ingestion_time`, oldest hour first.
+
+    The history is reduced once and stored by hour, so no batch goes back to it.
+    """
+    spark = windows.sparkSession
+    hourly = windows.withColumn("hour", period_number("ingestion_time", HOUR))
+    newest = newest_windows(hourly, *alerts.TAKEN_FROM_WINDOW, per=["hour"])
+    clocks = hourly.groupBy("hour").agg(F.max("ingestion_time").alias("clock"))
+    offers, folder = newest.join(clocks, "hour"), Folder(spark, new_workspace(spark, "hours"))
+    write_parquet(gathered_by(offers, ["hour"]), folder.path, ["hour"])
+    names = sorted(folder.names("hour="), key=lambda name: int(name.removeprefix("hour=")))
+    reader = spark.read.schema(offers.drop("hour").schema)
+    parts = (reader.parquet(f"{folder.path}/{name}") for name in names)
+    return [HourlyBatch(part, latest(part, "clock")) for part in parts]
+
+
+def compact_layers(lake: Lakehouse) -> None:
+    """Rewrite the small files of bronze, silver and gold. The streams resume where they stopped."""
+    lake.require_stopped()
+    lake.bronze.compact()
+    lake.silver.compact()
+    gold = lake.gold.read()
+    files = max(1, math.ceil(estimated_bytes(gold) / COMPACTION_TASK_BYTES))
+    if len(gold.inputFiles()) > files:
+        lake.gold.replace(gold.coalesce(files))
+    lake.refresh_catalog()
+
+
+def layer_inventory(lake: Lakehouse) -> DataFrame:
+    """For each layer its rows, vehicles, alerting rows and files, and the readings in silver."""
+    no_events = F.lit(None).cast("bigint")
+    layers = {
+        "bronze": (lake.bronze.read_with_layout(), no_events),
+        "silver": (lake.silver.read_with_layout(), F.zeroifnull(F.sum("event_count"))),
+        "gold": (lake.gold.read().withColumn("file", F.input_file_name()), no_events),
+    }
+    counted = (
+        rows.agg(
+            F.lit(layer).alias("layer"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("vehicle_id").alias("vehicle_count"),
+            F.count_if(is_open("severity")).alias("alert_rows"),
+            events.alias("silver_events"),
+            F.count_distinct(F.xxhash64("file")).alias("file_count"),
+        )
+        for layer, (rows, events) in layers.items()
+    )
+    return reduce(DataFrame.union, counted)
+
+
+def closed_readings(lake: Lakehouse, settings: StreamSettings) -> DataFrame:
+    """Bronze's accepted readings up to silver's last window. Later ones are the stream's to add."""
+    accepted = with_trusted_clock(lake.readings.read(), settings.max_clock_lead)
+    return accepted.where(F.col("event_time") < latest(lake.silver.read(), "window_end"))
+
+
+def rebuild_silver(lake: Lakehouse, readings: DataFrame, settings: StreamSettings) -> None:
+    """Replace silver with the windows of `readings`, under the present register."""
+    stats = window_stats(readings, settings.window, settings.label_pick)
+    _replace_silver(lake, enrich(stats, lake.vehicles.read(), latest(readings, "ingestion_time")))
+
+
+def backfill_silver(lake: Lakehouse, readings: DataFrame, settings: StreamSettings) -> DataFrame:
+    """Recompute the windows in silver that lack some of `readings`, and report on all windows."""
+    before, vehicles = lake.silver.read(), lake.vehicles.read()
+    repaired = repair_windows(before, readings, vehicles, settings.window, settings.label_pick)
+    _replace_silver(lake, repaired)
+    return repair_report(before, lake.silver.read())
+
+
+def _replace_silver(lake: Lakehouse, windows: DataFrame) -> None:
+    lake.require_stopped()
+    lake.silver.replace(windows)
+    lake.refresh_catalog()
 
 
 def refresh_gold_attributes(gold: SnapshotTable, vehicles: DataFrame) -> DataFrame:

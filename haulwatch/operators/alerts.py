@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from haulwatch import schemas
 from haulwatch.functions.severity import alert_status, is_open
-from haulwatch.operators.changes import row_changes, side_by_side
-from haulwatch.operators.selection import newest_windows
+from haulwatch.operators.changes import change_rows, row_changes, side_by_side
+from haulwatch.operators.selection import first_per_key, newest_windows
 
 # Copied from the register when a vehicle is first stored; only `refresh_attributes` changes them.
 REGISTER_ATTRIBUTES = ("driver_name", "route_name", "home_depot")
@@ -69,6 +69,27 @@ def upsert_alerts(stored: DataFrame, updates: DataFrame, keep_newer: bool = Fals
     return images.selectExpr("vehicle_id", *fields)
 
 
+def merge_changes(stored: DataFrame, updates: DataFrame, keep_newer: bool = False) -> DataFrame:
+    """What `upsert_alerts` would do, as inserts and pairs of update images with `commit_time`."""
+    columns = [name for name in schemas.GOLD.names if name != "vehicle_id"]
+    is_stale = F.lit(keep_newer) & (F.col("new.window_end") < F.col("old.window_end"))
+    updated = F.struct(*(f"{'old' if name in FIXED_AT_INSERT else 'new'}.{name}" for name in columns))
+    return change_rows(
+        side_by_side(stored, updates, columns)
+        .where(F.isnotnull("new") & ~is_stale.eqNullSafe(True))
+        .withColumn("commit_time", F.col("new.last_updated_at"))
+        .withColumn("new", F.nvl2("old", updated, "new"))
+    )
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The alert table after a stretch of its change feed. Applying that again changes nothing."""
+    outcomes = changes.where("change_type != 'update_preimage'")
+    final = first_per_key(outcomes, ["vehicle_id"], [-F.col("commit_version")])
+    untouched = stored.join(outcomes, "vehicle_id", "left_anti")
+    return untouched.unionByName(final.select(*schemas.GOLD.names))
+
+
 def refresh_attributes(alerts: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Set listed vehicles' names and depot from the register. Unlisted vehicles keep theirs."""
     listed = vehicles.select("vehicle_id", F.struct(*REGISTER_ATTRIBUTES).alias("listed"))

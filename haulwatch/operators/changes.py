@@ -27,17 +27,20 @@ def row_changes(
     images. `carried` columns are shown without being compared.
     """
     is_unchanged = all_of(F.equal_null(f"old.{name}", f"new.{name}") for name in compared)
-    update = F.array(_change("update_preimage", "old"), _change("update_postimage", "new"))
-    changes = [
+    images = side_by_side(before, after, [*compared, *carried])
+    return change_rows(images.where(F.isnull("old") | F.isnull("new") | ~is_unchanged))
+
+
+def change_rows(images: DataFrame) -> DataFrame:
+    """A row with its `change_type` for each of the structs `old` and `new` that is not null."""
+    one_sided = [
         (F.isnull("old"), F.array(_change("insert", "new"))),
         (F.isnull("new"), F.array(_change("delete", "old"))),
-        (~is_unchanged, update),
     ]
-    return (
-        side_by_side(before, after, [*compared, *carried])
-        .select("vehicle_id", F.inline(first_match(changes)))
-        .select("vehicle_id", "change_type", "image.*")
-    )
+    update = F.array(_change("update_preimage", "old"), _change("update_postimage", "new"))
+    others = images.drop("old", "new").columns
+    changes = images.select(*others, F.inline(first_match(one_sided, update)))
+    return changes.select(*others, "change_type", "image.*")
 
 
 def _change(kind: str, side: str) -> Column:

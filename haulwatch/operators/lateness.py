@@ -8,50 +8,55 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.config import MINUTE
+from haulwatch.config import MINUTE, LabelPick
 from haulwatch.functions.times import floor_time, seconds_between, shifted, within
 from haulwatch.operators.joins import lookup, null_safe_join
 from haulwatch.operators.selection import with_trusted_clock
 from haulwatch.operators.timeline import Timeline
-from haulwatch.operators.windows import by_window, flatten_window, summaries
+from haulwatch.operators.windows import by_window, enrich, flatten_window, window_stats
 from haulwatch.schemas import MESSAGE_ID, WINDOW_ID
 from haulwatch.sources.workspace import materialized
 
 ALLOWANCES_S = (0, 30, 60, 120, 300, 900, 1800)
 
 
-def mark_late(
+def timely_readings(
     readings: DataFrame, size: timedelta = MINUTE, lateness: timedelta = MINUTE
 ) -> DataFrame:
-    """Add `window_start`, and `is_late` if the broker got the reading after its window closed."""
-    return (
-        readings.where("event_time IS NOT NULL")
-        .withColumn("window_start", floor_time("event_time", size))
-        .withColumn("is_late", ~within("window_start", "kafka_enqueue_time", size + lateness))
-    )
-
+    """The readings that the broker got before their window closed."""
+    start = floor_time("event_time", size)
+    return readings.where(within(start, "kafka_enqueue_time", size + lateness))
 
-def summarise_marked(marked: DataFrame) -> DataFrame:
-    """Window statistics of marked readings, with the `outcome` that the late ones had on each."""
-    late = F.count_if("is_late")
-    outcome = F.when(late == 0, "kept").when(late == F.count("*"), "inserted").otherwise("updated")
-    return marked.groupBy(*WINDOW_ID).agg(
-        *summaries("event_count", "anomaly_event_count"),
-        late.alias("late_events"),
-        *summaries("avg_speed_kmh", "max_engine_temp_c", "min_fuel_pct"),
-        outcome.alias("outcome"),
-    )
 
+def repair_windows(
+    stored: DataFrame,
+    readings: DataFrame,
+    vehicles: DataFrame,
+    size: timedelta = MINUTE,
+    label_pick: LabelPick = "last",
+) -> DataFrame:
+    """Silver's `stored` rows, with every window that lacks some of `readings` computed anew.
 
-def repair_windows(stored: DataFrame, marked: DataFrame) -> DataFrame:
-    """`stored`, with every window that a late reading touches computed anew from all its readings.
-
-    Recomputing, instead of adding the late readings in, makes a second repair change nothing.
+    Recomputing, instead of adding the missing readings in, makes a second repair change nothing.
     """
-    minute = ["vehicle_id", "window_start"]
-    touched = materialized(marked.where("is_late").select(*minute).distinct())
-    repaired = summarise_marked(lookup(marked, touched, minute, MESSAGE_ID, "left_semi"))
-    return repaired.unionByName(stored.join(touched, minute, "left_anti"))
+    # Inside a struct a null route equals a null route.
+    key = F.struct(*WINDOW_ID)
+    keyed = stored.withColumn("key", key)
+    timed = readings.where("event_time IS NOT NULL")
+    placed = timed.withColumn("window_start", floor_time("event_time", size)).withColumn("key", key)
+    compared = placed.groupBy("key").count().join(keyed, "key", "left")
+    short = materialized(compared.where("count > zeroifnull(event_count)").select("key"))
+    stats = window_stats(lookup(placed, short, ["key"], MESSAGE_ID, "left_semi"), size, label_pick)
+    return enrich(stats, vehicles).unionByName(keyed.join(short, "key", "left_anti").drop("key"))
+
+
+def repair_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The windows `after` a repair, with the `late_events` that it added and its `outcome`."""
+    earlier = before.select(*WINDOW_ID, F.col("event_count").alias("earlier"))
+    added = F.col("event_count") - F.zeroifnull("earlier")
+    outcome = F.when(F.isnull("earlier"), "inserted").when(added > 0, "updated").otherwise("kept")
+    compared = null_safe_join(after, earlier, WINDOW_ID, "left")
+    return compared.withColumns({"late_events": added, "outcome": outcome}).drop("earlier")
 
 
 def account_for_dropped(

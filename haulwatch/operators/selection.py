@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from haulwatch.config import HOUR, MAX_CLOCK_LAG, MAX_CLOCK_LEAD
 from haulwatch.functions import ColumnOrName, aliased
-from haulwatch.functions.times import clock_is_trusted, shifted, within
+from haulwatch.functions.times import clock_is_trusted, shifted, utc_date, within
 from haulwatch.operators.timeline import Timeline
 from haulwatch.schemas import MESSAGE_ID, READING_ORDER, WINDOW_ID
 
@@ -56,8 +56,13 @@ def latest(rows: DataFrame, time: str, minus: timedelta = timedelta(0)) -> Colum
 
 
 def lookback(windows: DataFrame, span: timedelta = HOUR, now: Column | None = None) -> DataFrame:
-    """The windows that start at most `span` before `now`, by default the time of the last write."""
+    """The windows that start at most `span` before `now`, by default the time of the last write.
+
+    If `windows` has the partition column `window_date`, the folders of earlier dates are skipped.
+    """
     since = latest(windows, "ingestion_time", span) if now is None else shifted(now, -span)
+    if "window_date" in windows.columns:
+        windows = windows.where(F.col("window_date") >= utc_date(since))
     return windows.where(F.col("window_start") >= since)
 
 

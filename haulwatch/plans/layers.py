@@ -2,23 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulwatch.config import MAX_CLOCK_LEAD
+from haulwatch.config import HOUR, MAX_CLOCK_LEAD
+from haulwatch.functions.times import period_number
+from haulwatch.maintenance import compact_layers, layer_inventory
 from haulwatch.operators.quality import reconcile_layers
 from haulwatch.operators.selection import latest
 from haulwatch.schemas import MESSAGE_ID
+from haulwatch.sources.broker import FolderTopic
+from haulwatch.sources.catalog import BRONZE, SILVER
 from haulwatch.sources.dataset import Dataset
+from haulwatch.sources.lakehouse import Lakehouse
+from haulwatch.sources.layout import partition_inventory
+from haulwatch.streaming.changes import ChangeFeed
 from haulwatch.streaming.pipeline import StreamGroup, run_pipeline
+from haulwatch.streaming.recovery import recover_streams
 from haulwatch.streaming.replay import Deliveries, replay_runner
 from haulwatch.streaming.stages import start_bronze, start_gold, start_silver
 
 # The recovery jobs interrupt the flow this long before the last message.
 INTERRUPTION = timedelta(minutes=30)
 
+# When `recover_lost_progress` comes back, the topic holds only the messages of this last stretch.
+RETENTION = timedelta(minutes=45)
+
+# `compact_live_tables` stops the streams this long before the last message.
+COMPACTION_STOPS = (timedelta(minutes=40), timedelta(minutes=20))
+
 
 def bronze_ingest_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream the messages into bronze as typed, classified readings with their lineage."""
@@ -60,7 +76,7 @@ def restart_recovery(spark: SparkSession, root: str) -> DataFrame:
     deliveries = _interrupted(data.messages.read())
     for _ in deliveries:
         run_pipeline(runner, deliveries.stream())
-    return reconcile_layers(lake.bronze.read(), lake.silver.read(), lake.gold.read())
+    return _reconciled(lake)
 
 
 def bronze_reingest(spark: SparkSession, root: str) -> DataFrame:
@@ -80,6 +96,84 @@ def bronze_reingest(spark: SparkSession, root: str) -> DataFrame:
     return after.select(*MESSAGE_ID, "vehicle_id", "event_time", "alert_type", "severity", run_no)
 
 
+def recover_lost_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Lose all saved progress and the oldest messages in mid-flow, recover, and count per vehicle."""
+    data, runner = Dataset(spark, root), replay_runner(spark, max_clock_lead=MAX_CLOCK_LEAD)
+    lake, messages = runner.lake, data.messages.read()
+    lake.load_vehicles(data.vehicles.read())
+    deliveries = _interrupted(messages)
+    deliveries.release(1)
+    run_pipeline(runner, deliveries.stream())
+    before = _reconciled(lake).selectExpr(
+        "vehicle_id", "bronze_rows AS bronze_before", "silver_windows AS windows_before"
+    )
+
+    topic = FolderTopic(lake.feed_path("retained_messages"))
+    topic.write(messages.where(_is_within(messages, RETENTION)))
+    bereft = Lakehouse(spark, lake.root, lake.catalog.prefix, f"{lake.root}/new_checkpoints")
+    recover_streams(replace(runner, lake=bereft), topic)
+    after = _reconciled(lake).join(before, "vehicle_id", "left").fillna(0)
+    return after.selectExpr(
+        "vehicle_id",
+        "bronze_before",
+        "bronze_rows - bronze_before AS bronze_added",
+        "windows_before",
+        "silver_windows - windows_before AS windows_added",
+        "silver_events",
+        "window_end",
+        "alert_status",
+    )
+
+
+def compact_live_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Compact the layers between two runs of the streams, and count them before, then and after."""
+    data, runner = Dataset(spark, root), replay_runner(spark, max_clock_lead=MAX_CLOCK_LEAD)
+    runner.lake.load_vehicles(data.vehicles.read())
+    deliveries = _interrupted(data.messages.read(), COMPACTION_STOPS)
+
+    def run(number: int) -> None:
+        deliveries.release(number)
+        run_pipeline(runner, deliveries.stream())
+
+    def inventory(stage: str) -> DataFrame:
+        counted = layer_inventory(runner.lake)
+        return counted.select("layer", F.lit(stage).alias("stage"), *counted.columns[1:])
+
+    run(1)
+    run(2)
+    before = inventory("before")
+    compact_layers(runner.lake)
+    compacted = inventory("compacted")
+    run(3)
+    return before.union(compacted).union(inventory("resumed"))
+
+
+def stream_partitioned_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the messages into bronze and silver, and list what each date and route holds."""
+    data, runner = Dataset(spark, root), replay_runner(spark)
+    lake = runner.lake
+    start_bronze(runner, data.messages.stream()).drained()
+    start_silver(runner, lake.readings.stream(), data.vehicles.read()).drained()
+    lake.set_up()
+    bronze, silver = (spark.table(lake.catalog.table_name(layer)) for layer in (BRONZE, SILVER))
+    return partition_inventory(bronze, silver)
+
+
+def stream_gold_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the windows into gold hour by hour, and return the feed of what each merge changed.
+
+    The last hour is merged twice, as it would be after a crash just before its commit.
+    """
+    data, runner = Dataset(spark, root), replay_runner(spark, record_changes=True)
+    runner.lake.gold.replace(data.alerts.read())
+    windows, feed = data.windows.read(), ChangeFeed(runner.lake)
+    hour = period_number("ingestion_time", HOUR)
+    Deliveries(windows, hour).play(runner, start_gold)
+    for key in feed.batch_keys()[-1:]:
+        feed.merge(windows.where(hour == windows.agg(F.max(hour)).scalar()), key)
+    return feed.read()
+
+
 def stream_health_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Report status, rates, batch times, lag, state and late rows of the three running streams.
 
@@ -96,7 +190,15 @@ def stream_health_monitor(spark: SparkSession, root: str) -> DataFrame:
         return group.health(deliveries.read())
 
 
-def _interrupted(messages: DataFrame) -> Deliveries:
-    """Delivery 1 is the messages before the interruption, and delivery 2 the rest."""
-    is_early = F.col("kafka_enqueue_time") < latest(messages, "kafka_enqueue_time", INTERRUPTION)
-    return Deliveries(messages, F.when(is_early, 1).otherwise(2))
+def _interrupted(messages: DataFrame, stops: Sequence[timedelta] = (INTERRUPTION,)) -> Deliveries:
+    """Deliveries numbered from 1, parted at each of `stops` before the last message."""
+    return Deliveries(messages, 1 + sum(_is_within(messages, stop).cast("int") for stop in stops))
+
+
+def _is_within(messages: DataFrame, span: timedelta) -> Column:
+    """Whether a message was enqueued at most `span` before the last of `messages`."""
+    return F.col("kafka_enqueue_time") >= latest(messages, "kafka_enqueue_time", span)
+
+
+def _reconciled(lake: Lakehouse) -> DataFrame:
+    return reconcile_layers(lake.bronze.read(), lake.silver.read(), lake.gold.read())

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulwatch.operators import sla
 from haulwatch.operators.selection import lookback
 from haulwatch.sources.dataset import Dataset
+from haulwatch.sources.live import LiveTable
 
 
 def route_sla(spark: SparkSession, root: str) -> DataFrame:
     """Report each route's percentage of anomaly-free windows over the last hour."""
-    return sla.route_sla(lookback(Dataset(spark, root).windows.read()))
+    return sla.route_sla(_last_hour(spark, root))
 
 
 def route_sla_rolling(spark: SparkSession, root: str) -> DataFrame:
@@ -27,7 +29,7 @@ def route_sla_from_readings(spark: SparkSession, root: str) -> DataFrame:
 
 def speed_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Count the last hour's windows by average speed in percent of the vehicle's rating."""
-    return sla.speed_histogram(lookback(Dataset(spark, root).windows.read()))
+    return sla.speed_histogram(_last_hour(spark, root))
 
 
 def route_risk(spark: SparkSession, root: str) -> DataFrame:
@@ -38,3 +40,11 @@ def route_risk(spark: SparkSession, root: str) -> DataFrame:
 def driver_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Rank each depot's drivers by anomalies, relative to what their routes lead one to expect."""
     return sla.driver_scorecard(Dataset(spark, root).windows.read())
+
+
+def _last_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The hour's windows: up to the present in a lakehouse, and to the last write in an export."""
+    windows = Dataset(spark, root).windows
+    if isinstance(windows, LiveTable):
+        return lookback(windows.read_with_layout(), now=F.current_timestamp())
+    return lookback(windows.read())

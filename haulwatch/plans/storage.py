@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch import maintenance
+from haulwatch.config import StreamSettings
 from haulwatch.operators import lateness, register
 from haulwatch.operators.changes import row_changes
 from haulwatch.operators.messages import encode_messages
-from haulwatch.operators.selection import latest
-from haulwatch.operators.windows import enrich, window_stats
+from haulwatch.schemas import WINDOW_ID
 from haulwatch.sources import layout
 from haulwatch.sources.broker import FolderTopic, publish
 from haulwatch.sources.catalog import BRONZE, GOLD, REFERENCE, SILVER
@@ -64,28 +64,27 @@ def publish_telemetry_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def write_bronze_by_route(spark: SparkSession, root: str) -> DataFrame:
     """Store the readings in one folder per route, and summarise what each folder holds."""
-    table = layout.readings_by_route(spark, Lakehouse.scratch(spark).feed_path("by_route"))
+    table = layout.ReadingsByRoute(spark, Lakehouse.scratch(spark).feed_path("by_route"))
     table.replace(Dataset(spark, root).readings.read())
     return layout.route_inventory(table.read())
 
 
 def rebuild_silver_windows(spark: SparkSession, root: str) -> DataFrame:
     """Write all of silver anew from the readings in batch, with late ones and open minutes."""
-    data, silver = Dataset(spark, root), Lakehouse.scratch(spark).silver
-    readings = data.readings.read()
-    now = latest(readings, "ingestion_time")
-    silver.append(enrich(window_stats(readings), data.vehicles.read(), now))
-    return silver.read()
+    data, lake = Dataset(spark, root), Lakehouse.scratch(spark)
+    lake.load_vehicles(data.vehicles.read())
+    maintenance.rebuild_silver(lake, data.readings.read(), StreamSettings())
+    return lake.silver.read()
 
 
 def silver_late_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Store the windows of the timely readings, then repair those that late readings belong to."""
-    marked = lateness.mark_late(Dataset(spark, root).readings.read())
-    timely = lateness.summarise_marked(marked.where("NOT is_late"))
-    table = Lakehouse.scratch(spark).live_view("repaired_windows", timely.schema)
-    table.replace(timely)
-    table.replace(lateness.repair_windows(table.read(), marked))
-    return table.read()
+    readings, lake = Dataset(spark, root).readings.read(), Lakehouse.scratch(spark)
+    maintenance.rebuild_silver(lake, lateness.timely_readings(readings), StreamSettings())
+    counts = ("event_count", "anomaly_event_count", "late_events")
+    measures = ("avg_speed_kmh", "max_engine_temp_c", "min_fuel_pct")
+    repaired = maintenance.backfill_silver(lake, readings, StreamSettings())
+    return repaired.select(*WINDOW_ID, *counts, *measures, "outcome")
 
 
 def gold_replay_safe_upsert(spark: SparkSession, root: str) -> DataFrame:

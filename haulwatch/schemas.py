@@ -114,6 +114,11 @@ GOLD = schema_of(
     resolved_at=TIMESTAMP,
 )
 
+# A row of gold as a merge found it or left it.
+GOLD_CHANGES = schema_of(
+    schema_of(commit_version=BIGINT, commit_time=TIMESTAMP, change_type=STRING), GOLD
+)
+
 VEHICLES = schema_of(
     vehicle_id=STRING,
     driver_name=STRING,
@@ -128,3 +133,14 @@ VEHICLES = schema_of(
 REGISTER_LINES = schema_of(line_no=BIGINT, csv_line=STRING)
 
 ROUTES = schema_of(route_id=STRING, lat_min=DOUBLE, lat_max=DOUBLE, lon_min=DOUBLE, lon_max=DOUBLE)
+
+# The dispatch book. All but `arrived_at` is known at departure.
+DELIVERIES = schema_of(
+    delivery_id=BIGINT,
+    vehicle_id=STRING,
+    route_id=STRING,
+    departed_at=TIMESTAMP,
+    planned_km=DOUBLE,
+    promised_at=TIMESTAMP,
+    arrived_at=TIMESTAMP,
+)

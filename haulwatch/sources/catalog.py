@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from haulwatch.schemas import schema_of
+from haulwatch.sources.live import LiveTable
+
 
 @dataclass(frozen=True)
 class Layer:
@@ -85,15 +88,26 @@ class Catalog:
         self, layer: Layer, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
         """Create the layer's table if it is absent. An existing one is left as it is."""
-        columns = ", ".join(map(_column_definition, schema))
-        if partition_by:
-            layout = f"PARTITIONED BY ({', '.join(partition_by)})"
-        else:
-            layout = "OPTIONS (recursiveFileLookup true)"
+        name, folder = self.table_name(layer), self.location(layer)
+        self._create(name, schema, partition_by, layer.table_comment, folder)
+
+    def publish(self, layer: Layer, table: LiveTable) -> None:
+        """Make the layer's name a view of the rows that a live table holds now, with their date."""
+        name, partitions = self.table_name(layer), table.partitions
+        shown = [*table.schema.names, table.date_column]
+        scans = []
+        for section in table.sections():
+            part, schema = f"{name}_{section.name}", schema_of(table.schema, partitions)
+            self._create(part, schema, partitions.names, f"Read {name}", section.folder.path)
+            if section.is_sink:
+                self.spark.catalog.refreshTable(part)
+            else:
+                self.spark.catalog.recoverPartitions(part)
+            scans.append(f"SELECT {', '.join(shown)} FROM {part} WHERE {section.condition}")
+        columns = ", ".join(_commented(column, f"`{column}`") for column in shown)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.table_name(layer)} ({columns}) USING parquet "
-            f"{layout} COMMENT {_literal(layer.table_comment)} "
-            f"LOCATION {_literal(self.location(layer))}"
+            f"CREATE OR REPLACE VIEW {name} ({columns}) COMMENT {_literal(layer.table_comment)} "
+            f"AS {' UNION ALL '.join(scans)}"
         )
 
     def point_to(self, layer: Layer, path: str) -> None:
@@ -121,14 +135,27 @@ class Catalog:
             .agg((F.count("*") > 1).alias("is_partition"))
         )
 
+    def _create(
+        self, name: str, schema: StructType, partition_by: Sequence[str], comment: str, folder: str
+    ) -> None:
+        columns = ", ".join(map(_column_definition, schema))
+        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"{layout} COMMENT {_literal(comment)} LOCATION {_literal(folder)}"
+        )
+
     def _tables_in(self, layer: Layer) -> list[str]:
         listed = self.spark.sql(f"SHOW TABLES IN {self.namespace(layer)}").collect()
         return [row.tableName for row in listed if not row.isTemporary]
 
 
 def _column_definition(column: StructField) -> str:
-    definition = f"`{column.name}` {column.dataType.simpleString()}"
-    comment = COLUMN_COMMENTS.get(column.name)
+    return _commented(column.name, f"`{column.name}` {column.dataType.simpleString()}")
+
+
+def _commented(column: str, definition: str) -> str:
+    comment = COLUMN_COMMENTS.get(column)
     return f"{definition} COMMENT {_literal(comment)}" if comment else definition
 
 

@@ -36,6 +36,7 @@ class Dataset:
 
         self.messages = exported("telemetry_messages", schemas.MESSAGES)
         self.register_lines = exported("vehicle_csv_lines", schemas.REGISTER_LINES)
+        self.deliveries = exported("deliveries", schemas.DELIVERIES)
 
         lake = Lakehouse(spark, root)
         if lake.bronze.folder.exists():

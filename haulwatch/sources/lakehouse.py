@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from haulwatch import schemas
 from haulwatch.sources.catalog import BRONZE, GOLD, REFERENCE, SILVER, Catalog
 from haulwatch.sources.files import Folder
-from haulwatch.sources.guard import conform, require_unique
+from haulwatch.sources.guard import RefusedBatch, conform, require_unique
+from haulwatch.sources.live import LiveTable
 from haulwatch.sources.tables import AppendTable, SnapshotTable
 from haulwatch.sources.workspace import new_workspace
 
@@ -23,7 +24,7 @@ VERSIONS_KEPT = 20
 class BronzeReadings:
     """The bronze table seen as plain readings, whose label is `event_type`."""
 
-    bronze: AppendTable
+    bronze: LiveTable | AppendTable
 
     def read(self) -> DataFrame:
         return self._unclassified(self.bronze.read())
@@ -37,16 +38,39 @@ class BronzeReadings:
 
 
 class Lakehouse:
-    """Bronze, silver, gold, the registers and derived feeds under one root, with saved progress."""
-
-    def __init__(self, spark: SparkSession, root: str, namespace_prefix: str = ""):
+    """Bronze, silver, gold, the registers and derived feeds under one root.
+
+    The streams keep their progress there too, unless `checkpoints` names another folder.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace_prefix: str = "",
+        checkpoints: str | None = None,
+    ):
         self.spark = spark
         # The catalog would resolve a relative path against its warehouse folder.
         self.root = root = Folder(spark, root).full_path
+        self.checkpoints = checkpoints or f"{root}/checkpoints"
         self.catalog = catalog = Catalog(spark, root, namespace_prefix)
-        self.bronze = AppendTable(spark, catalog.location(BRONZE), schemas.BRONZE)
+        self.bronze = LiveTable(
+            spark,
+            catalog.location(BRONZE),
+            schemas.BRONZE,
+            date_column="enqueue_date",
+            dated_by="kafka_enqueue_time",
+            by_route=True,
+        )
         self.readings = BronzeReadings(self.bronze)
-        self.silver = AppendTable(spark, catalog.location(SILVER), schemas.SILVER)
+        self.silver = LiveTable(
+            spark,
+            catalog.location(SILVER),
+            schemas.SILVER,
+            date_column="window_date",
+            dated_by="window_start",
+        )
         self.gold = SnapshotTable(
             spark,
             catalog.location(GOLD),
@@ -70,7 +94,16 @@ class Lakehouse:
 
     def checkpoint(self, stream: str) -> str:
         """Where the stream of that name keeps its progress."""
-        return f"{self.root}/checkpoints/{stream}"
+        return f"{self.checkpoints}/{stream}"
+
+    def has_progress(self, stream: str) -> bool:
+        return Folder(self.spark, self.checkpoint(stream)).exists()
+
+    def require_stopped(self) -> None:
+        """Refuse upkeep while this session streams into a layer. Other processes go unseen."""
+        writers = {self.catalog.prefix + layer.name for layer in (BRONZE, SILVER, GOLD)}
+        if running := writers & {query.name for query in self.spark.streams.active}:
+            raise RefusedBatch(f"stop the streams {sorted(running)} first")
 
     def feed_path(self, name: str) -> str:
         """Where a table derived from the layers is stored."""
@@ -87,18 +120,21 @@ class Lakehouse:
     def set_up(self) -> None:
         """Enter the namespaces and tables in the catalog. Stored rows are not touched."""
         self.catalog.create_namespaces()
-        snapshots = {GOLD: self.gold, REFERENCE: self.vehicles}
-        for layer, table in {BRONZE: self.bronze, SILVER: self.silver, **snapshots}.items():
+        self.catalog.publish(BRONZE, self.bronze)
+        self.catalog.publish(SILVER, self.silver)
+        for layer, table in {GOLD: self.gold, REFERENCE: self.vehicles}.items():
             table.folder.create()
             self.catalog.create_table(layer, table.schema)
-        for layer, table in snapshots.items():
             self.catalog.point_to(layer, table.current_path())
 
+    def refresh_catalog(self) -> None:
+        """Let the tables' names, if they have been set up, show what was written since."""
+        if self.spark.catalog.tableExists(self.catalog.table_name(BRONZE)):
+            self.set_up()
+
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL on the layers as they are now, by names such as `gold.fleet_alerts`."""
         self.set_up()
-        for layer in (BRONZE, SILVER):
-            self.spark.catalog.refreshTable(self.catalog.table_name(layer))
         return self.spark.sql(query)
 
     def load_vehicles(self, register: DataFrame) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,39 @@ from haulwatch.sources.tables import SnapshotTable, gathered_by, write_parquet
 # Shuffled bytes per compacted file. Parquet's encodings shrink them to about half.
 COMPACTION_TASK_BYTES = 256 * 1024 * 1024
 
+# Route ids come from devices and may be unfit for a folder name, so folders go by their hash. Given
+# this condition, which all rows meet, Spark turns a filter for one route into one for its folder.
+IN_ROUTE_FOLDER = "route_key = xxhash64(route_id)"
+
+
+def with_route_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("route_key", F.xxhash64("route_id"))
 
-def readings_by_route(spark: SparkSession, path: str) -> SnapshotTable:
+
+class ReadingsByRoute:
     """A table of readings with one folder per route. An empty route id reads back as null."""
-    return SnapshotTable(spark, path, schemas.READINGS, partition_by=("route_id",))
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = schemas.schema_of(schemas.READINGS, route_key=schemas.BIGINT)
+        self.stored = SnapshotTable(spark, path, schema, partition_by=("route_key",))
+
+    def read(self) -> DataFrame:
+        return self.stored.read().where(IN_ROUTE_FOLDER).drop("route_key")
+
+    def replace(self, readings: DataFrame) -> None:
+        routed = readings.withColumn("route_id", F.nullif("route_id", F.lit("")))
+        self.stored.replace(with_route_key(routed))
+
+
+def large_files(
+    spark: SparkSession, task_bytes: int = COMPACTION_TASK_BYTES
+) -> AbstractContextManager[None]:
+    """Inside the block, a rebalanced write gives each task about `task_bytes` of rows."""
+    sizing = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+    }
+    return session_options(spark, sizing)
 
 
 def route_inventory(readings: DataFrame) -> DataFrame:
@@ -29,6 +60,24 @@ def route_inventory(readings: DataFrame) -> DataFrame:
     )
 
 
+def partition_inventory(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """Rows, vehicles, readings and the span of times in each layer, partition date and route."""
+
+    def summary(layer: str, rows: DataFrame, date: str, time: str, readings: Column) -> DataFrame:
+        keys = F.lit(layer).alias("layer"), F.col(date).alias("partition_date"), "route_id"
+        return rows.groupBy(*keys).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("vehicle_id").alias("vehicle_count"),
+            readings.alias("reading_count"),
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
+        )
+
+    return summary("bronze", bronze, "enqueue_date", "event_time", F.count("*")).union(
+        summary("silver", silver, "window_date", "window_start", F.sum("event_count"))
+    )
+
+
 def compact(
     stored: DataFrame, destination: str, task_bytes: int = COMPACTION_TASK_BYTES
 ) -> DataFrame:
@@ -38,11 +87,7 @@ def compact(
     """
     spark = stored.sparkSession
     dated = stored.withColumn("ingestion_date", utc_date("ingestion_time"))
-    sizing = {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
-    }
-    with session_options(spark, sizing):
+    with large_files(spark, task_bytes):
         write_parquet(gathered_by(dated, ["ingestion_date"]), destination, ["ingestion_date"])
     return spark.read.schema(dated.schema).parquet(destination)
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from haulwatch.session import PARQUET_OPTIONS, session_options
@@ -79,7 +80,7 @@ class AppendTable(Table):
         reader = self.spark.readStream.schema(self.schema)
         return reader.options(recursiveFileLookup=True, **options).parquet(self.path)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: int | str | None = None) -> None:
         """Add a batch whole, or refuse it whole if it breaks the schema or lacks a required value.
 
         A batch whose `batch_id` is already stored is skipped, which makes a retry harmless.
@@ -97,8 +98,16 @@ class AppendTable(Table):
         write_parquet(rows, staged.path)
         staged.move_to(destination)
 
-    def admit_sink(self, has_progress: bool) -> None:
-        """Refuse a streaming sink that would silently hide stored rows or skip new ones."""
+    def batch_ids(self) -> list[str]:
+        """The ids of the appended batches, sorted as text."""
+        return [name.removeprefix(BATCH_PREFIX) for name in self.folder.names(BATCH_PREFIX)]
+
+    def read_batches(self, batch_ids: Sequence[str]) -> DataFrame:
+        paths = [f"{self.path}/{BATCH_PREFIX}{batch_id}" for batch_id in batch_ids]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._empty()
+
+    def sink(self, rows: DataFrame, has_progress: bool) -> DataStreamWriter:
+        """A writer that appends a stream, unless that would hide stored rows or skip new ones."""
         is_sink_written = bool((self.folder / SINK_LOG).names())
         if is_sink_written and not has_progress:
             raise RefusedBatch(
@@ -107,6 +116,7 @@ class AppendTable(Table):
             )
         if not is_sink_written and self.folder.names(BATCH_PREFIX):
             raise RefusedBatch(f"a streaming sink would hide the batches appended to {self.path}")
+        return conform(rows, self.schema).writeStream.format("parquet").option("path", self.path)
 
 
 @dataclass

@@ -13,8 +13,8 @@ from haulwatch.config import StreamSettings
 from haulwatch.functions.times import duration, shifted
 from haulwatch.session import PARQUET_OPTIONS, session_options
 from haulwatch.sources.files import Folder
-from haulwatch.sources.guard import conform
 from haulwatch.sources.lakehouse import Lakehouse
+from haulwatch.sources.live import LiveTable
 from haulwatch.sources.tables import AppendTable, Table
 
 STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
@@ -25,6 +25,8 @@ DEFAULT_OPTIONS = {
     # State grows with the fleet, so it is kept off the heap and saved as a log of its changes.
     "spark.sql.streaming.stateStore.providerClass": DISK_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A batch has a file for each route. Spark would run a job just to look up 32 or more of them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # Without this, every reading of a flooding device would be shuffled to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -63,12 +65,12 @@ class StreamRunner:
     lake: Lakehouse
     settings: StreamSettings = field(default_factory=StreamSettings)
 
-    def append(self, name: str, rows: DataFrame, table: AppendTable | None = None) -> Stream:
+    def append(
+        self, name: str, rows: DataFrame, table: AppendTable | LiveTable | None = None
+    ) -> Stream:
         """Append `rows` exactly once to `table`, by default the feed of that name."""
         table = table or self.lake.feed(name, rows.schema)
-        table.admit_sink(has_progress=Folder(self.lake.spark, self.lake.checkpoint(name)).exists())
-        writer = conform(rows, table.schema).writeStream.format("parquet")
-        return self._start(name, writer.option("path", table.path), table)
+        return self._start(name, table.sink(rows, self.lake.has_progress(name)), table)
 
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: BatchHandler, table: Table, mode: str = "append"

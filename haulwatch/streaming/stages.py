@@ -7,11 +7,13 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulwatch.functions.times import utc_date
 from haulwatch.maintenance import merge_into_gold
 from haulwatch.operators.messages import classify_severity, decode_messages
 from haulwatch.operators.offsets import not_yet_stored
 from haulwatch.operators.windows import enrich, window_stats
 from haulwatch.streaming.aggregates import in_event_time
+from haulwatch.streaming.changes import ChangeFeed
 from haulwatch.streaming.monitor import observe_arrivals, observe_windows
 from haulwatch.streaming.runner import Stream, StreamRunner
 
@@ -32,27 +34,36 @@ def start_bronze(runner: StreamRunner, messages: DataFrame, name: str = "bronze"
         if oldest is None:
             return
         # Copies share their enqueue time, so bronze's older files need not be read.
-        is_recent = F.col("kafka_enqueue_time") >= F.timestamp_micros(F.lit(oldest))
-        unseen = not_yet_stored(batch, bronze.read().where(is_recent))
+        since = F.timestamp_micros(F.lit(oldest))
+        recent = bronze.read_with_layout().where(F.col("enqueue_date") >= utc_date(since))
+        unseen = not_yet_stored(batch, recent.where(F.col("kafka_enqueue_time") >= since))
         bronze.append(classify_severity(decode_messages(unseen)))
 
     return runner.for_each_batch(name, arrivals, append_new, bronze)
 
 
-def start_silver(runner: StreamRunner, readings: DataFrame, vehicles: DataFrame) -> Stream:
+def start_silver(
+    runner: StreamRunner, readings: DataFrame, vehicles: DataFrame, name: str = "silver"
+) -> Stream:
     """Append each window of a reading stream to silver once it has closed."""
     settings = runner.settings
     arrivals = observe_windows(observe_arrivals(readings, "ingestion_time"), settings)
     stats = in_event_time(arrivals, settings, window_stats, settings.window, settings.label_pick)
-    return runner.append("silver", enrich(stats, vehicles), runner.lake.silver)
+    return runner.append(name, enrich(stats, vehicles), runner.lake.silver)
 
 
 def start_gold(runner: StreamRunner, windows: DataFrame) -> Stream:
     """Merge a stream of windows into gold, which holds each vehicle's current alert."""
-    gold = runner.lake.gold
+    gold, settings = runner.lake.gold, runner.settings
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        counts = merge_into_gold(gold, batch, keep_newer=runner.settings.keep_newer)
+        if settings.record_changes:
+            # Batch numbers start again if progress is lost, but then under another query id.
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            feed = ChangeFeed(runner.lake)
+            counts = feed.merge(batch, f"{query_id}_{batch_id}", settings.keep_newer)
+        else:
+            counts = merge_into_gold(gold, batch, settings.keep_newer)
         log.info("gold batch %d: %d rows, %d open, %d resolved", batch_id, *counts)
 
     return runner.for_each_batch("gold", observe_arrivals(windows, "ingestion_time"), merge, gold)

@@ -25,7 +25,8 @@ def test_a_deployment_from_setup_to_report(spark, data_dir, tmp_path, capsys):
     count = spark.read.parquet(f"{sample}/raw_telemetry.parquet").count()
     assert f"{count} messages" in run(f"publish {sample}/raw_telemetry.parquet --topic {topic}")
 
-    health = run(f"stream {place} --topic {topic} --drain --streams {' '.join(cli.STREAMS)}")
+    streams = " ".join(cli.STREAMS)
+    health = run(f"stream {place} --topic {topic} --drain --record-changes --streams {streams}")
     assert all(f"|{name} " in health or f"|{name}|" in health for name in cli.STREAMS)
     assert lake.bronze.read().count() == count
 
@@ -34,7 +35,10 @@ def test_a_deployment_from_setup_to_report(spark, data_dir, tmp_path, capsys):
     assert "engine_overheat" in run(f"run event_distribution {lake.root}")
     cli.main(["sql", *place.split(), "SELECT count(*) FROM cli_bronze.raw_telemetry"])
     assert f"{count}|" in capsys.readouterr().out
-    assert "files_after" in run(f"compact {place} bronze {tmp_path}/compacted")
+    assert "insert" in run(f"changes {place}")
+    assert "kept" in run(f"repair-silver {place}")
+    for upkeep in (f"compact {place}", f"recover {place} --topic {topic}"):
+        assert f"{count}|" in run(upkeep)
 
     export = tmp_path / "register.csv"
     vehicle_id = lake.gold.read().first().vehicle_id

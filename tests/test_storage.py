@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +13,7 @@ from haulwatch.sources.broker import FolderTopic, KafkaTopic, from_records, publ
 from haulwatch.sources.catalog import BRONZE, LAYERS
 from haulwatch.sources.guard import RefusedBatch, SchemaMismatch, conform
 from haulwatch.sources.tables import AppendTable, SnapshotTable
-from haulwatch.sources.workspace import shared_folder
+from haulwatch.sources.workspace import interim_steps, materialized, released_storage, shared_folder
 from tests.builders import at, reading, sent, values, vehicle
 from tests.comparing import assert_same_rows
 
@@ -108,15 +109,16 @@ def test_setting_up_again_alters_no_table_or_row(spark, make, lake):
 
 def test_one_route_is_read_without_the_others(spark, make, tmp_path):
     routes = ["R1", "r1", "a/b=é", "007", "%41", " ", "NULL", "_x", None]
+    routes += ["x" * 300, "__HIVE_DEFAULT_PARTITION__"]
     readings = make.readings(*(reading("A", 0, route_id=route) for route in routes))
-    table = layout.readings_by_route(spark, str(tmp_path))
+    table = layout.ReadingsByRoute(spark, str(tmp_path))
     table.replace(make.readings(reading("gone", 0, route_id="R9")))
     table.replace(readings)
     assert_same_rows(table.read(), readings)
 
-    # Deliberately corrupted for the test: reading this other route would now fail.
-    for file in Path(table.current_path(), "route_id=007").glob("*.parquet"):
-        file.write_text("not parquet")
+    # Deliberately corrupted for the test: reading any other route would now fail.
+    for (file,) in table.read().where("route_id != 'R1'").select(F.input_file_name()).collect():
+        Path(urlparse(file).path).write_text("not parquet")
     assert values(table.read().where("route_id = 'R1'"), "vehicle_id") == [("A",)]
 
 
@@ -157,6 +159,20 @@ def test_broker_options_and_records(spark):
     assert values(to_records(messages), "key", "value") == [(b"A", b"{}")]
 
 
+def test_stored_steps_can_be_released(spark):
+    def files(rows):
+        return [Path(urlparse(file).path) for file in rows.inputFiles()]
+
+    lasting = files(materialized(spark.range(3)))
+    with released_storage(spark):
+        with interim_steps(spark) as store:
+            interim = store(spark.range(3))
+            brief, result = files(interim), materialized(interim)
+        assert result.count() == 3 and not any(map(Path.exists, brief))
+    assert all(map(Path.exists, lasting)) and not any(map(Path.exists, files(result)))
+    assert spark.sparkContext.getCheckpointDir() is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

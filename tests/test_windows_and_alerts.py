@@ -8,6 +8,7 @@ from haulwatch.functions.numbers import rounded_percentage
 from haulwatch.maintenance import refresh_gold_attributes
 from haulwatch.operators import alerts, dashboard, lateness, quality, rules, sla
 from haulwatch.operators.windows import enrich, window_stats
+from haulwatch.sources.workspace import materialized
 from tests.builders import at, reading, records, unit_box, values, vehicle, window
 from tests.comparing import assert_same_rows
 
@@ -143,21 +144,22 @@ def test_speed_buckets_exclude_their_upper_edge(make):
 
 
 def test_repairing_twice_gives_the_same_windows(make):
-    marked = lateness.mark_late(
-        make.readings(
-            reading("A", 10, route_id=None, kafka_enqueue_time=at(120)),
-            reading("A", 20, route_id=None, kafka_enqueue_time=at(121)),
-            reading("A", 30),
-            reading("B", 10, kafka_enqueue_time=at(999)),
-        )
+    readings = make.readings(
+        reading("A", 10, route_id=None, kafka_enqueue_time=at(120)),
+        reading("A", 20, route_id=None, kafka_enqueue_time=at(121)),
+        reading("A", 30),
+        reading("B", 10, kafka_enqueue_time=at(999)),
     )
-    once = lateness.repair_windows(lateness.summarise_marked(marked.where("NOT is_late")), marked)
-    assert values(once, "vehicle_id", "route_id", "event_count", "outcome") == [
+    vehicles = make.vehicles()
+    timely = lateness.repair_windows(make.windows(), lateness.timely_readings(readings), vehicles)
+    once = materialized(lateness.repair_windows(timely, readings, vehicles))
+    report = lateness.repair_report(timely, once)
+    assert values(report, "vehicle_id", "route_id", "event_count", "outcome") == [
         ("A", None, 2, "updated"),
         ("A", "R1", 1, "kept"),
         ("B", "R1", 1, "inserted"),
     ]
-    assert_same_rows(lateness.repair_windows(once, marked), once)
+    assert_same_rows(lateness.repair_windows(once, readings, vehicles), once)
 
 
 def test_the_first_delivery_stands_for_a_reading(make):
