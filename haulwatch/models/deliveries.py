@@ -1,9 +1,8 @@
-"""Predicting, halfway through a delivery, whether it will arrive late.
+"""Forecasts for deliveries that are on the road: when they will arrive, and whether too late.
 
-Telemetry holds no orders, so deliveries and their promises are inferred from it. A delivery is a
-finished trip, and its length stands in for the distance that dispatch would have planned. It is due
-after the time that its route usually takes for that distance, plus a margin. Apart from the planned
-distance, a prediction uses only what had happened by the time half of it was covered.
+Every few minutes, each open delivery gets a snapshot of what was known then: its plan, and the
+readings that had been stored since it left. Models learn from earlier snapshots whose delivery had
+arrived before the first forecast, so no forecast depends on anything after its own instant.
 """
 
 from __future__ import annotations
@@ -13,135 +12,149 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwatch.config import HOUR, MAX_PAUSE, MINUTE
+from haulwatch.config import HOUR
 from haulwatch.functions.numbers import clamp
-from haulwatch.functions.rules import outside_box, usable_rating
+from haulwatch.functions.rules import usable_rating
 from haulwatch.functions.severity import is_anomaly
-from haulwatch.functions.times import floor_time, seconds_between, shifted, within
+from haulwatch.functions.times import micros, micros_between, seconds_between
 from haulwatch.models.logistic import LogisticModel
-from haulwatch.operators.joins import lookup
+from haulwatch.models.median import MedianModel
 from haulwatch.operators.register import with_vehicle
-from haulwatch.operators.rules import with_box
-from haulwatch.operators.selection import latest, minute_timeline, with_plausible_time
 from haulwatch.sources.workspace import materialized
 
+STEP = timedelta(minutes=5)
+
 PLAUSIBLE_SPEED_KMH = (0, 200)
 
-# Shorter trips are movements in a yard.
-MIN_DELIVERY_KM = 2
+# Assumed where a plan or a rating is missing, or a vehicle has not reported.
+USUAL_SPEED_KMH, USUAL_RATING_KMH = 48.0, 100.0
 
-# A promise allows this multiple of the route's usual time.
-PROMISE_MARGIN = 1.1
+# A delivery is followed for this long. One that is open for longer was probably never confirmed.
+LONGEST_TOUR = 4 * HOUR
 
-# The pace assumed for a route without history, and the distance of history that it is worth.
-DEFAULT_PACE_S_PER_KM = 72
-DEFAULT_PACE_WEIGHT_KM = 20
+# With fewer finished snapshots than this to learn from, the promise is the forecast.
+MIN_EXAMPLES = 200
 
-RESULT = (
-    "vehicle_id",
-    "route_name",
-    "departed_at",
-    "planned_km",
-    "due_at",
-    "predicted_at",
-    "covered_km",
-    "late_probability",
-    "arrived_at",
-    "was_late",
-)
+ARRIVAL_TOLERANCE_S = 15.0
 
 
-def infer_deliveries(
-    readings: DataFrame, routes: DataFrame, max_pause: timedelta = MAX_PAUSE
+def delivery_snapshots(
+    deliveries: DataFrame,
+    readings: DataFrame,
+    vehicles: DataFrame,
+    now: Column,
+    span: timedelta = HOUR,
 ) -> DataFrame:
-    """One row per finished trip: its ends, its length, and how its first half went."""
-    starts_trip = ~within("earlier", "window_start", max_pause).eqNullSafe(True)
-    trip = Window.partitionBy("vehicle_id", "trip_no")
-    minute_km = F.col("speed_kmh") * (MINUTE / HOUR)
-    minutes = (
-        minute_timeline(_driving_minutes(readings, routes))
-        .previous(earlier="window_start")
-        .running_sum(trip_no=starts_trip.cast("int"))
-        .frame()
-        .withColumn("so_far_km", F.sum(minute_km).over(trip.orderBy("window_start")))
-        .withColumn("is_first_half", F.col("so_far_km") * 2 <= F.sum(minute_km).over(trip))
-    )
-
-    def first_half(name: str) -> Column:
-        return F.when(F.col("is_first_half"), F.col(name))
-
-    trips = minutes.groupBy("vehicle_id", "trip_no").agg(
-        F.min("window_start").alias("departed_at"),
-        shifted(F.max("window_start"), MINUTE).alias("arrived_at"),
-        F.max("so_far_km").alias("planned_km"),
-        shifted(F.max(first_half("window_start")), MINUTE).alias("predicted_at"),
-        F.max(first_half("so_far_km")).alias("covered_km"),
-        F.max_by("speed_kmh", first_half("window_start")).alias("recent_speed_kmh"),
-        F.avg(first_half("anomaly_share")).alias("anomaly_share"),
-        F.avg(first_half("off_route_share")).alias("off_route_share"),
-    )
-    return (
-        trips.where(F.isnotnull("predicted_at") & (F.col("planned_km") >= MIN_DELIVERY_KM))
-        .where(F.col("arrived_at") <= latest(readings, "ingestion_time", minus=max_pause))
-        .drop("trip_no")
-    )
-
-
-def with_promises(deliveries: DataFrame, history: DataFrame) -> DataFrame:
-    """Add `pace_s_per_km`, the route's usual one in `history`, then `due_at` and `was_late`."""
-    seconds = F.sum(seconds_between("departed_at", "arrived_at"))
-    pace = (seconds + DEFAULT_PACE_S_PER_KM * DEFAULT_PACE_WEIGHT_KM) / (
-        F.sum("planned_km") + DEFAULT_PACE_WEIGHT_KM
-    )
-    paces = materialized(history.groupBy("route_name").agg(pace.alias("pace_s_per_km")))
-    allowed_s = F.ceil(F.col("planned_km") * F.col("pace_s_per_km") * PROMISE_MARGIN)
-    return (
-        lookup(deliveries, paces, ["route_name"], spread_by=("vehicle_id", "departed_at"))
-        .fillna({"pace_s_per_km": DEFAULT_PACE_S_PER_KM})
-        .withColumn("due_at", F.timestamp_seconds(F.unix_seconds("departed_at") + allowed_s))
-        .withColumn("was_late", F.col("arrived_at") > F.col("due_at"))
+    """Each delivery with its features at each `as_of` at which it was on the road.
+
+    The instants are `now` and every `STEP` before it. `is_forecast` marks those in the last `span`,
+    and `is_example` earlier ones whose delivery had arrived when that span began.
+    """
+
+    def step_at(time: str) -> Column:
+        """How many steps before now the first instant at or after `time` is."""
+        return F.floor(micros_between(time, now) / micros(STEP))
+
+    as_of = F.timestamp_micros(F.unix_micros(now) - F.col("step") * micros(STEP))
+    first, last = step_at("departed_at"), F.greatest(step_at("arrived_at") + 1, F.lit(0))
+    followed = F.sequence(first, F.greatest(last, first - LONGEST_TOUR // STEP))
+    forecast = F.sequence(F.greatest(last, F.least(first, F.lit(span // STEP))), last)
+    on_road = (
+        with_vehicle(deliveries, vehicles, ["rated_max_speed"], spread_by=["delivery_id"])
+        .where(first >= last)
+        .withColumn("steps", F.array_union(followed, forecast))
+        .withColumn("step", F.explode("steps"))
+        .drop("steps")
     )
+    usable = readings.where(F.col("speed_kmh").between(*PLAUSIBLE_SPEED_KMH))
+    known = usable.withColumn("step", step_at("ingestion_time")).where(F.col("event_time") <= as_of)
+    marks = {
+        "is_forecast": F.col("step") <= span // STEP,
+        "is_example": (step_at("arrived_at") >= span // STEP).eqNullSafe(True),
+    }
+    snapshots = _with_progress(on_road, known).withColumn("as_of", as_of)
+    return materialized(snapshots.withColumns(marks | _features()))
+
+
+def forecast_arrivals(snapshots: DataFrame) -> DataFrame:
+    """The snapshots to be forecast, with a `predicted_arrival` that is never before `as_of`."""
+    remaining = seconds_between("as_of", "arrived_at")
+    examples = snapshots.where("is_example").withColumn("remaining_s", remaining)
+    model = MedianModel({"time_left_s": 1.0})
+    if examples.count() >= MIN_EXAMPLES:
+        model = MedianModel.fit(examples, list(_features()), "remaining_s", ARRIVAL_TOLERANCE_S)
+    wait = F.round(F.greatest(model.prediction(), F.lit(0))).cast("long") * 1_000_000
+    arrival = F.timestamp_micros(F.unix_micros("as_of") + wait)
+    return snapshots.where("is_forecast").withColumn("predicted_arrival", arrival)
+
+
+def forecast_delays(snapshots: DataFrame) -> DataFrame:
+    """The snapshots to be forecast whose promise can still be kept, with a `late_probability`.
+
+    `was_late` is null while a delivery is under way.
+    """
+    time_left = F.col("time_left_s")
+    added = {
+        "log_time_left": F.log(time_left + 30),
+        "log_distance_left": F.log(F.col("left_km") + 0.4),
+        "log_detour_left": F.log(F.col("detour_left_km") + 0.4),
+        "log_rating": F.log(F.coalesce(usable_rating(), F.lit(USUAL_RATING_KMH))),
+    }
+    was_late = F.col("arrived_at") > F.col("promised_at")
+    undecided = snapshots.where(time_left > 0).withColumns(added | {"was_late": was_late})
+    model = LogisticModel.fit(undecided.where("is_example"), [*_features(), *added], "was_late")
+    return undecided.where("is_forecast").withColumn("late_probability", model.probability())
 
 
-def backtest_delays(
-    readings: DataFrame, vehicles: DataFrame, routes: DataFrame, cutoff: Column
-) -> DataFrame:
-    """Learn from the deliveries that arrived by `cutoff`; predict those that got halfway later."""
-    trips = infer_deliveries(readings, routes).withColumn("cutoff", cutoff)
-    deliveries = materialized(
-        with_vehicle(trips, vehicles, ("route_name", "rated_max_speed"), spread_by=())
+def _with_progress(on_road: DataFrame, known: DataFrame) -> DataFrame:
+    """Add totals of the readings taken since departure and stored by each step, and the `last`."""
+    # Per second of event time, a flooding device is down to a few hundred rows in each step.
+    seconds = known.groupBy("vehicle_id", "step", F.unix_seconds("event_time").alias("second")).agg(
+        F.avg("speed_kmh").alias("speed"), F.max(is_anomaly("event_type")).alias("is_anomalous")
     )
-    is_past = F.col("arrived_at") <= F.col("cutoff")
-    features = _halfway_features()
-    examples = with_promises(deliveries, deliveries.where(is_past)).withColumns(features)
-    model = LogisticModel.fit(examples.where(is_past), list(features), "was_late")
-    upcoming = examples.where("predicted_at > cutoff")
-    return upcoming.withColumn("late_probability", model.probability()).select(*RESULT)
-
-
-def _driving_minutes(readings: DataFrame, routes: DataFrame) -> DataFrame:
-    """Speed and trouble per vehicle and minute, a grain at which no device floods."""
-    usable = with_plausible_time(readings).where(F.col("speed_kmh").between(*PLAUSIBLE_SPEED_KMH))
-    return (
-        with_box(usable, routes)
-        .groupBy("vehicle_id", floor_time("event_time", MINUTE).alias("window_start"))
+    per_step = (
+        on_road.join(seconds, ["vehicle_id", "step"])
+        .where(F.col("second") >= F.unix_seconds("departed_at"))
+        .groupBy("delivery_id", "step")
         .agg(
-            F.avg("speed_kmh").alias("speed_kmh"),
-            (F.count_if(is_anomaly("event_type")) / F.count("*")).alias("anomaly_share"),
-            (F.count_if(outside_box()) / F.count("*")).alias("off_route_share"),
+            F.count("*").alias("readings"),
+            F.sum("speed").alias("speeds"),
+            F.count_if("is_anomalous").alias("anomalies"),
+            F.max(F.struct("second", "speed")).alias("last"),
         )
     )
-
-
-def _halfway_features() -> dict[str, Column]:
-    elapsed = seconds_between("departed_at", "predicted_at")
-    usual_kmh = HOUR.total_seconds() / F.col("pace_s_per_km")
+    so_far = Window.partitionBy("delivery_id").orderBy(F.desc("step"))
+    totals = {name: F.sum(name).over(so_far) for name in ("readings", "speeds", "anomalies")}
+    joined = on_road.join(per_step, ["delivery_id", "step"], "left")
+    return joined.withColumns(totals | {"last": F.max("last").over(so_far)})
+
+
+def _features() -> dict[str, Column]:
+    hour_s, longest_s = HOUR.total_seconds(), LONGEST_TOUR.total_seconds()
+    elapsed = seconds_between("departed_at", "as_of")
+    allowed = clamp(seconds_between("departed_at", "promised_at"), 0, longest_s)
+    is_planned = F.col("planned_km").between(1e-3, PLAUSIBLE_SPEED_KMH[1] * LONGEST_TOUR / HOUR)
+    planned = F.when(is_planned, F.col("planned_km")).otherwise(allowed / hour_s * USUAL_SPEED_KMH)
+    silent = F.coalesce(F.unix_seconds("as_of") - F.col("last.second"), elapsed)
+    mean_speed = F.coalesce(F.col("speeds") / F.col("readings"), F.lit(USUAL_SPEED_KMH))
+    last_speed = F.coalesce("last.speed", F.lit(USUAL_SPEED_KMH))
+    covered = mean_speed * (elapsed - silent) / hour_s
+    left = F.greatest(planned - covered, F.lit(0))
     return {
-        "time_used": clamp(elapsed / seconds_between("departed_at", "due_at"), 0, 1),
-        "distance_done": F.col("covered_km") / F.col("planned_km"),
-        "length": F.log("planned_km"),
-        "recent_speed": clamp(F.col("recent_speed_kmh") / usual_kmh, 0, 3),
-        "speed_reserve": clamp(F.coalesce(usable_rating(), usual_kmh) / usual_kmh, 0, 3),
-        "anomaly_share": F.col("anomaly_share"),
-        "off_route_share": F.col("off_route_share"),
+        "elapsed_s": clamp(elapsed, 0, longest_s),
+        "allowed_s": allowed,
+        "time_left_s": F.greatest(seconds_between("as_of", "promised_at"), F.lit(0)),
+        "silent_s": clamp(silent, 0, STEP.total_seconds()),
+        "distance_km": planned,
+        "left_km": left,
+        "root_left_km": F.sqrt(left),
+        # Planners underestimate, so a vehicle that has covered the plan is often not there yet.
+        "detour_left_km": F.greatest(1.3 * planned - covered, F.lit(0)),
+        "unseen_left_km": F.greatest(left - silent / hour_s * USUAL_SPEED_KMH, F.lit(0)),
+        "rated_hours_left": left / F.coalesce(usable_rating(), F.lit(USUAL_RATING_KMH)),
+        "left_by_mean_speed": left * mean_speed,
+        "left_by_anomalies": left * F.zeroifnull(F.col("anomalies") / F.col("readings")),
+        "last_speed_kmh": last_speed,
+        "approach_by_last_speed": F.least(left, F.lit(3)) * last_speed,
+        "is_standing": (last_speed < 1).cast("double"),
     }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulwatch.config import HOUR
-from haulwatch.models import breaches, deliveries, labels, outliers, profiles
+from haulwatch.models import breaches, labels, outliers, profiles
 from haulwatch.operators.selection import latest
 from haulwatch.sources.dataset import Dataset
 
@@ -19,14 +19,6 @@ def sla_breach_prediction(spark: SparkSession, root: str) -> DataFrame:
     return breaches.backtest_breaches(windows, latest(windows, "window_end", minus=HELD_OUT))
 
 
-def delivery_delay_prediction(spark: SparkSession, root: str) -> DataFrame:
-    """Predict halfway through each delivery of the last hour whether it will arrive late."""
-    data = Dataset(spark, root)
-    readings = data.readings.read()
-    cutoff = latest(readings, "ingestion_time", minus=HELD_OUT)
-    return deliveries.backtest_delays(readings, data.vehicles.read(), data.routes.read(), cutoff)
-
-
 def alert_label_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Label, from their sensor values, the last hour's readings and those with no known label."""
     data = Dataset(spark, root)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulwatch.plans import (
     alerting,
     data_quality,
+    dispatch,
     layers,
     live_feeds,
     overview,
@@ -33,6 +34,7 @@ JOB_MODULES = (
     alerting,
     data_quality,
     vehicles,
+    dispatch,
     predictions,
 )
 

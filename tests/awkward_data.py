@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from haulwatch import schemas
 from haulwatch.functions.severity import KNOWN_LABELS
-from tests.builders import Record, at, message, reading, unit_box, vehicle, window
+from tests.builders import Record, at, delivery, message, reading, unit_box, vehicle, window
 
 SCHEMAS = {
     "telemetry_messages": schemas.MESSAGES,
@@ -23,6 +23,7 @@ SCHEMAS = {
     "vehicle_dimension": schemas.VEHICLES,
     "vehicle_csv_lines": schemas.REGISTER_LINES,
     "route_bounds": schemas.ROUTES,
+    "deliveries": schemas.DELIVERIES,
 }
 
 VEHICLES = ["busy", "A", "a", "A ", "", "Ä", "Ａ", "\U0001f69a", "unrated", "unlisted"]
@@ -82,6 +83,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[Record]]:
             {"line_no": n, "csv_line": line} for n, line in enumerate(REGISTER_LINES, 9000)
         ],
         "route_bounds": [unit_box("R1"), unit_box(""), unit_box("R2") | {"lat_max": 0.0}],
+        "deliveries": [_delivery(rng) for _ in range(200)],
     }
 
 
@@ -124,6 +126,14 @@ def _message(row: Record) -> Record:
     return message(value, msg_key=row["vehicle_id"].encode(), **lineage)
 
 
+def _delivery(rng: random.Random) -> Record:
+    start = 60 * rng.randrange(150)
+    promised = start + rng.choice([-60, 30, 60, 600, 86_400])
+    arrived = rng.choice([None, start, start + 30, promised, promised + 90])
+    booked = delivery(_vehicle_id(rng), rng.choice([start] * 9 + [None]), promised, arrived)
+    return booked | {"route_id": rng.choice(ROUTES)}
+
+
 def _names(rng: random.Random) -> Record:
     columns = ("driver_name", "route_name", "vehicle_type", "home_depot")
     return {name: rng.choice(NAMES) for name in columns}

@@ -43,6 +43,9 @@ class Frames:
     def routes(self, *rows: Record) -> DataFrame:
         return local_frame(self.spark, rows, schemas.ROUTES)
 
+    def deliveries(self, *rows: Record) -> DataFrame:
+        return local_frame(self.spark, rows, schemas.DELIVERIES)
+
     def lines(self, *texts: str) -> DataFrame:
         rows = [{"line_no": number, "csv_line": text} for number, text in enumerate(texts, 1)]
         return local_frame(self.spark, rows, schemas.REGISTER_LINES)
@@ -126,6 +129,16 @@ def vehicle(vehicle_id: str | None, **fields: object) -> Record:
     } | fields
 
 
+def delivery(
+    vehicle_id: str, departed: float | None, promised: float, arrived: float | None
+) -> Record:
+    """A new delivery of five kilometres, with its times in seconds after `START`."""
+    seconds = {"departed_at": departed, "promised_at": promised, "arrived_at": arrived}
+    times = {name: at(value) for name, value in seconds.items() if value is not None}
+    booking = {"vehicle_id": vehicle_id, "route_id": "R1", "planned_km": 5.0}
+    return {"delivery_id": next(_offsets)} | booking | times
+
+
 def unit_box(route_id: str = "R1") -> Record:
     return {"route_id": route_id, "lat_min": 0.0, "lat_max": 1.0, "lon_min": 0.0, "lon_max": 1.0}
 

@@ -17,6 +17,7 @@ TABLES = (
     "vehicle_dimension",
     "vehicle_csv_lines",
     "route_bounds",
+    "deliveries",
 )
 
 

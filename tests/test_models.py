@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulwatch.functions.severity import KNOWN_LABELS
-from haulwatch.models import breaches, deliveries, labels, outliers, profiles
+from haulwatch.models import breaches, labels, outliers, profiles
 from haulwatch.plans import predictions
-from tests.builders import at, reading, records, unit_box, values, vehicle, window
+from tests.builders import at, reading, unit_box, values, vehicle, window
 
 MAIN_LABELS = ["normal", "speed_breach", "engine_overheat", "route_deviation", "gps_signal_loss"]
 
@@ -138,24 +138,3 @@ def test_profiles_leave_out_constant_traits_and_incomplete_vehicles(make):
     found = dict(values(clustered, "vehicle_id", "cluster_id"))
     assert set(found) == {"A", "B", "C"}
     assert found["A"] == found["B"] != found["C"]
-
-
-def test_late_deliveries_are_seen_coming(spark, root):
-    result = as_pandas(predictions.delivery_delay_prediction(spark, root))
-    assert len(result) > 300
-    assert (result.predicted_at < result.arrived_at).all()
-    risk, was_late = result.late_probability, result.was_late
-    assert share_outscoring(risk[was_late], risk[~was_late]) > 0.85
-    assert ((risk - was_late) ** 2).mean() < 0.6 * was_late.var()
-
-
-def test_deliveries_are_finished_trips_of_some_length(make):
-    slow_start = [reading("A", 60 * n, speed_kmh=30 if n < 4 else 60) for n in range(6)]
-    in_yard = [reading("A", 1000 + 60 * n, speed_kmh=5) for n in range(3)]
-    under_way = [reading("B", 2000 + 60 * n) for n in range(9)]
-    odd = [reading("A", None), reading("A", 30, speed_kmh=None), reading("A", 40, speed_kmh=255)]
-    readings = make.readings(*slow_start, *in_yard, *under_way, *odd)
-    [trip] = records(deliveries.infer_deliveries(readings, make.routes(unit_box())))
-    assert (trip["departed_at"], trip["arrived_at"]) == (at(0), at(360))
-    assert trip["predicted_at"] == at(240)
-    assert (trip["planned_km"], trip["covered_km"], trip["recent_speed_kmh"]) == (4, 2, 30)
