@@ -13,6 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulwatch.operators.joins import join_summary
 from haulwatch.sources.workspace import Store
 
 # The task code travels with each job, so executors need not have this package.
@@ -59,12 +60,13 @@ def _only_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours to its least neighbour, if that is smaller than it."""
     least = edges.groupBy("a").agg(F.min("b")).toDF("b", "least")
-    return edges.join(least, "b", "left").select("a", F.coalesce("least", "b").alias("b"))
+    joined = join_summary(edges, least, "b", "left")
+    return joined.select("a", F.coalesce("least", "b").alias("b"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours to the least of them."""
-    joined = edges.join(edges.groupBy("a").agg(F.min("b").alias("least")), "a")
+    joined = join_summary(edges, edges.groupBy("a").agg(F.min("b").alias("least")), "a")
     moved = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
     return joined.select(moved, "least").toDF("a", "b").distinct()
 

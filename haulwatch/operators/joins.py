@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.functions.conditions import all_of
@@ -14,6 +15,9 @@ from haulwatch.sources.sizes import estimated_bytes, fits_broadcast
 COPIED_BYTES_PER_TASK = 32 * 1024 * 1024
 MIN_SALTS = 4
 
+# A Bloom filter is a table of at most this many 64-bit words.
+BLOOM_WORDS = 2**20
+
 
 def lookup(
     rows: DataFrame,
@@ -46,3 +50,27 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     aliases = {key: f"_right_{key}" for key in keys}
     condition = all_of(F.equal_null(key, alias) for key, alias in aliases.items())
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join `rows` to an aggregate by `key`, in such a way that Spark can split a busy key.
+
+    Adaptive execution splits a join only if both sides come straight from a shuffle. Passing the
+    key through `explode` hides the aggregate's partitioning, which gives it such a shuffle.
+    """
+    return rows.join(summary.withColumn(key, F.explode(F.array(key))), key, how)
+
+
+def bloom_filtered(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is in `wanted` and a few others, found without shuffling `rows`.
+
+    Use it before a join that keeps few of many wide rows. The filter has a fixed greatest size, and
+    lets more and more through beyond some ten million keys.
+    """
+    digest, one = F.xxhash64(key), F.lit(1).cast("long")
+    word = F.pmod(F.shiftright(digest, 18), F.lit(BLOOM_WORDS)).alias("_word")
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+    words = F.broadcast(wanted.groupBy(word).agg(F.bit_or(mask).alias("_bits")))
+    probed = rows.select("*", word).join(words, "_word")
+    return probed.where(F.col("_bits").bitwiseAND(mask) == mask).drop("_word", "_bits")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from haulwatch.operators.clipping import ClipRule, sigma_clip
 from haulwatch.operators.components import connected_components
-from haulwatch.operators.joins import lookup
+from haulwatch.operators.joins import bloom_filtered, join_summary, lookup
 from haulwatch.operators.offsets import missing_offsets
 from haulwatch.operators.quantiles import exact_percentiles
 from haulwatch.operators.regions import label_regions
@@ -110,6 +110,25 @@ def test_a_busy_key_spreads_further_over_more_partitions(spark, at_scale, fixed_
         assert len(set(joined.select(F.spark_partition_id()).collect())) > 32
 
 
+def test_a_join_to_an_aggregate_splits_a_busy_key(spark, at_scale):
+    facts = spark.range(0, 40_000, numPartitions=16).withColumn("key", F.expr("id % 2 * id"))
+    tiny_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with session_options(spark, tiny_tasks):
+        joined = join_summary(facts, facts.groupBy("key").count(), "key")
+        rows = records(joined.withColumn("task", F.spark_partition_id()))
+    assert all(row["count"] == (1 if row["key"] else 20_000) for row in rows)
+    assert len(rows) == 40_000 and largest_share(rows) < 0.2
+
+
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
+    passed = bloom_filtered(spark.range(200_000), spark.range(0, 200_000, 10), "id")
+    assert passed.where("id % 10 = 0").count() == 20_000 > passed.count() - 100
+
+
 def test_percentiles_are_exact(spark):
     rng = np.random.default_rng(0)
     columns = {
