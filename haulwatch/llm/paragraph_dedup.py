@@ -19,6 +19,7 @@ from haulwatch.llm.buckets import verified_components
 from haulwatch.llm.documents import reaches_jaccard, row_key, text_bytes
 from haulwatch.llm.minhash import DETAIL_COLUMNS, SIGNED_COLUMNS, SPAN, MinHasher, tuned_bands
 from haulwatch.operators.components import with_component
+from haulwatch.operators.joins import bloom_filtered, join_summary
 from haulwatch.sources.workspace import Store, interim_steps, materialized
 
 
@@ -77,7 +78,8 @@ class ParagraphDedup:
         with interim_steps(texts.sparkSession) as store:
             with interim_steps(texts.sparkSession) as store_briefly:
                 signed = store_briefly(texts.mapInArrow(hasher.sign, f"{key}, {SIGNED_COLUMNS}"))
-                colliding = texts.join(store(_shared_buckets(signed)), "row_key")
+                shared = store(_shared_buckets(signed))
+            colliding = bloom_filtered(texts, shared, "row_key").join(shared, "row_key")
             details = store(colliding.mapInArrow(hasher.detail, f"{key}, {DETAIL_COLUMNS}"))
             paragraphs = details.select("row_key", F.inline("paragraphs"))
             clustered = with_component(paragraphs, self._clusters(paragraphs, store))
@@ -116,7 +118,7 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     """For each row that has any, the buckets that it is not alone in, as `shared`."""
     entries = signed.select("row_key", F.explode("buckets").alias("bucket"))
     crowded = entries.groupBy("bucket").count().where("count > 1")
-    shared = entries.join(crowded, "bucket", "left_semi")
+    shared = join_summary(entries, crowded, "bucket", "left_semi")
     return shared.groupBy("row_key").agg(F.collect_set("bucket").alias("shared"))
 
 
@@ -126,7 +128,7 @@ def _later_spans(spans: DataFrame) -> DataFrame:
     ids = F.min(doc_id).alias("first"), F.max(doc_id).alias("last")
     shared = spans.groupBy("content").agg(*ids).where("first < last")
     cut = F.when(doc_id > F.col("first"), F.struct("start", "end"))
-    repeated = spans.join(shared, "content").where(doc_id.isNotNull())
+    repeated = join_summary(spans, shared, "content").where(doc_id.isNotNull())
     return repeated.groupBy("row_key").agg(F.collect_list(cut).alias("cuts"))
 
 
