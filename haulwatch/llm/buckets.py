@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.operators.components import connected_components, with_component
+from haulwatch.operators.joins import join_summary
 from haulwatch.sources.workspace import Store
 
 # A bucket is compared in tiles of about this many entries a side, which spread over tasks.
@@ -55,7 +56,7 @@ def pairs_across_components(entries: DataFrame, may_link: PairTest, store: Store
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
         .where("size > largest.count")
     )
-    contested = store(entries.join(mixed, "bucket"))
+    contested = store(join_summary(entries, mixed, "bucket"))
     rows = F.ceil((F.col("size") - F.col("largest.count")) / TILE_SIDE)
     columns = F.ceil(F.col("size") / TILE_SIDE)
     entry = F.struct("node", "component", "previous", "traits")
@@ -72,7 +73,7 @@ def pairs_across_components(entries: DataFrame, may_link: PairTest, store: Store
 def _pairs_with_leaders(entries: DataFrame, may_link: PairTest) -> DataFrame:
     members = entries.select("bucket", F.struct("priority", "node", "traits").alias("one"))
     leaders = members.groupBy("bucket").agg(F.max("one").alias("other"))
-    met = members.join(leaders, "bucket").where("one.node != other.node")
+    met = join_summary(members, leaders, "bucket").where("one.node != other.node")
     return _plausible_pairs(met, may_link)
 
 
