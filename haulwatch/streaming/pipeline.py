@@ -94,9 +94,9 @@ class StreamGroup:
         return stream_health(lake.spark, queries, sources)
 
     def stop(self) -> None:
-        """Stop every stream, upstream first. A batch cut short runs again at the restart."""
-        for stream in self.streams:
-            stream.query.stop()
+        """Stop every stream, the last started first. A batch cut short runs again at a restart."""
+        for stream in reversed(self.streams):
+            stream.stop()
 
 
 def run_pipeline(runner: StreamRunner, messages: DataFrame) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,6 @@ STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 DISK_STATE_STORE = f"{STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
 
 DEFAULT_OPTIONS = {
-    **PARQUET_OPTIONS,
     # State grows with the fleet, so it is kept off the heap and saved as a log of its changes.
     "spark.sql.streaming.stateStore.providerClass": DISK_STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -43,20 +42,26 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 @dataclass(frozen=True)
 class Stream:
-    """A started stream and the table that it writes."""
+    """A started stream, the table that it writes, and the session settings made for its sake."""
 
     name: str
     query: StreamingQuery
     table: Table
+    held_options: Sequence[str] = ()
 
     def drained(self) -> DataFrame:
         """Wait for a draining stream to end, and read its table. A failure is raised here."""
         try:
             self.query.awaitTermination()
         finally:
-            self.query.stop()
+            self.stop()
         return self.table.read()
 
+    def stop(self) -> None:
+        self.query.stop()
+        for key in self.held_options:
+            self.table.spark.conf.unset(key)
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -90,12 +95,15 @@ class StreamRunner:
         else:
             writer = writer.trigger(processingTime=duration(self.settings.trigger))
         checkpoint = self.lake.checkpoint(name)
-        # A stream copies the session's settings when it starts.
-        with session_options(self.lake.spark, self._options(checkpoint)):
+        spark, held = self.lake.spark, self._unset(PARQUET_OPTIONS)
+        # A stream copies the session's settings when it starts, but its sink keeps asking for them.
+        for key, value in held.items():
+            spark.conf.set(key, value)
+        with session_options(spark, self._options(checkpoint)):
             query = writer.start(
                 queryName=self.lake.catalog.prefix + name, checkpointLocation=checkpoint
             )
-        return Stream(name, query, table)
+        return Stream(name, query, table, tuple(held))
 
     def _options(self, checkpoint: str) -> dict[str, str]:
         """The defaults that the session leaves unset, under the options in the settings."""
@@ -103,5 +111,8 @@ class StreamRunner:
         defaults = dict(DEFAULT_OPTIONS)
         if Folder(spark, checkpoint).is_local:
             defaults |= LOCAL_CHECKPOINT_OPTIONS
-        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        return unset | dict(self.settings.spark_options)
+        return self._unset(defaults) | dict(self.settings.spark_options)
+
+    def _unset(self, options: Mapping[str, str]) -> dict[str, str]:
+        conf = self.lake.spark.conf
+        return {key: value for key, value in options.items() if conf.get(key, None) is None}

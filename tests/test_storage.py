@@ -170,7 +170,11 @@ def test_stored_steps_can_be_released(spark):
             brief, result = files(interim), materialized(interim)
         assert result.count() == 3 and not any(map(Path.exists, brief))
     assert all(map(Path.exists, lasting)) and not any(map(Path.exists, files(result)))
-    assert spark.sparkContext.getCheckpointDir() is None
+
+
+def test_one_machine_gets_a_folder_without_a_change_to_its_settings():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={})).startswith("file:")
 
 
 def test_a_cluster_must_name_its_shared_folder():
