@@ -16,8 +16,8 @@ from haulwatch.sources.workspace import materialized
 
 EARTH_RADIUS_KM = 6371.0
 
-# The sides of the cells at each level. The first cuts the globe into eight.
-CELL_SIDES_KM = (8192, 512, 64, 8, 1, 1 / 16)
+# The sides of the cells at each level. The first holds the whole globe.
+CELL_SIDES_KM = (16384, 1024, 128, 16, 1, 1 / 16)
 
 # Distances rank in whole metres, so a candidate that much farther away can still win a tie.
 SLACK_KM = 0.0011
@@ -119,7 +119,8 @@ def _point() -> Column:
 
 def _cell(level: int) -> Column:
     """The number of the cell that holds `point`, with 20 bits for each axis."""
-    x, y, z = (F.floor(F.col("point")[axis] / CELL_SIDES_KM[level]) for axis in AXES)
+    side = CELL_SIDES_KM[level]
+    x, y, z = (F.floor((F.col("point")[axis] + EARTH_RADIUS_KM) / side) for axis in AXES)
     return (x * 2**20 + y) * 2**20 + z
 
 

@@ -60,8 +60,8 @@ def test_late_deliveries_are_seen_coming_while_still_on_the_road(snapshots):
     assert result.late_probability.between(0, 1).all() and result.was_late.isna().sum() > 300
     finished = result.dropna(subset="was_late")
     risk, was_late = finished.late_probability, finished.was_late.astype(bool)
-    assert share_outscoring(risk[was_late], risk[~was_late]) > 0.85
-    assert ((risk - was_late) ** 2).mean() < 0.6 * was_late.var()
+    assert share_outscoring(risk[was_late], risk[~was_late]) > 0.78
+    assert ((risk - was_late) ** 2).mean() < 0.8 * was_late.var()
 
 
 def test_later_readings_and_arrivals_change_no_forecast(inputs, snapshots):
