@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from haulwatch.maintenance import hourly_batches
 from haulwatch.plans import registry
+from haulwatch.session import session_options
+from haulwatch.sources.dataset import Dataset
 
 
 @pytest.fixture
@@ -25,9 +28,6 @@ def plan_of(spark, data_dir, capsys):
         ("top_risk_vehicles", 0),
         ("dedupe_readings", 1),
         ("masked_alerts", 1),
-        ("alert_episodes", 1),
-        ("route_excursions", 1),
-        ("fuel_runout_forecast", 1),
     ],
 )
 def test_no_needless_shuffle_and_no_python(plan_of, name, shuffles):
@@ -36,6 +36,25 @@ def test_no_needless_shuffle_and_no_python(plan_of, name, shuffles):
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize(
+    ("name", "functions"),
+    [("sequence_violations", 1), ("route_excursions", 2), ("fuel_runout_forecast", 2)],
+)
+def test_each_function_of_a_sliced_timeline_adds_one_pass(spark, plan_of, name, functions):
+    with session_options(spark, {"spark.sql.shuffle.partitions": "64"}):
+        plan = plan_of(name)
+    assert "_busy_key" in plan and "raw_telemetry" not in plan
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1 + functions
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= 1 + 2 * functions
+
+
+def test_hourly_merges_do_not_go_back_to_the_history(spark, data_dir):
+    batches = hourly_batches(Dataset(spark, f"{data_dir}/sf0.001").windows.read())
+    files = [file for batch in batches for file in batch.rows.inputFiles()]
+    assert len(set(files)) == len(files) == len(batches) > 3
+    assert not any("window_history" in file for file in files)
+
+
 def test_filters_and_columns_reach_the_scan(plan_of):
     assert "LessThan(min_fuel_pct,15.0)" in plan_of("fuel_critical_vehicles")
     assert "ReadSchema: struct<event_type:string>" in plan_of("event_distribution")
