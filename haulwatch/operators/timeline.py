@@ -195,13 +195,15 @@ class Timeline:
 
         carried = {name: f"_across_{name}" for name in values}
         place, slices = F.struct(*self.order), Window.partitionBy("_busy_key").orderBy("_slice")
-        corrections = (
+        summaries = (
             inputs.where("_busy_key IS NOT NULL")
             .groupBy(*SLICE_ID)
             .agg(*(function.summary(name, place).alias(carried[name]) for name in values))
             .coalesce(1)
             .withColumns({name: function.across(name, slices) for name in carried.values()})
         )
+        # Left in the plan, this second use of the rows would double it with every function.
+        corrections = rows.sparkSession.createDataFrame(summaries.toArrow())
         corrected = (
             rows.join(F.broadcast(corrections), list(SLICE_ID), "left")
             .withColumns({name: function.merge(name, carried[name]) for name in values})

@@ -40,12 +40,24 @@ def test_no_needless_shuffle_and_no_python(plan_of, name, shuffles):
     ("name", "functions"),
     [("sequence_violations", 1), ("route_excursions", 2), ("fuel_runout_forecast", 2)],
 )
-def test_each_function_of_a_sliced_timeline_adds_one_pass(spark, plan_of, name, functions):
+def test_each_function_of_a_sliced_timeline_adds_one_pass_over_the_busy_keys(
+    spark, plan_of, monkeypatch, name, functions
+):
+    frame_type = type(spark.range(0))
+    collect = frame_type.toArrow
+
+    def explained_and_collected(rows):
+        rows.explain("formatted")
+        return collect(rows)
+
+    monkeypatch.setattr(frame_type, "toArrow", explained_and_collected)
     with session_options(spark, {"spark.sql.shuffle.partitions": "64"}):
-        plan = plan_of(name)
-    assert "_busy_key" in plan and "raw_telemetry" not in plan
-    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1 + functions
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= 1 + 2 * functions
+        sample, *summaries, result = plan_of(name).split("== Physical Plan ==")[1:]
+    assert len(summaries) == functions
+    for plan in (sample, *summaries, result):
+        assert "raw_telemetry" not in plan
+        assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
+        assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) <= 2
 
 
 def test_hourly_merges_do_not_go_back_to_the_history(spark, data_dir):
