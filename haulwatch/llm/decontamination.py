@@ -50,7 +50,7 @@ class ContainmentSearch:
         return self._matches(docs, benchmark).select("row_key.doc_id", "item_id", "containment")
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """For each row `doc_id`, `contaminated`, `n_items` and their highest `containment`, or 0."""
+        """For each row `doc_id`, `contaminated`, `n_items` and the highest `containment`."""
         found = self._matches(docs, benchmark).groupBy("row_key")
         summary = found.agg(F.count("*").alias("n_items"), F.max("containment").alias("highest"))
         return docs.select(row_key()).join(summary, "row_key", "left").select(
@@ -74,7 +74,7 @@ class ContainmentSearch:
             return materialized(self._verified(candidates, texts, items))
 
     def _index(self, items: DataFrame) -> DataFrame:
-        """Each sketch value `hash` of each `item`, with the hits and shingles that a match needs."""
+        """Each `hash` in the sketch of each `item`, and the hits and shingles a match needs."""
         size = F.size("hashes").cast("long")
         hashes = F.array_sort(F.array_distinct(self._shingles(F.xxhash64)))
         hashed = items.select("item", hashes.alias("hashes")).where(size > 0)

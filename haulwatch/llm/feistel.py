@@ -20,7 +20,8 @@ def permuted(symbols: Column, radices: Column, key: Column) -> Column:
 
     def one_round(state: Column, number: Column) -> Column:
         resting = F.filter(state, lambda _, place: place % 2 != number % 2)
-        seed = F.sha2(F.concat_ws("|", key, number, radices.cast("string"), resting.cast("string")), 256)
+        message = F.concat_ws("|", key, number, radices.cast("string"), resting.cast("string"))
+        seed = F.sha2(message, 256)
 
         def shifted(round_key: Column, symbol: Column, place: Column) -> Column:
             digest = F.sha2(F.concat_ws("|", round_key, place), 256)

@@ -10,8 +10,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from haulwatch.llm.feistel import let
-
 # The days from 1900 to 2099 number 73,049, which is the product of these radices.
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
 
@@ -90,7 +88,8 @@ def _iban_remainder(value: Column) -> Column:
 
 
 def _render_iban(value: Column, symbols: Column) -> Column:
-    country, account = F.substring(value, 1, 2), _refilled(F.substr(value, F.lit(5)), r"\d", symbols)
+    country = F.substring(value, 1, 2)
+    account = _refilled(F.substr(value, F.lit(5)), r"\d", symbols)
     check = 98 - _iban_remainder(F.concat(country, F.lit("00"), account))
     return F.format_string("%s%02d%s", country, check, account)
 
@@ -119,7 +118,8 @@ def _parse_ssn(value: Column) -> tuple[Column, Column]:
 
 def _render_ssn(value: Column, symbols: Column) -> Column:
     area, group, serial = (symbols[place] + 1 for place in range(3))
-    return F.format_string("%03d-%02d-%04d", area + (area >= UNUSED_AREA).cast("int"), group, serial)
+    used_area = area + (area >= UNUSED_AREA).cast("int")
+    return F.format_string("%03d-%02d-%04d", used_area, group, serial)
 
 
 def _by_width(table: list[int], octet: Column) -> Column:
@@ -146,7 +146,7 @@ def _date_format(pattern: str, layout: str, iso_order: str) -> Format:
         return F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY))
 
     def parse(value: Column) -> tuple[Column, Column]:
-        symbols = let(day(value), lambda n: F.array(F.floor(n / DAY_RADICES[1]), n % DAY_RADICES[1]))
+        symbols = F.array(F.floor(day(value) / DAY_RADICES[1]), day(value) % DAY_RADICES[1])
         return symbols, F.lit(list(DAY_RADICES))
 
     def render(value: Column, symbols: Column) -> Column:

@@ -1,4 +1,4 @@
-"""What the tasks of the Jaccard join do: cut sets along the n-gram order, and count per fragment."""
+"""The tasks of the Jaccard join: cut sets along the n-gram order, and count per fragment."""
 
 from __future__ import annotations
 

@@ -30,7 +30,7 @@ def remove_boilerplate(
 
     Lines end at line feeds and compare without the white space around them. Blank lines stay, as do
     lines that few sites repeat, however often. Repeated rows are therefore cleaned alike and add no
-    evidence. Null counts as one site. A null text stays null and has no lines, a text of nothing but
+    evidence. Null counts as one site. A null text stays null and has no lines, a text that is all
     boilerplate becomes empty, and no rows give no rows. Work is linear in the length of a text.
 
     Args:

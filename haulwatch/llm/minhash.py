@@ -1,4 +1,4 @@
-"""What the tasks of paragraph deduplication do: MinHash buckets for paragraphs and runs of words."""
+"""The tasks of paragraph deduplication: MinHash buckets for paragraphs and runs of words."""
 
 from __future__ import annotations
 

@@ -63,7 +63,7 @@ def mix_sources(
 
     A source misses its routed words by at most one document's size for each pattern that serves it.
     The result depends on the seed and the rows, not on their order or partitions; equal ids are
-    ordered by their other columns. Each repeated row is a document. Null is a source like any other.
+    ordered by their other columns. Each repeated row is a document. Null can be a source too.
     A document with a null or zero size, or in no weighted source, is never drawn. No rows give no
     rows.
 
@@ -98,7 +98,8 @@ def mix_sources(
         budget = sum(words for pattern, words in sizes.items() if pattern)
     limits = {source: max_repeats * words for source, words in source_sizes.items()}
     targets = capped_targets(weights, limits, budget)
-    flow = cheapest_flow(sizes, {name: round(words) for name, words in targets.items()}, max_repeats)
+    quotas = {source: round(words) for source, words in targets.items()}
+    flow = cheapest_flow(sizes, quotas, max_repeats)
     return Mix(
         _drawn(placed, totals, _stretches(spark, flow, names, sizes)),
         _summary(spark, flow, source_sizes, targets),

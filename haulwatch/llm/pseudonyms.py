@@ -44,11 +44,9 @@ def pseudonymise(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMA
     pieces = F.zip_with(
         F.split("text", pattern), "found.pseudonym", lambda gap, new: F.concat_ws("", gap, new)
     )
-    return scanned.select(
-        "doc_id",
-        F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(F.col("text")).alias("text"),
-        F.filter("found", lambda one: one["kind"].isNotNull()).alias("replaced"),
-    )
+    text = F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
+    replaced = F.filter("found", lambda one: one["kind"].isNotNull())
+    return scanned.select("doc_id", text.alias("text"), replaced.alias("replaced"))
 
 
 def _format_number(value: Column, formats: Sequence[Format]) -> Column:

@@ -9,7 +9,8 @@ WITH split AS (
     FROM lines GROUP BY content
 ), cleaned AS (
     SELECT doc_id,
-           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_boilerplate), '') AS text,
+           coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_boilerplate), '')
+               AS text,
            count(*) AS n_lines, count(*) FILTER (is_boilerplate) AS n_removed
     FROM lines JOIN spread USING (content) GROUP BY doc_id
 )

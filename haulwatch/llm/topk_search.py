@@ -36,7 +36,7 @@ def quantized(rows: DataFrame, id_column: str, vector_column: str, scale: int =
     entries = F.transform(
         "scaled", lambda x, index: F.struct(index.alias("terms"), F.floor(x).alias("weights"))
     )
-    sparse = usable.select("id", F.filter(entries, lambda one: one["weights"] != 0).alias("entries"))
+    sparse = usable.withColumn("entries", F.filter(entries, lambda one: one["weights"] != 0))
     return sparse.select("id", "entries.terms", "entries.weights")
 
 
@@ -75,7 +75,7 @@ def _in_parts(vectors: DataFrame, rows_per_part: int, name: str) -> tuple[DataFr
     parts = max(1, math.ceil(vectors.count() / rows_per_part))
     once = vectors.groupBy("id").agg(F.max(F.struct("terms", "weights")).alias("vector"))
     part = F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
-    return once.select(F.col("id").alias("id"), "vector.*", part.alias(name)), parts
+    return once.select("id", "vector.*", part.alias(name)), parts
 
 
 def _each_of(parts: int) -> Column:

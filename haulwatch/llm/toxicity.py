@@ -192,7 +192,8 @@ def _candidates(examples: DataFrame) -> list[str]:
     )
     entries = F.array_compact(F.array("word", *stems))
     strongest = (
-        examples.select("toxic", (1 - F.col("toxic")).alias("clean"), F.explode(words).alias("word"))
+        examples.select("toxic", F.explode(words).alias("word"))
+        .withColumn("clean", 1 - F.col("toxic"))
         .where(F.length("word") <= MAX_WORD_LENGTH)
         .groupBy("word")
         .agg(*tallies)

@@ -39,7 +39,8 @@ SQL = {
 def empty_tables(spark, data_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for name in TABLES:
-        read_table(spark, data_dir / "sf0.001", name).limit(0).write.parquet(f"{folder}/{name}.parquet")
+        sample = read_table(spark, data_dir / "sf0.001", name)
+        sample.limit(0).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -99,7 +100,8 @@ def test_each_stage_drops_what_it_should_and_passes_on_the_rest(spark, tmp_path)
         (22, edited(article, 1, 2)),
         (23, f"{prose(24, 300)} {item}"),
     ]
-    frame(spark, [(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = frame(spark, [(1, item)], "item_id long, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     frame(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     docs = documents(spark, [*pages, *odd, (13, article), *unwanted])
     docs = docs.withColumn("n_chars", F.length("text").cast("long"))

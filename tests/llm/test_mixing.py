@@ -34,9 +34,10 @@ def test_no_other_flow_is_larger_or_cheaper(seed):
         for (pattern, source), words in flow.items():
             used[pattern] += words
             received[source] += words
-        if any(used[p] > 3 * sizes[p] for p in used) or any(received[s] > quotas[s] for s in quotas):
+        if any(used[p] > 3 * sizes[p] for p in used) or received - Counter(quotas):
             return -1, 0
-        return used.total(), -sum((1 + word // sizes[p]) ** 2 for p in used for word in range(used[p]))
+        cost = sum((1 + word // sizes[p]) ** 2 for p in used for word in range(used[p]))
+        return used.total(), -cost
 
     choices = product(*(range(quotas[source] + 1) for _, source in arcs))
     best = max(merit(dict(zip(arcs, amounts))) for amounts in choices)

@@ -52,7 +52,7 @@ def test_cuts_match_brute_force(spark):
         text = edited(draw.choice(stock), seed, draw.choice([0, 0, 1, 2, 6]))
         return draw.choice([text, prose(seed, 60)]) + draw.choice(["\n", "\n\n", " "])
 
-    texts = {doc_id: "".join(map(piece, range(doc_id, doc_id + 5))) for doc_id in range(100, 400, 5)}
+    texts = {n: "".join(map(piece, range(n, n + 5))) for n in range(100, 400, 5)}
     found = ParagraphDedup(recall=0.9999).deduplicate(documents(spark, texts.items())).collect()
     assert {row.doc_id: row.text for row in found} == plainly_deduplicated(texts)
     for row in found:

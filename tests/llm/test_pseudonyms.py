@@ -29,7 +29,7 @@ VALUES = {
     "0123456789abcdef0123456789abcdef": "hex_token",
 }
 
-NOT_VALID = "2023-02-29, 300.1.1.1, 1.2.3.4.5, 666-12-3456, x4111111111111111, GB00WEST12345698765432"
+NOT_VALID = "2023-02-29 300.1.1.1 1.2.3.4.5 666-12-3456 x4111111111111111 GB00WEST12345698765432"
 
 
 def rewritten(spark, texts, secret="made up"):
@@ -49,7 +49,8 @@ def luhn_remainder(number):
 def test_the_permutation_is_one_to_one_and_can_be_undone(spark):
     radices = [7, 10, 3]
     symbols = F.expr("array(id % 7, id DIV 7 % 10, id DIV 70)")
-    pairs = spark.range(210).select(symbols, permuted(symbols, F.lit(radices), F.lit("k"))).collect()
+    images = permuted(symbols, F.lit(radices), F.lit("k"))
+    pairs = spark.range(210).select(symbols, images).collect()
     assert len({tuple(image) for _, image in pairs}) == 210
     assert sum(original == image for original, image in pairs) < 10
 

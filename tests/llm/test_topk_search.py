@@ -8,7 +8,8 @@ from tests.llm.corpus import frame, tuples, with_clashes
 
 
 def vectors(spark, rows):
-    return quantized(with_clashes(frame(spark, rows, "n long, values array<double>")), "n", "values")
+    dense = with_clashes(frame(spark, rows, "n long, values array<double>"))
+    return quantized(dense, "n", "values")
 
 
 @pytest.mark.parametrize("sizes", [{}, {"shard_rows": 40, "block_queries": 4}])
