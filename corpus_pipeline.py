@@ -48,7 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null, empty and repeated clean ones stay."""
+    """Drop the documents that hold a benchmark item. Null, empty and repeated clean ones stay."""
     return ContainmentSearch().decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
