@@ -73,12 +73,12 @@ def merge_changes(stored: DataFrame, updates: DataFrame, keep_newer: bool = Fals
     """What `upsert_alerts` would do, as inserts and pairs of update images with `commit_time`."""
     columns = [name for name in schemas.GOLD.names if name != "vehicle_id"]
     is_stale = F.lit(keep_newer) & (F.col("new.window_end") < F.col("old.window_end"))
-    updated = F.struct(*(f"{'old' if name in FIXED_AT_INSERT else 'new'}.{name}" for name in columns))
+    updated = [f"{'old' if name in FIXED_AT_INSERT else 'new'}.{name}" for name in columns]
     return change_rows(
         side_by_side(stored, updates, columns)
         .where(F.isnotnull("new") & ~is_stale.eqNullSafe(True))
         .withColumn("commit_time", F.col("new.last_updated_at"))
-        .withColumn("new", F.nvl2("old", updated, "new"))
+        .withColumn("new", F.nvl2("old", F.struct(*updated), "new"))
     )
 
 

@@ -29,8 +29,8 @@ def lookup(
     """Join a batch or a stream to `table`, which has few rows per key: left, inner or left semi.
 
     A small table is broadcast. A larger one is joined on the keys and a salt hashed from the
-    `spread_by` columns of `rows`, which deals a busy key out to more tasks the more partitions there
-    are. The salt depends on the row alone, so a retried task sends each row to the same place.
+    `spread_by` columns of `rows`, which deals a busy key out to more tasks the more there are.
+    The salt depends on the row alone, so a retried task sends each row to the same place.
     Leave `spread_by` out where an aggregation has already brought every key down to a few rows.
     """
     if fits_broadcast(table):

@@ -11,7 +11,7 @@ from haulwatch.operators.timeline import Timeline
 
 
 def delivery_punctuality(deliveries: DataFrame, readings: DataFrame, now: Column) -> DataFrame:
-    """Per route and outcome, the deliveries that were due by `now`, their delay and their notice."""
+    """Per route and outcome, the deliveries due by `now`, their delay and their notice."""
     arrived, promised, warned = map(F.col, ("arrived_at", "promised_at", "warned_at"))
     outcome = F.when(arrived <= promised, "on_time").when(arrived <= now, "late")
     due = deliveries.where(promised <= now).withColumns(
@@ -53,7 +53,7 @@ def with_first_warning(deliveries: DataFrame, readings: DataFrame) -> DataFrame:
         "delivery_id",
         F.struct("*").alias("delivery"),
     )
-    # Nulls sort first: a warning precedes a departure at the same time, and an untimed one has none.
+    # Nulls sort first: a warning precedes a departure at its time, and an untimed one has none.
     both = warnings.unionByName(departures, allowMissingColumns=True)
     timeline = Timeline.of(both, ["vehicle_id"], ["backwards", "delivery_id"])
     found = timeline.max_before(earliest="earliness").frame().where("delivery IS NOT NULL")

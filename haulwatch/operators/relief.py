@@ -50,8 +50,8 @@ def nearest_relief(alerts: DataFrame, vehicles: DataFrame, count: int = 3) -> Da
         searches = _descend(searches, cells.where(F.col("level") == level), count)
 
     listed = helpers.select(_cell(-1).alias("parent"), F.struct("*").alias("relief"))
-    metres = F.round(F.col("distance_km") * 1000)
-    rank = F.row_number().over(Window.partitionBy("vehicle_id").orderBy(metres, "relief.vehicle_id"))
+    nearest_first = F.round(F.col("distance_km") * 1000), "relief.vehicle_id"
+    rank = F.row_number().over(Window.partitionBy("vehicle_id").orderBy(*nearest_first))
     return (
         lookup(searches, listed, ["parent"], ["vehicle_id"], "inner")
         .where(_is_large_enough(F.col("relief.capacity_kg")))

@@ -27,7 +27,7 @@ def open_delivery_eta(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delivery_delay_prediction(spark: SparkSession, root: str) -> DataFrame:
-    """Predict whether each delivery on the road will be late, every five minutes of the last hour."""
+    """Predict which deliveries on the road will be late, every five minutes of the last hour."""
     forecasts = deliveries.forecast_delays(_snapshots(spark, root))
     return forecasts.select(*FORECAST_KEY, "left_km", "late_probability", "arrived_at", "was_late")
 

@@ -97,7 +97,7 @@ def bronze_reingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recover_lost_progress(spark: SparkSession, root: str) -> DataFrame:
-    """Lose all saved progress and the oldest messages in mid-flow, recover, and count per vehicle."""
+    """Lose all saved progress and the oldest messages in mid-flow, recover, and reconcile."""
     data, runner = Dataset(spark, root), replay_runner(spark, max_clock_lead=MAX_CLOCK_LEAD)
     lake, messages = runner.lake, data.messages.read()
     lake.load_vehicles(data.vehicles.read())

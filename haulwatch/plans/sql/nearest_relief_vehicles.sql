@@ -13,6 +13,7 @@ pairs AS (
     WHERE a.alert_status = 'OPEN' AND a.severity = 'CRITICAL' AND b.alert_status = 'RESOLVED'
 )
 SELECT *, (row_number() OVER (
-    PARTITION BY vehicle_id ORDER BY round(distance_km * 1000), relief_vehicle_id))::INT AS relief_rank
+    PARTITION BY vehicle_id ORDER BY round(distance_km * 1000), relief_vehicle_id
+))::INT AS relief_rank
 FROM pairs
 QUALIFY relief_rank <= 3

@@ -6,7 +6,8 @@ bronze AS (
 ),
 accepted AS (SELECT * FROM bronze WHERE event_time <= kafka_enqueue_time + INTERVAL 5 MINUTE),
 watermarks AS (
-    SELECT runs, (SELECT max(event_time) - INTERVAL 1 MINUTE FROM accepted WHERE run <= runs) AS closed
+    SELECT runs,
+        (SELECT max(event_time) - INTERVAL 1 MINUTE FROM accepted WHERE run <= runs) AS closed
     FROM range(4) AS counted(runs)
 ),
 readings AS (

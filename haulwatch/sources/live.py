@@ -122,7 +122,7 @@ class LiveTable(Table):
         self._staged(rows).move_to(folder / name)
 
     def compact(self) -> None:
-        """Settle the rows streamed since the last time in few large files. Stop the writer first."""
+        """Settle the newly streamed rows in few large files. Stop the writer first."""
         generation = self._generation()
         fresh = self.read_with_layout().where(f"part >= 'g{generation}'")
         settled = self.folder / max(self.folder.names(SETTLED), default=f"{SETTLED}{generation}")

@@ -82,7 +82,7 @@ class StreamGroup:
             log.info("%s (%s): %s", stream.name, stream.query.id, stream.query.status["message"])
 
     def health(self, messages: DataFrame | None = None) -> DataFrame:
-        """One row per stream, as `stream_health` describes it. Bronze's lag needs the `messages`."""
+        """One row per stream, as `stream_health` describes it. Bronze's lag needs `messages`."""
         lake = self.runner.lake
         sources = {
             "silver": lake.bronze.read().select("ingestion_time"),

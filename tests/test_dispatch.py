@@ -12,7 +12,7 @@ from haulwatch.operators.selection import latest
 from haulwatch.plans import dispatch, registry
 from haulwatch.sources.dataset import Dataset
 from tests.awkward_data import write_tables
-from tests.builders import at, delivery, reading, values, vehicle
+from tests.builders import at, delivery, reading, values, vehicle, window
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_models import as_pandas, share_outscoring
 
@@ -51,8 +51,8 @@ def test_arrivals_are_forecast_better_than_by_the_promise(snapshots):
     result = as_pandas(deliveries.forecast_arrivals(snapshots))
     assert result.as_of.nunique() == 13 and (result.predicted_arrival >= result.as_of).all()
     promise = result[["promised_at", "as_of"]].max(axis=1)
-    error, baseline = (abs(one - result.arrived_at).mean() for one in (result.predicted_arrival, promise))
-    assert error < 0.75 * baseline
+    error = abs(result.predicted_arrival - result.arrived_at).mean()
+    assert error < 0.75 * abs(promise - result.arrived_at).mean()
 
 
 def test_late_deliveries_are_seen_coming_while_still_on_the_road(snapshots):
@@ -69,7 +69,8 @@ def test_later_readings_and_arrivals_change_no_forecast(inputs, snapshots):
     instant = latest(readings, "ingestion_time", minus=timedelta(minutes=30))
     arrival = F.when(F.col("arrived_at") <= instant, F.col("arrived_at"))
     stored = readings.where(F.col("ingestion_time") <= instant)
-    blind = deliveries.delivery_snapshots(booked.withColumn("arrived_at", arrival), stored, vehicles, now)
+    confirmed = booked.withColumn("arrived_at", arrival)
+    blind = deliveries.delivery_snapshots(confirmed, stored, vehicles, now)
     forecasts = {
         "predicted_arrival": deliveries.forecast_arrivals,
         "late_probability": deliveries.forecast_delays,
@@ -80,7 +81,7 @@ def test_later_readings_and_arrivals_change_no_forecast(inputs, snapshots):
 
 
 def test_without_history_the_promise_is_the_forecast(make):
-    booked = make.deliveries(delivery("unlisted", -600, -100, None), delivery("A", -10**6, 0, -3300))
+    booked = make.deliveries(delivery("A", -600, -100, None), delivery("B", -1e6, 0, -3300))
     known = deliveries.delivery_snapshots(booked, make.readings(), make.vehicles(), F.lit(at(0)))
     assert values(deliveries.forecast_arrivals(known), "as_of", "predicted_arrival") == [
         (at(-3600), at(0)),
@@ -98,7 +99,7 @@ def test_relief_is_found_across_poles_date_line_and_crowded_depots(spark, tmp_pa
         spread = rng.choice([0, 1e-5, 0.01, 1, 30])
         status = rng.choice(["OPEN", "RESOLVED", "RESOLVED"])
         position = {"last_lat": rng.gauss(lat, spread), "last_lon": rng.gauss(lon, spread)}
-        return {"vehicle_id": str(number), "alert_status": status, "severity": "CRITICAL"} | position
+        return window(str(number), 0, "CRITICAL", alert_status=status, **position)
 
     capacities = [None] * 20 + [1000] * 300 + [5000] * 70 + list(range(9000, 9010))
     tables = {

@@ -103,7 +103,7 @@ def test_running_streams_report_their_health(spark, make, runner, topic, caplog)
 
 
 def test_the_health_job_counts_every_late_reading_and_no_lag_once_drained(spark, make, tmp_path):
-    late = [sent("A", seconds) | {"kafka_enqueue_time": at(4000)} for seconds in (1, 2, 3, 239, 240)]
+    late = [sent("A", time) | {"kafka_enqueue_time": at(4000)} for time in (1, 2, 3, 239, 240)]
     messages = make.messages(sent("A", 0), sent("B", 300), *late)
     messages.write.parquet(f"{tmp_path}/telemetry_messages.parquet")
     make.vehicles().write.parquet(f"{tmp_path}/vehicle_dimension.parquet")

@@ -132,7 +132,8 @@ def test_gold_can_be_rebuilt_from_its_feed_whenever_a_batch_fails(make, runner,
     lake, feed = runner.lake, ChangeFeed(runner.lake)
 
     def advance():
-        return start_gold(with_settings(runner, record_changes=True), lake.silver.stream()).drained()
+        recording = with_settings(runner, record_changes=True)
+        return start_gold(recording, lake.silver.stream()).drained()
 
     lake.silver.append(make.windows(window("A", 1, "LOW"), window("B", 1)))
     advance()

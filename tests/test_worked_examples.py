@@ -49,7 +49,8 @@ def test_alert_change_feed(result_of):
     stored = [window(name, 0) | {"alert_status": "RESOLVED"} for name in ("gone", "same", "worse")]
     windows = [window("new", 1), window("same", 1), window("worse", 1, "LOW")]
     columns = "vehicle_id change_type alert_status"
-    assert result_of("alert_change_feed", columns, alert_snapshot=stored, window_history=windows) == [
+    found = result_of("alert_change_feed", columns, alert_snapshot=stored, window_history=windows)
+    assert found == [
         ("gone", "delete", "RESOLVED"),
         ("new", "insert", "RESOLVED"),
         ("worse", "update_postimage", "OPEN"),
@@ -86,7 +87,8 @@ def test_driver_scorecard(result_of):
 def test_route_excursions(result_of):
     path = [reading("A", 10 * n, lat=lat) for n, lat in enumerate([1, 1.5, None, -2, 0.5, 1.25])]
     columns = "excursion_no left_at last_outside_at returned_at reading_count max_excess_deg"
-    found = result_of("route_excursions", columns, raw_telemetry=path * 2, route_bounds=[unit_box()])
+    tables = {"raw_telemetry": path * 2, "route_bounds": [unit_box()]}
+    found = result_of("route_excursions", columns, **tables)
     assert found == [(1, at(10), at(30), at(40), 2, 2), (2, at(50), at(50), None, 1, 0.25)]
 
 
@@ -117,7 +119,7 @@ def test_distance_travelled(result_of):
 
 def test_fuel_consumption(result_of):
     steps = [(50, 0), (40, 20), (45, 30), (90, 31), (85, 41), (101, 50)]
-    readings = [reading("A", n, fuel_pct=fuel, odometer_km=km) for n, (fuel, km) in enumerate(steps)]
+    readings = [reading("A", n, fuel_pct=pct, odometer_km=km) for n, (pct, km) in enumerate(steps)]
     found = result_of("fuel_consumption", "*", raw_telemetry=[*readings, reading("B", 0)])
     assert found == [("A", 1, 10, 40, 25)]
 
@@ -203,9 +205,10 @@ def test_register_changes(result_of):
 def test_device_clock_audit(result_of):
     clocks = {"sound": [300, -86_400], "faulty": [301, -86_401, None, 0]}
     readings = [
-        reading(name, seconds, kafka_enqueue_time=at(0)) for name in clocks for seconds in clocks[name]
+        reading(name, time, kafka_enqueue_time=at(0)) for name in clocks for time in clocks[name]
     ]
-    assert result_of("device_clock_audit", "*", raw_telemetry=readings) == [("faulty", 4, 1, 1, 1, 301)]
+    found = result_of("device_clock_audit", "*", raw_telemetry=readings)
+    assert found == [("faulty", 4, 1, 1, 1, 301)]
 
 
 def test_message_key_audit(result_of):
