@@ -21,9 +21,10 @@ from haulwatch.llm.documents import text_or_empty
 from haulwatch.llm.grammar import FUNCTION_WORDS, HARM, INSULT, OTHER, SEED_INSULTS, abuse_grammar
 from haulwatch.sources.workspace import interim_steps
 
-# A lexicon entry that ends in this mark is a stem, and matches every word that begins with it.
+# An entry that ends in this mark is a stem, and matches the longer words that begin with it.
 STEM = "*"
-STEM_LENGTHS = range(4, 9)
+STEM_LENGTHS = range(3, 9)
+MIN_WORDS_PER_STEM = 3
 MAX_WORD_LENGTH = 40
 
 # What a seed insult weighs without labels, and how many labelled documents that belief is worth.
@@ -120,7 +121,7 @@ class Lexicon:
             for number, length, is_stem in readings:
                 start = last + 1 - length
                 begins_word = start == 0 or not text[start - 1].isalpha()
-                if begins_word and (is_stem or not text[last + 1 : last + 2].isalpha()):
+                if begins_word and is_stem == text[last + 1 : last + 2].isalpha():
                     yield start, number
 
 
@@ -187,7 +188,7 @@ def _candidates(examples: DataFrame) -> list[str]:
     tallies = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0))
     stems = (
-        F.when(F.length("word") >= length, F.concat(F.left("word", F.lit(length)), F.lit(STEM)))
+        F.when(F.length("word") > length, F.concat(F.left("word", F.lit(length)), F.lit(STEM)))
         for length in STEM_LENGTHS
     )
     entries = F.array_compact(F.array("word", *stems))
@@ -199,10 +200,11 @@ def _candidates(examples: DataFrame) -> list[str]:
         .agg(*tallies)
         .select("toxic", "clean", F.explode(entries).alias("entry"))
         .groupBy("entry")
-        .agg(*tallies)
+        .agg(*tallies, F.count_if(F.col("toxic") > 0).alias("words"))
+        .where(~F.col("entry").endswith(STEM) | (F.col("words") >= MIN_WORDS_PER_STEM))
         .where(F.col("toxic") >= MIN_SUPPORT)
         .where(F.col("toxic") >= MIN_PRECISION * (F.col("toxic") + F.col("clean")))
-        .orderBy(F.col("clean") - F.col("toxic"), "entry")
+        .orderBy(F.col("clean") - F.col("toxic"), -F.length("entry"), "entry")
         .limit(MAX_CANDIDATES)
     )
     return [row.entry for row in strongest.collect()]
@@ -236,9 +238,13 @@ def _learned_insults(examples: DataFrame) -> dict[str, float]:
     is_chosen = np.arange(len(entries)) < len(SEED_INSULTS)
     prior = SEED_STRENGTH * PRIOR_DOCUMENTS * is_chosen
     precision = (toxic + prior) / (toxic + clean + PRIOR_DOCUMENTS)
+    # Of entries that occur in the very same examples, only the first, the most specific, is open.
+    signatures = per_entry(np.random.default_rng(0).integers(2**36, size=len(unexplained)))
+    is_open = np.isin(np.arange(len(entries)), np.unique(signatures, return_index=True)[1])
+    is_open &= precision >= MIN_PRECISION
     np.multiply.at(unexplained, example[is_chosen[entry]], 0.5)
     while True:
-        support = np.where(is_chosen | (precision < MIN_PRECISION), 0, per_entry(unexplained))
+        support = np.where(is_open & ~is_chosen, per_entry(unexplained), 0)
         best = np.argmax(np.where(support >= MIN_SUPPORT, support - clean, 0))
         if support[best] < MIN_SUPPORT or support[best] <= clean[best]:
             break

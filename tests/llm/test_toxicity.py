@@ -58,6 +58,7 @@ def test_labels_teach_new_insults_but_not_the_words_of_a_much_copied_text(spark)
     known = frame(spark, [row for row in labels.items() if row[0] >= 100], "doc_id long, toxic int")
     model = ToxicityModel.fit(docs, known)
     assert model.insults["snarg*"] > 0.9 > 0.5 > model.insults["trash"]
+    assert "sna*" not in model.insults
     assert len(model.insults) <= len(ToxicityModel().insults) + 12
     held_out = model.score(docs.where("doc_id < 100")).collect()
     assert all((row.score >= 0.5) == labels[row.doc_id] for row in held_out)
