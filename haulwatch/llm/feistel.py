@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from haulwatch.llm.documents import let
+
 ROUNDS = 12
 
 
@@ -32,8 +32,3 @@ def permuted(symbols: Column, radices: Column, key: Column) -> Column:
         return let(seed, lambda once: F.transform(state, lambda one, at: shifted(once, one, at)))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), symbols.cast("array<int>"), one_round)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once. Inside a lambda, Spark would repeat it per use."""
-    return F.transform(F.array(value), body)[0]

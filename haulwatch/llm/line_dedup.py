@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.llm.documents import keyed, row_key
+from haulwatch.llm.documents import keyed, let, row_key
 from haulwatch.sources.workspace import Store, interim_steps, materialized
 
 # An estimate within this many standard errors of the threshold is replaced by an exact count.
@@ -50,7 +50,8 @@ def remove_boilerplate(
         "document", F.split("document.text", "\n").alias("lines"), "cut"
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cut")
-    rest = F.array_join(F.transform(kept, lambda position: F.col("lines")[position]), "\n")
+    picked = let(F.col("lines"), lambda lines: F.transform(kept, lambda position: lines[position]))
+    rest = F.array_join(picked, "\n")
     return split.select(
         "document",
         F.when(F.col("cut").isNull(), F.col("document.text")).otherwise(rest).alias("text"),

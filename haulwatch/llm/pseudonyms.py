@@ -12,7 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.llm.feistel import let, permuted
+from haulwatch.llm.documents import let
+from haulwatch.llm.feistel import permuted
 from haulwatch.llm.formats import FORMATS, Format
 
 # A value is no part of a longer word or number, though a time may follow a date.

@@ -36,7 +36,7 @@ def test_the_first_document_can_keep_its_line_and_long_texts_are_whole(spark):
     long = "\n".join(f"line {number}\nMenu" for number in range(50_000))
     docs = documents(spark, [*PAGES, (7, long, "a")])
     cleaned = remove_boilerplate(docs, min_sites=3, keep_first=True)
-    texts = dict(cleaned.select("document.doc_id", "text").collect())
+    texts = dict(cleaned.where("text != 'x'").select("document.doc_id", "text").collect())
     assert (texts[1], texts[3], texts[7]) == (PAGES[0][1], "", long.replace("\nMenu", ""))
 
 
