@@ -154,3 +154,17 @@ def trained_toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
     """A model learned from those labels in `folder` that are not held out."""
     labels = read_table(docs.sparkSession, folder, "labels")
     return ToxicityModel.fit(docs, labels.where(~is_held_out(CLASSIFIER_FOLDS)))
+
+
+JOBS = (
+    source_mix,
+    perplexity_scores,
+    benchmark_leaks,
+    boilerplate_removal,
+    repeated_passage_removal,
+    toxicity_scores,
+    pseudonymised_texts,
+    document_languages,
+    nearest_vectors,
+    near_duplicate_groups,
+)

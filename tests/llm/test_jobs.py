@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from haulwatch.llm import jobs
+from haulwatch.llm.__main__ import main
 from haulwatch.llm.documents import read_table
 from haulwatch.sources.workspace import materialized
 from tests.comparing import assert_same_rows
@@ -13,20 +14,6 @@ from tests.llm.corpus import documents, edited, frame, prose
 
 TABLES = ("documents", "labels", "benchmark", "embeddings")
 
-JOBS = (
-    jobs.source_mix,
-    jobs.perplexity_scores,
-    jobs.benchmark_leaks,
-    jobs.boilerplate_removal,
-    jobs.repeated_passage_removal,
-    jobs.toxicity_scores,
-    jobs.pseudonymised_texts,
-    jobs.document_languages,
-    jobs.nearest_vectors,
-    jobs.near_duplicate_groups,
-    corpus_pipeline.run,
-)
-
 SQL = {
     jobs.benchmark_leaks: jobs.BENCHMARK_LEAKS_SQL,
     jobs.boilerplate_removal: jobs.BOILERPLATE_REMOVAL_SQL,
@@ -53,11 +40,16 @@ def test_a_job_matches_its_sql(spark, data_dir, job):
         assert_same_rows(job(spark, str(folder)), database.sql(SQL[job]).to_arrow_table())
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*jobs.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_tables, job):
     assert job(spark, empty_tables).collect() == []
 
 
+def test_a_job_runs_from_the_command_line(spark, data_dir, tmp_path):
+    main(["pseudonymised_texts", f"{data_dir}/sf0.001", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").where("n_replaced > 0").count() > 0
+
+
 def test_each_source_comes_within_half_a_document_of_its_target(spark, data_dir):
     mix = jobs.source_mix(spark, str(data_dir / "sf0.01"))
     sources = mix.groupBy("source", "source_size", "target").agg(
