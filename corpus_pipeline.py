@@ -15,7 +15,7 @@ from haulwatch.llm.documents import WORD, read_table, word_count
 from haulwatch.llm.jaccard_join import JaccardJoin
 from haulwatch.llm.jobs import standard_mix, trained_toxicity_model
 from haulwatch.llm.line_dedup import remove_boilerplate
-from haulwatch.sources.workspace import materialized
+from haulwatch.sources.workspace import interim_steps, materialized, released_storage
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,6 +72,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, each reading the Parquet that the one before it wrote."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with interim_steps(spark) as store:
+        for _, stage in earlier:
+            with released_storage(spark):
+                docs = store(stage(spark, docs, sf_dir))
+        return materialized(last(spark, docs, sf_dir))
