@@ -150,6 +150,7 @@ def repair_silver(arguments: argparse.Namespace) -> None:
             maintenance.rebuild_silver(lake, readings, settings)
         else:
             maintenance.backfill_silver(lake, readings, settings).groupBy("outcome").count().show()
+    maintenance.merge_into_gold(lake.gold, lake.silver.read(), keep_newer=True)
     maintenance.layer_inventory(lake).show()
 
 
