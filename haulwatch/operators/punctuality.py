@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwatch.functions.severity import is_anomaly
-from haulwatch.functions.times import seconds_between
+from haulwatch.functions.times import micros_between, seconds_between
 from haulwatch.operators.timeline import Timeline
 
 
@@ -36,6 +38,24 @@ def delivery_punctuality(deliveries: DataFrame, readings: DataFrame, now: Column
     )
 
 
+def margin_sweep(
+    deliveries: DataFrame, margins_pct: Sequence[int] = (0, 10, 25, 50, 100)
+) -> DataFrame:
+    """Per route, the share of promises that would have been kept with each margin on their time.
+
+    Only deliveries count whose arrival and promise both lie after their departure.
+    """
+    ends = "arrived_at", "promised_at"
+    taken, allowed = (micros_between("departed_at", end).cast("decimal(19)") for end in ends)
+    is_kept = 100 * taken <= (100 + F.col("margin_pct")) * allowed
+    return (
+        deliveries.where("arrived_at > departed_at AND promised_at > departed_at")
+        .withColumn("margin_pct", F.explode(F.lit(list(margins_pct))))
+        .groupBy("route_id", "margin_pct")
+        .agg(F.count("*").alias("delivery_count"), F.avg(is_kept.cast("int")).alias("kept_share"))
+    )
+
+
 def with_first_warning(deliveries: DataFrame, readings: DataFrame) -> DataFrame:
     """Add `warned_at`: when the first anomaly that the vehicle had after departing was stored.
 

@@ -1,8 +1,7 @@
 """The nearest healthy vehicles that can take over a load, without comparing all pairs.
 
-Positions are points on a sphere, in nested cubic cells, so the poles and the date line are nothing
-special. Each vehicle in need descends through the cells. At every level it drops those that are
-certainly farther away than enough suitable vehicles in others.
+The globe lies in nested cubic cells, through which each vehicle in need descends. At every level it
+drops the cells that are certainly farther away than enough suitable vehicles in others.
 """
 
 from __future__ import annotations
@@ -10,20 +9,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulwatch.functions.positions import AXES, EARTH_RADIUS_KM, arc_km, is_on_earth, length, point
 from haulwatch.operators.joins import lookup
 from haulwatch.operators.register import with_vehicle
 from haulwatch.sources.workspace import materialized
 
-EARTH_RADIUS_KM = 6371.0
-
 # The sides of the cells at each level. The first holds the whole globe.
 CELL_SIDES_KM = (16384, 1024, 128, 16, 1, 1 / 16)
 
 # Distances rank in whole metres, so a candidate that much farther away can still win a tie.
 SLACK_KM = 0.0011
 
-AXES = ("x", "y", "z")
-
 
 def nearest_relief(alerts: DataFrame, vehicles: DataFrame, count: int = 3) -> DataFrame:
     """For each vehicle with an open critical alert, the `count` nearest resolved ones as large.
@@ -31,9 +27,10 @@ def nearest_relief(alerts: DataFrame, vehicles: DataFrame, count: int = 3) -> Da
     A vehicle of unknown capacity can be relieved by any of known capacity, and relieves none. Ties
     in whole metres go to the smaller id. Vehicles without a possible position take no part.
     """
-    placed = alerts.where("last_lat BETWEEN -90 AND 90 AND last_lon BETWEEN -180 AND 180")
+    position = "last_lat", "last_lon"
+    placed = alerts.where(is_on_earth(*position)).withColumn("point", point(*position))
     fleet = with_vehicle(
-        placed.select("vehicle_id", "alert_status", "severity", "window_end", _point()),
+        placed.select("vehicle_id", "alert_status", "severity", "window_end", "point"),
         vehicles,
         ["capacity_kg", "driver_name"],
         spread_by=(),
@@ -55,7 +52,7 @@ def nearest_relief(alerts: DataFrame, vehicles: DataFrame, count: int = 3) -> Da
     return (
         lookup(searches, listed, ["parent"], ["vehicle_id"], "inner")
         .where(_is_large_enough(F.col("relief.capacity_kg")))
-        .withColumn("distance_km", _arc_km(F.col("point"), F.col("relief.point")))
+        .withColumn("distance_km", arc_km(F.col("point"), F.col("relief.point")))
         .withColumn("relief_rank", rank)
         .where(F.col("relief_rank") <= count)
         .selectExpr(
@@ -93,8 +90,8 @@ def _descend(searches: DataFrame, cells: DataFrame, count: int) -> DataFrame:
         (F.col("low")[axis] - F.col("point")[axis], F.col("point")[axis] - F.col("high")[axis])
         for axis in AXES
     ]
-    nearest = _length([F.greatest(*gap, F.lit(0.0)) for gap in gaps])
-    farthest = _length([F.least(*gap) for gap in gaps])
+    nearest = length([F.greatest(*gap, F.lit(0.0)) for gap in gaps])
+    farthest = length([F.least(*gap) for gap in gaps])
     search = Window.partitionBy("vehicle_id")
     within_reach = F.sum("suitable").over(search.orderBy("farthest"))
     reach = F.min(F.when(F.col("within_reach") >= count, F.col("farthest"))).over(search)
@@ -110,13 +107,6 @@ def _descend(searches: DataFrame, cells: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _point() -> Column:
-    lat, lon = F.radians("last_lat"), F.radians("last_lon")
-    unit = F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
-    scaled = ((part * EARTH_RADIUS_KM).alias(axis) for part, axis in zip(unit, AXES))
-    return F.struct(*scaled).alias("point")
-
-
 def _cell(level: int) -> Column:
     """The number of the cell that holds `point`, with 20 bits for each axis."""
     side = CELL_SIDES_KM[level]
@@ -126,14 +116,3 @@ def _cell(level: int) -> Column:
 
 def _is_large_enough(capacity: Column) -> Column:
     return F.isnull("capacity_kg") | (capacity >= F.col("capacity_kg"))
-
-
-def _length(parts: list[Column]) -> Column:
-    return F.sqrt(sum(part * part for part in parts))
-
-
-def _arc_km(one: Column, other: Column) -> Column:
-    """The great-circle distance, in a form that is accurate for near and opposite points alike."""
-    apart = _length([one[axis] - other[axis] for axis in AXES])
-    together = _length([one[axis] + other[axis] for axis in AXES])
-    return 2 * EARTH_RADIUS_KM * F.atan2(apart, together)

@@ -20,6 +20,11 @@ def delivery_punctuality(spark: SparkSession, root: str) -> DataFrame:
     return punctuality.delivery_punctuality(data.deliveries.read(), readings, now)
 
 
+def promise_margin_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Show how many of each route's promises would have been kept had they allowed more time."""
+    return punctuality.margin_sweep(Dataset(spark, root).deliveries.read())
+
+
 def open_delivery_eta(spark: SparkSession, root: str) -> DataFrame:
     """Forecast the arrival of each delivery on the road, every five minutes of the last hour."""
     forecasts = deliveries.forecast_arrivals(_snapshots(spark, root))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulwatch.operators import hotspots, sensors, usage
+from haulwatch.operators import hotspots, movement, sensors, usage
 from haulwatch.sources.dataset import Dataset
 
 
@@ -23,6 +23,16 @@ def fuel_runout_forecast(spark: SparkSession, root: str) -> DataFrame:
     return usage.fuel_runout_forecast(Dataset(spark, root).readings.read())
 
 
+def vehicle_standstills(spark: SparkSession, root: str) -> DataFrame:
+    """List where vehicles stood for a minute or more, and how much fuel they lost meanwhile."""
+    return movement.standstills(Dataset(spark, root).readings.read())
+
+
+def position_jumps(spark: SparkSession, root: str) -> DataFrame:
+    """Find the positions that a vehicle cannot have reached from its last one in the time."""
+    return movement.position_jumps(Dataset(spark, root).readings.read())
+
+
 def overheat_lead_up(spark: SparkSession, root: str) -> DataFrame:
     """Summarise the five minutes before each onset of overheating, and whether a warning came."""
     return sensors.overheat_lead_up(Dataset(spark, root).readings.read())

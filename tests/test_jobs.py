@@ -18,21 +18,25 @@ DEFINITIONS = registry.sql_definitions() | PARTIAL
 SPREADING = [
     "alert_episodes",
     "alert_resolution_times",
+    "delivery_punctuality",
     "detect_alerts",
     "distance_travelled",
     "driver_scorecard",
     "fuel_consumption",
     "fuel_runout_forecast",
     "late_arrival_profile",
+    "nearest_relief_vehicles",
     "offset_audit",
     "open_alert_timeline",
     "overheat_lead_up",
+    "position_jumps",
     "route_excursions",
     "route_risk",
     "sequence_violations",
     "silver_late_backfill",
     "stream_route_sla",
     "stream_rule_alerts",
+    "vehicle_standstills",
 ]
 
 SORT_ORDERS = {

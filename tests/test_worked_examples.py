@@ -5,7 +5,7 @@ from pytest import approx
 
 from haulwatch.plans import registry
 from tests.awkward_data import write_tables
-from tests.builders import at, reading, sent, unit_box, values, vehicle, window
+from tests.builders import at, delivery, reading, sent, unit_box, values, vehicle, window
 
 # Open from minute 1 to 5 with a gap, from 10 to 11, and from 17 on.
 SEVERITIES = {0: "NORMAL", 1: "LOW", 4: "HIGH", 5: "NORMAL", 10: "LOW", 11: "NORMAL", 17: "LOW"}
@@ -131,6 +131,27 @@ def test_fuel_runout_forecast(result_of):
     assert found == [("A", 10, at(3240), approx(10), approx(55), approx(4))]
 
 
+def test_vehicle_standstills(result_of):
+    steps = {0: (0, 50), 30: (None, 0), 60: (1, 47), 70: (30, 46), 80: (0, 46), 139: (0, 46)}
+    readings = [reading("A", s, speed_kmh=kmh, fuel_pct=pct) for s, (kmh, pct) in steps.items()]
+    found = result_of("vehicle_standstills", "*", raw_telemetry=readings)
+    assert found == [("A", at(0), at(70), 60, 0.5, 0.5, 3)]
+
+
+def test_position_jumps(result_of):
+    # A degree along the equator is 111.2 km, and the date line is no distance at all.
+    longitudes = {0: 179.999, 1: -179.999, 61: -178.999, 3661: -177.999}
+    readings = [reading("A", seconds, lat=0, lon=lon) for seconds, lon in longitudes.items()]
+    found = result_of("position_jumps", "event_time elapsed_s jump_km", raw_telemetry=readings)
+    assert found == [(at(61), 60, approx(111.195, abs=1e-3))]
+
+
+def test_promise_margin_sweep(result_of):
+    booked = [delivery("A", 0, 100, arrived) for arrived in (100, 110, 126, 201, 0, None)]
+    found = result_of("promise_margin_sweep", "margin_pct kept_share", deliveries=booked)
+    assert found == [(0, 0.25), (10, 0.5), (25, 0.5), (50, 0.75), (100, 0.75)]
+
+
 def test_overheat_lead_up(result_of):
     heat = {-1: 50, 0: 90, 100: 96, 300: 111, 600: 120, 901: 115}
     readings = [reading("A", seconds, engine_temp_c=degrees) for seconds, degrees in heat.items()]
