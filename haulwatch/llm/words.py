@@ -55,7 +55,7 @@ class Words:
         return scrambled((sums[first + length] - sums[first]) * inverse_powers[first])
 
     def shingle_sets(self, first: np.ndarray, lengths: np.ndarray, width: int) -> ShingleSets:
-        """The distinct shingles of some runs of words. A run shorter than `width` is one shingle."""
+        """The distinct shingles of some runs of words. One shorter than `width` is one shingle."""
         widths = np.minimum(lengths, width)
         counts = np.where(lengths > 0, lengths - widths + 1, 0)
         shingles = self.hashes(ranges(first, counts), np.repeat(widths, counts))
@@ -70,7 +70,8 @@ class Words:
     @cached_property
     def _polynomial(self) -> tuple[np.ndarray, np.ndarray]:
         """Running sums of a polynomial over the words, which hash any span in constant time."""
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct.to_pylist()), np.uint64)
+        spellings = self.distinct.to_numpy(zero_copy_only=False)
+        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
         powers, inverse_powers = (
             np.cumprod(np.full(len(self.codes), base, np.uint64))
             for base in (MULTIPLIER, pow(MULTIPLIER, -1, 2**64))
