@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from haulwatch.operators.clipping import ClipRule, sigma_clip
 from haulwatch.operators.components import connected_components
-from haulwatch.operators.joins import bloom_filtered, join_summary, lookup
+from haulwatch.operators.joins import join_summary, lookup, selective_join
 from haulwatch.operators.offsets import missing_offsets
 from haulwatch.operators.quantiles import exact_percentiles
 from haulwatch.operators.regions import label_regions
 from haulwatch.operators.timeline import Timeline
+from haulwatch.plans.vehicles import anomaly_hotspot_regions
 from haulwatch.session import session_options
 from haulwatch.sources.workspace import materialized
 from tests.builders import records, values
@@ -124,9 +125,12 @@ def test_a_join_to_an_aggregate_splits_a_busy_key(spark, at_scale):
     assert len(rows) == 40_000 and largest_share(rows) < 0.2
 
 
-def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
-    passed = bloom_filtered(spark.range(200_000), spark.range(0, 200_000, 10), "id")
-    assert passed.where("id % 10 = 0").count() == 20_000 > passed.count() - 100
+def test_a_selective_join_filters_before_it_shuffles(spark, at_scale, capsys):
+    joined = selective_join(spark.range(200_000), spark.range(-50, 200_000, 10), "id")
+    assert values(joined, "id") == [(number,) for number in range(0, 200_000, 10)]
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Exchange hashpartitioning(id") < plan.index("BroadcastHashJoin [_word")
 
 
 def test_percentiles_are_exact(spark):
@@ -204,6 +208,19 @@ def test_regions_are_followed_across_many_small_tiles(spark):
     assert found == flood_fill(scattered | snake)
 
 
+def test_no_group_holds_most_of_the_hot_cells(spark, data_dir, monkeypatch):
+    sizes, grouped_type = [], type(spark.range(0).groupBy())
+    apply = grouped_type.applyInArrow
+
+    def counted(groups, *arguments):
+        sizes.extend(row["count"] for row in groups.count().collect())
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(grouped_type, "applyInArrow", counted)
+    anomaly_hotspot_regions(spark, f"{data_dir}/sf0.1")
+    assert max(sizes) < 0.2 * sum(sizes)
+
+
 def test_offset_gaps_are_found_within_and_between_blocks(spark):
     stored = [-70, -1, 0, 2, *range(63, 256), 257, 320, 383, 2**40, 2**40]
     readings = frame(spark, kafka_partition=[0] * len(stored), kafka_offset=stored)
