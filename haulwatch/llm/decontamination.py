@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.llm.documents import exact_share, keyed, row_key, text_or_empty
-from haulwatch.operators.joins import bloom_filtered
+from haulwatch.operators.joins import selective_join
 from haulwatch.sources.workspace import interim_steps, materialized
 
 # Letters, their marks, and digits. Case, punctuation and layout cannot hide an item.
@@ -117,8 +117,7 @@ class ContainmentSearch:
             .select("row_key", "item", "item_id", "size", F.explode("shingles").alias("shingle"))
         )
         present = (
-            bloom_filtered(texts, candidates, "row_key")
-            .join(candidates.select("row_key"), "row_key", "left_semi")
+            selective_join(texts, candidates.select("row_key").distinct(), "row_key")
             .select("row_key", _words())
             .select("row_key", F.explode(shingles).alias("shingle"))
         )

@@ -34,6 +34,7 @@ from haulwatch.llm.fragments import (
     sum_private_ngrams,
 )
 from haulwatch.operators.components import with_component
+from haulwatch.operators.joins import join_summary, selective_join
 from haulwatch.sources.workspace import Store, interim_steps, materialized
 
 # The whole corpus is cut into as many fragments as it takes to keep each to this many n-grams.
@@ -93,8 +94,8 @@ class JaccardJoin:
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """`row_key`, `size` and the key of the `keeper` of its component, for each row."""
-        members = materialized(self._members(docs))
         with interim_steps(docs.sparkSession) as store:
+            members = store(self._members(docs))
             sets = store(self._linkable_sets(docs, members, store))
             entries, verify = store(self._rarest_ngrams(sets)), partial(self._similar, sets=sets)
             components = verified_components(entries, self._may_link, verify, store)
@@ -102,7 +103,8 @@ class JaccardJoin:
         rank = F.struct(F.col("row_key.doc_id").isNull(), "row_key")
         first = grouped.groupBy("component").agg(F.min(rank)["row_key"].alias("first"))
         keeper = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("row_key"))
-        return grouped.join(first, "component").select("row_key", "size", keeper.alias("keeper"))
+        joined = join_summary(grouped, first, "component")
+        return joined.select("row_key", "size", keeper.alias("keeper"))
 
     def _members(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(row_key(), text_bytes())
@@ -126,14 +128,14 @@ class JaccardJoin:
         shared = F.col("size") - F.coalesce("private", F.lit(0))
         examples = store(
             members.where("size > 0")
+            .groupBy("node")
+            .agg(F.min("row_key").alias("row_key"), F.min("size").alias("size"))
             .join(private, "node", "left")
             .where(shared * share.denominator >= F.col("size") * share.numerator)
-            .groupBy("node")
-            .agg(F.min("row_key").alias("row_key"))
             .select("row_key")
         )
         cut = partial(cut_sets, width=self.width, fragments=self.fragments)
-        texts = docs.select(row_key(), text_bytes()).join(examples, "row_key", "left_semi")
+        texts = selective_join(docs.select(row_key(), text_bytes()), examples, "row_key")
         return texts.select("text").mapInArrow(cut, SET_SCHEMA).dropDuplicates(["node"])
 
     def _rarest_ngrams(self, sets: DataFrame) -> DataFrame:
@@ -146,7 +148,7 @@ class JaccardJoin:
         shared = postings.groupBy("bucket").count().where("count > 1")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
         return (
-            postings.join(shared, "bucket")
+            join_summary(postings, shared, "bucket")
             .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
             .withColumn("previous", F.lead("bucket").over(commonest_first))
             .join(sets.select("node", "size", "sketch"), "node")

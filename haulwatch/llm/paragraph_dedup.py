@@ -19,7 +19,7 @@ from haulwatch.llm.buckets import verified_components
 from haulwatch.llm.documents import reaches_jaccard, row_key, text_bytes
 from haulwatch.llm.minhash import DETAIL_COLUMNS, SIGNED_COLUMNS, SPAN, MinHasher, tuned_bands
 from haulwatch.operators.components import with_component
-from haulwatch.operators.joins import bloom_filtered, join_summary
+from haulwatch.operators.joins import join_summary, selective_join
 from haulwatch.sources.workspace import Store, interim_steps, materialized
 
 
@@ -79,7 +79,7 @@ class ParagraphDedup:
             with interim_steps(texts.sparkSession) as store_briefly:
                 signed = store_briefly(texts.mapInArrow(hasher.sign, f"{key}, {SIGNED_COLUMNS}"))
                 shared = store(_shared_buckets(signed))
-            colliding = bloom_filtered(texts, shared, "row_key").join(shared, "row_key")
+            colliding = selective_join(texts, shared, "row_key")
             details = store(colliding.mapInArrow(hasher.detail, f"{key}, {DETAIL_COLUMNS}"))
             paragraphs = details.select("row_key", F.inline("paragraphs"))
             clustered = with_component(paragraphs, self._clusters(paragraphs, store))
