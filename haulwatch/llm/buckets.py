@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulwatch.llm.words import SKETCH_LONGS
 from haulwatch.operators.components import connected_components, with_component
 from haulwatch.operators.joins import join_summary
 from haulwatch.sources.workspace import Store
@@ -70,6 +71,16 @@ def pairs_across_components(entries: DataFrame, may_link: PairTest, store: Store
     return _plausible_pairs(new.where("one.component != other.component"), may_link)
 
 
+def greatest_overlap(one: Column, other: Column) -> Column:
+    """The most shingles that two sets can share, going by the `size` and `sketch` of each."""
+    unshared = sum(
+        F.bit_count(one["sketch"][index].bitwiseXOR(other["sketch"][index]))
+        for index in range(SKETCH_LONGS)
+    )
+    by_sketch = F.shiftright(one["size"] + other["size"] - unshared, 1)
+    return F.least(one["size"], other["size"], by_sketch)
+
+
 def _pairs_with_leaders(entries: DataFrame, may_link: PairTest) -> DataFrame:
     members = entries.select("bucket", F.struct("priority", "node", "traits").alias("one"))
     leaders = members.groupBy("bucket").agg(F.max("one").alias("other"))

@@ -10,9 +10,6 @@ import pyarrow as pa
 
 from haulwatch.llm.words import ShingleSets, Words, chunks, list_array, offsets_of, run_offsets
 
-# A set's sketch holds the parity of its size in each of 512 slices of the order.
-SKETCH_LONGS = 8
-
 # Two packed arrays of equal length, bound for the task that works on `part`.
 BLOCK_SCHEMA = "part long, nodes binary, values binary"
 
@@ -64,14 +61,11 @@ def cut_sets(batches: Batches, width: int, fragments: int) -> Batches:
         cells = sets.owners() * fragments + _fragment_of(sets.shingles, fragments)
         lengths = np.bincount(cells, minlength=len(chunk) * fragments)
         segments = list_array(offsets_of(lengths), sets.shingles.view(np.int64))
-        longs, bits = np.divmod(_fragment_of(sets.shingles, 64 * SKETCH_LONGS), 64)
-        sketches = np.zeros(len(chunk) * SKETCH_LONGS, np.int64)
-        np.bitwise_xor.at(sketches, sets.owners() * SKETCH_LONGS + longs, 1 << bits)
         yield pa.record_batch(
             {
                 "node": sets.digests(),
                 "size": sets.sizes,
-                "sketch": list_array(rows * SKETCH_LONGS, sketches),
+                "sketch": sets.sketches(),
                 "segments": list_array(rows * fragments, segments),
             }
         )

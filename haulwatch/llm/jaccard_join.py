@@ -21,12 +21,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulwatch.llm.buckets import pairs_across_components, verified_components
+from haulwatch.llm.buckets import greatest_overlap, pairs_across_components, verified_components
 from haulwatch.llm.documents import exact_share, keyed, reaches_jaccard, row_key, text_bytes
 from haulwatch.llm.fragments import (
     BLOCK_SCHEMA,
     SET_SCHEMA,
-    SKETCH_LONGS,
     count_private_ngrams,
     cut_corpus,
     cut_sets,
@@ -163,14 +162,8 @@ class JaccardJoin:
         )
 
     def _may_link(self, one: Column, other: Column) -> Column:
-        """Every slice in which two sets differ in parity holds an n-gram that only one has."""
-        sizes = one["size"] + other["size"]
-        unshared = sum(
-            F.bit_count(one["sketch"][index].bitwiseXOR(other["sketch"][index]))
-            for index in range(SKETCH_LONGS)
-        )
-        most = F.least(one["reach"], other["reach"], F.shiftright(sizes - unshared, 1))
-        return reaches_jaccard(most, sizes, self.threshold)
+        most = F.least(one["reach"], other["reach"], greatest_overlap(one, other))
+        return reaches_jaccard(most, one["size"] + other["size"], self.threshold)
 
     def _similar(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """The pairs whose partial overlaps add up to the threshold."""

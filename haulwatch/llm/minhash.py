@@ -23,8 +23,8 @@ from haulwatch.llm.words import (
 SPAN = "start:long, end:long"
 SIGNED_COLUMNS = "buckets array<long>"
 DETAIL_COLUMNS = (
-    f"paragraphs array<struct<{SPAN}, node:long, buckets:array<long>, shingles:array<long>>>, "
-    f"runs array<struct<{SPAN}, content:long>>"
+    f"paragraphs array<struct<{SPAN}, node:long, buckets:array<long>, sketch:array<long>, "
+    f"shingles:array<long>>>, runs array<struct<{SPAN}, content:long>>"
 )
 
 
@@ -75,6 +75,7 @@ class MinHasher:
                 is_shared.any(axis=1),
                 node=sets.digests(),
                 buckets=list_array(offsets_of(is_shared.sum(axis=1)), bands[is_shared]),
+                sketch=sets.sketches(),
                 shingles=list_array(sets.offsets, sets.shingles.view(np.int64)),
             )
             starts, minima = self._runs(words)

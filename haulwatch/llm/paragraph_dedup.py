@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulwatch.llm.buckets import verified_components
+from haulwatch.llm.buckets import greatest_overlap, verified_components
 from haulwatch.llm.documents import reaches_jaccard, row_key, text_bytes
 from haulwatch.llm.minhash import DETAIL_COLUMNS, SIGNED_COLUMNS, SPAN, MinHasher, tuned_bands
 from haulwatch.operators.components import with_component
@@ -89,21 +89,23 @@ class ParagraphDedup:
 
     def _clusters(self, paragraphs: DataFrame, store: Store) -> DataFrame:
         """The components of similar paragraphs. Those with equal shingles are one `node`."""
-        nodes = store(paragraphs.select("node", "buckets", "shingles").dropDuplicates(["node"]))
-        size = F.size("shingles").cast("long").alias("size")
-        entries = nodes.select("node", size, "buckets", F.posexplode("buckets")).select(
-            F.col("col").alias("bucket"),
+        distinct = paragraphs.drop("row_key", "start", "end").dropDuplicates(["node"])
+        nodes = store(distinct.withColumn("size", F.size("shingles").cast("long")))
+        entries = nodes.select("*", F.posexplode("buckets").alias("band", "bucket")).select(
+            "bucket",
             "node",
-            F.get("buckets", F.col("pos") - 1).alias("previous"),
-            F.col("size").alias("priority"),
-            F.col("size").alias("traits"),
+            F.get("buckets", F.col("band") - 1).alias("previous"),
+            # The paragraph that collides in most bands is the nearest to the middle of its group.
+            F.size("buckets").alias("priority"),
+            F.struct("size", "sketch").alias("traits"),
         )
 
-        def may_link(size: Column, other_size: Column) -> Column:
-            return reaches_jaccard(F.least(size, other_size), size + other_size, self.threshold)
+        def may_link(one: Column, other: Column) -> Column:
+            sizes = one["size"] + other["size"]
+            return reaches_jaccard(greatest_overlap(one, other), sizes, self.threshold)
 
         def verify(pairs: DataFrame) -> DataFrame:
-            sets = nodes.select("node", size, "shingles")
+            sets = nodes.select("node", "size", "shingles")
             overlap = F.size(F.array_intersect("of_a", "of_b")).cast("long")
             return (
                 pairs.join(sets.toDF("a", "size_a", "of_a"), "a")

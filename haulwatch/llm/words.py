@@ -17,6 +17,9 @@ CHUNK_BYTES = 2 * 1024 * 1024
 # 2^64 divided by the golden ratio: an odd multiplier with well-mixed bits.
 MULTIPLIER = 0x9E3779B97F4A7C15
 
+# A set's sketch holds the parity of its size in each of 512 classes of hashes.
+SKETCH_LONGS = 8
+
 
 def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut between rows into pieces with about `CHUNK_BYTES` of `text`."""
@@ -95,6 +98,13 @@ class ShingleSets:
         """For each shingle, the number of its set."""
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
 
+    def sketches(self) -> pa.ListArray:
+        """Bit strings that differ in no more places than their sets differ in shingles."""
+        longs, bits = np.divmod(self.shingles.view(np.int64) % (64 * SKETCH_LONGS), 64)
+        parities = np.zeros(len(self.sizes) * SKETCH_LONGS, np.int64)
+        np.bitwise_xor.at(parities, self.owners() * SKETCH_LONGS + longs, 1 << bits)
+        return list_array(np.arange(len(self.offsets)) * SKETCH_LONGS, parities)
+
 
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values that breaks up linear relations between them."""
