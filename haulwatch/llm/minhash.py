@@ -21,7 +21,7 @@ from haulwatch.llm.words import (
 )
 
 SPAN = "start:long, end:long"
-SIGNED_COLUMNS = "buckets array<long>"
+SIGNED_COLUMNS = f"buckets array<long>, stretches array<struct<{SPAN}, bucket:long, content:long>>"
 DETAIL_COLUMNS = (
     f"paragraphs array<struct<{SPAN}, node:long, buckets:array<long>, sketch:array<long>, "
     f"shingles:array<long>>>, runs array<struct<{SPAN}, content:long>>"
@@ -51,16 +51,23 @@ class MinHasher:
     seed: int
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each row's buckets: the bands of its paragraphs and the MinHash values of its runs."""
+        """The `buckets` of each row's paragraphs, and its `stretches` of runs with one bucket."""
         for chunk in chunks(batches):
             words = Words(chunk["text"])
             first, _, _, bands = self._paragraphs(words)
+            rows = np.repeat(_rows_of(words, first), self.bands)
             starts, minima = self._runs(words)
-            changes = run_offsets(minima + _rows_of(words, starts))[:-1]
-            rows = _rows_of(words, np.concatenate([np.repeat(first, self.bands), starts[changes]]))
-            buckets = np.concatenate([bands.ravel(), minima[changes]])
-            listed = _per_row(rows, buckets[np.argsort(rows, kind="stable")], len(chunk))
-            yield pa.record_batch({"row_key": chunk["row_key"], "buckets": listed})
+            edges = run_offsets(minima + _rows_of(words, starts))
+            begins, lengths = starts[edges[:-1]], np.diff(edges) + self.min_words - 1
+            contents = words.hashes(begins, lengths).view(np.int64)
+            fields = {"bucket": minima[edges[:-1]], "content": contents}
+            yield pa.record_batch(
+                {
+                    "row_key": chunk["row_key"],
+                    "buckets": _per_row(rows, bands.ravel(), len(chunk)),
+                    "stretches": _spans(words, begins, lengths, lengths > 0, **fields),
+                }
+            )
 
     def detail(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What it takes to verify those paragraphs and runs that are in a `shared` bucket."""

@@ -5,7 +5,8 @@ similarity and clustered into components, and each cluster is kept only in its f
 
 A passage pasted into the middle of two unrelated paragraphs leaves them dissimilar, so banding
 whole paragraphs cannot find it. Each run of `min_words` words therefore has a MinHash value as
-well, of which overlapping runs mostly share one. Runs that collide are verified to be equal.
+well. Consecutive runs mostly share one, and form a stretch. Stretches that collide are compared
+whole, and run by run only where they differ.
 """
 
 from __future__ import annotations
@@ -78,13 +79,18 @@ class ParagraphDedup:
         with interim_steps(texts.sparkSession) as store:
             with interim_steps(texts.sparkSession) as store_briefly:
                 signed = store_briefly(texts.mapInArrow(hasher.sign, f"{key}, {SIGNED_COLUMNS}"))
-                shared = store(_shared_buckets(signed))
+                bands = signed.select("row_key", F.explode("buckets").alias("bucket"))
+                stretches = signed.select("row_key", F.inline("stretches"))
+                stretches = store(_colliding(stretches, store_briefly))
+                wanted = _colliding(bands, store_briefly).unionByName(_differing(stretches))
+                listed = wanted.groupBy("row_key").agg(F.collect_set("bucket").alias("shared"))
+                shared = store(listed)
             colliding = selective_join(texts, shared, "row_key")
             details = store(colliding.mapInArrow(hasher.detail, f"{key}, {DETAIL_COLUMNS}"))
             paragraphs = details.select("row_key", F.inline("paragraphs"))
             clustered = with_component(paragraphs, self._clusters(paragraphs, store))
             spans = clustered.select("row_key", "start", "end", F.col("component").alias("content"))
-            runs = details.select("row_key", F.inline("runs"))
+            runs = details.select("row_key", F.inline("runs")).unionByName(stretches.drop("bucket"))
             return materialized(_merged(_later_spans(spans.unionByName(runs))))
 
     def _clusters(self, paragraphs: DataFrame, store: Store) -> DataFrame:
@@ -116,12 +122,18 @@ class ParagraphDedup:
         return verified_components(entries, may_link, verify, store)
 
 
-def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """For each row that has any, the buckets that it is not alone in, as `shared`."""
-    entries = signed.select("row_key", F.explode("buckets").alias("bucket"))
-    crowded = entries.groupBy("bucket").count().where("count > 1")
-    shared = join_summary(entries, crowded, "bucket", "left_semi")
-    return shared.groupBy("row_key").agg(F.collect_set("bucket").alias("shared"))
+def _colliding(entries: DataFrame, store: Store) -> DataFrame:
+    """The entries that are not alone in their `bucket`."""
+    crowded = store(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+    return selective_join(entries, crowded, "bucket")
+
+
+def _differing(stretches: DataFrame) -> DataFrame:
+    """`bucket` and `row_key` of the first holder of each content, in buckets that have several."""
+    named = stretches.where("row_key.doc_id IS NOT NULL")
+    firsts = named.groupBy("bucket", "content").agg(F.min("row_key").alias("row_key"))
+    mixed = named.groupBy("bucket").agg((F.min("content") < F.max("content")).alias("is_mixed"))
+    return join_summary(firsts, mixed.where("is_mixed"), "bucket").select("bucket", "row_key")
 
 
 def _later_spans(spans: DataFrame) -> DataFrame:
