@@ -177,3 +177,13 @@ class JaccardJoin:
             .where(reaches_jaccard(overlap, sizes, self.threshold))
             .select("a", "b", "overlap", (overlap / (sizes - overlap)).alias("jaccard"))
         )
+
+
+def with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The membership from `JaccardJoin.links`, with `n_links`: the other rows similar to each."""
+    copies = members.where("n_shingles > 0").groupBy("set_id").count()
+    ends = links.select("set_a", "set_b")
+    partners = ends.union(ends.select("set_b", "set_a")).toDF("set_id", "partner")
+    counted = partners.join(copies.toDF("partner", "count"), "partner").select("set_id", "count")
+    totals = counted.union(copies).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
+    return join_summary(members, totals, "set_id", "left").fillna({"n_links": 0})

@@ -63,7 +63,8 @@ def shingles_of(text: str | None, width: int) -> set[tuple[str, ...]]:
 
 
 def is_similar(one: set, other: set, percent: int) -> bool:
-    return bool(one and other) and 100 * len(one & other) >= percent * len(one | other)
+    shared = len(one & other)
+    return shared > 0 and 100 * shared >= percent * (len(one) + len(other) - shared)
 
 
 def least_reachable(nodes: Iterable, is_linked: Callable[[object, object], bool]) -> dict:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from haulwatch.llm import buckets
-from haulwatch.llm.jaccard_join import JaccardJoin
+from haulwatch.llm.jaccard_join import JaccardJoin, with_link_counts
 from haulwatch.llm.words import Words
 from haulwatch.sources.workspace import materialized
 from tests.llm.corpus import (
@@ -68,6 +68,10 @@ def test_links_lose_no_pair_of_different_sets(spark):
         for b, a in combinations(sorted(sets), 2)
         if is_similar(sets[a], sets[b], 70)
     )
+    own = {row.doc_id: sets[row.set_id] for row in members.collect()}
+    assert dict(with_link_counts(members, links).select("doc_id", "n_links").collect()) == {
+        a: sum(is_similar(own[a], own[b], 70) for b in own if b != a) for a in own
+    }
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
