@@ -56,9 +56,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     """Join `rows` to an aggregate by `key`, in such a way that Spark can split a busy key.
 
     Adaptive execution splits a join only if both sides come straight from a shuffle. Passing the
-    key through `explode` hides the aggregate's partitioning, which gives it such a shuffle.
+    key through a function hides the aggregate's partitioning, which gives it such a shuffle.
     """
-    return rows.join(summary.withColumn(key, F.explode(F.array(key))), key, how)
+    return rows.join(summary.withColumn(key, F.greatest(key, key)), key, how)
 
 
 def selective_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
