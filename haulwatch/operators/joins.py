@@ -16,7 +16,7 @@ COPIED_BYTES_PER_TASK = 32 * 1024 * 1024
 MIN_SALTS = 4
 
 # A Bloom filter is a table of at most this many 64-bit words.
-BLOOM_WORDS = 2**20
+BLOOM_WORDS = 2**18
 
 
 def lookup(
@@ -65,7 +65,7 @@ def selective_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """An inner join that keeps few of many `rows`, and drops the others before the shuffle.
 
     `wanted` is read twice, the first time into a Bloom filter. That has a fixed greatest size, and
-    lets more and more rows through beyond some ten million keys.
+    lets more and more rows through beyond a few million keys.
     """
     digest, one = F.xxhash64(key), F.lit(1).cast("long")
     word = F.pmod(F.shiftright(digest, 18), F.lit(BLOOM_WORDS)).alias("_word")
