@@ -64,8 +64,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
 def selective_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """An inner join that keeps few of many `rows`, and drops the others before the shuffle.
 
-    `wanted` is read twice, the first time into a Bloom filter. That has a fixed greatest size, and
-    lets more and more rows through beyond a few million keys.
+    `wanted` is read twice, the first time by `likely_among`.
+    """
+    # The optimizer would move a semi join in front of the filter.
+    return likely_among(rows, wanted, key).join(wanted, key)
+
+
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All `rows` whose `key` is in `wanted`, and a few others, found without shuffling `rows`.
+
+    The Bloom filter has a fixed greatest size, and lets more and more rows through beyond a few
+    million keys.
     """
     digest, one = F.xxhash64(key), F.lit(1).cast("long")
     word = F.pmod(F.shiftright(digest, 18), F.lit(BLOOM_WORDS)).alias("_word")
@@ -73,6 +82,4 @@ def selective_join(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     mask = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
     words = F.broadcast(wanted.groupBy(word).agg(F.bit_or(mask).alias("_bits")))
     probed = rows.select("*", word).join(words, "_word")
-    likely = probed.where(F.col("_bits").bitwiseAND(mask) == mask).drop("_word", "_bits")
-    # The optimizer would move a semi join in front of the filter.
-    return likely.join(wanted, key)
+    return probed.where(F.col("_bits").bitwiseAND(mask) == mask).drop("_word", "_bits")
