@@ -11,7 +11,9 @@ from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-TAGS = OTHER, INSULT, INTENSIFIER, HARM, INTENT, TARGET, NEGATION, REPORT, QUOTE, ABUSE = range(10)
+TAGS = range(12)
+OTHER, INSULT, INTENSIFIER, HARM, INTENT, SPEAKER, TARGET, NEGATION, REPORT = TAGS[:9]
+QUOTE, PAUSE, ABUSE = TAGS[9:]
 
 # Common English insults. Labelled documents add to them, in any language, and reweigh them.
 SEED_INSULTS = """
@@ -19,15 +21,16 @@ SEED_INSULTS = """
     losers moron morons pathetic scum scumbag stupid trash ugly worthless
 """.split()
 
-# The English words of each other tag.
+# The English words, and the punctuation, that have a tag of their own.
 FUNCTION_WORDS = {
     INTENSIFIER: "absolute complete damn fucking such total utter",
     HARM: "beat hurt kill murder punch shoot stab strangle",
     INTENT: "going gonna i'll shall should wanna want we'll will",
+    SPEAKER: "i i've we we've",
     TARGET: "u ya you you'll you're your yours yourself yourselves",
     NEGATION: "ain't aren't can't don't isn't neither never no nobody nor not won't wouldn't",
     REPORT: "according alleged called calls claimed quoted reported said says shouted told wrote",
-    QUOTE: '" “ ” « »',
+    PAUSE: ", :",
 }
 
 # The number of other words that may stand between an intent or a negation and what it governs.
@@ -93,7 +96,7 @@ def abuse_grammar() -> Transducer:
         Transducer.from_rule(0, _threat),
         Transducer.from_rule(False, _target, lambda is_aimed: TARGETED if is_aimed else 1.0),
         Transducer.from_rule(0, _negation),
-        Transducer.from_rule((False, False), _reported_speech),
+        Transducer.from_rule((False, False, False), _reported_speech),
     )
     return reduce(Transducer.compose, stages)
 
@@ -116,15 +119,19 @@ def _target(is_aimed: bool, tag: int) -> Move:
 
 
 def _negation(scope: int, tag: int) -> Move:
+    """Abuse counts for little soon after a negation, unless a pause comes between them."""
+    if tag == PAUSE:
+        return 0, tag, 1.0
     return _scope_after(scope, tag, NEGATION), tag, NEGATED if scope and tag == ABUSE else 1.0
 
 
-def _reported_speech(state: tuple[bool, bool], tag: int) -> Move:
-    """Abuse counts for little inside quotation marks, or after a verb of saying."""
-    is_reported, is_quoted = state
+def _reported_speech(state: tuple[bool, bool, bool], tag: int) -> Move:
+    """Abuse counts for little inside quotation marks, or after someone else's verb of saying."""
+    is_reported, is_quoted, follows_speaker = state
     weight = REPORTED if tag == ABUSE and (is_reported or is_quoted) else 1.0
-    return (is_reported or tag == REPORT, is_quoted != (tag == QUOTE)), tag, weight
+    reports = tag == REPORT and not follows_speaker
+    return (is_reported or reports, is_quoted != (tag == QUOTE), tag == SPEAKER), tag, weight
 
 
 def _scope_after(scope: int, tag: int, opener: int) -> int:
-    return SCOPE + 1 if tag == opener else max(0, scope - (tag == OTHER))
+    return SCOPE + 1 if tag == opener else max(0, scope - (tag in (OTHER, SPEAKER)))

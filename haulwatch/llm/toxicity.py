@@ -7,7 +7,7 @@ documents, and so is the curve that turns a document's clause weights into a pro
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.llm.documents import text_or_empty
-from haulwatch.llm.grammar import FUNCTION_WORDS, HARM, INSULT, OTHER, SEED_INSULTS, abuse_grammar
+from haulwatch.llm.grammar import (
+    FUNCTION_WORDS,
+    HARM,
+    INSULT,
+    OTHER,
+    QUOTE,
+    SEED_INSULTS,
+    abuse_grammar,
+)
 from haulwatch.sources.workspace import interim_steps
 
 # An entry that ends in this mark is a stem, and matches the longer words that begin with it.
@@ -38,9 +46,12 @@ MAX_CANDIDATES = 2000
 DEFAULT_CURVE = (-4.0, 2.5, 2.5)
 CURVE_PENALTY = 0.05
 
-TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[\"“”«»]")
+TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[\"“”«»,:]")
 CLAUSE_END = re.compile(r"[.!?;\n]| but ")
 
+# A quotation may run over several clauses of a line. A mark without its partner quotes nothing.
+QUOTATION = re.compile(r'"[^"\n]*"|“[^“”\n]*”|«[^«»\n]*»')
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -143,16 +154,20 @@ class ClauseReader:
         for start, number in triggers:
             if number < len(self._strengths):
                 insults[start] = max(insults.get(start, 0.0), self._strengths[number])
+        marks = [at for one in QUOTATION.finditer(text) for at in (one.start(), one.end() - 1)]
+        placed = dict.fromkeys(marks, (QUOTE, 1.0))
+        placed |= {start: (INSULT, strength) for start, strength in insults.items()}
 
-        def tagged(token: re.Match[str]) -> tuple[int, float]:
-            if token.start() in insults:
-                return INSULT, insults[token.start()]
-            return self._tags.get(token[0], OTHER), 1.0
+        def tagged(start: int, end: int) -> Iterator[tuple[int, float]]:
+            begins_in_quotation = bisect_left(marks, start) % 2
+            if begins_in_quotation:
+                yield QUOTE, 1.0
+            for token in TOKEN.finditer(text, start, end):
+                yield placed.get(token.start()) or (self._tags.get(token[0], OTHER), 1.0)
 
         edges = [0, *(end.end() for end in CLAUSE_END.finditer(text)), len(text)]
         clauses = sorted({bisect_right(edges, start) for start, _ in triggers})
-        tokens = (TOKEN.finditer(text, edges[clause - 1], edges[clause]) for clause in clauses)
-        weights = (self._grammar.weigh(map(tagged, clause)) for clause in tokens)
+        weights = (self._grammar.weigh(tagged(edges[n - 1], edges[n])) for n in clauses)
         return [weight for weight in weights if weight > 0]
 
 

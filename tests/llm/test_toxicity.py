@@ -18,8 +18,15 @@ from tests.llm.corpus import documents, frame, prose
         ("you are not an idiot", [0.15]),
         ("not kind but an idiot", [1.0]),
         ("no van is late idiot", [1.0]),
+        ("no, you are an idiot", [3.0]),
         ("they said you are an idiot", [0.45]),
+        ("they said: you are an idiot", [0.45]),
+        ("i said you are an idiot", [3.0]),
+        ("i was told you are an idiot", [0.45]),
         ('the word "idiot" is rude, idiot', [1.15]),
+        ('"hello." you are an idiot', [3.0]),
+        ("the sign reads “go away. you are an idiot.” an idiot wrote it", [0.45, 1.0]),
+        ('a 5" screen, you idiot\nor a 7" one', [3.0]),
         ("i will kill you", [3.75]),
         ("i will not kill you", [0.1875]),
         ("you kill the process", []),
