@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import calendar
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -13,6 +14,14 @@ from pyspark.sql import functions as F
 # The days from 1900 to 2099 number 73,049, which is the product of these radices.
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
 
+# The days of a common year that no month's number can be taken for, written day first.
+YEARS = range(1900, 2100)
+LATE_DAYS = [
+    f"{day}/{month:02d}"
+    for month in range(1, 13)
+    for day in range(13, calendar.monthrange(YEARS[1], month)[1] + 1)
+]
+
 # An octet of one, two or three digits: its least value, and how many values there are.
 OCTET_STARTS, OCTET_RADICES = [0, 10, 100], [10, 90, 156]
 
@@ -156,6 +165,26 @@ def _date_format(pattern: str, layout: str, iso_order: str) -> Format:
     return Format("date", pattern, parse, render, lambda value: day(value).isNotNull())
 
 
+def _day_first_format(days: Sequence[str], years: Sequence[int]) -> Format:
+    """Dates like 25/12/1990. They stay among `days`, so none becomes one that reads month first."""
+
+    def listed(values: Sequence[object]) -> Column:
+        return F.split(F.lit(" ".join(map(str, values))), " ")
+
+    def parse(value: Column) -> tuple[Column, Column]:
+        day = F.array_position(listed(days), F.substring(value, 1, 5))
+        year = F.array_position(listed(years), F.substring(value, 7, 4))
+        return F.array(day - 1, year - 1), F.lit([len(days), len(years)])
+
+    def render(value: Column, symbols: Column) -> Column:
+        return F.concat_ws("/", listed(days)[symbols[0]], listed(years)[symbols[1]])
+
+    def is_valid(value: Column) -> Column:
+        return F.array_min(parse(value)[0]) >= 0
+
+    return Format("day_first_date", SLASHED_DATE, parse, render, is_valid)
+
+
 def _lettered_format(kind: str, pattern: str, permuted: str, alphabets: list[str]) -> Format:
     """Each character that `permuted` matches stays within its alphabet, and in its case."""
 
@@ -182,6 +211,12 @@ def _lettered_format(kind: str, pattern: str, permuted: str, alphabets: list[str
 
 LONG_NUMBER = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"
 YEAR = r"(?:19|20)\d\d"
+SLASHED_DATE = rf"\d\d/\d\d/{YEAR}"
+
+# A last group of letters alone is a word after the IBAN, such as BIC or EUR, except in Malta,
+# Mauritius and the Seychelles.
+IBAN_GROUPS = r"(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?"
+SPACED_ACCOUNT = rf"(?<=(?:MT|MU|SC)\d\d){IBAN_GROUPS}|{IBAN_GROUPS}(?<! [A-Z]{{1,4}})"
 
 # Of the formats that a value matches and is valid for, the first counts.
 FORMATS = (
@@ -194,7 +229,7 @@ FORMATS = (
     _lettered_format("hex_token", r"[A-Fa-f\d]{32,128}", r"\w", [string.digits + "abcdef"]),
     Format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)",
+        rf"[A-Z]{{2}}\d\d(?:[A-Z\d]{{11,30}}|{SPACED_ACCOUNT})",
         lambda value: _decimal(_digits(value), lambda place: place < 2),
         _render_iban,
         _is_iban,
@@ -212,7 +247,9 @@ FORMATS = (
         lambda value: ~value.rlike(r"^(?:000|666|9)|-00-|-0000"),
     ),
     _date_format(rf"{YEAR}-\d\d-\d\d", "$1-$2-$3", "$1-$2-$3"),
-    _date_format(rf"\d\d/\d\d/{YEAR}", "$2/$3/$1", "$3-$1-$2"),
+    _date_format(SLASHED_DATE, "$2/$3/$1", "$3-$1-$2"),
+    _day_first_format(LATE_DAYS, YEARS),
+    _day_first_format(["29/02"], [year for year in YEARS if calendar.isleap(year)]),
     _date_format(rf"\d\d\.\d\d\.{YEAR}", "$3.$2.$1", "$3-$2-$1"),
     Format(
         "ipv4",

@@ -35,7 +35,7 @@ def pseudonymise(docs: DataFrame, secret: str, formats: Sequence[Format] = FORMA
     if not secret:
         raise ValueError("pseudonyms made without a secret can be undone by anyone")
     key = hashlib.sha256(secret.encode()).hexdigest()
-    pattern = f"{BEFORE}(?:{'|'.join(one.pattern for one in formats)}){AFTER}"
+    pattern = f"{BEFORE}(?:{'|'.join(dict.fromkeys(one.pattern for one in formats))}){AFTER}"
 
     def replacement(value: Column) -> Column:
         return let(_format_number(value, formats), lambda n: _pseudonym(value, n, formats, key))

@@ -96,6 +96,23 @@ def test_different_dates_stay_different(spark):
     assert len(moved) == len(days) and all(1900 <= day.year <= 2099 for day in moved)
 
 
+def test_day_first_dates_stay_valid_and_never_read_month_first(spark):
+    days = (date(1900, 1, 13) + timedelta(days) for days in range(0, 73037, 97))
+    dates = sorted({f"{day:%d/%m/%Y}" for day in days if day.day > 12} | {"29/02/2024"})
+    text, impossible = rewritten(spark, [" ".join(dates), "29/02/1900 31/04/2020 13/13/2020"])
+    moved = {datetime.strptime(one, "%d/%m/%Y") for one in text.split()}
+    assert len(moved) == len(dates) and min(day.day for day in moved) == 13
+    assert sum(old == new for old, new in zip(dates, text.split())) < 3
+    assert impossible == "29/02/1900 31/04/2020 13/13/2020"
+
+
+def test_a_word_after_an_iban_does_not_hide_it(spark):
+    iban, lettered = "BE68 5390 0754 7034", "MU17 BOMM 0101 1010 3030 0200 000M UR"
+    new, *others = rewritten(spark, [iban, f"{iban} BIC", f"{iban} BANK EUR", lettered])
+    assert new != iban and others[:2] == [f"{new} BIC", f"{new} BANK EUR"]
+    assert others[2] != lettered and re.sub(r"\d", "", others[2]) == re.sub(r"\d", "", lettered)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, NOT_VALID), (3, "7" * 100_000), (3, "a." * 50_000)]
     found = pseudonymise(documents(spark, rows), "made up")
