@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.llm.documents import keyed, let, row_key
+from haulwatch.operators.joins import likely_among
 from haulwatch.sources.workspace import Store, interim_steps, materialized
 
 # An estimate within this many standard errors of the threshold is replaced by an exact count.
@@ -41,7 +42,7 @@ def remove_boilerplate(
     """
     with interim_steps(docs.sparkSession) as store:
         lines = store(hashed_lines(docs, site))
-        hits = lines.join(widespread_lines(lines, min_sites, sketch_bits, store), "line")
+        hits = lines.join(store(widespread_lines(lines, min_sites, sketch_bits, store)), "line")
         if keep_first:
             hits = hits.where("(row_key.doc_id = first_doc_id) IS NOT TRUE")
         cuts = materialized(hits.groupBy("row_key").agg(F.collect_set("position").alias("cut")))
@@ -73,7 +74,8 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, store:
     """`line`, `first_doc_id`, `n_sites` and `is_exact` of the hashed lines on enough sites.
 
     Sketches merge before and after the shuffle, so a line in every document costs one sketch per
-    task. Only lines near the threshold are counted exactly, and those have few sites.
+    task. Only lines near the threshold are counted exactly. Those have few sites but any number of
+    rows, so they too are merged within each task, and joined only once they are counted.
     """
     error = STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits)
     lowest, highest = math.floor(min_sites * (1 - error)), math.ceil(min_sites * (1 + error))
@@ -84,10 +86,12 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, store:
         .where(F.col("n_sites") >= lowest)
     )
     is_clear = F.col("n_sites") > highest
+    doubtful = estimated.where(~is_clear).drop("n_sites")
     counted = (
-        lines.join(estimated.where(~is_clear), "line")
-        .groupBy("line", "first_doc_id")
+        likely_among(lines, doubtful, "line")
+        .groupBy("line")
         .agg(F.count_distinct("site").alias("n_sites"), F.lit(True).alias("is_exact"))
         .where(F.col("n_sites") >= min_sites)
+        .join(doubtful, "line")
     )
     return estimated.where(is_clear).withColumn("is_exact", F.lit(False)).unionByName(counted)

@@ -50,3 +50,12 @@ def test_estimates_near_the_threshold_are_replaced_by_exact_counts(spark):
     found = widespread_lines(lines, 300, 7, materialized).collect()
     assert sorted(row.n_sites for row in found if row.is_exact) == list(range(300, 311))
     assert [row.n_sites > 600 for row in found if not row.is_exact] == [True]
+
+
+def test_a_frequent_line_on_few_sites_is_counted_before_it_is_joined(spark, at_scale, capsys):
+    pages = [(number, f"page {number}\nMenu", f"site{number % 3}") for number in range(3000)]
+    found = widespread_lines(hashed_lines(documents(spark, pages), "source"), 3, 12, materialized)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.rindex("SortMergeJoin") < plan.index("count(distinct")
+    assert tuples(found.select("first_doc_id", "n_sites", "is_exact")) == [(0, 3, True)]
