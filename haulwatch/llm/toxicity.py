@@ -40,7 +40,6 @@ SEED_STRENGTH, PRIOR_DOCUMENTS = 0.8, 1.0
 
 # An entry is learned if it explains this many toxic documents, of which it must have this share.
 MIN_SUPPORT, MIN_PRECISION = 2, 0.6
-MAX_CANDIDATES = 2000
 
 # Intercept, and slopes for the amount and the density of abuse, before any label is seen.
 DEFAULT_CURVE = (-4.0, 2.5, 2.5)
@@ -199,7 +198,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _candidates(examples: DataFrame) -> list[str]:
-    """The words and stems that toxic examples have most in excess of clean ones."""
+    """Every word and stem that may be learned, by its excess of toxic examples over clean ones."""
     tallies = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0))
     stems = (
@@ -207,7 +206,7 @@ def _candidates(examples: DataFrame) -> list[str]:
         for length in STEM_LENGTHS
     )
     entries = F.array_compact(F.array("word", *stems))
-    strongest = (
+    ranked = (
         examples.select("toxic", F.explode(words).alias("word"))
         .withColumn("clean", 1 - F.col("toxic"))
         .where(F.length("word") <= MAX_WORD_LENGTH)
@@ -220,9 +219,8 @@ def _candidates(examples: DataFrame) -> list[str]:
         .where(F.col("toxic") >= MIN_SUPPORT)
         .where(F.col("toxic") >= MIN_PRECISION * (F.col("toxic") + F.col("clean")))
         .orderBy(F.col("clean") - F.col("toxic"), -F.length("entry"), "entry")
-        .limit(MAX_CANDIDATES)
     )
-    return [row.entry for row in strongest.collect()]
+    return ranked.select("entry").toArrow()["entry"].to_pylist()
 
 
 def _learned_insults(examples: DataFrame) -> dict[str, float]:
@@ -237,11 +235,11 @@ def _learned_insults(examples: DataFrame) -> dict[str, float]:
         lexicon = Lexicon(entries)
         for batch in batches:
             found = ({number for _, number in lexicon.find(t)} for t in _decoded(batch["text"]))
-            listed = pa.array(map(sorted, found), pa.list_(pa.int16()))
+            listed = pa.array(map(sorted, found), pa.list_(pa.int32()))
             yield pa.record_batch({"toxic": batch["toxic"], "entries": listed})
 
     texts = examples.select("toxic", F.col("text").cast("binary"))
-    found = texts.mapInArrow(occurrences, "toxic int, entries array<short>").toArrow()
+    found = texts.mapInArrow(occurrences, "toxic int, entries array<int>").toArrow()
     lists = found["entries"].combine_chunks()
     example, entry = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
 

@@ -69,3 +69,17 @@ def test_labels_teach_new_insults_but_not_the_words_of_a_much_copied_text(spark)
     assert len(model.insults) <= len(ToxicityModel().insults) + 12
     held_out = model.score(docs.where("doc_id < 100")).collect()
     assert all((row.score >= 0.5) == labels[row.doc_id] for row in held_out)
+
+
+@pytest.mark.parametrize(("n_words", "n_copies"), [(2500, 300), (40_000, 12)])
+def test_near_copies_of_a_long_text_do_not_crowd_out_a_rarer_insult(spark, n_words, n_copies):
+    long = prose(1, n_words)
+    copies = [f"{long} {prose(100 + n, 2)}. you idiot" for n in range(n_copies)]
+    toxic = copies + [f"{prose(1000 + n, 20)}. you are a snargle" for n in range(6)]
+    texts = toxic + [f"{prose(1000 + n, 20)}. you are a friend" for n in range(30)]
+    labels = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    docs = documents(spark, enumerate(texts))
+    model = ToxicityModel.fit(docs, frame(spark, labels, "doc_id long, toxic int"))
+    assert "snargle" in model.insults
+    unseen = documents(spark, [(1, "You are a snargle."), (2, "You are a friend.")])
+    assert [row.doc_id for row in model.reject_toxic(unseen).collect()] == [2]
