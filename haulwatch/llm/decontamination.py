@@ -23,13 +23,20 @@ from haulwatch.sources.workspace import interim_steps, materialized
 # Letters, their marks, and digits. Case, punctuation and layout cannot hide an item.
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
 
+# Thai, Lao, Burmese, Khmer, kana and Han are written without spaces, so each character is a word.
+UNSPACED = (
+    r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
+    r"\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]\p{M}*"
+)
+
 
 @dataclass(frozen=True)
 class ContainmentSearch:
     """Finds the items of which a document has at least `threshold` of the `width`-word shingles.
 
-    A benchmark has the columns `item_id` and `text`. Whole texts are searched, however long. A null
-    text, or one of fewer than `width` words, has no shingle and matches nothing, on either side.
+    A benchmark has the columns `item_id` and `text`. Whole texts are searched, however long. An
+    item of fewer than `width` words is one shingle of its own length, and so must occur whole. A
+    null text, or one without words, matches nothing, on either side.
     Containment exactly on the threshold counts. Null ids are reported as null, and repeated rows
     match as one. Other columns are not looked at. With an empty benchmark every document is clean.
 
@@ -38,12 +45,15 @@ class ContainmentSearch:
             keeps a common phrase from making a document a candidate.
         max_broadcast_entries: An index of up to this many entries, 32 bytes each, is copied to the
             executors. A larger one is joined by shuffling.
+        min_chars: An item of fewer than `width` words needs this many letters and digits, or it is
+            taken for a common phrase and flags nothing. With 0, every item is searched for.
     """
 
     width: int = 5
     threshold: float = 0.8
     min_hits: int = 2
     max_broadcast_entries: int = 2_000_000
+    min_chars: int = 12
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """`doc_id`, `item_id` and the exact `containment` of every item found in a document."""
@@ -68,50 +78,59 @@ class ContainmentSearch:
     def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         item = F.xxhash64("item_id", "text").alias("item")
         texts = docs.select(row_key(), "text")
+        n_chars = F.length(F.array_join("words", ""))
+        is_telling = (F.size("words") >= self.width) | (n_chars >= self.min_chars)
         with interim_steps(docs.sparkSession) as store:
-            items = store(benchmark.select(item, "item_id", _words()).distinct())
-            candidates = store(self._candidates(texts, store(self._index(items))))
-            return materialized(self._verified(candidates, texts, items))
+            items = store(benchmark.select(item, "item_id", _words()).distinct()).where(is_telling)
+            index = store(self._index(items))
+            widths = sorted(index.agg(F.collect_set("width")).first()[0]) or [self.width]
+            candidates = store(self._candidates(texts, index, widths))
+            return materialized(self._verified(candidates, texts, items, widths))
 
     def _index(self, items: DataFrame) -> DataFrame:
-        """Each `hash` in the sketch of each `item`, and the hits and shingles a match needs."""
+        """Each `hash` in the sketch of each `item`, its `width`, and what a match needs."""
         size = F.size("hashes").cast("long")
-        hashes = F.array_sort(F.array_distinct(self._shingles(F.xxhash64)))
-        hashed = items.select("item", hashes.alias("hashes")).where(size > 0)
+        hashes = F.array_sort(self._item_shingles(F.xxhash64))
+        width = F.least(F.size("words"), F.lit(self.width)).alias("width")
+        hashed = items.select("item", width, hashes.alias("hashes")).where(size > 0)
         largest_in_partition = F.pow(2, F.ceil(F.log2(size))).cast("long")
         length = largest_in_partition - self._needed(largest_in_partition) + self.min_hits
         return hashed.select(
             "item",
+            "width",
             self._needed(size).alias("needed_shingles"),
             (F.least(length, size) - (size - self._needed(size))).alias("needed_hits"),
             F.explode(F.slice("hashes", 1, length.cast("int"))).alias("hash"),
         )
 
-    def _candidates(self, texts: DataFrame, index: DataFrame) -> DataFrame:
+    def _candidates(self, texts: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
         """The pairs of `row_key` and `item` whose sketch allows for enough containment."""
         entries, highest = index.agg(F.count("*"), F.max("hash")).first()
         if entries <= self.max_broadcast_entries:
             index = F.broadcast(index)
+        hashes = _all_shingles(F.xxhash64, widths)
         probes = (
             texts.select("row_key", _words())
             .select("row_key", F.size("words").alias("n_words"), "words")
-            .select("row_key", "n_words", F.explode(self._shingles(F.xxhash64)).alias("hash"))
+            .select("row_key", "n_words", F.explode(hashes).alias("hash"))
             .where(F.col("hash") <= F.lit(highest))
         )
         return (
             probes.join(index, "hash")
-            .where(F.col("n_words") - self.width + 1 >= F.col("needed_shingles"))
+            .where(F.col("n_words") - F.col("width") + 1 >= F.col("needed_shingles"))
             .groupBy("row_key", "item", "needed_hits")
             .agg(F.count_distinct("hash").alias("hits"))
             .where("hits >= needed_hits")
             .select("row_key", "item")
         )
 
-    def _verified(self, candidates: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
+    def _verified(
+        self, candidates: DataFrame, texts: DataFrame, items: DataFrame, widths: list[int]
+    ) -> DataFrame:
         """The candidates that hold on the shingles themselves, not on their hashes."""
-        shingles = F.array_distinct(self._shingles(lambda *words: F.concat_ws(" ", *words)))
+        shingles = F.array_distinct(_all_shingles(_phrase, widths))
         sought = (
-            items.select("item", "item_id", shingles.alias("shingles"))
+            items.select("item", "item_id", self._item_shingles(_phrase).alias("shingles"))
             .withColumn("size", F.size("shingles").cast("long"))
             .join(candidates, "item")
             .select("row_key", "item", "item_id", "size", F.explode("shingles").alias("shingle"))
@@ -129,18 +148,33 @@ class ContainmentSearch:
             .select("row_key", "item_id", (F.col("count") / F.col("size")).alias("containment"))
         )
 
-    def _shingles(self, combine: Callable[..., Column]) -> Column:
-        """`combine` of every `width` consecutive `words`; null if there are fewer."""
-        words, last = F.col("words"), F.size("words") - self.width
-        return F.transform(
-            F.when(last >= 0, F.sequence(F.lit(0), last)),
-            lambda first: combine(*(words[first + step] for step in range(self.width))),
-        )
+    def _item_shingles(self, combine: Callable[..., Column]) -> Column:
+        """The distinct shingles of the greatest width that `words` can fill; null without words."""
+        widest_first = (_shingles(combine, width) for width in range(self.width, 0, -1))
+        return F.array_distinct(F.coalesce(*widest_first))
 
     def _needed(self, size: Column) -> Column:
         share = exact_share(self.threshold)
         return F.ceil(size * share.numerator / share.denominator)
 
 
+def _shingles(combine: Callable[..., Column], width: int) -> Column:
+    """`combine` of every `width` consecutive `words`; null if there are fewer."""
+    words, last = F.col("words"), F.size("words") - width
+    return F.transform(
+        F.when(last >= 0, F.sequence(F.lit(0), last)),
+        lambda first: combine(*(words[first + step] for step in range(width))),
+    )
+
+
+def _all_shingles(combine: Callable[..., Column], widths: list[int]) -> Column:
+    return F.concat(*(F.coalesce(_shingles(combine, width), F.array()) for width in widths))
+
+
+def _phrase(*words: Column) -> Column:
+    return F.concat_ws(" ", *words)
+
+
 def _words() -> Column:
-    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(TOKEN), 0).alias("words")
+    spaced = F.regexp_replace(F.lower(text_or_empty()), UNSPACED, " $0 ")
+    return F.regexp_extract_all(spaced, F.lit(TOKEN), 0).alias("words")

@@ -1,8 +1,10 @@
 import random
 
+import duckdb
 import pytest
 
 from haulwatch.llm.decontamination import ContainmentSearch
+from haulwatch.llm.jobs import BENCHMARK_LEAKS_SQL
 from tests.llm.corpus import documents, edited, frame, prose, shingles_of, tuples, with_clashes
 
 
@@ -48,3 +50,22 @@ def test_odd_rows(spark):
 def test_an_empty_benchmark_leaves_everything(spark):
     docs = documents(spark, [(1, prose(1, 20))])
     assert ContainmentSearch().decontaminate(docs, benchmark(spark, [])).count() == 1
+
+
+def test_short_items_and_those_without_spaces_are_found(spark):
+    # The questions are made up for the test.
+    sought = ["Who painted Blue Harbour?", "Define photosynthesis", "Donaudampfschiff"]
+    sought += ["哪条河流经过这座城市", "แม่น้ำสายใดไหลผ่านเมืองนี้", prose(1, 14)]
+    leaks = [f"{prose(2, 30)} WHO painted blue harbour {prose(3, 30)}", "define: photosynthesis"]
+    leaks += ["ein Donaudampfschiff", f"请问{sought[3]}呢", f"ถามว่า{sought[4]}ครับ", sought[5]]
+    clean = ["who painted blue doors", "photosynthesis define", "Donaudampfschiffe", "这座城市很大"]
+    docs = documents(spark, enumerate([*leaks, *clean, "well of course"]))
+    items = benchmark(spark, enumerate([*sought, "Of course"]))
+    expected = [(n, n < 6, int(n < 6), float(n < 6)) for n in range(11)]
+    assert tuples(ContainmentSearch().report(docs, items)) == tuples(expected)
+    with duckdb.connect() as database:
+        database.register("documents", docs.select("doc_id", "text").toArrow())
+        database.register("benchmark", items.select("item_id", "text").toArrow())
+        assert tuples(database.sql(BENCHMARK_LEAKS_SQL).fetchall()) == tuples(expected)
+    every = ContainmentSearch(min_chars=0).matches(docs, items)
+    assert tuples(every) == tuples([*((n, n, 1.0) for n in range(6)), (10, 6, 1.0)])
