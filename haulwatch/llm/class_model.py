@@ -3,24 +3,26 @@
     P(word | previous word) = P(class | previous class) * P(word | class)
 
 Every training word is counted, and the vocabulary stays a table. Exchange clustering places the
-commonest words one by one. All others, unseen ones too, are placed in groups by their endings.
+commonest words one by one, and all others in groups by their endings. Each of those others that has
+enough neighbours then moves to the class that fits them best. The rest, unseen ones too, stay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulwatch.llm.documents import text_bytes
 from haulwatch.llm.exchange import exchange_clustering
-from haulwatch.llm.words import Words, chunks, list_array
+from haulwatch.llm.words import Words, chunks, list_array, offsets_of, run_offsets
+from haulwatch.operators.joins import selective_join
 from haulwatch.sources.workspace import interim_steps, materialized
 
 # The token that ends each text, and so comes before the first word of the next. No word is empty.
@@ -38,6 +40,9 @@ MIN_CLUSTERED_COUNT = 5
 # A task sums the bigrams of this many chunks before it hands them to Spark.
 CHUNKS_PER_TALLY = 16
 
+# A task follows the classes of about this many tokens at once.
+CHUNK_TOKENS = 500_000
+
 
 @dataclass(frozen=True)
 class CommonWords:
@@ -62,7 +67,7 @@ class ClassModel:
 
     Attributes:
         vocabulary: Every training token: `word` as UTF-8, its `count` and its `word_class`.
-        classes: The class of each unit.
+        classes: The class of each common word, then that of each group of endings.
         transitions: P(class | previous class), a row for each previous class.
         class_totals: What a smoothed count is divided by to give P(word | class).
     """
@@ -92,6 +97,8 @@ class ClassModel:
         A null text is empty, and a repeated row counts again.
 
         Args:
+            clustered_words: So many words shape the classes one by one, in memory. Spark places all
+                others that were seen at least `MIN_CLUSTERED_COUNT` times.
             smoothing: Added to each word's count, and to that of one unknown word per class.
             copied_words: The counts of this many words are broadcast, and those of the rest joined.
                 It changes no score, as long as it is at least `clustered_words`.
@@ -100,7 +107,8 @@ class ClassModel:
         with interim_steps(spark) as store:
             tallies = texts.mapInArrow(_count_words, "word binary, count long")
             counts = store(tallies.groupBy("word").agg(F.sum("count").alias("count")))
-            common = _common_words(counts, copied_words, clustered_words)
+            top = _commonest(counts, copied_words)[:clustered_words]
+            common = _own_units(top.filter(pc.field("count") >= MIN_CLUSTERED_COUNT))
             shared = spark.sparkContext.broadcast(vars(common))
             bigrams = texts.mapInArrow(
                 lambda batches: _count_bigrams(batches, CommonWords(**shared.value)),
@@ -109,12 +117,12 @@ class ClassModel:
             bigrams = store(bigrams.groupBy("left", "right").agg(F.sum("count").alias("count")))
             n_units = common.clustered + ENDING_GROUPS
             classes, followers = exchange_clustering(bigrams, n_units, n_classes, max_passes)
-            vocabulary = materialized(
-                counts.mapInArrow(
-                    lambda batches: _classify(batches, CommonWords(**shared.value), classes),
-                    "word binary, count long, word_class long",
-                )
-            )
+            vocabulary = materialized(_vocabulary(texts, common, classes, followers))
+            top, of_endings = _commonest(vocabulary, copied_words), classes[common.clustered :]
+            common, classes = _own_units(top), np.append(top["word_class"].to_numpy(), of_endings)
+            unnamed = docs.select(F.lit(None).alias("doc_id"), "text")
+            paths = store(_paths(unnamed, common, classes, smoothing))
+            followers = _followers(paths, vocabulary, n_classes)
         tokens, distinct = np.zeros((2, n_classes), np.int64)
         for row in vocabulary.groupBy("word_class").agg(F.sum("count"), F.count("*")).collect():
             tokens[row.word_class], distinct[row.word_class] = row[1:]
@@ -132,47 +140,106 @@ class ClassModel:
         the same counts and smoothing without classes. A null or empty text is one end token. Each
         row is scored by itself, whatever its id, and other columns are not looked at.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(vars(self.common))
-        classes, smoothing = self.classes, self.smoothing
+        smoothing = self.smoothing
         factors = self.transitions / np.maximum(self.class_totals, smoothing)
-        partial = docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(
-            lambda rows: _score(rows, CommonWords(**shared.value), classes, factors, smoothing),
-            "doc_id long, n_tokens long, log_factors double, n_known long, log_counts double, "
-            "rare array<struct<word:binary,repeats:long>>",
-        )
-        partial = materialized(partial.withColumn("row", F.monotonically_increasing_id()))
+        paths = materialized(_paths(docs, self.common, self.classes, smoothing))
 
-        count = F.coalesce("count", F.lit(0))
+        count, repeats = F.coalesce("count", F.lit(0)), F.size("places")
         rare = (
-            partial.select("row", F.inline("rare"))
-            .join(self.vocabulary.select("word", "count"), "word", "left")
+            paths.select("row", F.inline("rare"))
+            .join(self.vocabulary, "word", "left")
             .groupBy("row")
             .agg(
-                F.sum(F.when(count > 0, F.col("repeats"))).alias("rare_known"),
-                F.sum(F.col("repeats") * F.log10(count + smoothing)).alias("rare_logs"),
+                F.sum(F.when(count > 0, repeats)).alias("rare_known"),
+                F.sum(repeats * F.log10(count + smoothing)).alias("rare_logs"),
+                _moves(),
             )
         )
-        log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
-        log_total = float(np.log10(self.n_tokens + smoothing * (self.n_distinct + 1)))
-        score = log_counts + F.col("log_factors")
-        return partial.join(rare, "row", "left").select(
+        counted = paths.join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+            (F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))).alias("log_counts"),
+            "path",
+            "moves",
+        )
+        scored = counted.mapInArrow(
+            lambda batches: _sum_factors(batches, factors),
+            "doc_id long, n_tokens long, n_known long, log_counts double, log_factors double",
+        )
+        log_total = float(np.log10(self.n_tokens + smoothing * (self.n_distinct + 1)))
+        score = F.col("log_counts") + F.col("log_factors")
+        return scored.select(
+            "doc_id",
+            "n_tokens",
+            "n_known",
             score.alias("score"),
-            (log_counts - F.col("n_tokens") * log_total).alias("unigram_score"),
+            (F.col("log_counts") - F.col("n_tokens") * log_total).alias("unigram_score"),
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         )
 
 
-def _common_words(counts: DataFrame, limit: int, clustered_words: int) -> CommonWords:
+def _commonest(counts: DataFrame, limit: int) -> pa.Table:
     # At most twenty times `limit` words can be this frequent, so few rows are left to rank.
     floor = (counts.agg(F.sum("count")).first()[0] or 0) / (20 * limit)
     frequent = counts.where((F.col("count") >= floor) & (F.length("word") <= MAX_COPIED_BYTES))
-    top = frequent.orderBy(F.desc("count"), "word").limit(limit).toArrow()
-    tallies = top["count"].to_numpy()
-    clustered = int((tallies[:clustered_words] >= MIN_CLUSTERED_COUNT).sum())
-    return CommonWords(top["word"].combine_chunks(), tallies, clustered)
+    return frequent.orderBy(F.desc("count"), "word").limit(limit).toArrow()
+
+
+def _own_units(top: pa.Table) -> CommonWords:
+    return CommonWords(top["word"].combine_chunks(), top["count"].to_numpy(), len(top))
+
+
+def _vocabulary(
+    texts: DataFrame, common: CommonWords, classes: np.ndarray, followers: np.ndarray
+) -> DataFrame:
+    """Every `word` with its `count` and the `word_class` that its neighbours' classes point to."""
+    shared, n_classes = texts.sparkSession.sparkContext.broadcast(vars(common)), len(followers)
+    tallies = texts.mapInArrow(
+        lambda batches: _count_neighbours(batches, CommonWords(**shared.value), classes, n_classes),
+        "word binary, cells array<long>",
+    )
+    return tallies.repartition("word").sortWithinPartitions("word").mapInArrow(
+        lambda batches: _classify(batches, CommonWords(**shared.value), classes, followers),
+        "word binary, count long, word_class long",
+    )
+
+
+def _paths(
+    docs: DataFrame, common: CommonWords, classes: np.ndarray, smoothing: float
+) -> DataFrame:
+    """Each text as a numbered `row` with its `path` of classes, where `rare` words may yet move."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(common))
+    paths = docs.select(F.col("doc_id").cast("long"), text_bytes()).mapInArrow(
+        lambda batches: _trace(batches, CommonWords(**shared.value), classes, smoothing),
+        "doc_id long, n_tokens long, path array<int>, n_known long, log_counts double, "
+        "rare array<struct<word:binary,places:array<int>>>",
+    )
+    return paths.withColumn("row", F.monotonically_increasing_id())
+
+
+def _moves() -> Column:
+    """The class and places of those of a text's rare words that are placed by their neighbours."""
+    move = F.when(F.col("count") >= MIN_CLUSTERED_COUNT, F.struct("word_class", "places"))
+    return F.collect_list(move).alias("moves")
+
+
+def _followers(paths: DataFrame, vocabulary: DataFrame, n_classes: int) -> np.ndarray:
+    """How often each class follows each other, with every word in its final class."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, sequence, _ in _sequences(batches):
+            pairs = np.roll(sequence, 1) * n_classes + sequence
+            yield pa.record_batch(list(np.unique(pairs, return_counts=True)), ["pair", "count"])
+
+    placed = vocabulary.where(F.col("count") >= MIN_CLUSTERED_COUNT)
+    rare = selective_join(paths.select("row", F.inline("rare")), placed, "word")
+    moved = paths.join(rare.groupBy("row").agg(_moves()), "row", "left")
+    tallies = moved.select("n_tokens", "path", "moves").mapInArrow(tally, "pair long, count long")
+    followers = np.zeros(n_classes * n_classes)
+    for pair, count in tallies.groupBy("pair").sum("count").collect():
+        followers[pair] = count
+    return followers.reshape(n_classes, n_classes)
 
 
 def _tokens(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -203,44 +270,107 @@ def _count_bigrams(
         yield pa.record_batch({"left": left, "right": right, "count": counts})
 
 
-def _classify(
-    batches: Iterator[pa.RecordBatch], common: CommonWords, classes: np.ndarray
+def _count_neighbours(
+    batches: Iterator[pa.RecordBatch], common: CommonWords, classes: np.ndarray, n_classes: int
 ) -> Iterator[pa.RecordBatch]:
+    """Each chunk's words, with `cells` that hold a count times the width plus a column.
+
+    There is a column for each class that can follow the word, then for each that can precede it.
+    """
+    width = 2 * n_classes
+    for distinct, codes, _ in map(_tokens, chunks(batches)):
+        sequence, rows = classes[common.look_up(distinct)[0]][codes], codes.astype(np.int64) * width
+        seen = [rows + np.roll(sequence, -1), rows + n_classes + np.roll(sequence, 1)]
+        keys, counts = np.unique(seen, return_counts=True)
+        cells = list_array(run_offsets(keys // width), counts * width + keys % width)
+        yield pa.record_batch({"word": distinct, "cells": cells})
+
+
+def _summed_neighbours(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Words and a row of counts for each, from `cells` that come sorted by word."""
+    last, carried = pa.array([], pa.binary()), np.zeros((0, width))
     for batch in batches:
-        units, _ = common.look_up(batch["word"])
-        yield batch.append_column("word_class", pa.array(classes[units]))
+        encoded, cells = pa.concat_arrays([last, batch["word"]]).dictionary_encode(), batch["cells"]
+        words, codes = encoded.dictionary, encoded.indices.to_numpy()[len(last) :].astype(np.int64)
+        counts, columns = np.divmod(cells.flatten().to_numpy(), width)
+        keys = np.repeat(codes, cells.value_lengths().to_numpy()) * width + columns
+        neighbours = np.bincount(keys, counts, len(words) * width).reshape(-1, width)
+        neighbours[: len(last)] += carried
+        yield words[:-1], neighbours[:-1]
+        last, carried = words[-1:], neighbours[-1:]
+    yield last, carried
 
 
-def _score(
+def _classify(
     batches: Iterator[pa.RecordBatch],
     common: CommonWords,
     classes: np.ndarray,
-    factors: np.ndarray,
-    smoothing: float,
+    followers: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """All of each text's score but the counts of its rare words, which are listed for a join.
-
-    A token's probability is its smoothed count times `factors[previous class, class]`.
-    """
+    """Give each word outside the exchange the class in which its neighbours are likeliest."""
+    smoothed = np.hstack([followers, followers.T]) + 1
+    log_shares = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    for words, neighbours in _summed_neighbours(batches, 2 * len(followers)):
+        units, counts = common.look_up(words)[0], neighbours.sum(axis=1).astype(np.int64) // 2
+        chosen = classes[units]
+        is_free = (units >= common.clustered) & (counts >= MIN_CLUSTERED_COUNT)
+        chosen[is_free] = np.argmax(neighbours[is_free] @ log_shares.T, axis=1)
+        yield pa.record_batch({"word": words, "count": counts, "word_class": chosen})
+
+
+def _trace(
+    batches: Iterator[pa.RecordBatch], common: CommonWords, classes: np.ndarray, smoothing: float
+) -> Iterator[pa.RecordBatch]:
+    """What the common words tell of each text. Its rare words are listed for a join."""
     for chunk in chunks(batches):
         distinct, codes, offsets = _tokens(chunk)
         units, counts = common.look_up(distinct)
-        sequence, is_common = classes[units][codes], (counts > 0)[codes]
-        log_factors = np.log10(factors[np.roll(sequence, 1), sequence])
+        is_common = (counts > 0)[codes]
         log_counts = np.log10(counts + smoothing)[codes] * is_common
         rows = np.repeat(np.arange(len(chunk)), np.diff(offsets))
-        keys, repeats = np.unique(((rows << 32) | codes)[~is_common], return_counts=True)
-        rare = [distinct.take(keys.astype(np.int32)), pa.array(repeats)]
+        keys, places = (rows << 32) | codes, np.flatnonzero(~is_common)
+        places = places[np.argsort(keys[places], kind="stable")]
+        edges = run_offsets(keys[places])
+        first, in_text = places[edges[:-1]], (places - offsets[rows[places]]).astype(np.int32)
+        rare = [distinct.take(codes[first]), list_array(edges, in_text)]
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": np.diff(offsets),
-                "log_factors": np.add.reduceat(log_factors, offsets[:-1]),
+                "path": list_array(offsets, classes[units].astype(np.int32)[codes]),
                 "n_known": np.add.reduceat(is_common, offsets[:-1], dtype=np.int64),
                 "log_counts": np.add.reduceat(log_counts, offsets[:-1]),
                 "rare": list_array(
-                    np.searchsorted(keys >> 32, np.arange(len(offsets))),
-                    pa.StructArray.from_arrays(rare, ["word", "repeats"]),
+                    np.searchsorted(rows[first], np.arange(len(offsets))),
+                    pa.StructArray.from_arrays(rare, ["word", "places"]),
                 ),
             }
         )
+
+
+def _sequences(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Some rows, the classes of their `path` after its `moves`, and where each row's begin."""
+    for batch in batches:
+        starts = offsets_of(batch["n_tokens"].to_numpy())[:-1]
+        for start, end in pairwise(run_offsets(starts // CHUNK_TOKENS)):
+            chunk, offsets = batch.slice(start, end - start), starts[start:end] - starts[start]
+            sequence = chunk["path"].flatten().to_numpy().astype(np.int64)
+            classes, places = chunk["moves"].flatten().flatten()
+            origins = np.repeat(offsets, chunk["moves"].value_lengths().fill_null(0).to_numpy())
+            repeats = places.value_lengths().to_numpy()
+            moved = np.repeat(origins, repeats) + places.flatten().to_numpy()
+            sequence[moved] = np.repeat(classes.to_numpy(), repeats)
+            yield chunk, sequence, offsets
+
+
+def _sum_factors(
+    batches: Iterator[pa.RecordBatch], factors: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A token's probability is its smoothed count times `factors[previous class, class]`."""
+    for chunk, sequence, offsets in _sequences(batches):
+        sums = np.add.reduceat(np.log10(factors[np.roll(sequence, 1), sequence]), offsets)
+        yield chunk.drop_columns(["path", "moves"]).append_column("log_factors", pa.array(sums))

@@ -38,9 +38,11 @@ def test_scores_match_a_plain_model_also_for_words_that_are_joined(spark):
         documents(spark, enumerate(training)), n_classes=5, clustered_words=6, copied_words=8
     )
     counts = Counter(word for text in training for word in [*words_of(text), ""])
+    known = {row.word.decode(): row.word_class for row in model.vocabulary.collect()}
 
     def classes_of(words):
-        return model.classes[model.common.look_up(pa.array([word.encode() for word in words]))[0]]
+        units, _ = model.common.look_up(pa.array([word.encode() for word in words]))
+        return np.array(list(map(known.get, words, model.classes[units])))
 
     totals, followers = 0.1 * np.isin(range(5), model.classes), np.zeros((5, 5))
     np.add.at(totals, classes_of(counts), np.array(list(counts.values())) + 0.1)
@@ -68,3 +70,18 @@ def test_a_model_without_training_text_still_scores(spark):
     (row,) = model.score(documents(spark, [(1, "two words")])).collect()
     assert (row.n_tokens, row.n_known) == (3, 0)
     assert math.isfinite(row.score) and row.score <= 0
+
+
+def test_words_outside_the_exchange_are_placed_by_their_own_neighbours(spark):
+    # All four have one ending, and two of them are too rare to be among 13 copied words.
+    rarer = ["the sibling stops", "a building waits", "one van parking", "the bus leaving"]
+    texts = [sentences(seed, 10) for seed in range(60)]
+    texts += [f"{sentences(n, 2)} {rarer[n % 4]} {sentences(-n, 2)}" for n in range(24)]
+    docs, scores = documents(spark, enumerate(texts)), []
+    for copied_words in (13, 100):
+        model = ClassModel.fit(docs, n_classes=4, clustered_words=11, copied_words=copied_words)
+        of = {row.word.decode(): row.word_class for row in model.vocabulary.collect()}
+        assert of["sibling"] == of["building"] == of["van"] != of["stops"]
+        assert of["parking"] == of["leaving"] == of["stops"]
+        scores.append([row.score for row in sorted(model.score(docs).collect())])
+    assert scores[0] == pytest.approx(scores[1])
