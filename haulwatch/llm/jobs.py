@@ -95,7 +95,7 @@ def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the paragraphs and passages of 50 words that earlier ones have."""
+    """Each document without the 20-word paragraphs and 50-word passages of earlier ones."""
     return ParagraphDedup().deduplicate(read_table(spark, folder, "documents")).drop("removed")
 
 

@@ -42,9 +42,10 @@ def tuned_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int,
 
 @dataclass(frozen=True)
 class MinHasher:
-    """Hashes the lines of at least `min_words` words, and all runs of exactly that many."""
+    """Hashes the paragraphs of at least `min_paragraph_words`, and all runs of `min_words`."""
 
     min_words: int
+    min_paragraph_words: int
     width: int
     bands: int
     rows: int
@@ -93,8 +94,8 @@ class MinHasher:
 
     def _paragraphs(self, words: Words) -> tuple[np.ndarray, np.ndarray, ShingleSets, np.ndarray]:
         """Each paragraph's first word, length, shingles, and a row with its bucket in each band."""
-        edges = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
-        is_long = np.diff(edges) >= self.min_words
+        edges = self._paragraph_edges(words)
+        is_long = np.diff(edges) >= self.min_paragraph_words
         first, lengths = edges[:-1][is_long], np.diff(edges)[is_long]
         sets = words.shingle_sets(first, lengths, self.width)
 
@@ -107,6 +108,15 @@ class MinHasher:
             bands[band] = scrambled(bands[band] + minima)
         return first, lengths, sets, bands.view(np.int64).T
 
+    def _paragraph_edges(self, words: Words) -> np.ndarray:
+        """Where lines begin, with short ones joined: first up to blank lines, then across them."""
+        breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
+        edges, n_breaks = np.unique(breaks, return_counts=True)
+        for fixed in (np.union1d(words.offsets, edges[n_breaks > 1]), words.offsets):
+            is_long = np.pad(np.diff(edges) >= self.min_paragraph_words, 1)
+            edges = edges[np.isin(edges, fixed) | is_long[:-1] | is_long[1:]]
+        return edges
+
     def _runs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The first word of each run, and the least hash of its shingles of a third its length."""
         counts = np.maximum(np.diff(words.offsets) - self.min_words + 1, 0)

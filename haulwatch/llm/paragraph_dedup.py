@@ -28,8 +28,10 @@ from haulwatch.sources.workspace import Store, interim_steps, materialized
 class ParagraphDedup:
     """Cuts from each document the paragraphs and passages that one with a smaller `doc_id` has.
 
-    A paragraph is a line of at least `min_words` words, and a passage a run of that many, across
-    lines too. Words are split at ASCII white space, with A-Z lower-cased. Whole texts are searched.
+    A paragraph is a line of at least `min_paragraph_words` words. Consecutive shorter lines are
+    joined into one, up to a blank line, or across blank lines where both sides are still too short.
+    A passage is a run of `min_words` words, across lines too. Words are split at ASCII white space,
+    with A-Z lower-cased. Whole texts are searched.
 
     Attributes:
         width, threshold: Paragraphs match if their shingles of so many words are this similar.
@@ -43,6 +45,7 @@ class ParagraphDedup:
     recall: float = 0.99
     max_hashes: int = 64
     seed: int = 0
+    min_paragraph_words: int = 20
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """For each row `doc_id`, the remaining `text`, and what was repeated.
@@ -74,7 +77,9 @@ class ParagraphDedup:
     def _cuts(self, texts: DataFrame) -> DataFrame:
         """The spans to be `removed` from each row that shares any with another document."""
         bands, rows = tuned_bands(self.threshold, self.recall, self.max_hashes)
-        hasher = MinHasher(self.min_words, self.width, bands, rows, self.seed)
+        hasher = MinHasher(
+            self.min_words, self.min_paragraph_words, self.width, bands, rows, self.seed
+        )
         key = f"row_key {texts.schema['row_key'].dataType.simpleString()}"
         with interim_steps(texts.sparkSession) as store:
             with interim_steps(texts.sparkSession) as store_briefly:

@@ -16,13 +16,13 @@ from tests.llm.corpus import (
 )
 
 
-def plainly_deduplicated(texts: dict[int, str]) -> dict[int, str]:
+def plainly_deduplicated(texts: dict[int, str], min_paragraph_words: int) -> dict[int, str]:
     """Compare every two paragraphs, and look up every run of 50 words."""
     cut = {doc_id: set() for doc_id in texts}
     paragraphs, first_holder = {}, {}
     for doc_id, text in sorted(texts.items()):
         for line in re.finditer(r"\S.*\S", text):
-            if len(line[0].split()) >= 50:
+            if len(line[0].split()) >= min_paragraph_words:
                 paragraphs[doc_id, *line.span()] = shingles_of(line[0], 5)
         words = list(re.finditer(r"\S+", text))
         for run in (words[start : start + 50] for start in range(len(words) - 49)):
@@ -44,7 +44,8 @@ def test_bands_reach_the_recall():
         tuned_bands(0.1, 0.999, 4)
 
 
-def test_cuts_match_brute_force(spark):
+@pytest.mark.parametrize("shortest", [20, 50])
+def test_cuts_match_brute_force(spark, shortest):
     draw = random.Random(3)
     stock = [f"çà {prose(seed, draw.choice([20, 48, 49, 70, 150]))}" for seed in range(12)]
 
@@ -53,8 +54,9 @@ def test_cuts_match_brute_force(spark):
         return draw.choice([text, prose(seed, 60)]) + draw.choice(["\n", "\n\n", " "])
 
     texts = {n: "".join(map(piece, range(n, n + 5))) for n in range(100, 400, 5)}
-    found = ParagraphDedup(recall=0.9999).deduplicate(documents(spark, texts.items())).collect()
-    assert {row.doc_id: row.text for row in found} == plainly_deduplicated(texts)
+    dedup = ParagraphDedup(recall=0.9999, min_paragraph_words=shortest)
+    found = dedup.deduplicate(documents(spark, texts.items())).collect()
+    assert {row.doc_id: row.text for row in found} == plainly_deduplicated(texts, shortest)
     for row in found:
         assert row.removed_bytes == len(texts[row.doc_id].encode()) - len(row.text.encode())
 
@@ -76,3 +78,24 @@ def test_odd_rows(spark):
     found = ParagraphDedup().deduplicate(docs).select("doc_id", "text", "has_repeats")
     untouched = [(doc_id, text, doc_id == 1) for doc_id, text in rows]
     assert tuples(found) == tuples([*untouched, (5, f"{long}  end", True)])
+
+
+def test_short_paragraphs_and_edited_passages_of_short_lines_are_cut(spark):
+    def wrapped(seed: int, line_end: str, is_edited: bool) -> str:
+        # An edit in every 49 words leaves no equal run of 50.
+        words = prose(seed, 144).split()
+        if is_edited:
+            words[48] = words[97] = "changed"
+        return line_end.join(" ".join(words[at : at + 8]) for at in range(0, 144, 8))
+
+    equal, near, phrase, own = prose(1, 20), prose(2, 40), prose(3, 19), prose(4, 30)
+    originals = [equal, f"{near} one", wrapped(5, "\n", False), wrapped(6, "\n\n", False), phrase]
+    remains = {
+        f"{own}\n{equal}": f"{own}\n",
+        f"{near} two": "",
+        "a title\n\n" + wrapped(5, "\n", True) + "\n\nthe end": "a title\n\n\n\nthe end",
+        wrapped(6, "\n\n", True): "",
+        phrase: phrase,
+    }
+    found = ParagraphDedup().deduplicate(documents(spark, enumerate([*originals, *remains])))
+    assert [row.text for row in sorted(found.collect())] == [*originals, *remains.values()]
