@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from haulwatch.llm.documents import text_bytes
 from haulwatch.llm.exchange import exchange_clustering
 from haulwatch.llm.words import Words, chunks, list_array, offsets_of, run_offsets
-from haulwatch.operators.joins import selective_join
 from haulwatch.sources.workspace import interim_steps, materialized
 
 # The token that ends each text, and so comes before the first word of the next. No word is empty.
@@ -120,9 +119,8 @@ class ClassModel:
             vocabulary = materialized(_vocabulary(texts, common, classes, followers))
             top, of_endings = _commonest(vocabulary, copied_words), classes[common.clustered :]
             common, classes = _own_units(top), np.append(top["word_class"].to_numpy(), of_endings)
-            unnamed = docs.select(F.lit(None).alias("doc_id"), "text")
-            paths = store(_paths(unnamed, common, classes, smoothing))
-            followers = _followers(paths, vocabulary, n_classes)
+            contexts = store(_contexts(texts, common, classes, n_classes))
+            followers = _followers(contexts, vocabulary, n_classes)
         tokens, distinct = np.zeros((2, n_classes), np.int64)
         for row in vocabulary.groupBy("word_class").agg(F.sum("count"), F.count("*")).collect():
             tokens[row.word_class], distinct[row.word_class] = row[1:]
@@ -224,22 +222,45 @@ def _moves() -> Column:
     return F.collect_list(move).alias("moves")
 
 
-def _followers(paths: DataFrame, vocabulary: DataFrame, n_classes: int) -> np.ndarray:
-    """How often each class follows each other, with every word in its final class."""
+def _contexts(
+    texts: DataFrame, common: CommonWords, classes: np.ndarray, n_classes: int
+) -> DataFrame:
+    """Every bigram under one `word`: in its `cells`, or among its `rare` followers."""
+    shared = texts.sparkSession.sparkContext.broadcast(vars(common))
+    return texts.mapInArrow(
+        lambda batches: _count_contexts(batches, CommonWords(**shared.value), classes, n_classes),
+        "word binary, cells array<long>, rare array<binary>",
+    )
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sequence, _ in _sequences(batches):
-            pairs = np.roll(sequence, 1) * n_classes + sequence
-            yield pa.record_batch(list(np.unique(pairs, return_counts=True)), ["pair", "count"])
 
-    placed = vocabulary.where(F.col("count") >= MIN_CLUSTERED_COUNT)
-    rare = selective_join(paths.select("row", F.inline("rare")), placed, "word")
-    moved = paths.join(rare.groupBy("row").agg(_moves()), "row", "left")
-    tallies = moved.select("n_tokens", "path", "moves").mapInArrow(tally, "pair long, count long")
-    followers = np.zeros(n_classes * n_classes)
-    for pair, count in tallies.groupBy("pair").sum("count").collect():
-        followers[pair] = count
-    return followers.reshape(n_classes, n_classes)
+def _followers(contexts: DataFrame, vocabulary: DataFrame, n_classes: int) -> np.ndarray:
+    """How often each class follows each other, with every word in its final class.
+
+    Counts are summed before classes are joined, so a join makes one row per distinct word or per
+    distinct bigram of rare words, however many texts hold it.
+    """
+    width, class_of = 2 * n_classes, vocabulary.select("word", "word_class")
+    rare = (
+        contexts.select("word", F.explode("rare").alias("follower"))
+        .groupBy("word", "follower")
+        .count()
+        .join(class_of.withColumnRenamed("word", "follower"), "follower")
+        .select("word", F.array(F.col("count") * width + F.col("word_class")).alias("cells"))
+    )
+    tallies = contexts.where(F.size("cells") > 0).select("word", "cells").unionByName(rare)
+    summed = tallies.repartition("word").sortWithinPartitions("word").mapInArrow(
+        lambda batches: _sum_cells(batches, width), "word binary, cells array<long>"
+    )
+    by_class = (
+        summed.join(class_of, "word")
+        .select("word_class", F.explode("cells").alias("cell"))
+        .groupBy("word_class", F.col("cell") % width)
+        .agg(F.sum(F.expr(f"cell div {width}")))
+    )
+    neighbours = np.zeros((n_classes, width))
+    for word_class, column, count in by_class.collect():
+        neighbours[word_class, column] = count
+    return neighbours[:, :n_classes] + neighbours[:, n_classes:].T
 
 
 def _tokens(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -286,6 +307,34 @@ def _count_neighbours(
         yield pa.record_batch({"word": distinct, "cells": cells})
 
 
+def _count_contexts(
+    batches: Iterator[pa.RecordBatch], common: CommonWords, classes: np.ndarray, n_classes: int
+) -> Iterator[pa.RecordBatch]:
+    """Like `_count_neighbours`, but each bigram counts once, and only common words have a class.
+
+    A bigram goes to its first word, unless only the second is rare. If both are, the second is
+    listed under `rare`. One common word of the chunk takes the bigrams of all in its class.
+    """
+    width = 2 * n_classes
+    for distinct, right, _ in map(_tokens, chunks(batches)):
+        units, counts = common.look_up(distinct)
+        left, class_of, is_common = np.roll(right, 1), classes[units], counts > 0
+        stand_ins = np.zeros(n_classes, np.int64)
+        np.maximum.at(stand_ins, class_of[is_common], np.flatnonzero(is_common))
+        rows = np.where(is_common, stand_ins[class_of], np.arange(len(distinct))) * width
+        forwards, backwards = rows[left] + class_of[right], rows[right] + n_classes + class_of[left]
+        has_class = is_common[left] | is_common[right]
+        seen = np.where(is_common[right], forwards, backwards)[has_class]
+        keys, counts = np.unique(seen, return_counts=True)
+        places = np.flatnonzero(~has_class)
+        places = places[np.argsort(left[places], kind="stable")]
+        listed = np.union1d(keys // width, left[places])
+        edges = np.append(listed, len(distinct))
+        cells = list_array(np.searchsorted(keys // width, edges), counts * width + keys % width)
+        rare = list_array(np.searchsorted(left[places], edges), distinct.take(right[places]))
+        yield pa.record_batch({"word": distinct.take(listed), "cells": cells, "rare": rare})
+
+
 def _summed_neighbours(
     batches: Iterator[pa.RecordBatch], width: int
 ) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -303,6 +352,14 @@ def _summed_neighbours(
     yield last, carried
 
 
+def _sum_cells(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for words, neighbours in _summed_neighbours(batches, width):
+        rows, columns = np.divmod(np.flatnonzero(neighbours > 0), width)
+        cells = neighbours[rows, columns].astype(np.int64) * width + columns
+        offsets = np.searchsorted(rows, np.arange(len(words) + 1))
+        yield pa.record_batch({"word": words, "cells": list_array(offsets, cells)})
+
+
 def _classify(
     batches: Iterator[pa.RecordBatch],
     common: CommonWords,

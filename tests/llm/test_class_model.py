@@ -1,12 +1,14 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from haulwatch.llm.class_model import ClassModel
+from haulwatch.session import session_options
 from tests.llm.corpus import documents, prose, words_of
 
 PARTS = (["the", "a", "one"], ["van", "bus", "tram", "cart"], ["stops", "turns", "waits"])
@@ -85,3 +87,45 @@ def test_words_outside_the_exchange_are_placed_by_their_own_neighbours(spark):
         assert of["parking"] == of["leaving"] == of["stops"]
         scores.append([row.score for row in sorted(model.score(docs).collect())])
     assert scores[0] == pytest.approx(scores[1])
+
+
+def rows_out_of_joins(plan) -> list[int]:
+    """How many rows each join of an executed plan made."""
+    own = [plan.metrics().apply("numOutputRows").value()] if "Join" in plan.nodeName() else []
+    children = map(plan.children().apply, range(plan.children().size()))
+    return own + [rows for child in children for rows in rows_out_of_joins(child)]
+
+
+def test_fitting_joins_distinct_words_and_pairs_not_their_occurrences(spark, monkeypatch):
+    frame_type, joined = type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def collected_and_measured(rows):
+        result = collect(rows)
+        joined.extend(rows_out_of_joins(rows._jdf.queryExecution().executedPlan()))
+        return result
+
+    monkeypatch.setattr(frame_type, "collect", collected_and_measured)
+    texts = [f"{prose(one, 30)} {prose(other, 30)}" for one in range(8) for other in range(8)]
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        docs = documents(spark, enumerate(texts))
+        ClassModel.fit(docs, n_classes=4, clustered_words=6, copied_words=8)
+    pairs = {pair for text in texts for pair in pairwise(["", *words_of(text), ""])}
+    assert 0 < max(joined) <= len(pairs)
+
+
+@pytest.mark.parametrize("copied_words", [3, 14, 1000])
+def test_every_bigram_counts_once_whichever_of_its_words_are_copied(spark, at_scale, copied_words):
+    too_long = "=" * 80
+    texts = [f"{prose(n % 3, 4)} {sentences(n, 9)} {too_long} {prose(n, 3)}" for n in range(24)]
+    texts += [texts[0], None, "", "alone", f"{too_long} {too_long} {too_long}"]
+    docs = documents(spark, [(None, text) for text in texts]).repartition(3)
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        model = ClassModel.fit(docs, n_classes=5, clustered_words=3, copied_words=copied_words)
+    of = {row.word.decode(): row.word_class for row in model.vocabulary.collect()}
+    followers = np.zeros((5, 5))
+    for text in texts:
+        for left, right in pairwise(["", *words_of(text), ""]):
+            followers[of[left], of[right]] += 1
+    smoothed = followers + 5 * model.class_totals / model.class_totals.sum()
+    assert model.transitions == pytest.approx(smoothed / smoothed.sum(axis=1, keepdims=True))
