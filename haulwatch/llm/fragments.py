near_duplicate_groups (op10): rule sets out by bundles of n-grams

Symptom: The shuffle of the near-duplicate join grew faster than the corpus: 293 MB on 0.10 GB and 1815 MB on 0.51 GB, a power of 1.13.
Evidence: The first filter sends every n-gram to a fragment, and a document's name goes to each fragment and back. Fragments grow with the corpus, so these two shuffles went from 111 to 766 MB for five times the input.
Fix: From a threshold of 0.8, the filter counts private bundles of neighbouring n-grams, which are fewer and still lose no link, and the fragments are sized by their number. Pairing and the exact overlaps per fragment are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 559 -> 378 s, shuffle 2.16 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.10 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 151 -> 88 MB; at 6 GB of input CPU 3172 -> 1868 s, shuffle 28.45 -> 8.74 GB, spill 0.00 -> 0.00 GB, read 27.31 -> 21.16 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 0.6 GB of input CPU 430 -> 369 s, shuffle 0.83 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.78 GB, longest task 51 -> 52 s, peak JVM execution memory of a task 115 -> 103 MB.

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+from haulwatch.llm.bundles import SHARED, bundles_of, most_bundles
 from haulwatch.llm.words import ShingleSets, Words, chunks, list_array, offsets_of, run_offsets
 
 # Two packed arrays of equal length, bound for the task that works on `part`.
@@ -15,34 +17,30 @@ BLOCK_SCHEMA = "part long, nodes binary, values binary"
 
 SET_SCHEMA = "node long, size long, sketch array<long>, segments array<array<long>>"
 
-# Stands for the holder of an n-gram that several sets have. It is the name of the empty set.
-SHARED = 0
-
 Batches = Iterator[pa.RecordBatch]
 
 
-def name_sets(batches: Batches, width: int) -> Batches:
-    """Each `row_key` with the `node` that names its set, and that set's `size`."""
+def name_sets(batches: Batches, width: int, threshold: Fraction) -> Batches:
+    """Each `row_key` with the `node` that names its set, that set's `size` and most `bundles`."""
     for chunk in chunks(batches):
         sets = _sets_of(chunk, width)
         named = {"row_key": chunk["row_key"], "node": sets.digests(), "size": sets.sizes}
-        yield pa.record_batch(named)
+        yield pa.record_batch(named | {"bundles": most_bundles(sets.sizes, threshold)})
 
 
-def cut_corpus(batches: Batches, width: int, parts: int) -> Batches:
-    """Blocks with each chunk's n-grams by fragment, a frequent one only once.
+def cut_corpus(batches: Batches, width: int, threshold: Fraction, parts: int) -> Batches:
+    """Blocks with each chunk's bundles of n-grams by fragment, a frequent one only once.
 
-    Within a fragment the low 32 bits stand for an n-gram. If two collide, both count as shared,
+    Within a fragment the low 32 bits stand for a bundle. If two collide, both count as shared,
     which only keeps a set in play.
     """
     for chunk in chunks(batches):
-        sets = _sets_of(chunk, width)
-        ngrams, holders = _sole_holders(sets.shingles, sets.digests()[sets.owners()])
-        yield _blocks(_fragment_of(ngrams, parts), holders, ngrams.astype(np.uint32))
+        bundles, holders = _sole_holders(*bundles_of(_sets_of(chunk, width), threshold))
+        yield _blocks(_fragment_of(bundles, parts), holders, bundles.astype(np.uint32))
 
 
 def count_private_ngrams(fragment: pa.Table, parts: int) -> pa.Table:
-    """Blocks with the number of n-grams in this fragment that each node alone holds."""
+    """Blocks with the number of n-gram bundles in this fragment that each node alone holds."""
     nodes, ngrams = _unpacked(fragment)
     nodes, counts = np.unique(_sole_holders(ngrams, nodes)[1], return_counts=True)
     return pa.table(_blocks(nodes % parts, nodes, counts.astype(np.uint32)))

@@ -3,8 +3,8 @@
 The sets are partitioned vertically (Rong et al., 2017): n-grams are ordered by their 64-bit hash,
 that order is cut into fragments, and each fragment is worked on by itself.
 
-1. Each fragment counts the n-grams that only one set holds. Their sum bounds a set's overlap with
-   any other, which rules out the documents that resemble nothing.
+1. Each fragment counts the bundles of n-grams that only one set holds. Their sum bounds a set's
+   overlap with any other, which rules out the documents that resemble nothing.
 2. The remaining sets are paired through their rarest n-grams, of which similar sets share one.
 3. Each fragment counts a pair's partial overlap, and the sum over fragments decides.
 
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwatch.llm.buckets import greatest_overlap, pairs_across_components, verified_components
+from haulwatch.llm.bundles import private_share
 from haulwatch.llm.documents import exact_share, keyed, reaches_jaccard, row_key, text_bytes
 from haulwatch.llm.fragments import (
     BLOCK_SCHEMA,
@@ -36,8 +37,8 @@ from haulwatch.operators.components import with_component
 from haulwatch.operators.joins import join_summary, selective_join
 from haulwatch.sources.workspace import Store, interim_steps, materialized
 
-# The whole corpus is cut into as many fragments as it takes to keep each to this many n-grams.
-NGRAMS_PER_FRAGMENT = 2_000_000
+# The whole corpus is cut into as many fragments as it takes to keep each to this many bundles.
+BUNDLES_PER_FRAGMENT = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,7 @@ class JaccardJoin:
             sets = store(self._linkable_sets(docs, members, store))
             entries, verify = store(self._rarest_ngrams(sets)), partial(self._similar, sets=sets)
             components = verified_components(entries, self._may_link, verify, store)
-            grouped = materialized(with_component(members, components))
+            grouped = materialized(with_component(members.drop("bundles"), components))
         rank = F.struct(F.col("row_key.doc_id").isNull(), "row_key")
         first = grouped.groupBy("component").agg(F.min(rank)["row_key"].alias("first"))
         keeper = F.when(F.col("size") > 0, F.col("first")).otherwise(F.col("row_key"))
@@ -108,29 +109,32 @@ class JaccardJoin:
     def _members(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(row_key(), text_bytes())
         schema = texts.select("row_key").schema.add("node", "long").add("size", "long")
-        return texts.mapInArrow(partial(name_sets, width=self.width), schema)
+        name = partial(name_sets, width=self.width, threshold=exact_share(self.threshold))
+        return texts.mapInArrow(name, schema.add("bundles", "long"))
 
     def _linkable_sets(self, docs: DataFrame, members: DataFrame, store: Store) -> DataFrame:
         """The distinct sets that share enough n-grams with the corpus to be similar to another."""
         share = exact_share(self.threshold)
-        total = members.agg(F.sum("size")).first()[0] or 0
-        partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        parts = max(partitions, math.ceil(total / NGRAMS_PER_FRAGMENT))
+        total = members.agg(F.sum("bundles")).first()[0] or 0
+        # A set's name travels to each of its fragments and back, so there are no more than needed.
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        parts = max(cores, math.ceil(total / BUNDLES_PER_FRAGMENT))
+        bundle = partial(cut_corpus, width=self.width, threshold=share, parts=parts)
         private = (
             docs.select(text_bytes())
-            .mapInArrow(partial(cut_corpus, width=self.width, parts=parts), BLOCK_SCHEMA)
+            .mapInArrow(bundle, BLOCK_SCHEMA)
             .groupBy("part")
             .applyInArrow(lambda blocks: count_private_ngrams(blocks, parts), BLOCK_SCHEMA)
             .groupBy("part")
             .applyInArrow(sum_private_ngrams, "node long, private long")
         )
-        shared = F.col("size") - F.coalesce("private", F.lit(0))
+        n_private, most = F.coalesce("private", F.lit(0)), private_share(share)
         examples = store(
             members.where("size > 0")
             .groupBy("node")
             .agg(F.min("row_key").alias("row_key"), F.min("size").alias("size"))
             .join(private, "node", "left")
-            .where(shared * share.denominator >= F.col("size") * share.numerator)
+            .where(n_private * most.denominator <= F.col("size") * most.numerator)
             .select("row_key")
         )
         cut = partial(cut_sets, width=self.width, fragments=self.fragments)

@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -9,8 +10,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from haulwatch.llm import buckets
+from haulwatch.llm.bundles import bundles_of, most_bundles, private_share
+from haulwatch.llm.fragments import cut_corpus
 from haulwatch.llm.jaccard_join import JaccardJoin, with_link_counts
-from haulwatch.llm.words import Words
+from haulwatch.llm.words import ShingleSets, Words, offsets_of
 from haulwatch.sources.workspace import materialized
 from tests.llm.corpus import (
     documents,
@@ -85,6 +88,51 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     )
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.9, 1.0])
+def test_components_of_odd_rows(spark, threshold):
+    join, text = JaccardJoin(3, threshold), prose(1, 12)
+    rows = [(2, text), (2, text), (None, text), (2, "one"), (1, "ONE"), (3,), (3,), (4, "")]
+    assert tuples(join.components(documents(spark, rows))) == tuples(
+        [(2, 10, 2), (2, 10, 2), (None, 10, 2), (2, 1, 1), (1, 1, 1), *[(3, 0, 3)] * 2, (4, 0, 4)]
+    )
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]])
+def test_a_corpus_without_words_has_no_links(spark, rows):
+    found = JaccardJoin(3, 0.9).components(documents(spark, rows))
+    assert tuples(found) == [(doc_id, 0, doc_id) for doc_id, _ in rows]
+
+
+@pytest.mark.parametrize("percent", [70, 80, 90, 97])
+def test_similar_sets_never_have_too_many_private_bundles(percent):
+    threshold, draw = Fraction(percent, 100), np.random.default_rng(1)
+    for overlap in range(1, 800):
+        union = draw.integers(2**64, size=int(overlap / threshold), dtype=np.uint64)
+        for only_first in (0, (len(union) - overlap) // 2):
+            pair = np.sort(union[: only_first + overlap]), np.sort(union[only_first:])
+            sets = ShingleSets(np.concatenate(pair), offsets_of(list(map(len, pair))))
+            hashes, holders = bundles_of(sets, threshold)
+            assert len(hashes) <= most_bundles(sets.sizes, threshold).sum()
+            for node, size in zip(sets.digests(), sets.sizes.tolist()):
+                private = np.setdiff1d(hashes[holders == node], hashes[holders != node])
+                assert len(union) == overlap or len(private) <= size * private_share(threshold)
+
+
+def test_fragments_get_a_few_bytes_per_ngram_however_many_they_are():
+    lengths = range(50, 1050, 10)
+    texts = pa.record_batch({"text": [prose(length, length).encode() for length in lengths]})
+    for parts in (4, 4000):
+        [blocks] = cut_corpus([texts], width=3, threshold=Fraction(9, 10), parts=parts)
+        assert blocks["nodes"].nbytes + blocks["values"].nbytes < 5 * sum(lengths)
+
+
+def test_texts_of_common_ngrams_are_ruled_out_unless_they_have_a_partner(spark):
+    draw, vocabulary = random.Random(2), prose(2, 12).split()
+    texts = [" ".join(draw.choices(vocabulary, k=200)) for _ in range(100)]
+    docs, join = documents(spark, enumerate([*texts, edited(texts[0], 1, 1)])), JaccardJoin(3, 0.9)
+    assert join._linkable_sets(docs, join._members(docs), materialized).count() == 2
+
+
 def test_a_bucket_of_copies_is_not_paired_up(spark):
     entries = spark.range(3000).selectExpr(
         "1L AS bucket", "id AS node", "0 AS traits", "0 AS priority", "bigint(NULL) AS previous"
