@@ -13,11 +13,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulwatch.llm.documents import exact_share, keyed, row_key, text_or_empty
-from haulwatch.operators.joins import selective_join
+from haulwatch.operators.joins import likely_among, selective_join
 from haulwatch.sources.workspace import interim_steps, materialized
 
 # Letters, their marks, and digits. Case, punctuation and layout cannot hide an item.
@@ -119,7 +119,7 @@ class ContainmentSearch:
             probes.join(index, "hash")
             .where(F.col("n_words") - F.col("width") + 1 >= F.col("needed_shingles"))
             .groupBy("row_key", "item", "needed_hits")
-            .agg(F.count_distinct("hash").alias("hits"))
+            .agg(F.size(F.collect_set("hash")).alias("hits"))
             .where("hits >= needed_hits")
             .select("row_key", "item")
         )
@@ -127,23 +127,30 @@ class ContainmentSearch:
     def _verified(
         self, candidates: DataFrame, texts: DataFrame, items: DataFrame, widths: list[int]
     ) -> DataFrame:
-        """The candidates that hold on the shingles themselves, not on their hashes."""
+        """The candidates that hold on the shingles themselves, not on their hashes.
+
+        Shingles that no item has are dropped before the shuffle. The others stay with their
+        document, so each pair is counted in one task however many partitions there are.
+        """
         shingles = F.array_distinct(_all_shingles(_phrase, widths))
-        sought = (
-            items.select("item", "item_id", self._item_shingles(_phrase).alias("shingles"))
-            .withColumn("size", F.size("shingles").cast("long"))
-            .join(candidates, "item")
-            .select("row_key", "item", "item_id", "size", F.explode("shingles").alias("shingle"))
-        )
+        shingled = items.select("item", "item_id", self._item_shingles(_phrase).alias("shingles"))
+        shingle = F.explode("shingles").alias("shingle")
+        sought = shingled.join(candidates, "item").select("row_key", "item", "item_id", shingle)
         present = (
             selective_join(texts, candidates.select("row_key").distinct(), "row_key")
             .select("row_key", _words())
             .select("row_key", F.explode(shingles).alias("shingle"))
         )
+        relevant = likely_among(present, shingled.select(shingle), "shingle")
+        # The rows without an item are the document's own.
+        is_held = F.bool_or(F.isnull("item")).over(Window.partitionBy("row_key", "shingle"))
         return (
-            sought.join(present, ["row_key", "shingle"], "left_semi")
-            .groupBy("row_key", "item", "item_id", "size")
-            .count()
+            sought.unionByName(relevant, allowMissingColumns=True)
+            .repartition("row_key")
+            .withColumn("is_held", is_held)
+            .where("item IS NOT NULL")
+            .groupBy("row_key", "item", "item_id")
+            .agg(F.count_if("is_held").alias("count"), F.count("*").alias("size"))
             .where(F.col("count") >= self._needed(F.col("size")))
             .select("row_key", "item_id", (F.col("count") / F.col("size")).alias("containment"))
         )

@@ -1,10 +1,13 @@
 import random
+import re
 
 import duckdb
 import pytest
 
+from haulwatch.llm import decontamination
 from haulwatch.llm.decontamination import ContainmentSearch
 from haulwatch.llm.jobs import BENCHMARK_LEAKS_SQL
+from haulwatch.sources.workspace import materialized
 from tests.llm.corpus import documents, edited, frame, prose, shingles_of, tuples, with_clashes
 
 
@@ -47,6 +50,30 @@ def test_odd_rows(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [3, 4, 5, 6]
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_repeats_and_shared_shingles_count_once_for_each_item(spark):
+    whole, start = prose(1, 14), prose(1, 12)
+    docs = documents(spark, [(None, f"{start} {start}")] * 3 + [(None, whole), (None,), (1, "")])
+    items = benchmark(spark, [(None, whole), (None, start), (7, whole), (7, whole), (8, None)])
+    assert tuples(ContainmentSearch().matches(docs, items)) == tuples(
+        [(None, None, 0.8), (None, 7, 0.8), (None, 7, 1.0), *[(None, None, 1.0)] * 3]
+    )
+    assert ContainmentSearch().report(documents(spark, []), items).count() == 0
+
+
+def test_shingles_are_filtered_and_then_shuffled_by_document(spark, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialized(rows)
+
+    monkeypatch.setattr(decontamination, "materialized", explained)
+    docs, items = documents(spark, [(1, prose(1, 500))]), benchmark(spark, [(2, prose(1, 14))])
+    assert tuples(ContainmentSearch().matches(docs, items)) == [(1, 2, 1.0)]
+    plan = capsys.readouterr().out
+    assert not re.search(r"Exchange hashpartitioning.*(shingle|item_id)#", plan)
+    assert "xxhash64(shingle#" in plan.partition("Exchange hashpartitioning")[2]
+
+
 def test_an_empty_benchmark_leaves_everything(spark):
     docs = documents(spark, [(1, prose(1, 20))])
     assert ContainmentSearch().decontaminate(docs, benchmark(spark, [])).count() == 1
