@@ -52,20 +52,27 @@ def deduplicated_windows(readings: DataFrame, size: timedelta = MINUTE) -> DataF
 
     Repeats are merged by an aggregation and not by `dropDuplicates`. That merges them before the
     shuffle, and remembers a reading exactly as long as its window is open.
+
+    A window is keyed by its last instant, which takes a quarter of the room of its two bounds in
+    every row that is shuffled or kept as state.
     """
-    window = F.window("event_time", duration(size))
-    distinct = readings.groupBy("vehicle_id", window, F.unix_micros("event_time").alias("instant"))
-    windows = (
-        distinct.agg(F.max("speed_kmh").alias("speed_kmh"))
-        .groupBy("vehicle_id", "window")
+    window, instant = F.window("event_time", duration(size)), F.unix_micros("event_time")
+    return (
+        readings.select("vehicle_id", "speed_kmh", window, instant.alias("instant"))
+        .withColumn("window_time", F.window_time("window"))
+        .drop("window")
+        .groupBy("vehicle_id", "window_time", "instant")
+        .agg(F.max("speed_kmh").alias("speed_kmh"))
+        .groupBy("vehicle_id", "window_time")
         .agg(
+            shifted("window_time", timedelta(microseconds=1) - size).alias("window_start"),
             *summaries("event_count"),
             F.timestamp_micros(F.min("instant")).alias("first_event_time"),
             F.timestamp_micros(F.max("instant")).alias("last_event_time"),
             *summaries("avg_speed_kmh"),
         )
+        .drop("window_time")
     )
-    return flatten_window(windows).drop("window_end")
 
 
 def sliding_window_stats(

@@ -162,6 +162,39 @@ def test_a_retry_in_a_later_batch_is_counted_once(make, runner, readings):
     assert sum(state.numRowsTotal for state in stream.query.lastProgress.stateOperators) == 1
 
 
+def test_deduplicated_windows_are_shuffled_and_kept_under_flat_keys(spark, make, runner, readings):
+    readings.append(make.readings(reading("A", 10)))
+    feeds.start_deduplicated_windows(runner, readings.stream()).drained()
+    checkpoint = runner.lake.checkpoint("deduplicated_windows")
+    for operator, types in enumerate([["string", "timestamp"], ["string", "timestamp", "bigint"]]):
+        state = spark.read.load(checkpoint, format="statestore", operatorId=operator)
+        assert [kind for _, kind in state.select("key.*").dtypes] == types
+
+
+def test_deduplicated_windows_of_odd_readings_close_exactly_on_time(make, runner, readings):
+    long_ago = -60 * 30_000_000
+    repeats = [reading("A", 0, speed_kmh=speed) for speed in (None, 30.0, 10.0)]
+    odd = [reading("A", None), reading("", 1, speed_kmh=None), reading("a", long_ago, speed_kmh=5)]
+    batches = [
+        [*repeats, *odd, reading("B", 119.999)],
+        [],
+        [reading("A", 59.999999, speed_kmh=50.0), reading("A", 5, speed_kmh=None)],
+        [reading("B", 120)],
+        [reading("A", 59.999998)],
+    ]
+    closed = []
+    for batch in batches:
+        readings.append(make.readings(*batch))
+        windows = feeds.start_deduplicated_windows(runner, readings.stream()).drained()
+        closed.append(windows.count())
+    assert closed == [1, 1, 1, 3, 3]
+    assert sorted(values(windows, *windows.columns)) == [
+        ("", at(0), 1, at(1), at(1), None),
+        ("A", at(0), 3, at(0), at(59.999999), 40.0),
+        ("a", at(long_ago), 1, at(long_ago), at(long_ago), 5.0),
+    ]
+
+
 def test_a_trip_spans_batches_and_pauses_of_exactly_five_minutes(make, runner, readings):
     finished = []
     batches = [("A", 0), ("A", 300)], [("A", 600), ("B", 959.999)], [("A", 900.001), ("B", 960)]
