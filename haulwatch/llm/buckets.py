near_duplicate_groups (op10): fetch wide columns only to compare

Symptom: After its first filter was made cheaper, the near-duplicate join still shuffled 1093 MB for 0.51 GB.
Evidence: A set's sketch rode on each of its bucket entries through four shuffles of 150 MB in all. Both verifications shuffled the n-grams of every set, 77 MB each, the second for only 14 pairs.
Fix: Entries travel without the sketch, which is joined to the pairs and contested entries that are compared. The existing fixed-size Bloom filter drops the sets that are in no pair before their n-grams are shuffled.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 559 -> 378 s, shuffle 2.16 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.10 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 151 -> 88 MB; at 6 GB of input CPU 3172 -> 1868 s, shuffle 28.45 -> 8.74 GB, spill 0.00 -> 0.00 GB, read 27.31 -> 21.16 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 604 -> 336 MB; with hot keys, at 0.6 GB of input CPU 430 -> 369 s, shuffle 0.83 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.78 GB, longest task 51 -> 52 s, peak JVM execution memory of a task 115 -> 103 MB.

@@ -22,10 +22,15 @@ TILE_SIDE = 512
 
 PairTest = Callable[[Column, Column], Column]
 Verifier = Callable[[DataFrame], DataFrame]
+Refiner = Callable[[DataFrame], DataFrame]
 
 
 def verified_components(
-    entries: DataFrame, may_link: PairTest, verify: Verifier, store: Store
+    entries: DataFrame,
+    may_link: PairTest,
+    verify: Verifier,
+    store: Store,
+    refine: Refiner | None = None,
 ) -> DataFrame:
     """The components that verifying every pair within every bucket would give.
 
@@ -35,21 +40,24 @@ def verified_components(
     Args:
         may_link: Given two entries' traits, false only if they cannot be linked.
         verify: Keeps those pairs of nodes `a` > `b` that are linked.
+        refine: As in `pairs_across_components`.
     """
     tried = store(_pairs_with_leaders(entries, may_link))
     found = connected_components(verify(tried), store)
     labelled = store(with_component(entries, found))
-    untried = pairs_across_components(labelled, may_link, store)
+    untried = pairs_across_components(labelled, may_link, store, refine)
     untried = store(untried.join(tried, ["a", "b"], "left_anti"))
     edges = verify(untried).select("a", "b").union(found)
     return connected_components(edges, store)
 
 
-def pairs_across_components(entries: DataFrame, may_link: PairTest, store: Store) -> DataFrame:
+def pairs_across_components(
+    entries: DataFrame, may_link: PairTest, store: Store, refine: Refiner | None = None
+) -> DataFrame:
     """The plausible pairs `a` > `b` that share a bucket and differ in `component`.
 
     Only entries outside a bucket's largest component look for partners, so that component is never
-    compared with itself.
+    compared with itself. `refine` can fill in bulky traits, for just the entries that are compared.
     """
     shares = entries.groupBy("bucket", "component").count()
     mixed = (
@@ -57,7 +65,8 @@ def pairs_across_components(entries: DataFrame, may_link: PairTest, store: Store
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("largest"))
         .where("size > largest.count")
     )
-    contested = store(join_summary(entries, mixed, "bucket"))
+    contested = join_summary(entries, mixed, "bucket")
+    contested = store(refine(contested) if refine else contested)
     rows = F.ceil((F.col("size") - F.col("largest.count")) / TILE_SIDE)
     columns = F.ceil(F.col("size") / TILE_SIDE)
     entry = F.struct("node", "component", "previous", "traits")

@@ -34,7 +34,7 @@ from haulwatch.llm.fragments import (
     sum_private_ngrams,
 )
 from haulwatch.operators.components import with_component
-from haulwatch.operators.joins import join_summary, selective_join
+from haulwatch.operators.joins import join_summary, likely_among, selective_join
 from haulwatch.sources.workspace import Store, interim_steps, materialized
 
 # The whole corpus is cut into as many fragments as it takes to keep each to this many bundles.
@@ -69,7 +69,8 @@ class JaccardJoin:
         with interim_steps(docs.sparkSession) as store:
             sets = store(self._linkable_sets(docs, members, store))
             entries = store(self._rarest_ngrams(sets)).withColumn("component", F.col("node"))
-            pairs = pairs_across_components(entries, self._may_link, store)
+            refine = partial(_with_sketches, sets=sets)
+            pairs = store(pairs_across_components(entries, self._may_link, store, refine))
             links = materialized(self._similar(pairs, sets))
         return (
             members.select("row_key.doc_id", "size", "node").toDF("doc_id", "n_shingles", "set_id"),
@@ -97,8 +98,13 @@ class JaccardJoin:
         with interim_steps(docs.sparkSession) as store:
             members = store(self._members(docs))
             sets = store(self._linkable_sets(docs, members, store))
-            entries, verify = store(self._rarest_ngrams(sets)), partial(self._similar, sets=sets)
-            components = verified_components(entries, self._may_link, verify, store)
+            components = verified_components(
+                store(self._rarest_ngrams(sets)),
+                self._may_link,
+                lambda pairs: self._similar(store(self._close_by_sketch(pairs, sets)), sets),
+                store,
+                refine=partial(_with_sketches, sets=sets),
+            )
             grouped = materialized(with_component(members.drop("bundles"), components))
         rank = F.struct(F.col("row_key.doc_id").isNull(), "row_key")
         first = grouped.groupBy("component").agg(F.min(rank)["row_key"].alias("first"))
@@ -145,23 +151,25 @@ class JaccardJoin:
         """Bucket entries for each n-gram that could be the rarest one that a similar pair shares.
 
         `reach` counts a set's n-grams that are no rarer, and so bounds the overlap of that pair.
+        A set has many entries, so its `sketch` is null in them, and bounds nothing, until needed.
         """
         share = exact_share(self.threshold)
         postings = sets.select("node", F.explode(F.flatten("segments")).alias("bucket"))
         shared = postings.groupBy("bucket").count().where("count > 1")
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+        no_sketch = F.lit(None).cast("array<long>").alias("sketch")
         return (
             join_summary(postings, shared, "bucket")
             .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
             .withColumn("previous", F.lead("bucket").over(commonest_first))
-            .join(sets.select("node", "size", "sketch"), "node")
+            .join(sets.select("node", "size"), "node")
             .where(F.col("reach") * share.denominator >= F.col("size") * share.numerator)
             .select(
                 "bucket",
                 "node",
                 "previous",
                 (F.col("reach") - F.col("size")).alias("priority"),
-                F.struct("size", "reach", "sketch").alias("traits"),
+                F.struct("size", "reach", no_sketch).alias("traits"),
             )
         )
 
@@ -169,13 +177,20 @@ class JaccardJoin:
         most = F.least(one["reach"], other["reach"], greatest_overlap(one, other))
         return reaches_jaccard(most, one["size"] + other["size"], self.threshold)
 
+    def _close_by_sketch(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The pairs whose sketches allow for enough overlap."""
+        traits = sets.select("node", F.struct("size", "sketch"))
+        met = pairs.join(traits.toDF("a", "one"), "a").join(traits.toDF("b", "other"), "b")
+        one, other = F.col("one"), F.col("other")
+        most, sizes = greatest_overlap(one, other), one["size"] + other["size"]
+        return met.where(reaches_jaccard(most, sizes, self.threshold)).select("a", "b")
+
     def _similar(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
-        """The pairs whose partial overlaps add up to the threshold."""
-        segments = sets.select("node", "size", F.posexplode("segments")).where("size(col) > 0")
+        """Those of the stored `pairs` whose partial overlaps add up to the threshold."""
         sizes, overlap = F.col("size_a") + F.col("size_b"), F.col("overlap")
         return (
-            pairs.join(segments.toDF("a", "size_a", "fragment", "segment_a"), "a")
-            .join(segments.toDF("b", "size_b", "fragment", "segment_b"), ["b", "fragment"])
+            pairs.join(_segments(sets, pairs, "a"), "a")
+            .join(_segments(sets, pairs, "b"), ["b", "fragment"])
             .groupBy("a", "b", "size_a", "size_b")
             .agg(F.sum(F.size(F.array_intersect("segment_a", "segment_b"))).alias("overlap"))
             .where(reaches_jaccard(overlap, sizes, self.threshold))
@@ -183,6 +198,20 @@ class JaccardJoin:
         )
 
 
+def _with_sketches(entries: DataFrame, sets: DataFrame) -> DataFrame:
+    """The entries with their set's `sketch` among their traits."""
+    traits = F.col("traits").withField("sketch", F.col("sketch"))
+    joined = entries.join(sets.select("node", "sketch"), "node")
+    return joined.withColumn("traits", traits).drop("sketch")
+
+
+def _segments(sets: DataFrame, pairs: DataFrame, end: str) -> DataFrame:
+    """The filled segments of the sets at that `end` of the pairs, and of a few others."""
+    paired = likely_among(sets.withColumnRenamed("node", end), pairs, end)
+    segments = paired.select(end, "size", F.posexplode("segments")).where("size(col) > 0")
+    return segments.toDF(end, f"size_{end}", "fragment", f"segment_{end}")
+
+
 def with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
     """The membership from `JaccardJoin.links`, with `n_links`: the other rows similar to each."""
     copies = members.where("n_shingles > 0").groupBy("set_id").count()

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from haulwatch.llm import buckets
+from haulwatch.llm import buckets, jaccard_join
 from haulwatch.llm.bundles import bundles_of, most_bundles, private_share
 from haulwatch.llm.fragments import cut_corpus
 from haulwatch.llm.jaccard_join import JaccardJoin, with_link_counts
@@ -133,6 +133,21 @@ def test_texts_of_common_ngrams_are_ruled_out_unless_they_have_a_partner(spark):
     assert join._linkable_sets(docs, join._members(docs), materialized).count() == 2
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_sketches_and_segments_are_fetched_only_for_comparisons(spark):
+    texts = [edited(prose(family, 200), 1, edits) for family in range(10) for edits in (0, 1)]
+    docs, join = documents(spark, enumerate(texts)), JaccardJoin(3, 0.9)
+    sets = materialized(join._linkable_sets(docs, join._members(docs), materialized))
+    entries = materialized(join._rarest_ngrams(sets))
+    assert entries.where("traits.sketch IS NULL").count() == entries.count() > 200
+    refined = jaccard_join._with_sketches(entries, sets).select("node", "traits.sketch")
+    assert tuples(refined.distinct()) == tuples(sets.select("node", "sketch"))
+    pairs = sets.selectExpr("node AS a").crossJoin(sets.selectExpr("node AS b")).where("a > b")
+    close = materialized(join._close_by_sketch(pairs, sets))
+    assert close.count() == 10
+    assert jaccard_join._segments(sets, materialized(close.limit(1)), "b").count() == join.fragments
+
+
 def test_a_bucket_of_copies_is_not_paired_up(spark):
     entries = spark.range(3000).selectExpr(
         "1L AS bucket", "id AS node", "0 AS traits", "0 AS priority", "bigint(NULL) AS previous"
